@@ -1 +1,5 @@
-"""Column expressions: titles, dates, numbers and the report's ratios. All run in the JVM."""
+"""Column expressions: titles, dates, numbers and the report's ratios. All run in the JVM.
+
+The parsers take a column's name and are written as SQL. Nearly every job uses them, and one SQL
+expression is one call into the JVM where a tree of Column objects would be hundreds.
+"""

@@ -1,8 +1,5 @@
 """Small helpers shared by the other expressions."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,21 +11,21 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def blank_to_null(text: ColumnOrName) -> Column:
-    return F.nullif(as_column(text), F.lit(""))
+    return F.nullif(text, F.lit(""))
 
 
-def is_filled(text: ColumnOrName) -> Column:
-    """True for text that is neither null nor empty; never null itself."""
-    return as_column(text).isNotNull() & (as_column(text) != "")
+def is_filled(*names: str) -> Column:
+    """True if no text in these columns is null or empty; never null itself."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL AND {name} != ''" for name in names))
 
 
-def is_finite(number: ColumnOrName) -> Column:
+def is_finite(name: str) -> Column:
     """False for null, NaN and both infinities. Spark sorts NaN above infinity."""
-    return as_column(number).isNotNull() & (F.abs(number) < float("inf"))
+    return F.expr(f"{name} IS NOT NULL AND abs({name}) < double('infinity')")
 
 
 def all_positive(*names: str) -> Column:
-    return reduce(and_, (F.col(name) > 0 for name in names))
+    return F.expr(" AND ".join(f"{name} > 0" for name in names))
 
 
 def comma_list(text: ColumnOrName) -> Column:

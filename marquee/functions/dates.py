@@ -24,18 +24,17 @@ def export_name(run_date: date) -> str:
     return f"{EXPORT_PREFIX}{run_date.isoformat().replace('-', '')}{EXPORT_SUFFIX}"
 
 
-def export_date(file_name: ColumnOrName) -> Column:
-    """The run date in an export's name; null for any other name or an impossible date."""
-    name = as_column(file_name)
-    is_export = name.rlike(rf"\A{EXPORT_PREFIX}{_YEAR}[0-9]{{4}}\Q{EXPORT_SUFFIX}\E\z")
-    return F.when(is_export, _eight_digit_date(name, len(EXPORT_PREFIX) + 1))
+def export_date(name: str) -> Column:
+    """The run date in an export's file name; null for any other name or an impossible date."""
+    pattern = rf"\A{EXPORT_PREFIX}{_YEAR}[0-9]{{4}}\Q{EXPORT_SUFFIX}\E\z"
+    day = _eight_digit_date(name, len(EXPORT_PREFIX) + 1)
+    return F.expr(f"CASE WHEN {name} RLIKE r'{pattern}' THEN {day} END")
 
 
-def show_timestamp(text: ColumnOrName) -> Column:
+def show_timestamp(text: str) -> Column:
     """A real `yyyy-M-d H:m:s`, padded or not; otherwise null."""
-    text = as_column(text)
-    well_formed = text.rlike(rf"\A{_YEAR}-{_FIELD}-{_FIELD} {_FIELD}:{_FIELD}:{_FIELD}\z")
-    return F.when(well_formed, text.try_cast("timestamp_ntz"))
+    pattern = rf"\A{_YEAR}-{_FIELD}-{_FIELD} {_FIELD}:{_FIELD}:{_FIELD}\z"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{pattern}' THEN try_cast({text} AS timestamp_ntz) END")
 
 
 def business_day(show_time: ColumnOrName, start_hour: int = DAY_START_HOUR) -> Column:
@@ -56,19 +55,19 @@ def at_hour(day: ColumnOrName, hour: int) -> Column:
     return as_column(day).cast("timestamp_ntz") + F.lit(timedelta(hours=hour))
 
 
-def sheet_date(cell: ColumnOrName) -> Column:
+def sheet_date(cell: str) -> Column:
     """The date in a spreadsheet cell, any time of day dropped; null if it holds none.
 
     Senders write `2025-07-05`, `2025/7/5`, `20250705` or a day serial such as `45843.75`.
     """
-    cell = as_column(cell)
-    separated = F.replace(F.substring_index(cell, " ", 1), F.lit("/"), F.lit("-"))
-    serial = F.date_add(F.lit(SPREADSHEET_EPOCH), cell.substr(1, 5).try_cast("int"))
-    return (
-        F.when(cell.rlike(rf"\A{_YEAR}([-/]){_FIELD}\1{_FIELD}( |\z)"), separated.try_cast("date"))
-        .when(cell.rlike(rf"\A{_YEAR}[0-9]{{4}}\z"), _eight_digit_date(cell, 1))
-        .when(cell.rlike(r"\A[0-9]{5}(\.[0-9]+)?\z"), serial)
-    )
+    return F.expr(rf"""
+        CASE WHEN {cell} RLIKE r'\A{_YEAR}([-/]){_FIELD}\1{_FIELD}( |\z)'
+             THEN try_cast(replace(substring_index({cell}, ' ', 1), '/', '-') AS date)
+             WHEN {cell} RLIKE r'\A{_YEAR}[0-9]{{4}}\z'
+             THEN {_eight_digit_date(cell, 1)}
+             WHEN {cell} RLIKE r'\A[0-9]{{5}}(\.[0-9]+)?\z'
+             THEN date_add(DATE '{SPREADSHEET_EPOCH}', try_cast(substr({cell}, 1, 5) AS int))
+        END""")
 
 
 def wall_clock_seconds(time: ColumnOrName) -> Column:
@@ -77,6 +76,7 @@ def wall_clock_seconds(time: ColumnOrName) -> Column:
     return elapsed.cast("decimal(18,6)")
 
 
-def _eight_digit_date(text: Column, start: int) -> Column:
-    parts = text.substr(start, 4), text.substr(start + 4, 2), text.substr(start + 6, 2)
-    return F.concat_ws("-", *parts).try_cast("date")
+def _eight_digit_date(text: str, start: int) -> str:
+    fields = ((start, 4), (start + 4, 2), (start + 6, 2))
+    parts = ", ".join(f"substr({text}, {place}, {width})" for place, width in fields)
+    return f"try_cast(concat_ws('-', {parts}) AS date)"

@@ -20,6 +20,15 @@ def total_yuan(value: ColumnOrName) -> Column:
     return total(value).cast(MONEY_SUM)
 
 
+def sums(*names: str) -> list[Column]:
+    """Each column's `total` under its own name. Box office keeps one type however often summed."""
+    kinds = (MONEY_SUM if name == "bo" else "bigint" for name in names)
+    return [
+        F.expr(f"cast(coalesce(sum({name}), 0) AS {kind}) AS {name}")
+        for name, kind in zip(names, kinds)
+    ]
+
+
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """An unrounded quotient; null for a zero divisor."""
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))

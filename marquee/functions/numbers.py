@@ -3,53 +3,60 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import ColumnOrName, as_column
 from marquee.schemas import MONEY
 
 # Competitors state box office in units of 10,000 yuan, and a dash where nothing is sold.
 YUAN_PER_UNIT = 10_000
 NOTHING_SOLD = "-"
 
-_SHEET_NUMBER = r"\A-?[0-9]{1,9}(\.[0-9]{1,6})?\z"
-_SHEET_COUNT = r"\A-?[0-9]{1,9}(\.0{1,6})?\z"
+_SHEET_NUMBER = r"-?[0-9]{1,9}(\.[0-9]{1,6})?"
+_SHEET_COUNT = r"-?[0-9]{1,9}(\.0{1,6})?"
+_EXPORT_COUNT = r"-?[0-9]++(\.0++)?"
+_EXPORT_YUAN = r"-?[0-9]++(\.[0-9]{1,2}0*+)?"
 
 
-def dash_to_zero(cell: ColumnOrName) -> Column:
-    return F.when(as_column(cell) == NOTHING_SOLD, "0").otherwise(as_column(cell))
+def dash_to_zero(cell: str) -> Column:
+    return F.expr(_without_dash(cell))
 
 
-def sheet_count(cell: ColumnOrName) -> Column:
+def sheet_count(cell: str) -> Column:
     """A whole number, which spreadsheets may write as `3.0`."""
-    return _whole_part(_matching(cell, _SHEET_COUNT))
+    return _if_like(cell, _SHEET_COUNT, _whole_part(cell))
 
 
-def sheet_yuan(cell: ColumnOrName) -> Column:
+def sheet_yuan(cell: str) -> Column:
     """A competitor's box office in exact yuan."""
-    return (_matching(cell, _SHEET_NUMBER).try_cast("decimal(15,6)") * YUAN_PER_UNIT).cast(MONEY)
+    yuan = f"cast(try_cast({cell} AS decimal(15,6)) * {YUAN_PER_UNIT} AS {MONEY})"
+    return _if_like(cell, _SHEET_NUMBER, yuan)
 
 
-def sheet_price(cell: ColumnOrName) -> Column:
-    return _matching(dash_to_zero(cell), _SHEET_NUMBER).try_cast("double")
+def sheet_price(cell: str) -> Column:
+    number = _without_dash(cell)
+    return _if_like(number, _SHEET_NUMBER, f"try_cast({number} AS double)")
 
 
-def sheet_percent(cell: ColumnOrName) -> Column:
+def sheet_percent(cell: str) -> Column:
     """A fraction as a percentage."""
     return sheet_price(cell) * 100
 
 
-def export_count(cell: ColumnOrName) -> Column:
+def export_count(cell: str) -> Column:
     """A plain number that a bigint holds exactly."""
-    return _whole_part(_matching(cell, r"\A-?[0-9]++(\.0++)?\z"))
+    return _if_like(cell, _EXPORT_COUNT, _whole_part(cell))
 
 
-def export_yuan(cell: ColumnOrName) -> Column:
+def export_yuan(cell: str) -> Column:
     """A plain number that is a whole count of fen."""
-    return _matching(cell, r"\A-?[0-9]++(\.[0-9]{1,2}0*+)?\z").try_cast(MONEY)
+    return _if_like(cell, _EXPORT_YUAN, f"try_cast({cell} AS {MONEY})")
 
 
-def _matching(cell: ColumnOrName, pattern: str) -> Column:
-    return F.when(as_column(cell).rlike(pattern), as_column(cell))
+def _if_like(text: str, pattern: str, value: str) -> Column:
+    return F.expr(rf"CASE WHEN {text} RLIKE r'\A{pattern}\z' THEN {value} END")
 
 
-def _whole_part(text: Column) -> Column:
-    return F.substring_index(text, ".", 1).try_cast("bigint")
+def _without_dash(cell: str) -> str:
+    return f"if({cell} = '{NOTHING_SOLD}', '0', {cell})"
+
+
+def _whole_part(text: str) -> str:
+    return f"try_cast(substring_index({text}, '.', 1) AS bigint)"

@@ -1,28 +1,27 @@
 """Film titles. `雾港纸鸢（IMAX） (国语)` and `雾港纸鸢` are one film in two formats."""
 
+import re
 import string
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import ColumnOrName, as_column, blank_to_null
-
 # A tag runs from an opening bracket to the first closer of the same width, within one line.
 TAG = r"（[^）\n]*+）|\([^)\n]*+\)"
-# Unicode separators and the control characters that count as white space.
+# Unicode separators and the control characters that count as white space. Python calls
+# the same set \s; Java does not.
 WHITE_SPACE = r"\p{Z}\x09-\x0D\x1C-\x1F\x85"
 
 
-def clean_title(title: ColumnOrName) -> Column:
+def clean_title(title: str) -> Column:
     """The title without tags and white space; null if nothing is left."""
-    title = as_column(title)
     # Most titles are clean already, and finding that out is much cheaper than replacing.
-    needs_cleaning = title.rlike(f"[（({WHITE_SPACE}]")
-    cleaned = F.regexp_replace(title, f"{TAG}|[{WHITE_SPACE}]+", "")
-    return blank_to_null(F.when(needs_cleaning, cleaned).otherwise(title))
+    needs_cleaning = f"{title} RLIKE r'[（({WHITE_SPACE}]'"
+    cleaned = f"regexp_replace({title}, r'{TAG}|[{WHITE_SPACE}]+', '')"
+    return F.expr(f"nullif(if({needs_cleaning}, {cleaned}, {title}), '')")
 
 
-def title_tags(title: ColumnOrName) -> Column:
+def title_tags(title: str) -> Column:
     """The distinct tags that cleaning removes: no brackets or white space, a to z in capitals."""
 
     def tag_text(tag: Column) -> Column:
@@ -33,14 +32,9 @@ def title_tags(title: ColumnOrName) -> Column:
     return F.array_distinct(F.array_remove(tags, ""))
 
 
-def film_title(film: str) -> Column:
+def film_title(film: str) -> str:
     """A job's film parameter, cleaned like any title so that it matches stored ones."""
-    return clean_title(F.lit(film))
-
-
-def film_title_text(spark: SparkSession, film: str) -> str:
-    """`film_title` as a Python string, for naming folders."""
-    title = spark.sql("VALUES (0)").select(film_title(film)).first()[0]
-    if title is None:
+    title = re.sub(rf"{TAG}|\s+", "", film)
+    if not title:
         raise ValueError(f"nothing is left of the title {film!r} after cleaning")
     return title

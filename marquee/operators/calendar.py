@@ -60,7 +60,7 @@ class Calendar:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that fall on a slot."""
-        return rows.join(self.slots, SLOT, "left_semi").select(*rows.columns)
+        return rows.join(self.slots, SLOT, "left_semi")
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """All rows, with `on_calendar` saying whether they fall on a slot."""

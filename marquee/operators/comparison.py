@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.metrics import or_zero, report_percent, report_price
+from marquee.functions.metrics import report_percent, report_price
 from marquee.functions.titles import film_title
 from marquee.operators.calendar import SLOT, Calendar
 from marquee.operators.feeds import COMPETITOR_DAY
@@ -84,11 +84,11 @@ def compare_all_films(roster: Roster, calendar: Calendar, facts: Facts) -> DataF
 
 def film_figures(films: DataFrame) -> DataFrame:
     """What the report takes from the film sheet. Its price is recomputed, its name is the link's."""
-    return films.select(*COMPETITOR_DAY, "film_name", "bo", "people", "session", "occupancy")
+    return films.selectExpr(*COMPETITOR_DAY, "film_name", "bo", "people", "session", "occupancy")
 
 
 def total_figures(totals: DataFrame) -> DataFrame:
-    return totals.select(*COMPETITOR_DAY, F.col("session").alias("cinema_session"))
+    return totals.selectExpr(*COMPETITOR_DAY, "session AS cinema_session")
 
 
 def attach_own(rows: DataFrame, figures: DataFrame) -> DataFrame:
@@ -109,12 +109,12 @@ def with_occupancy(own: DataFrame) -> DataFrame:
 
 def stamp_film(rows: DataFrame, film: str) -> DataFrame:
     """Name the film on every row, also on those that found no figures."""
-    return rows.withColumn("film_name", film_title(film))
+    return rows.withColumn("film_name", F.lit(film_title(film)))
 
 
 def fill_missing(rows: DataFrame) -> DataFrame:
     """The report prints a missing figure as 0, like no sales. Missing names stay null."""
-    filled = rows.withColumns({name: or_zero(name) for name in MEASURES})
+    filled = rows.withColumns({name: F.expr(f"coalesce({name}, 0)") for name in MEASURES})
     return filled.withColumn("bo", F.col("bo").cast(MONEY_SUM))
 
 
@@ -123,17 +123,14 @@ def with_metrics(rows: DataFrame) -> DataFrame:
         "avg_price": report_price("bo", "people"),
         "session_percent": report_percent("session", "cinema_session"),
     }
-    return rows.withColumns(metrics).select(*SNAPSHOT_TYPES)
+    return rows.withColumns(metrics).selectExpr(*SNAPSHOT_TYPES)
 
 
 def as_snapshot(rows: DataFrame) -> DataFrame:
     """The columns of the history in their order and types; absent ones are null."""
-    present = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(name) if name in present else F.lit(None)).cast(kind).alias(name)
-            for name, kind in SNAPSHOT_TYPES.items()
-        )
+    values = {name: name if name in rows.columns else "NULL" for name in SNAPSHOT_TYPES}
+    return rows.selectExpr(
+        *(f"cast({values[name]} AS {kind}) AS {name}" for name, kind in SNAPSHOT_TYPES.items())
     )
 
 

@@ -3,8 +3,6 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,11 +65,11 @@ SHEETS = (FILMS, TOTALS)
 
 def tracked(feed: DataFrame, links: DataFrame) -> DataFrame:
     """Rows of competitors that some link names, whoever its owner. Repeated links add nothing."""
-    return feed.join(_tracked_codes(links), "compete_cinema_code", "left_semi").select(feed.columns)
+    return feed.join(_tracked_codes(links), "compete_cinema_code", "left_semi")
 
 
 def untracked(feed: DataFrame, links: DataFrame) -> DataFrame:
-    return feed.join(_tracked_codes(links), "compete_cinema_code", "left_anti").select(feed.columns)
+    return feed.join(_tracked_codes(links), "compete_cinema_code", "left_anti")
 
 
 def narrow(
@@ -91,21 +89,27 @@ def narrow(
 def convert(feed: DataFrame, sheet: Sheet) -> DataFrame:
     """Every row typed, with its text `cells` in a struct and a `reason` if it is invalid."""
     parsers = {"film_date": sheet_date, "fetch_date": sheet_date, **sheet.measures}
-    reason = F.when(F.col("film_date").isNull() | F.col("fetch_date").isNull(), "bad_date")
+    faults = {"bad_date": "film_date IS NULL OR fetch_date IS NULL"}
     if "film_name" in sheet.headers:
         parsers["film_name"] = clean_title
-        reason = reason.when(F.col("film_name").isNull(), "no_title")
-    malformed = (is_filled(f"cells.{name}") & F.col(name).isNull() for name in sheet.measures)
-    reason = reason.when(reduce(or_, malformed), "bad_number")
+        faults["no_title"] = "film_name IS NULL"
+    faults["bad_number"] = " OR ".join(
+        f"cells.{name} != '' AND {name} IS NULL" for name in sheet.measures
+    )
+    first_fault = " ".join(f"WHEN {test} THEN '{fault}'" for fault, test in faults.items())
 
-    packed = feed.withColumn("cells", F.struct(*sheet.headers)).drop(*parsers)
     values = computed_once(**{name: parse(f"cells.{name}") for name, parse in parsers.items()})
-    return packed.select("*", values).select(*feed.columns, "cells", reason.alias("reason"))
+    return (
+        feed.selectExpr("*", f"struct({', '.join(sheet.headers)}) AS cells")
+        .drop(*parsers)
+        .select("*", values)
+        .selectExpr(*feed.columns, "cells", f"CASE {first_fault} END AS reason")
+    )
 
 
 def valid(converted: DataFrame) -> DataFrame:
     """The converted rows that can be stored, repeated keys included."""
-    return converted.where(F.col("reason").isNull()).drop("cells", "reason")
+    return converted.where("reason IS NULL").drop("cells", "reason")
 
 
 def valid_deliveries(feed: DataFrame, links: DataFrame, sheet: Sheet) -> DataFrame:
@@ -115,8 +119,7 @@ def valid_deliveries(feed: DataFrame, links: DataFrame, sheet: Sheet) -> DataFra
 def first_deliveries(deliveries: DataFrame, sheet: Sheet) -> DataFrame:
     """Each key's first row. Format variants of a title are repeats of one key, never added up."""
     origin = [name for name in ORIGIN if name in deliveries.columns]
-    order = F.struct(*origin) if len(origin) > 1 else F.col("row_id")
-    return first_per_key(deliveries.select(*sheet.headers, *origin), sheet.key, order)
+    return first_per_key(deliveries.selectExpr(*sheet.headers, *origin), sheet.key, origin)
 
 
 def last_deliveries(deliveries: DataFrame, sheet: Sheet) -> DataFrame:
@@ -143,9 +146,10 @@ def set_aside(converted: DataFrame, stored: DataFrame, sheet: Sheet) -> DataFram
     """
     kept = stored.select(*sheet.key, F.struct(*ORIGIN).alias("kept"))
     invalid = F.col("reason").isNotNull()
+    repeated = F.col("kept").isNotNull() & ~F.col("kept").eqNullSafe(F.struct(*ORIGIN))
     return (
         converted.join(kept, sheet.key, "left")
-        .where(invalid | ~F.struct(*ORIGIN).eqNullSafe(F.col("kept")))
+        .where(invalid | repeated)
         .select(
             *ORIGIN,
             "cells.*",

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import ColumnOrName
-
 
 def profile_keys(rows: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
     """Per key: its values, whether its rows are `conflicting`, its `copies`, and any aggregates.
@@ -14,21 +12,23 @@ def profile_keys(rows: DataFrame, keys: Sequence[str], *also: Column) -> DataFra
     A key's rows are all equal exactly when its least and greatest row are, null equal to null.
     The values of a conflicting key are those of its least row.
     """
-    values = F.struct(*(name for name in rows.columns if name not in keys))
+    values = ", ".join(name for name in rows.columns if name not in keys)
     bounds = (
-        rows.withColumn("_values", values)
+        rows.selectExpr("*", f"struct({values}) AS _values")
         .groupBy(*keys)
         .agg(
-            F.min("_values").alias("_least"),
-            (~F.min("_values").eqNullSafe(F.max("_values"))).alias("conflicting"),
-            F.count("*").alias("copies"),
+            F.expr("min(_values) AS _least"),
+            F.expr("min(_values) IS DISTINCT FROM max(_values) AS conflicting"),
+            F.expr("count(*) AS copies"),
             *also,
         )
     )
-    return bounds.select("*", "_least.*").drop("_least")
+    return bounds.selectExpr("* EXCEPT (_least)", "_least.*")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
-    """Each key's row with the least `order`. Rows that tie on it must be equal."""
-    values = [F.min_by(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row that is first by the columns `order`. Rows that tie on them must be equal."""
+    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
+    values = [name for name in rows.columns if name not in keys]
+    firsts = (F.expr(f"min_by({name}, {rank}) AS {name}") for name in values)
+    return rows.groupBy(*keys).agg(*firsts).selectExpr(*rows.columns)

@@ -6,14 +6,11 @@ whose rows differ is rejected whole, since nothing says which of them is right.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import is_filled, is_finite
-from marquee.functions.metrics import or_zero
 from marquee.operators.keys import profile_keys
 from marquee.operators.skew import salted_join
 
@@ -29,33 +26,29 @@ TABLE_KEYS = {
 }
 
 
-def has_key(keys: Sequence[str]) -> Column:
-    return reduce(and_, map(is_filled, keys))
-
-
 def is_own() -> Column:
     """In a roster or comparison, an own cinema's row is the one without a competitor code."""
-    return F.col("compete_cinema_code") == ""
+    return F.expr("compete_cinema_code = ''")
 
 
 def accepted_rows(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key that is filled in and not contradicted."""
-    profile = profile_keys(table.where(has_key(keys)), keys)
-    return profile.where(~F.col("conflicting")).select(*table.columns)
+    profile = profile_keys(table.where(is_filled(*keys)), keys)
+    return profile.where("NOT conflicting").selectExpr(*table.columns)
 
 
 def rejected_rows(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows behind no accepted one, with the `reason` 'missing_key' or 'conflict'."""
-    keyed = table.where(has_key(keys))
+    keyed = table.where(is_filled(*keys))
     conflicts = profile_keys(keyed, keys).where("conflicting").select(*keys)
     contradicted = salted_join(keyed, conflicts, keys, spread_by=table.columns, how="left_semi")
-    keyless = table.where(~has_key(keys)).withColumn("reason", F.lit("missing_key"))
+    keyless = table.where(~is_filled(*keys)).withColumn("reason", F.lit("missing_key"))
     return keyless.unionByName(contradicted.withColumn("reason", F.lit("conflict")))
 
 
 def active_cinemas(master: DataFrame) -> DataFrame:
-    operating = accepted_rows(master, CINEMA_KEY).where(F.col("op_status") == OPERATING)
-    return operating.select("cinema_code", "cinema_name", "vista_cinema_name")
+    operating = accepted_rows(master, CINEMA_KEY).where(f"op_status = {OPERATING}")
+    return operating.drop("op_status")
 
 
 def links_of(cinemas: DataFrame, links: DataFrame) -> DataFrame:
@@ -70,7 +63,7 @@ def with_baseline(rows: DataFrame, baselines: DataFrame, code: str) -> DataFrame
     usable = accepted_rows(baselines, CINEMA_KEY).where(is_finite("avg_session"))
     lookup = usable.withColumnRenamed("cinema_code", code)
     joined = salted_join(rows, lookup, [code], spread_by=CINEMA_KEY, how="left")
-    return joined.select(*rows.columns, or_zero("avg_session").alias("avg_session"))
+    return joined.selectExpr(*rows.columns, "coalesce(avg_session, 0) AS avg_session")
 
 
 def stack_peers(own: DataFrame, competitors: DataFrame) -> DataFrame:

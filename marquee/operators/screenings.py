@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import blank_to_null, computed_once, is_filled
+from marquee.functions.columns import blank_to_null, computed_once
 from marquee.functions.dates import business_day, export_date, export_name, show_timestamp
-from marquee.functions.metrics import total, total_yuan
+from marquee.functions.metrics import sums
 from marquee.functions.titles import clean_title, film_title
 from marquee.schemas import LATEST_VERSION, STATUS_OPEN
 
@@ -16,11 +16,11 @@ CINEMA_DAY = ["fetch_date", "film_date", "vista_cinema_name"]
 
 
 def is_open() -> Column:
-    return F.col("status").eqNullSafe(STATUS_OPEN)
+    return F.expr(f"status <=> '{STATUS_OPEN}'")
 
 
 def is_latest() -> Column:
-    return F.col("is_latest").eqNullSafe(LATEST_VERSION)
+    return F.expr(f"is_latest <=> '{LATEST_VERSION}'")
 
 
 def is_film(film: str) -> Column:
@@ -35,23 +35,23 @@ def is_export_of(run_dates: Iterable[date]) -> Column:
 def screen_exports(exports: DataFrame) -> DataFrame:
     """Every raw row with its `fetch_date`, its parsed `start`, and a `reason` if it is unusable."""
     parsed = computed_once(fetch_date=export_date("file_name"), start=show_timestamp("show_time"))
-    reason = (
-        F.when(F.col("fetch_date").isNull(), "stray_file")
-        .when(F.col("start").isNull(), "bad_time")
-        .when(~is_filled("vista_cinema_name"), "no_cinema")
-    )
+    reason = F.expr("""
+        CASE WHEN fetch_date IS NULL THEN 'stray_file'
+             WHEN start IS NULL THEN 'bad_time'
+             WHEN coalesce(vista_cinema_name, '') = '' THEN 'no_cinema'
+        END""")
     return exports.select("*", parsed).withColumn("reason", reason)
 
 
 def rejected_exports(exports: DataFrame) -> DataFrame:
     """The unusable rows as they came, each with its `reason`."""
-    unusable = screen_exports(exports).where(F.col("reason").isNotNull())
+    unusable = screen_exports(exports).where("reason IS NOT NULL")
     return unusable.select(*exports.columns, "reason")
 
 
 def accepted_screenings(exports: DataFrame, *also: Column) -> DataFrame:
     """The usable rows of raw exports as clean screenings, repeats kept."""
-    usable = screen_exports(exports).where(F.col("reason").isNull())
+    usable = screen_exports(exports).where("reason IS NULL")
     return clean_screenings(usable.withColumn("show_time", F.col("start")), *also)
 
 
@@ -88,25 +88,19 @@ def played(screenings: DataFrame) -> DataFrame:
 
 
 def titled(screenings: DataFrame) -> DataFrame:
-    """Screenings that have a title left after cleaning."""
-    others = [name for name in screenings.columns if name != "film_name"]
-    cleaned = screenings.select(*others, computed_once(film_name=F.col("film_name")))
-    return cleaned.where(F.col("film_name").isNotNull()).select(*screenings.columns)
+    """Screenings that have a title left. As in `computed_once`, it is cleaned only once."""
+    cleaned = screenings.selectExpr("* EXCEPT (film_name)", "explode(array(film_name)) AS film_name")
+    return cleaned.where("film_name IS NOT NULL")
 
 
 def sales_totals() -> list[Column]:
     """The number of screenings and their summed box office, admissions and seats."""
-    return [
-        F.count("*").alias("session"),
-        total_yuan("bo").alias("bo"),
-        total("people").alias("people"),
-        total("seats").alias("seats"),
-    ]
+    return [F.expr("count(*) AS session"), *sums("bo", "people", "seats")]
 
 
 def summed_totals() -> list[Column]:
     """`sales_totals` of several groups, added up."""
-    return [F.sum("session").alias("session"), *sales_totals()[1:]]
+    return sums("session", "bo", "people", "seats")
 
 
 def film_sales(screenings: DataFrame) -> DataFrame:
@@ -125,17 +119,17 @@ def daily_stats(screenings: DataFrame, film: str) -> DataFrame:
     Only counted rows give figures, but any row gives its cinema and day a line: a cinema that
     shows only other films has zeros for this one.
     """
-    shows_film = F.col("shows_film")
-    stats = (
+    film_sums = (
+        F.expr(f"coalesce(sum({name}) FILTER (WHERE shows_film), 0) AS {name}")
+        for name in ("bo", "people", "seats")
+    )
+    return (
         screenings.withColumn("shows_film", F.col("counted") & is_film(film))
         .groupBy(*CINEMA_DAY)
         .agg(
-            total_yuan(F.when(shows_film, F.col("bo"))).alias("bo"),
-            total(F.when(shows_film, F.col("people"))).alias("people"),
-            total(F.when(shows_film, F.col("seats"))).alias("seats"),
-            F.count_if(shows_film).alias("session"),
-            F.count_if("counted").alias("cinema_session"),
+            F.lit(film_title(film)).alias("film_name"),
+            *film_sums,
+            F.expr("count_if(shows_film) AS session"),
+            F.expr("count_if(counted) AS cinema_session"),
         )
     )
-    measures = ["bo", "people", "seats", "session", "cinema_session"]
-    return stats.select(*CINEMA_DAY, film_title(film).alias("film_name"), *measures)

@@ -26,8 +26,8 @@ def salted_join(
     key, and lets adaptive execution split a hot one further, which it declines to do when a side
     comes straight from an aggregation on the join key.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.selectExpr("*", f"int(pmod(xxhash64({', '.join(spread_by)}), {salts})) AS _salt")
+    copies = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

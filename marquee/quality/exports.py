@@ -17,18 +17,20 @@ from marquee.operators.spelling import nearest_names
 from marquee.workspace import checkpoint
 
 
-def export_readiness(screenings: DataFrame, calendar: Calendar, history: DataFrame) -> DataFrame:
+def export_readiness(screenings: DataFrame, rules: DataFrame, history: DataFrame) -> DataFrame:
     """Per run date: its rules, its export, what is stored, and whether it can be reported on."""
     cinema_days = screenings.groupBy(*CINEMA_DAY).agg(
         F.count("*").alias("row_count"), F.bool_or("counted").alias("counted")
     )
     covered = F.when(F.col("on_calendar") & F.col("counted"), F.col("film_date"))
-    exports = calendar.mark(cinema_days).groupBy("fetch_date").agg(
+    exports = Calendar(rules).mark(cinema_days).groupBy("fetch_date").agg(
         F.sum("row_count").alias("export_rows"),
         F.count_distinct("vista_cinema_name").alias("cinemas"),
         F.count_distinct(covered).alias("covered_dates"),
     )
-    rules = calendar.slots.groupBy("fetch_date").agg(F.count("*").alias("report_dates"))
+    asked = rules.dropna(subset="fetch_date").groupBy("fetch_date").agg(
+        F.count_distinct("film_date").alias("report_dates")
+    )
     stored = history.groupBy("fetch_date").agg(
         F.count("*").alias("stored_rows"), F.count_distinct("film_name").alias("stored_films")
     )
@@ -38,14 +40,16 @@ def export_readiness(screenings: DataFrame, calendar: Calendar, history: DataFra
         .when(F.col("covered_dates") < F.col("report_dates"), "incomplete")
         .otherwise("ready")
     )
-    together = rules.join(exports, "fetch_date", "full").join(stored, "fetch_date", "full")
+    together = asked.join(exports, "fetch_date", "full").join(stored, "fetch_date", "full")
     return together.fillna(0).withColumn("state", state)
 
 
 def check_export_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each run date whether its export and rules are there, and what is stored for it."""
     data = Dataset(spark, data_dir)
-    return export_readiness(data.screenings(), data.calendar(), data.table("report_history"))
+    return export_readiness(
+        data.screenings(), data.table("date_rules"), data.table("report_history")
+    )
 
 
 def reconcile(exports: DataFrame, calendar: Calendar, cinemas: DataFrame, film: str) -> DataFrame:

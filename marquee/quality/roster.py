@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.dataset import Dataset
+from marquee.functions.columns import is_filled
 from marquee.operators.keys import profile_keys
-from marquee.operators.roster import CINEMA_KEY, OPERATING, TABLE_KEYS, has_key
+from marquee.operators.roster import CINEMA_KEY, OPERATING, TABLE_KEYS
 from marquee.operators.skew import salted_join
 
 
@@ -15,7 +16,7 @@ def key_faults(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table, key and problem. `tables` holds the three raw tables by name."""
     profiles = {
         name: profile_keys(tables[name].fillna("", subset=keys), keys).withColumn(
-            "has_key", has_key(keys)
+            "has_key", is_filled(*keys)
         )
         for name, keys in TABLE_KEYS.items()
     }

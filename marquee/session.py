@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Parsing text costs far more than opening a file, so small inputs are worth splitting too.
     "spark.sql.files.openCostInBytes": "512k",
+    # The jobs share most of their generated code, which is then compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

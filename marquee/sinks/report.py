@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.functions.titles import film_title_text
+from marquee.functions.titles import film_title
 from marquee.operators.reporting import in_report_order, with_labels
 from marquee.schemas import PRESALE_WORD, REPORT_LABELS, SNAPSHOT_TYPES
 from marquee.sinks.files import Folder
@@ -33,7 +33,7 @@ def export_report(history: DataFrame, edition: int, folder: str, run_date: date,
     """
     spark = history.sparkSession
     reports = Folder(spark, folder)
-    name = report_name(film_title_text(spark, film), run_date)
+    name = report_name(film_title(film), run_date)
     marker = f"_EDITION_{edition}"
     if reports.has(name) and not reports.has(f"{name}/{marker}"):
         name = f"{name}-{edition}"
