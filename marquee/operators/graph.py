@@ -7,7 +7,7 @@ neighbours, so one node may touch a large part of all edges.
 import itertools
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.skew import salted_join
@@ -30,10 +30,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     and the passes grow with the logarithm of the longest chain, not with its length.
     """
     while True:
-        progress = Observation()
-        rewired = _small_star(_large_star(edges))
-        edges = written(rewired.observe(progress, F.count_if("moved").alias("moved")).drop("moved"))
-        if not progress.get.get("moved"):
+        edges = written(_small_star(_large_star(edges.select("high", "low"))))
+        if edges.where("moved").isEmpty():
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -137,7 +137,8 @@ class Table:
         path = f"{self._folder.path}/{load}"
         if not self.partition:
             rows.write.parquet(path)
-            return [load]
+            is_empty = self.spark.read.schema(rows.schema).parquet(path).isEmpty()
+            return [] if is_empty else [load]
         # Unlike repartition, rebalance splits a day that is too large for one task.
         arranged = rows if clustered else rows.hint("rebalance", self.partition)
         arranged.write.partitionBy(self.partition).parquet(path)
