@@ -1,6 +1,5 @@
 """Stand-in figures for competitors whose feed has not come."""
 
-import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,8 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee import campaign
 from marquee.dataset import Dataset
-from marquee.models.regression import clamp, linear_predictor
-from marquee.models.screenings import MAX_GROWTH
+from marquee.models.regression import grown, linear_predictor
 from marquee.operators.calendar import Calendar
 from marquee.operators.feeds import COMPETITOR_DAY, FILMS
 from marquee.operators.screenings import is_film
@@ -43,7 +41,6 @@ def estimate_presales(films: DataFrame, calendar: Calendar, run_date: date, film
         label=F.log1p("people") - F.log1p("last_people"),
         weight=F.least("last_people", F.lit(_FULL_WEIGHT_AT)) + 1,
     )
-    growth = F.lit(0.0) if fitted is None else clamp(fitted, 0.0, math.log(MAX_GROWTH))
 
     newest = (
         earlier.where(is_film(film))
@@ -57,7 +54,7 @@ def estimate_presales(films: DataFrame, calendar: Calendar, run_date: date, film
         .join(actual, COMPETITOR_DAY, "left")
         .select(
             *("compete_cinema_code", "film_date", "last_fetch_date", "last_people", "actual_people"),
-            F.expm1(F.log1p("last_people") + growth).alias("estimated_people"),
+            grown("last_people", fitted).alias("estimated_people"),
         )
     )
 

@@ -7,14 +7,14 @@ the cinema's baseline leaves room for.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee import campaign
 from marquee.analytics.peers import PEER_GROUP, headroom, past_campaigns, past_medians, pooled_peers
 from marquee.dataset import Dataset
 from marquee.functions.metrics import or_zero, ratio, total
-from marquee.models.regression import clamp
+from marquee.models.regression import MAX_GROWTH, clamp
 from marquee.operators.screenings import counted, film_sales
 from marquee.operators.skew import salted_join
 from marquee.workspace import checkpoint, run_together
@@ -23,25 +23,27 @@ from marquee.workspace import checkpoint, run_together
 RECORD_WEIGHT = 1
 # Stands in for the hall size of a cinema that no export has listed yet.
 USUAL_SEATS = 130
-# Pre-sales are never scaled up as if less than this share had been sold.
-MIN_SOLD_SHARE = 0.01
 
 
-def booking_curve(sales: DataFrame) -> DataFrame:
-    """Per `days_ahead`, the `sold_share` of what a cinema's film finally sold on the day.
+def daily_growth(sales: DataFrame, film: str) -> float:
+    """The factor by which admissions per screening grow from one morning to the next.
 
-    `sales` are `film_sales`, so the share also allows for screenings that are added later.
+    It is measured in `film_sales`, on the film itself once that has been on sale for two days. An
+    awaited release sells earlier and more slowly, so other films' pace would overstate it.
     """
-    days_ahead = F.datediff("film_date", "fetch_date")
-    same_day = Window.partitionBy("vista_cinema_name", "film_name", "film_date")
-    final_people = F.max(F.when(days_ahead == -1, F.col("people"))).over(same_day)
-    return (
-        sales.withColumn("final_people", final_people)
-        .where((days_ahead >= 0) & (F.col("final_people") > 0))
-        .groupBy(days_ahead.alias("days_ahead"))
-        .agg(ratio(F.sum("people"), F.sum("final_people")).alias("sold_share"))
+    series = Window.partitionBy("vista_cinema_name", "film_name", "film_date")
+    per_screening = ratio("people", "session").cast("decimal(28,4)")
+    next_morning = F.max(per_screening).over(series.orderBy(F.unix_date("fetch_date")).rangeBetween(1, 1))
+    steps = sales.select("*", per_screening.alias("before"), next_morning.alias("after")).where(
+        "after IS NOT NULL AND film_date >= fetch_date"
     )
 
+    def growth(among: Column) -> Column:
+        return ratio(*(F.sum(F.when(among, F.col(name))) for name in ("after", "before")))
+
+    measured = F.coalesce(growth(is_film(film)), growth(F.lit(True)))
+    return steps.agg(F.greatest(measured, F.lit(1.0))).first()[0]
+
 
 def hall_sizes(sales: DataFrame, cinemas: DataFrame) -> DataFrame:
     sizes = sales.groupBy("vista_cinema_name").agg(
@@ -51,7 +53,7 @@ def hall_sizes(sales: DataFrame, cinemas: DataFrame) -> DataFrame:
     return known.where(F.col("hall_size") > 1).select("cinema_code", "hall_size")
 
 
-def with_expected_people(groups: DataFrame, medians: DataFrame, curve: DataFrame) -> DataFrame:
+def with_expected_people(groups: DataFrame, medians: DataFrame, growth: float) -> DataFrame:
     """Add the final admissions expected of each of one run date's `pooled_peers`.
 
     Pre-sales of few screenings say little, so they are blended with the cinema's past median,
@@ -60,17 +62,16 @@ def with_expected_people(groups: DataFrame, medians: DataFrame, curve: DataFrame
     dated = groups.withColumn("people", F.greatest("people", F.lit(0)))
     rows = checkpoint(dated.join(medians, ["cinema_code", "days_ahead"], "left"))
     with_record = F.when(F.col("past_median").isNotNull(), F.col("people"))
-    chain = rows.groupBy("film_date", "days_ahead").agg(
+    chain = rows.groupBy("film_date").agg(
         ratio(total(with_record), F.sum("past_median")).alias("chain_pace")
     )
-    days = chain.join(curve, "days_ahead", "left").drop("days_ahead")
 
     people, session = F.col("people"), F.col("session")
     by_record = F.coalesce(F.col("past_median") * F.col("chain_pace"), people)
     blended = (people * session + by_record * RECORD_WEIGHT) / (session + RECORD_WEIGHT)
-    sold_share = clamp(F.coalesce("sold_share", F.lit(1.0)), MIN_SOLD_SHARE, 1.0)
-    return salted_join(rows, days, ["film_date"], spread_by=["cinema_code"]).withColumn(
-        "expected_people", F.greatest(blended / sold_share, F.lit(0.0))
+    until_final = F.least(F.pow(growth, F.col("days_ahead") + 1), F.lit(MAX_GROWTH))
+    return salted_join(rows, chain, ["film_date"], spread_by=["cinema_code"]).withColumn(
+        "expected_people", F.greatest(blended * until_final, F.lit(0.0))
     )
 
 
@@ -116,6 +117,6 @@ def recommend_screening_plan(
     expected = with_expected_people(
         groups.withColumn("days_ahead", F.datediff("film_date", F.lit(run_date))),
         past_medians(past_campaigns(data.table("report_history"), run_date, film)),
-        booking_curve(sales),
+        daily_growth(sales, film),
     )
     return plan_screenings(expected, hall_sizes(sales, data.active_cinemas()), target_fill)

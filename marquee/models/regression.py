@@ -1,5 +1,6 @@
 """Linear models that are fitted by MLlib and applied as plain column expressions."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from marquee.workspace import cached
 
+# No model expects admissions to grow by more than this factor, whatever it was fitted to.
+MAX_GROWTH = 1000
+
 # Just enough of a ridge penalty to give constant or redundant features a unique fit.
 _RIDGE = 1e-4
 # Floating-point sums vary in their last bits with the order of rows; these digits do not.
@@ -44,5 +48,12 @@ def linear_predictor(
     return sum((slope * feature for slope, feature in zip(slopes, features)), F.lit(intercept))
 
 
+def grown(people: str, log_growth: Column | None) -> Column:
+    """Admissions after a fitted growth of log(1 + admissions); unchanged if none was fitted."""
+    if log_growth is None:
+        return F.col(people).cast("double")
+    return F.expm1(F.log1p(people) + clamp(log_growth, 0.0, math.log(MAX_GROWTH)))
+
+
 def clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

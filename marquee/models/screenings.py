@@ -4,7 +4,6 @@ A case is an open state one day ahead. Its outcome is in the export two days lat
 predicts from some date on learns only from cases at least two days older.
 """
 
-import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,14 +12,12 @@ from pyspark.sql import functions as F
 from marquee import campaign
 from marquee.dataset import Dataset
 from marquee.functions.dates import is_evening, is_weekend
-from marquee.models.regression import clamp, linear_predictor
+from marquee.models.regression import grown, linear_predictor
 from marquee.operators.screenings import is_open
 from marquee.schemas import STATUS_CLOSED
 from marquee.workspace import checkpoint
 
 OUTCOME_AFTER_DAYS = 2
-# No forecast exceeds pre-sales, plus one, by more than this factor.
-MAX_GROWTH = 1000
 
 
 def cases_with_outcomes(states: DataFrame) -> DataFrame:
@@ -47,13 +44,11 @@ def forecast_admissions(cases: DataFrame, predict_from: date) -> DataFrame:
     past, upcoming = _split(cases, predict_from)
     growth = F.log1p("final_people") - F.log1p("people")
     fitted = linear_predictor(past.where(F.col("final_people") >= 0), _features(), growth)
-    expected_growth = F.lit(0.0) if fitted is None else clamp(fitted, 0.0, math.log(MAX_GROWTH))
-    grown = F.expm1(F.log1p("people") + expected_growth)
     # A hall that has already sold more than its seats has a wrong capacity on record.
     capacity = F.when(F.col("people") <= F.col("seats"), F.col("seats"))
     return upcoming.select(
         *("fetch_date", "screening_id", "people", "seats", "final_people"),
-        F.least(grown, capacity).alias("predicted_people"),
+        F.least(grown("people", fitted), capacity).alias("predicted_people"),
     )
 
 

@@ -40,9 +40,10 @@ def with_segments(cinemas: DataFrame, segments: int) -> DataFrame:
     """Add a `segment` by the standardised `FEATURES`, numbered from cheapest to dearest."""
     cinemas = checkpoint(cinemas)
     count, *spreads = cinemas.agg(F.count("*"), *map(_spread, FEATURES)).first()
-    if count < 2:
-        return cinemas.withColumn("segment", F.lit(0))
     scores = F.array(*map(_standard_score, FEATURES, spreads))
+    segments = cinemas.select(scores).distinct().limit(segments).count()
+    if segments < 2:
+        return cinemas.withColumn("segment", F.lit(0))
     points = cinemas.withColumn("features", array_to_vector(scores))
 
     # The first centres are sampled per partition, so the layout must follow from the data alone.

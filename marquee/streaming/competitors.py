@@ -99,7 +99,8 @@ def share_writer(
         )
 
     films, totals = arrivals(film_feed, FILMS), arrivals(total_feed, TOTALS)
-    span = F.lit(PAIRING_SPAN)
+    # In seconds, because Spark would add a whole day by the session's calendar.
+    span = F.make_interval(secs=F.lit(int(PAIRING_SPAN.total_seconds())))
     pairs = (
         salted_join(films, totals, COMPETITOR_DAY, spread_by=["film_row_id"], salts=salts)
         .where(F.col("film_time").between(F.col("total_time") - span, F.col("total_time") + span))
