@@ -18,6 +18,7 @@ from marquee.functions.metrics import (
     ratio,
     report_percent,
     report_price,
+    sums,
     total_yuan,
 )
 from marquee.operators.comparison import fill_missing, own_side
@@ -126,9 +127,7 @@ def weekend_sheet(comparison: DataFrame, friday: date) -> DataFrame:
     return weekend.groupBy(*LINK_KEY).agg(
         *per_day("people", "people"),
         *per_day("session_percent", "percent"),
-        total_yuan("bo").alias("bo"),
-        F.sum("people").alias("people"),
-        F.sum("session").alias("session"),
+        *sums("bo", "people", "session"),
         report_price(F.sum("bo"), F.sum("people")).alias("avg_price"),
         report_percent(F.sum("session"), F.sum("cinema_session")).alias("session_percent"),
     )

@@ -9,7 +9,7 @@ from marquee.functions.metrics import ratio
 from marquee.operators.screenings import titled
 from marquee.operators.skew import middle_values, salted_join
 from marquee.operators.states import played_states
-from marquee.workspace import checkpoint
+from marquee.workspace import checkpoint, written
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 # An estimate's place among a film's n prices is off by at most n divided by this.
@@ -25,7 +25,7 @@ def price_outliers(states: DataFrame, factor: int) -> DataFrame:
     shown = ["fetch_date", "screening_id", "vista_cinema_name", "film_name", "show_time", "people"]
     sold = played_states(states).where(all_positive("bo", "people"))
     priced = checkpoint(sold.select(*shown, price_fen))
-    medians = middle_values(priced, ["vista_cinema_name"], "price_fen")
+    medians = written(middle_values(priced, ["vista_cinema_name"], "price_fen"))
     price, median = F.col("price_fen"), F.col("lower_median")
     return (
         salted_join(priced, medians, ["vista_cinema_name"], spread_by=["screening_id"])

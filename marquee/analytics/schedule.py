@@ -9,7 +9,7 @@ from marquee.operators.calendar import SLOT, Calendar, distinct_days, run_sequen
 from marquee.operators.screenings import CINEMA_DAY, counted, is_open, sales_totals, summed_totals
 from marquee.operators.skew import salted_join
 from marquee.operators.states import STATE_KEY
-from marquee.workspace import checkpoint
+from marquee.workspace import checkpoint, written
 
 
 def film_shares(screenings: DataFrame, calendar: Calendar, cinemas: DataFrame) -> DataFrame:
@@ -81,9 +81,11 @@ def changes_between_exports(states: DataFrame) -> DataFrame:
 
     cinema = ["fetch_date", "vista_cinema_name"]
     sides = side(carried, "old"), side(states, "new")
-    in_both = sides[0].select(*cinema).distinct().join(sides[1].select(*cinema).distinct(), cinema)
+    listed = sides[0].select(*cinema, F.lit(0).alias("side")).union(sides[1].select(*cinema, F.lit(1)))
+    one_sided = listed.groupBy(*cinema).agg((F.min("side") == F.max("side")).alias("is_alone"))
+    absent = written(one_sided.where("is_alone"))
     old, new = (
-        salted_join(rows, in_both, cinema, ["screening_id"], "left_semi").drop("vista_cinema_name")
+        salted_join(rows, absent, cinema, ["screening_id"], "left_anti").drop("vista_cinema_name")
         for rows in sides
     )
     change_kind = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee import campaign
 from marquee.dataset import Dataset
-from marquee.functions.metrics import or_zero, ratio, total_yuan
+from marquee.functions.metrics import or_zero, ratio, sums
 from marquee.operators.calendar import SLOT, Calendar, distinct_days, run_sequence
 from marquee.operators.comparison import compare_film
 from marquee.operators.feeds import COMPETITOR_DAY
@@ -24,13 +24,12 @@ from marquee.workspace import checkpoint
 def side_totals(members: DataFrame) -> DataFrame:
     """Sums per slot and side, of a comparison that holds each competitor once."""
     side = F.when(is_own(), "own").otherwise("competitor").alias("side")
-    sums = members.groupBy(*SLOT, side).agg(
+    sides = members.groupBy(*SLOT, side).agg(
         F.count("*").alias("cinemas"),
         F.count_if(F.col("session") > 0).alias("showing"),
-        total_yuan("bo").alias("bo"),
-        *(F.sum(name).alias(name) for name in ("people", "session", "cinema_session")),
+        *sums("bo", "people", "session", "cinema_session"),
     )
-    return sums.withColumns(
+    return sides.withColumns(
         {"avg_price": ratio("bo", "people"), "session_share": ratio("session", "cinema_session")}
     )
 

@@ -10,8 +10,9 @@ from marquee.operators import feeds
 from marquee.operators.calendar import Calendar, distinct_days
 from marquee.operators.comparison import Facts, compare_film
 from marquee.operators.roster import Roster, active_cinemas, links_of
-from marquee.operators.screenings import accepted_screenings, is_export_of, played
+from marquee.operators.screenings import accepted_screenings, is_export_of, is_film, played
 from marquee.operators.states import screening_states
+from marquee.sinks.table import Table, Warehouse
 from marquee.sources.tables import read_table
 
 RunDates = Sequence[date] | None
@@ -19,7 +20,11 @@ RunDates = Sequence[date] | None
 
 @dataclass(frozen=True)
 class Dataset:
-    """Lazy views of the tables in `folder`. Where `run_dates` is None, all dates are taken."""
+    """Lazy views of the tables in `folder`. Where `run_dates` is None, all dates are taken.
+
+    If the loading jobs have used the same folder as their warehouse, the views read what those
+    stored, by partition, instead of cleaning the raw rows again.
+    """
 
     spark: SparkSession
     folder: str
@@ -28,6 +33,8 @@ class Dataset:
         return read_table(self.spark, self.folder, name)
 
     def screenings(self, run_dates: RunDates = None) -> DataFrame:
+        if loaded := self._loaded("screenings"):
+            return loaded.read(run_dates)
         exports = self.table("screening_exports")
         if run_dates is not None:
             exports = exports.where(is_export_of(run_dates))
@@ -41,6 +48,8 @@ class Dataset:
 
     def export_dates(self) -> list[date]:
         """The run dates whose export has a usable row."""
+        if loaded := self._loaded("screenings"):
+            return loaded.days()
         return distinct_days(self.screenings())
 
     def deliveries(
@@ -51,10 +60,10 @@ class Dataset:
         return feeds.valid_deliveries(feed, self.table("competitor_links"), sheet)
 
     def competitor_films(self, run_dates: RunDates = None, film: str | None = None) -> DataFrame:
-        return feeds.first_deliveries(self.deliveries(feeds.FILMS, run_dates, film), feeds.FILMS)
+        return self._first_deliveries(feeds.FILMS, run_dates, film)
 
     def competitor_totals(self, run_dates: RunDates = None) -> DataFrame:
-        return feeds.first_deliveries(self.deliveries(feeds.TOTALS, run_dates), feeds.TOTALS)
+        return self._first_deliveries(feeds.TOTALS, run_dates, None)
 
     def active_cinemas(self) -> DataFrame:
         return active_cinemas(self.table("own_cinemas"))
@@ -83,3 +92,15 @@ class Dataset:
         """The film's comparison on the given run dates, box office exact."""
         facts = self.facts(run_dates, film)
         return compare_film(self.roster(), self.calendar(run_dates), facts, film)
+
+    def _first_deliveries(
+        self, sheet: feeds.Sheet, run_dates: RunDates, film: str | None
+    ) -> DataFrame:
+        if loaded := self._loaded(sheet.stored_table):
+            rows = loaded.read(run_dates).drop("workbook_id")
+            return rows if film is None else rows.where(is_film(film))
+        return feeds.first_deliveries(self.deliveries(sheet, run_dates, film), sheet)
+
+    def _loaded(self, name: str) -> Table | None:
+        table = Warehouse(self.spark, self.folder).table(name)
+        return table if table.exists else None

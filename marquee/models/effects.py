@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee.dataset import Dataset
 from marquee.functions.columns import all_positive
+from marquee.functions.metrics import sums
 from marquee.operators.screenings import sales_totals, titled
 from marquee.operators.skew import salted_join
 from marquee.workspace import written
@@ -44,9 +45,7 @@ def _with_effect(cells: DataFrame, effects: DataFrame, side: str) -> DataFrame:
 def _refit(cells: DataFrame, side: str) -> DataFrame:
     """The effects of `side` that explain its admissions, given the other side's `effect`."""
     return cells.groupBy(side).agg(
-        F.sum("session").alias("session"),
-        F.sum("people").alias("people"),
-        (F.sum("people") / F.sum(F.col("seats") * F.col("effect"))).alias("effect"),
+        *sums("session", "people"), F.expr("sum(people) / sum(seats * effect) AS effect")
     )
 
 

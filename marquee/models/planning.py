@@ -15,7 +15,7 @@ from marquee.analytics.peers import PEER_GROUP, headroom, past_campaigns, past_m
 from marquee.dataset import Dataset
 from marquee.functions.metrics import or_zero, ratio, total
 from marquee.models.regression import MAX_GROWTH, clamp
-from marquee.operators.screenings import counted, film_sales
+from marquee.operators.screenings import counted, film_sales, is_film
 from marquee.operators.skew import salted_join
 from marquee.workspace import checkpoint, run_together
 

@@ -4,16 +4,13 @@ An edge is a row (`high`, `low`) with `high` > `low`, listed once. No step gathe
 neighbours, so one node may touch a large part of all edges.
 """
 
-import itertools
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.skew import salted_join
 from marquee.workspace import written
 
-_STEPS_PER_WRITE = 9
+_STEPS_PER_WRITE = 6
 
 
 def undirected(pairs: DataFrame, one: str, other: str) -> DataFrame:
@@ -72,38 +69,32 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     degrees = both_ways.groupBy("node").agg(F.count("*").alias("degree"))
     # Each node also sends its state to itself, so that a step reads the previous one only once.
     routes = written(both_ways.union(degrees.select("node", "node")))
-    state = degrees.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
-    weights = _chebyshev_weights(damping)
+    state = degrees.withColumns(dict.fromkeys(["score", "previous", "weight"], F.lit(1.0)))
     while True:
-        for weight in itertools.islice(weights, _STEPS_PER_WRITE):
-            state = _rank_step(routes, state, damping, weight)
+        for _ in range(_STEPS_PER_WRITE):
+            state = _rank_step(routes, state, damping)
         state = written(state)
         if state.where(F.col("misfit") > tolerance * F.col("score")).isEmpty():
             return state.select("node", "degree", "score")
 
 
-def _rank_step(routes: DataFrame, state: DataFrame, damping: float, weight: float) -> DataFrame:
-    to_self = F.col("node") == F.col("target")
-    degree, score, previous = (
-        F.max(F.when(to_self, F.col(name))) for name in ("degree", "score", "previous")
+def _rank_step(routes: DataFrame, state: DataFrame, damping: float) -> DataFrame:
+    """A plain PageRank step, overshot from the `previous` score by the Chebyshev `weight`."""
+    own_state = (
+        F.expr(f"max({name}) FILTER (WHERE node = target) AS {name}")
+        for name in ("degree", "score", "previous", "weight")
     )
-    plain = 1 - damping + damping * F.sum(F.when(~to_self, F.col("score") / F.col("degree")))
-    return (
+    gathered = (
         salted_join(routes, state, ["node"], spread_by=["target"], salts=2)
         .groupBy("target")
-        .agg(
-            degree.alias("degree"),
-            (previous + weight * (plain - previous)).alias("score"),
-            score.alias("previous"),
-            F.abs(plain - score).alias("misfit"),
-        )
-        .withColumnRenamed("target", "node")
+        .agg(F.expr("sum(score / degree) FILTER (WHERE node != target) AS received"), *own_state)
+    )
+    plain = f"{1 - damping}D + {damping}D * received"
+    return gathered.selectExpr(
+        "target AS node",
+        "degree",
+        f"previous + weight * ({plain} - previous) AS score",
+        "score AS previous",
+        f"1 / (1 - {damping**2}D * if(weight = 1, 2, weight) / 4) AS weight",
+        f"abs({plain} - score) AS misfit",
     )
-
-
-def _chebyshev_weights(radius: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - radius**2 * weight / 4)
-        yield weight

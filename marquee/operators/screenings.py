@@ -10,6 +10,7 @@ from marquee.functions.columns import blank_to_null, computed_once
 from marquee.functions.dates import business_day, export_date, export_name, show_timestamp
 from marquee.functions.metrics import sums
 from marquee.functions.titles import clean_title, film_title
+from marquee.operators.calendar import distinct_days
 from marquee.schemas import LATEST_VERSION, STATUS_OPEN
 
 CINEMA_DAY = ["fetch_date", "film_date", "vista_cinema_name"]
@@ -32,6 +33,12 @@ def is_export_of(run_dates: Iterable[date]) -> Column:
     return F.col("file_name").isin([export_name(day) for day in run_dates])
 
 
+def named_run_dates(exports: DataFrame) -> list[date]:
+    """The run dates in the file names of raw rows, each name parsed only once."""
+    names = exports.select("file_name").distinct()
+    return distinct_days(names.select(computed_once(fetch_date=export_date("file_name"))))
+
+
 def screen_exports(exports: DataFrame) -> DataFrame:
     """Every raw row with its `fetch_date`, its parsed `start`, and a `reason` if it is unusable."""
     parsed = computed_once(fetch_date=export_date("file_name"), start=show_timestamp("show_time"))

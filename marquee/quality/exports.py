@@ -7,7 +7,7 @@ from marquee import campaign
 from marquee.dataset import Dataset
 from marquee.functions.columns import blank_to_null
 from marquee.functions.dates import business_day
-from marquee.functions.metrics import total, total_yuan
+from marquee.functions.metrics import sums
 from marquee.functions.titles import clean_title, film_title
 from marquee.operators.calendar import SLOT, Calendar
 from marquee.operators.roster import CINEMA_KEY, accepted_rows
@@ -65,8 +65,7 @@ def reconcile(exports: DataFrame, calendar: Calendar, cinemas: DataFrame, film:
         dropped,
         (clean_title("film_name") == film_title(film)).alias("shows_film"),
     )
-    sums = total_yuan("bo").alias("bo"), total("people").alias("people")
-    groups = calendar.mark(alike.agg(F.count("*").alias("row_count"), *sums))
+    groups = calendar.mark(alike.agg(F.count("*").alias("row_count"), *sums("bo", "people")))
     names = cinemas.select("vista_cinema_name", F.lit(True).alias("active")).distinct()
     outcome = (
         F.when(F.col("dropped").isNotNull(), F.col("dropped"))
@@ -78,7 +77,7 @@ def reconcile(exports: DataFrame, calendar: Calendar, cinemas: DataFrame, film:
     return (
         salted_join(groups, names, ["vista_cinema_name"], ["file_name", *SLOT], "left")
         .groupBy("file_name", outcome.alias("outcome"))
-        .agg(F.sum("row_count").alias("row_count"), *sums)
+        .agg(*sums("row_count", "bo", "people"))
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee.dataset import Dataset
 from marquee.functions.columns import is_finite
-from marquee.functions.metrics import or_zero, ratio, total
+from marquee.functions.metrics import or_zero, ratio, sums, total
 from marquee.operators.keys import profile_keys
 from marquee.operators.roster import is_own
 from marquee.schemas import SNAPSHOT_KEY
@@ -29,12 +29,12 @@ def audit_snapshots(history: DataFrame) -> DataFrame:
         F.sum(F.col("copies") - 1).alias("surplus_rows"),
         F.count_if("conflicting").alias("conflicting_keys"),
         F.bool_or(is_own()).alias("has_owner"),
-        *_sums("bad_price_rows", "bad_share_rows"),
+        *sums("bad_price_rows", "bad_share_rows"),
     )
     return groups.groupBy("fetch_date", "film_name").agg(
-        *_sums("row_count", "surplus_rows", "conflicting_keys"),
+        *sums("row_count", "surplus_rows", "conflicting_keys"),
         total(F.when(~F.col("has_owner"), F.col("row_count"))).alias("orphan_rows"),
-        *_sums("bad_price_rows", "bad_share_rows"),
+        *sums("bad_price_rows", "bad_share_rows"),
     )
 
 
@@ -47,7 +47,3 @@ def _misfit(stored: str, part: str, whole: str, scale: int) -> Column:
     expected = or_zero(ratio(F.col(part) * float(scale), whole))
     testable = is_finite(stored) & is_finite(part) & is_finite(whole)
     return ~testable | (F.abs(F.col(stored) - expected) > RATIO_TOLERANCE)
-
-
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]

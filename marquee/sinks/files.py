@@ -44,9 +44,17 @@ class Folder:
         self.publish(name, write)
 
     def publish(self, name: str, write: Callable[[str], None]) -> None:
-        """Let `write` fill a hidden path, then give it its `name`, which must still be free."""
+        """Let `write` fill a hidden path, then give it its `name`."""
+        self.release(self.draft(write), name)
+
+    def draft(self, write: Callable[[str], None]) -> str:
+        """Let `write` fill a new path that readers ignore, and return its name."""
         draft = f"_draft-{uuid.uuid4().hex}"
         write(f"{self.path}/{draft}")
+        return draft
+
+    def release(self, draft: str, name: str) -> None:
+        """Give a draft, or a folder inside one, its `name`, which must still be free."""
         target = self._child(name)
         self._system.mkdirs(target.getParent())
         if self.has(name) or not self._system.rename(self._child(draft), target):

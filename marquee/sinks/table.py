@@ -8,7 +8,7 @@ DataFrame valid while the table it came from moves on.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.calendar import distinct_days
 from marquee.sinks.files import Folder
-from marquee.workspace import cached, local_frame, new_scratch_path
+from marquee.workspace import local_frame, new_scratch_path
 
 
 class Table:
@@ -59,6 +59,10 @@ class Table:
         reader = self.spark.read.schema(ddl).option("basePath", self._folder.path)
         return reader.parquet(*paths).select(*schema)
 
+    def beside_stored(self, rows: DataFrame, days: Iterable[date]) -> DataFrame:
+        """`rows` and the stored rows of `days` together, to be merged and to `replace` those days."""
+        return self.read(days).unionByName(rows) if self.exists else rows
+
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add rows, creating the table if it is absent.
 
@@ -83,27 +87,10 @@ class Table:
         kept = [folder for folder in self._manifest["folders"] if folder not in dropped]
         self._commit(rows, kept, batch_id=batch_id)
 
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
-        """Rewrite the partitions that `rows` touch as `combine` of their stored and new rows."""
-        if not self._manifest["folders"]:
-            self.replace(combine(rows), batch_id=batch_id)
-            return
-        with cached(rows):
-            days = self._days_in(rows)
-            self.replace(combine(self.read(days).unionByName(rows)), days, batch_id)
-
     def has_batch(self, batch_id: int) -> bool:
         """Whether a write has recorded this micro-batch, which a stream replays after a stop."""
         return batch_id <= self._manifest["last_batch"]
 
-    def _days_in(self, rows: DataFrame) -> list[date] | None:
-        return distinct_days(rows, self.partition) if self.partition else None
-
     def _folders_of(self, days: Iterable[date] | None) -> list[str]:
         if days is None:
             return self._manifest["folders"]

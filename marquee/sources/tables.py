@@ -10,10 +10,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def use_all_cores(files: DataFrame, key: str) -> DataFrame:
-    """Deal packed files out by `key` if their scan has fewer tasks than the cluster has cores.
+def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Deal rows out by `key` if their scan has fewer tasks than the cluster has cores.
 
-    Unpacking them costs far more than moving them. A scan that is wide enough is left alone.
+    For rows that cost far more to parse than to move. A scan that is wide enough is left alone.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, key) if files.rdd.getNumPartitions() < cores else files
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan

@@ -11,7 +11,7 @@ from marquee import campaign
 from marquee.dataset import Dataset
 from marquee.functions.columns import computed_once, is_filled
 from marquee.functions.dates import at_hour, sheet_date, wall_clock_seconds
-from marquee.functions.metrics import or_zero, report_percent
+from marquee.functions.metrics import or_zero, report_percent, sums
 from marquee.operators import feeds
 from marquee.operators.feeds import COMPETITOR_DAY, FILMS, SHEETS, TOTALS
 from marquee.operators.skew import salted_join
@@ -33,7 +33,6 @@ _SHARE_SCHEMA = (
     " film_date date, fetch_date date, ready_at timestamp_ntz, session bigint,"
     " cinema_session bigint, session_percent double"
 )
-_DELIVERY_COUNTS = ["row_count", "undated_rows", "late_rows"]
 
 
 def ingest_writer(feed: DataFrame, links: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -167,7 +166,7 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
-            *(F.sum(name).alias(name) for name in _DELIVERY_COUNTS),
+            *sums("row_count", "undated_rows", "late_rows"),
         )
         .drop("delivery")
     )
@@ -179,18 +178,17 @@ def delivery_writer(feed: DataFrame, report_hour: int, warehouse: Warehouse) ->
     A streaming session window would hold a delivery back until later rows close it. Merging into
     the table shows open deliveries too, and rewrites only the days on which one may still grow.
     """
+    last_day = {"last_day": F.col("last_at").cast("date")}
 
     def merge(rows: DataFrame, batch_id: int) -> None:
         table = warehouse.table(DELIVERIES, partition="last_day")
         if table.has_batch(batch_id):
             return
-        with cached(delivery_pieces(rows, report_hour)) as pieces:
+        with cached(delivery_pieces(rows, report_hour).withColumns(last_day)) as pieces:
             (reach,) = pieces.agg((F.min("first_at") - F.lit(DELIVERY_GAP)).cast("date")).first()
             days = [day for day in table.days() if reach and day >= reach]
-            if days:
-                pieces = pieces.unionByName(table.read(days).drop("last_day"))
-            merged = join_pieces(pieces).withColumn("last_day", F.col("last_at").cast("date"))
-            table.replace(merged, days, batch_id)
+            merged = join_pieces(table.beside_stored(pieces, days))
+            table.replace(merged.withColumns(last_day), days, batch_id)
 
     needed = feed.select("compete_cinema_code", "received_at", "fetch_date")
     return resumable(needed, warehouse, DELIVERIES).foreachBatch(merge)

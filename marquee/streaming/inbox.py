@@ -5,19 +5,18 @@ unstarted writer, so a deployment picks its own source and trigger. Replay is ho
 table is filled with what came before.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marquee.dataset import Dataset
-from marquee.functions.dates import export_date, export_name
+from marquee.functions.dates import export_name
+from marquee.operators.screenings import named_run_dates
 from marquee.schemas import INPUT_SCHEMAS
 from marquee.sinks.files import Folder
 from marquee.sinks.table import Warehouse
-from marquee.workspace import run_together
 
 REPLAY_BATCHES = 3
 
@@ -32,9 +31,20 @@ class Inbox:
 
     def deliver(self, number: int, rows: DataFrame) -> None:
         """Put `rows` in as the delivery with this number, unless that has come already."""
-        name = f"delivery-{number:06}"
-        if not self._folder.has(name):
-            self._folder.publish(name, rows.write.parquet)
+        if not self._folder.has(_delivery(number)):
+            self._folder.publish(_delivery(number), rows.write.parquet)
+
+    def deliver_in_turn(self, rows: DataFrame, number: Column, count: int) -> Iterator[int]:
+        """Sort `rows` into `count` deliveries by `number` in one pass, then hand in one per step."""
+        numbered = rows.withColumn("number", number)
+        waiting = self._folder.draft(numbered.write.partitionBy("number").parquet)
+        for turn in range(count):
+            part = f"{waiting}/number={turn}"
+            if not self._folder.has(part):
+                self.deliver(turn, rows.where(F.lit(False)))
+            elif not self._folder.has(_delivery(turn)):
+                self._folder.release(part, _delivery(turn))
+            yield turn
 
     def stream(self) -> DataFrame:
         return self._spark.readStream.schema(self._schema).parquet(f"{self._folder.path}/delivery-*")
@@ -66,21 +76,22 @@ def replay(
     """
     inputs = [data.table(name) for name in tables]
     inboxes = [Inbox(warehouse, job, name) for name in tables]
-    for number, in_range in enumerate(_ranges(inputs[0], order, batches)):
-        deliveries = (
-            partial(inbox.deliver, number, rows.where(in_range))
-            for inbox, rows in zip(inboxes, inputs)
-        )
-        run_together(data.spark, *deliveries)
-        catch_up(writer(*(inbox.stream() for inbox in inboxes)))
-
-
-def _ranges(rows: DataFrame, order: str, count: int) -> list[Column]:
-    """Conditions for `count` ranges of equal width. The outer two are open, so none is missed."""
-    by_file = order == "file_name"
-    values = rows.select(order).distinct().select(export_date(order).alias(order)) if by_file else rows
-    low, high = values.agg(F.min(order), F.max(order)).first()
-    cuts = [] if low is None else [low + (high - low) * part // count for part in range(1, count)]
-    as_text = export_name if by_file else str
-    reached = [F.col(order) >= F.lit(as_text(cut)).cast(rows.schema[order].dataType) for cut in cuts]
-    return [start & ~end for start, end in zip([F.lit(True), *reached], [*reached, F.lit(False)])]
+    number = _range_number(inputs[0], order, batches)
+    for _ in zip(*(box.deliver_in_turn(rows, number, batches) for box, rows in zip(inboxes, inputs))):
+        catch_up(writer(*(box.stream() for box in inboxes)))
+
+
+def _range_number(rows: DataFrame, order: str, count: int) -> Column:
+    """Which of `count` ranges of equal width a row is in. The outer two are open-ended."""
+    if order == "file_name":
+        days = named_run_dates(rows)
+        cuts = [export_name(days[len(days) * part // count]) for part in range(1, count) if days]
+    else:
+        low, high = rows.agg(F.min(order), F.max(order)).first()
+        cuts = [str(low + (high - low) * part // count) for part in range(1, count) if low is not None]
+    kind = rows.schema[order].dataType
+    return sum(((F.col(order) >= F.lit(cut).cast(kind)).cast("int") for cut in cuts), F.lit(0))
+
+
+def _delivery(number: int) -> str:
+    return f"delivery-{number:06}"

@@ -14,39 +14,45 @@ from pyspark.sql.streaming import DataStreamWriter
 from marquee import campaign
 from marquee.dataset import Dataset
 from marquee.functions.dates import DAY_START_HOUR, at_hour
-from marquee.functions.metrics import report_percent, total_yuan
+from marquee.functions.metrics import report_percent, sums
+from marquee.operators.calendar import distinct_days
 from marquee.operators.screenings import (
     CINEMA_DAY,
     accepted_screenings,
     counted,
     daily_stats,
-    film_sales,
+    named_run_dates,
     summed_totals,
+    titled,
 )
 from marquee.operators.skew import top_per_group
 from marquee.sinks.table import Warehouse
 from marquee.streaming.inbox import REPLAY_BATCHES, replay, resumable
+from marquee.workspace import cached
 
 DAY_STATS = "business_day_stats"
 BOARD = "presale_board"
 ALERTS = "high_demand_alerts"
 
 _BOARD_KEY = ["cinema_code", "film_date"]
-_BOARD_COUNTS = ["people", "session", "cinema_session"]
+_BOARD_FIGURES = ["bo", "people", "session", "cinema_session"]
 
 
 def day_stats_writer(exports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keeps sales per export, business day, cinema and film. Rows may come in any order."""
 
-    def add_up(sales: DataFrame) -> DataFrame:
-        return sales.groupBy(*CINEMA_DAY, "film_name").agg(*summed_totals())
-
-    def merge(screenings: DataFrame, batch_id: int) -> None:
+    def merge(rows: DataFrame, batch_id: int) -> None:
         table = warehouse.table(DAY_STATS)
-        if not table.has_batch(batch_id):
-            table.merge(film_sales(screenings), add_up, batch_id)
+        if table.has_batch(batch_id):
+            return
+        key, days = [*CINEMA_DAY, "film_name"], named_run_dates(rows)
+        sales = titled(counted(accepted_screenings(rows))).select(
+            *key, F.lit(1).alias("session"), "bo", "people", "seats"
+        )
+        merged = table.beside_stored(sales, days).groupBy(*key).agg(*summed_totals())
+        table.replace(merged, days, batch_id)
 
-    return resumable(counted(accepted_screenings(exports)), warehouse, DAY_STATS).foreachBatch(merge)
+    return resumable(exports, warehouse, DAY_STATS).foreachBatch(merge)
 
 
 def read_day_stats(warehouse: Warehouse) -> DataFrame:
@@ -83,15 +89,17 @@ def board_writer(
             rows.withColumn("newest", newest)
             .where(F.col("fetch_date") == F.col("newest"))
             .groupBy(*_BOARD_KEY, "fetch_date")
-            .agg(total_yuan("bo").alias("bo"), *(F.sum(name).alias(name) for name in _BOARD_COUNTS))
+            .agg(*sums(*_BOARD_FIGURES))
         )
 
     def merge(screenings: DataFrame, batch_id: int) -> None:
         table = warehouse.table(BOARD, partition="film_date")
-        if not table.has_batch(batch_id):
-            stats = daily_stats(screenings, film).join(cinemas, "vista_cinema_name")
-            rows = stats.select(*_BOARD_KEY, "fetch_date", "bo", *_BOARD_COUNTS)
-            table.merge(rows, newest_export, batch_id)
+        if table.has_batch(batch_id):
+            return
+        stats = daily_stats(screenings, film).join(cinemas, "vista_cinema_name")
+        with cached(stats.select(*_BOARD_KEY, "fetch_date", *_BOARD_FIGURES)) as rows:
+            days = distinct_days(rows, "film_date")
+            table.replace(newest_export(table.beside_stored(rows, days)), days, batch_id)
 
     # Exports after the final one hold single corrections, which must not replace a whole day.
     whole_days = accepted_screenings(exports).where(F.datediff("fetch_date", "film_date") <= 1)

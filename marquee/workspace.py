@@ -39,10 +39,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """A `checkpoint` for loops, kept as Parquet.
+    """Like `checkpoint`, but kept as Parquet, whose true size Spark can see.
 
-    A checkpoint hands its size estimate on, and every join of the next pass multiplies it. Files
-    have a true size, so Spark goes on choosing the right join.
+    A checkpoint only hands on an estimate, which is far too high after a filter or in a loop. With
+    the true size a small side is broadcast at once, and the large side is never shuffled for it.
     """
     spark = rows.sparkSession
     path = new_scratch_path(spark, "pass")

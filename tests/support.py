@@ -91,22 +91,16 @@ def stopping(should_stop: Callable[[str], bool], published: bool = False) -> Ite
     That is once all data is written and just before it becomes visible, or with `published` just
     after.
     """
-    publish = Folder.publish
+    release = Folder.release
 
-    def interrupted(folder: Folder, name: str, write: Callable[[str], None]) -> None:
-        def stop_here() -> None:
-            if "_draft-" not in folder.path and should_stop(f"{folder.path}/{name}"):
-                raise Stopped(name)
+    def interrupted(folder: Folder, draft: str, name: str) -> None:
+        stops_here = "_draft-" not in folder.path and should_stop(f"{folder.path}/{name}")
+        if published or not stops_here:
+            release(folder, draft, name)
+        if stops_here:
+            raise Stopped(name)
 
-        def write_then_stop(path: str) -> None:
-            write(path)
-            stop_here()
-
-        publish(folder, name, write if published else write_then_stop)
-        if published:
-            stop_here()
-
-    with mock.patch.object(Folder, "publish", interrupted):
+    with mock.patch.object(Folder, "release", interrupted):
         yield
 
 
