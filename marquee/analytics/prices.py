@@ -7,7 +7,7 @@ from marquee.dataset import Dataset
 from marquee.functions.columns import all_positive
 from marquee.functions.metrics import ratio
 from marquee.operators.screenings import titled
-from marquee.operators.skew import middle_values, salted_join
+from marquee.operators.skew import lookup_join, middle_values
 from marquee.operators.states import played_states
 from marquee.workspace import checkpoint, written
 
@@ -28,7 +28,7 @@ def price_outliers(states: DataFrame, factor: int) -> DataFrame:
     medians = written(middle_values(priced, ["vista_cinema_name"], "price_fen"))
     price, median = F.col("price_fen"), F.col("lower_median")
     return (
-        salted_join(priced, medians, ["vista_cinema_name"], spread_by=["screening_id"])
+        lookup_join(priced, medians, ["vista_cinema_name"], spread_by=["screening_id"])
         .where((price > median * factor) | (price * factor < median))
         .select(*priced.columns, median.alias("median_fen"))
     )

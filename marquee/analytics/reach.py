@@ -13,22 +13,22 @@ from marquee.sinks.table import Warehouse
 
 # A sketch has 2**14 registers: 8 KiB at most, and a standard error below 1%.
 SKETCH_BITS = 14
-COUNTED_COLUMNS = {"screenings": "screening_id", "cinemas": "vista_cinema_name"}
+SKETCHED = {"screenings": "screening_id", "cinemas": "vista_cinema_name"}
 
 
 def daily_summaries(screenings: DataFrame) -> DataFrame:
     """One row of bounded size per film and run date."""
     sketches = (
-        F.hll_sketch_agg(column, SKETCH_BITS).alias(name) for name, column in COUNTED_COLUMNS.items()
+        F.hll_sketch_agg(column, SKETCH_BITS).alias(name) for name, column in SKETCHED.items()
     )
-    on_sale = titled(counted(screenings))
-    return on_sale.groupBy("film_name", "fetch_date").agg(F.count("*").alias("row_count"), *sketches)
+    per_export = titled(counted(screenings)).groupBy("film_name", "fetch_date")
+    return per_export.agg(F.count("*").alias("row_count"), *sketches)
 
 
 def reach_by_period(summaries: DataFrame) -> DataFrame:
     """Estimates per film for each week, named by its Monday, and for 'all'."""
     periods = F.array(F.trunc("fetch_date", "week").cast("string"), F.lit("all"))
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in COUNTED_COLUMNS)
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in SKETCHED)
     return (
         summaries.withColumn("period", F.explode(periods))
         .groupBy("film_name", "period")

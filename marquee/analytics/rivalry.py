@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marquee.dataset import Dataset
 from marquee.operators.graph import component_roots, page_rank, undirected
 from marquee.operators.roster import LINK_KEY
-from marquee.operators.skew import salted_join
+from marquee.operators.skew import lookup_join
 from marquee.workspace import written
 
 DAMPING = 0.85
@@ -19,12 +19,12 @@ def markets(cinemas: DataFrame, links: DataFrame) -> DataFrame:
     members = written(
         _with_is_own(tied, cinemas, "full")
         .join(component_roots(edges), "node", "left")
-        .select(F.col("node").alias("code"), "is_own", F.coalesce("root", "node").alias("market_code"))
+        .selectExpr("node AS code", "is_own", "coalesce(root, node) AS market_code")
     )
     sizes = members.groupBy("market_code").agg(
         F.count("*").alias("market_size"), F.count_if("is_own").alias("market_own")
     )
-    return salted_join(members, sizes, ["market_code"], spread_by=["code"]).select(
+    return lookup_join(members, sizes, ["market_code"], spread_by=["code"]).select(
         *members.columns, "market_size", "market_own"
     )
 

@@ -14,7 +14,7 @@ from marquee.operators.screenings import (
     sales_totals,
     summed_totals,
 )
-from marquee.operators.skew import salted_join, top_per_group
+from marquee.operators.skew import lookup_join, top_per_group
 from marquee.schemas import MONEY_SUM
 from marquee.workspace import checkpoint
 
@@ -31,7 +31,14 @@ def roll_up(screenings: DataFrame) -> DataFrame:
         *summed_totals(),
     )
     return groups.select(
-        *("grain", "film_name", "film_date", "session", "cinemas", "bo", "people", "seats"),
+        "grain",
+        "film_name",
+        "film_date",
+        "session",
+        "cinemas",
+        "bo",
+        "people",
+        "seats",
         ratio("bo", "people").alias("avg_price"),
         ratio("people", "seats").alias("seat_fill"),
     )
@@ -103,8 +110,12 @@ def sales_by_tag(screenings: DataFrame) -> DataFrame:
         .groupBy("film_name", "tag")
         .agg(*summed_totals())
     )
-    return salted_join(tags, films, ["film_name"], spread_by=["tag"]).select(
-        *("film_name", "tag", "session", "bo", "people"),
+    return lookup_join(tags, films, ["film_name"], spread_by=["tag"]).select(
+        "film_name",
+        "tag",
+        "session",
+        "bo",
+        "people",
         ratio("bo", "people").alias("avg_price"),
         ratio("session", "film_session").alias("film_share"),
     )
@@ -117,14 +128,17 @@ def format_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_sales(screenings: DataFrame) -> DataFrame:
-    """Daily, seven-day and cumulative box office. A window holds one row per day of a film's run."""
+    """Daily, seven-day and cumulative box office. A window holds one row per day of the run."""
     run = Window.partitionBy("vista_cinema_name", "film_name").orderBy(F.unix_date("film_date"))
 
     def bo_between(first_day: int, last_day: int) -> Column:
         return F.sum("bo").over(run.rangeBetween(first_day, last_day)).cast(MONEY_SUM)
 
     return film_sales(screenings).select(
-        *("vista_cinema_name", "film_name", "film_date", "bo"),
+        "vista_cinema_name",
+        "film_name",
+        "film_date",
+        "bo",
         bo_between(-6, 0).alias("week_bo"),
         F.count("*").over(run.rangeBetween(-6, 0)).alias("week_days"),
         bo_between(Window.unboundedPreceding, 0).alias("total_bo"),

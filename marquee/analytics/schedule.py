@@ -7,24 +7,27 @@ from marquee.dataset import Dataset
 from marquee.functions.metrics import ratio
 from marquee.operators.calendar import SLOT, Calendar, distinct_days, run_sequence
 from marquee.operators.screenings import CINEMA_DAY, counted, is_open, sales_totals, summed_totals
-from marquee.operators.skew import salted_join
+from marquee.operators.skew import lookup_join
 from marquee.operators.states import STATE_KEY
 from marquee.workspace import checkpoint, written
 
 
 def film_shares(screenings: DataFrame, calendar: Calendar, cinemas: DataFrame) -> DataFrame:
     """Each film's share of the screenings, seats and box office of `cinemas`, per slot."""
-    cells = calendar.keep(counted(screenings)).groupBy(*CINEMA_DAY, "film_name").agg(*sales_totals())
+    on_sale = calendar.keep(counted(screenings))
+    cells = on_sale.groupBy(*CINEMA_DAY, "film_name").agg(*sales_totals())
     films = checkpoint(
-        cells.join(cinemas, "vista_cinema_name", "left_semi")
+        lookup_join(cells, cinemas, ["vista_cinema_name"], [*SLOT, "film_name"], "left_semi")
         .groupBy(*SLOT, "film_name")
         .agg(*summed_totals())
     )
     wholes = films.groupBy(*SLOT).agg(F.struct(*summed_totals()).alias("whole"))
     session_share, bo_share = ratio("session", "whole.session"), ratio("bo", "whole.bo")
-    return salted_join(films.dropna(subset="film_name"), wholes, SLOT, ["film_name"]).select(
+    return lookup_join(films.dropna(subset="film_name"), wholes, SLOT, ["film_name"]).select(
         *SLOT,
-        *("film_name", "session", "bo"),
+        "film_name",
+        "session",
+        "bo",
         session_share.alias("session_share"),
         ratio("seats", "whole.seats").alias("seat_share"),
         bo_share.alias("bo_share"),
@@ -33,7 +36,7 @@ def film_shares(screenings: DataFrame, calendar: Calendar, cinemas: DataFrame) -
 
 
 def schedule_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which films earn more or less of the chain's pre-sales than their share of screenings."""
+    """Show which films earn more or less of all pre-sales than their share of screenings."""
     data = Dataset(spark, data_dir)
     return film_shares(data.screenings(), data.calendar(), data.active_cinemas())
 
@@ -81,11 +84,11 @@ def changes_between_exports(states: DataFrame) -> DataFrame:
 
     cinema = ["fetch_date", "vista_cinema_name"]
     sides = side(carried, "old"), side(states, "new")
-    listed = sides[0].select(*cinema, F.lit(0).alias("side")).union(sides[1].select(*cinema, F.lit(1)))
-    one_sided = listed.groupBy(*cinema).agg((F.min("side") == F.max("side")).alias("is_alone"))
-    absent = written(one_sided.where("is_alone"))
+    listed = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy(*cinema)
+    in_both = (F.count("old") > 0) & (F.count("new") > 0)
+    absent = written(listed.agg(in_both.alias("in_both")).where("NOT in_both"))
     old, new = (
-        salted_join(rows, absent, cinema, ["screening_id"], "left_anti").drop("vista_cinema_name")
+        lookup_join(rows, absent, cinema, ["screening_id"], "left_anti").drop("vista_cinema_name")
         for rows in sides
     )
     change_kind = (

@@ -4,8 +4,6 @@ Each run date restates its business days, so sales are compared between run date
 Every window here runs over one series with at most one row per run date.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from marquee.functions.metrics import or_zero, ratio, sums
 from marquee.operators.calendar import SLOT, Calendar, distinct_days, run_sequence
 from marquee.operators.comparison import compare_film
 from marquee.operators.feeds import COMPETITOR_DAY
-from marquee.operators.roster import LINK_KEY, is_own
+from marquee.operators.roster import LINK_KEY, Roster, is_own
 from marquee.operators.skew import salted_join
 from marquee.schemas import MONEY_SUM
 from marquee.workspace import checkpoint
@@ -40,9 +38,11 @@ def chain_versus_competitors(
     """Compare the whole chain with all its competitors, counting a shared competitor once."""
     data = Dataset(spark, data_dir)
     roster = data.roster()
-    once_each = replace(roster, competitors=roster.competitors.dropDuplicates(["compete_cinema_code"]))
+    # A competitor's figures are the same under every owner, so any one of its links will do.
+    one_link_each = roster.competitors.dropDuplicates(["compete_cinema_code"])
+    members = Roster(roster.cinemas, one_link_each)
     calendar = data.calendar(data.export_dates())
-    return side_totals(compare_film(once_each, calendar, data.facts(film=film), film))
+    return side_totals(compare_film(members, calendar, data.facts(film=film), film))
 
 
 def gains(comparisons: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def streaks(comparisons: DataFrame, min_runs: int) -> DataFrame:
     run = ["cinema_code", "fetch_date"]
     own = sold.where(is_own()).select(*run, F.col("people").alias("own_people"))
     trailing = (
-        salted_join(sold.where(~is_own()), own, run, spread_by=["compete_cinema_code"], salts=2)
+        salted_join(sold.where(~is_own()), own, run, spread_by=["compete_cinema_code"])
         .withColumn("deficit", F.col("people") - F.col("own_people"))
         .where(F.col("deficit") > 0)
         .join(run_sequence(comparisons.sparkSession, run_dates), "fetch_date")

@@ -15,8 +15,8 @@ CREDENTIAL_VARIABLES = {"user": "MARQUEE_DB_USER", "password": "MARQUEE_DB_PASSW
 
 
 def jdbc_url(url: str) -> Database:
-    given = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-    return Database(url, given)
+    found = {key: os.environ.get(name) for key, name in CREDENTIAL_VARIABLES.items()}
+    return Database(url, {key: value for key, value in found.items() if value is not None})
 
 
 _OPTION_KINDS = {
@@ -32,8 +32,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marquee", description="Pre-sale reporting for cinemas.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         _add_options(command, job)
     return parser
 
@@ -51,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
     command.add_argument("data_dir", help="folder with the input tables")
-    command.add_argument("--output", help="new folder for the result; without it, a preview is shown")
+    command.add_argument("--output", help="new folder for the result, instead of a preview")
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
             command.add_argument(

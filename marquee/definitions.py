@@ -23,5 +23,6 @@ def definition(name: str) -> str:
 
 def _in_build_order(name: str) -> list[str]:
     sources = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", definitions()[name])
-    needed = [step for source in sources if source in definitions() for step in _in_build_order(source)]
+    defined = [source for source in sources if source in definitions()]
+    needed = [step for source in defined for step in _in_build_order(source)]
     return [*dict.fromkeys(needed), name]

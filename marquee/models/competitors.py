@@ -48,12 +48,16 @@ def estimate_presales(films: DataFrame, calendar: Calendar, run_date: date, film
         .agg(F.max(snapshot).alias("last"))
         .select("*", "last.*", F.lit(run_date).alias("fetch_date"))
     )
-    actual = sold.where(is_film(film)).select(*COMPETITOR_DAY, F.col("people").alias("actual_people"))
+    actual = sold.where(is_film(film)).selectExpr(*COMPETITOR_DAY, "people AS actual_people")
     return (
         calendar.keep(newest)
         .join(actual, COMPETITOR_DAY, "left")
         .select(
-            *("compete_cinema_code", "film_date", "last_fetch_date", "last_people", "actual_people"),
+            "compete_cinema_code",
+            "film_date",
+            "last_fetch_date",
+            "last_people",
+            "actual_people",
             grown("last_people", fitted).alias("estimated_people"),
         )
     )

@@ -56,7 +56,7 @@ def nearest_profiles(profiles: DataFrame, count: int, recall: float = 0.98) -> D
         .agg(F.collect_list(F.struct("neighbour", "other")).alias("offers"))
     )
     scored = (
-        salted_join(profiles, offers, ["shape"], spread_by=["name"], salts=2)
+        salted_join(profiles, offers, ["shape"], spread_by=["name"])
         .select("name", "profile", F.inline("offers"))
         .where(F.col("name") != F.col("neighbour"))
         .select("name", "neighbour", _dot("profile", "other").alias("similarity"))

@@ -16,7 +16,7 @@ from marquee.dataset import Dataset
 from marquee.functions.metrics import or_zero, ratio, total
 from marquee.models.regression import MAX_GROWTH, clamp
 from marquee.operators.screenings import counted, film_sales, is_film
-from marquee.operators.skew import salted_join
+from marquee.operators.skew import lookup_join, salted_join
 from marquee.workspace import checkpoint, run_together
 
 # A cinema's record with earlier films weighs as much as this many screenings on sale.
@@ -33,7 +33,8 @@ def daily_growth(sales: DataFrame, film: str) -> float:
     """
     series = Window.partitionBy("vista_cinema_name", "film_name", "film_date")
     per_screening = ratio("people", "session").cast("decimal(28,4)")
-    next_morning = F.max(per_screening).over(series.orderBy(F.unix_date("fetch_date")).rangeBetween(1, 1))
+    next_export = series.orderBy(F.unix_date("fetch_date")).rangeBetween(1, 1)
+    next_morning = F.max(per_screening).over(next_export)
     steps = sales.select("*", per_screening.alias("before"), next_morning.alias("after")).where(
         "after IS NOT NULL AND film_date >= fetch_date"
     )
@@ -49,7 +50,7 @@ def hall_sizes(sales: DataFrame, cinemas: DataFrame) -> DataFrame:
     sizes = sales.groupBy("vista_cinema_name").agg(
         ratio(F.sum("seats"), F.sum("session")).alias("hall_size")
     )
-    known = salted_join(cinemas, sizes, ["vista_cinema_name"], spread_by=["cinema_code"], salts=2)
+    known = salted_join(cinemas, sizes, ["vista_cinema_name"], spread_by=["cinema_code"])
     return known.where(F.col("hall_size") > 1).select("cinema_code", "hall_size")
 
 
@@ -70,7 +71,7 @@ def with_expected_people(groups: DataFrame, medians: DataFrame, growth: float) -
     by_record = F.coalesce(F.col("past_median") * F.col("chain_pace"), people)
     blended = (people * session + by_record * RECORD_WEIGHT) / (session + RECORD_WEIGHT)
     until_final = F.least(F.pow(growth, F.col("days_ahead") + 1), F.lit(MAX_GROWTH))
-    return salted_join(rows, chain, ["film_date"], spread_by=["cinema_code"]).withColumn(
+    return lookup_join(rows, chain, ["film_date"], spread_by=["cinema_code"]).withColumn(
         "expected_people", F.greatest(blended * until_final, F.lit(0.0))
     )
 
@@ -81,7 +82,10 @@ def plan_screenings(groups: DataFrame, halls: DataFrame, target_fill: float) ->
     full_day = F.col("cinema_session") + headroom()
     sized = groups.join(halls, "cinema_code", "left").select(
         *PEER_GROUP,
-        *("people", "session", "cinema_session", "expected_people"),
+        "people",
+        "session",
+        "cinema_session",
+        "expected_people",
         F.round(F.col("expected_people") / (seats * target_fill)).cast("bigint").alias("by_demand"),
         F.round(full_day * ratio("peer_session", "peer_total")).cast("bigint").alias("by_peers"),
         headroom().alias("headroom"),

@@ -14,6 +14,7 @@ from marquee.dataset import Dataset
 from marquee.functions.dates import is_evening, is_weekend
 from marquee.models.regression import grown, linear_predictor
 from marquee.operators.screenings import is_open
+from marquee.operators.states import STATE_KEY
 from marquee.schemas import STATUS_CLOSED
 from marquee.workspace import checkpoint
 
@@ -35,7 +36,7 @@ def cases_with_outcomes(states: DataFrame) -> DataFrame:
     return (
         states.withColumns(outcomes)
         .where(on_sale & (F.col("days_ahead") == 1))
-        .select("fetch_date", "screening_id", "film_date", "show_time", "people", "seats", *outcomes)
+        .select(*STATE_KEY, "film_date", "show_time", "people", "seats", *outcomes)
     )
 
 
@@ -47,7 +48,11 @@ def forecast_admissions(cases: DataFrame, predict_from: date) -> DataFrame:
     # A hall that has already sold more than its seats has a wrong capacity on record.
     capacity = F.when(F.col("people") <= F.col("seats"), F.col("seats"))
     return upcoming.select(
-        *("fetch_date", "screening_id", "people", "seats", "final_people"),
+        "fetch_date",
+        "screening_id",
+        "people",
+        "seats",
+        "final_people",
         F.least(grown("people", fitted), capacity).alias("predicted_people"),
     )
 

@@ -53,7 +53,8 @@ def with_segments(cinemas: DataFrame, segments: int) -> DataFrame:
     )
     with cached(arranged):
         starts = (KMeans(k=segments, seed=seed, maxIter=100, tol=0.005) for seed in range(_STARTS))
-        fits = run_together(cinemas.sparkSession, *(partial(start.fit, arranged) for start in starts))
+        fitting = (partial(start.fit, arranged) for start in starts)
+        fits = run_together(cinemas.sparkSession, *fitting)
     best = min(fits, key=lambda fit: round(fit.summary.trainingCost / count, 6))
 
     centres = [tuple(centre.round(6)) for centre in best.clusterCenters()]

@@ -72,7 +72,8 @@ class Calendar:
         if self._inline is None:
             return self._repeat_in_lanes(rows)
         slots = json.dumps([slot.asDict() for slot in self._inline], default=date.isoformat)
-        return rows.select(F.inline(F.from_json(F.lit(slots), f"array<struct<{SLOT_SCHEMA}>>")), "*")
+        constant = F.from_json(F.lit(slots), f"array<struct<{SLOT_SCHEMA}>>")
+        return rows.select(F.inline(constant), "*")
 
     def _repeat_in_lanes(self, rows: DataFrame) -> DataFrame:
         """For a calendar too long for the plan: rows are dealt into lanes that each get a copy."""

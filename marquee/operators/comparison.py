@@ -83,7 +83,7 @@ def compare_all_films(roster: Roster, calendar: Calendar, facts: Facts) -> DataF
 
 
 def film_figures(films: DataFrame) -> DataFrame:
-    """What the report takes from the film sheet. Its price is recomputed, its name is the link's."""
+    """What the report takes from the film sheet: not its price or its name for the cinema."""
     return films.selectExpr(*COMPETITOR_DAY, "film_name", "bo", "people", "session", "occupancy")
 
 
@@ -137,4 +137,4 @@ def as_snapshot(rows: DataFrame) -> DataFrame:
 def _attach(rows: DataFrame, figures: DataFrame, keys: list[str]) -> DataFrame:
     """There are about as many figures as rows, so they are copied only twice."""
     spread_by = [name for name in ("cinema_code", "film_name") if name in rows.columns]
-    return salted_join(rows, figures, keys, spread_by, how="left", salts=2)
+    return salted_join(rows, figures, keys, spread_by, how="left")

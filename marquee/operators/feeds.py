@@ -13,6 +13,7 @@ from marquee.functions.dates import sheet_date
 from marquee.functions.numbers import sheet_count, sheet_percent, sheet_price, sheet_yuan
 from marquee.functions.titles import clean_title, film_title
 from marquee.operators.keys import first_per_key
+from marquee.operators.skew import lookup_join, salted_join
 
 COMPETITOR_DAY = ["compete_cinema_code", "film_date", "fetch_date"]
 
@@ -65,11 +66,11 @@ SHEETS = (FILMS, TOTALS)
 
 def tracked(feed: DataFrame, links: DataFrame) -> DataFrame:
     """Rows of competitors that some link names, whoever its owner. Repeated links add nothing."""
-    return feed.join(_tracked_codes(links), "compete_cinema_code", "left_semi")
+    return _join_tracked_codes(feed, links, "left_semi")
 
 
 def untracked(feed: DataFrame, links: DataFrame) -> DataFrame:
-    return feed.join(_tracked_codes(links), "compete_cinema_code", "left_anti")
+    return _join_tracked_codes(feed, links, "left_anti")
 
 
 def narrow(
@@ -140,15 +141,12 @@ def with_origin(feed: DataFrame) -> DataFrame:
 
 
 def set_aside(converted: DataFrame, stored: DataFrame, sheet: Sheet) -> DataFrame:
-    """Rows that are invalid or repeat a `stored` key: origin, raw cells, `reason`, the row `kept`.
-
-    `stored` should be a written table or checkpoint, so that Spark can split a hot key.
-    """
+    """Rows that are invalid or repeat a `stored` key: their cells, `reason`, and the row `kept`."""
     kept = stored.select(*sheet.key, F.struct(*ORIGIN).alias("kept"))
     invalid = F.col("reason").isNotNull()
     repeated = F.col("kept").isNotNull() & ~F.col("kept").eqNullSafe(F.struct(*ORIGIN))
     return (
-        converted.join(kept, sheet.key, "left")
+        salted_join(converted, kept, sheet.key, ORIGIN, "left")
         .where(invalid | repeated)
         .select(
             *ORIGIN,
@@ -159,8 +157,9 @@ def set_aside(converted: DataFrame, stored: DataFrame, sheet: Sheet) -> DataFram
     )
 
 
-def _tracked_codes(links: DataFrame) -> DataFrame:
-    return links.select("compete_cinema_code").where(is_filled("compete_cinema_code"))
+def _join_tracked_codes(feed: DataFrame, links: DataFrame, how: str) -> DataFrame:
+    codes = links.select("compete_cinema_code").where(is_filled("compete_cinema_code"))
+    return lookup_join(feed, codes, ["compete_cinema_code"], ["row_id"], how)
 
 
 def _days(days: Iterable[date]) -> Column:

@@ -34,7 +34,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
     lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    return salted_join(edges, lowest, [end], spread_by=["high", "low"], how="left", salts=2)
+    return salted_join(edges, lowest, [end], spread_by=["high", "low"], how="left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def _rank_step(routes: DataFrame, state: DataFrame, damping: float) -> DataFrame
         for name in ("degree", "score", "previous", "weight")
     )
     gathered = (
-        salted_join(routes, state, ["node"], spread_by=["target"], salts=2)
+        salted_join(routes, state, ["node"], spread_by=["target"])
         .groupBy("target")
         .agg(F.expr("sum(score / degree) FILTER (WHERE node != target) AS received"), *own_state)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import comma_list, is_filled
 from marquee.functions.metrics import or_zero
-from marquee.operators.skew import salted_join, total_before
+from marquee.operators.skew import lookup_join, salted_join, total_before
 from marquee.schemas import PRESALE_WORD, REPORT_LABELS, SNAPSHOT_KEY
 
 SNAPSHOT = ["fetch_date", "film_name"]
@@ -24,10 +24,10 @@ def with_labels(history: DataFrame) -> DataFrame:
 
 
 def with_line_numbers(history: DataFrame) -> DataFrame:
-    """Put `line_no` in front: 1 plus the rows that sort strictly earlier, so ties share a number."""
+    """Put `line_no` in front: 1 plus the rows that sort strictly earlier, so ties share one."""
     keys = history.groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias("copies"))
     lines = total_before(keys, SNAPSHOT_KEY, "copies")
-    numbered = salted_join(history, lines, SNAPSHOT_KEY, spread_by=history.columns, salts=2)
+    numbered = salted_join(history, lines, SNAPSHOT_KEY, spread_by=history.columns)
     return numbered.select((F.col("total_before") + 1).alias("line_no"), *history.columns)
 
 
@@ -76,7 +76,7 @@ def mail_envelopes(history: DataFrame, recipients: DataFrame) -> DataFrame:
     sizes = total_before(days, ["fetch_date"], "day_rows")
     addressed = address_list(recipients).select(F.struct("*")).scalar()
     return (
-        salted_join(snapshots, sizes, ["fetch_date"], spread_by=["film_name"])
+        lookup_join(snapshots, sizes, ["fetch_date"], spread_by=["film_name"])
         .withColumn("addressed", addressed)
         .select(
             "fetch_date",

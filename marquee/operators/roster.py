@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import is_filled, is_finite
 from marquee.operators.keys import profile_keys
-from marquee.operators.skew import salted_join
+from marquee.operators.skew import lookup_join
 
 # The op_status of a cinema that is operating.
 OPERATING = 1
@@ -41,7 +41,7 @@ def rejected_rows(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows behind no accepted one, with the `reason` 'missing_key' or 'conflict'."""
     keyed = table.where(is_filled(*keys))
     conflicts = profile_keys(keyed, keys).where("conflicting").select(*keys)
-    contradicted = salted_join(keyed, conflicts, keys, spread_by=table.columns, how="left_semi")
+    contradicted = lookup_join(keyed, conflicts, keys, spread_by=table.columns, how="left_semi")
     keyless = table.where(~is_filled(*keys)).withColumn("reason", F.lit("missing_key"))
     return keyless.unionByName(contradicted.withColumn("reason", F.lit("conflict")))
 
@@ -55,14 +55,14 @@ def links_of(cinemas: DataFrame, links: DataFrame) -> DataFrame:
     """The accepted links whose owner is among `cinemas`."""
     owners = cinemas.select(*CINEMA_KEY)
     accepted = accepted_rows(links, LINK_KEY)
-    return salted_join(accepted, owners, CINEMA_KEY, ["compete_cinema_code"], "left_semi")
+    return lookup_join(accepted, owners, CINEMA_KEY, ["compete_cinema_code"], "left_semi")
 
 
 def with_baseline(rows: DataFrame, baselines: DataFrame, code: str) -> DataFrame:
     """Add the `avg_session` of the cinema in column `code`; 0 if it has no usable one."""
     usable = accepted_rows(baselines, CINEMA_KEY).where(is_finite("avg_session"))
     lookup = usable.withColumnRenamed("cinema_code", code)
-    joined = salted_join(rows, lookup, [code], spread_by=CINEMA_KEY, how="left")
+    joined = lookup_join(rows, lookup, [code], spread_by=CINEMA_KEY, how="left")
     return joined.selectExpr(*rows.columns, "coalesce(avg_session, 0) AS avg_session")
 
 

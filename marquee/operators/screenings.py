@@ -96,8 +96,8 @@ def played(screenings: DataFrame) -> DataFrame:
 
 def titled(screenings: DataFrame) -> DataFrame:
     """Screenings that have a title left. As in `computed_once`, it is cleaned only once."""
-    cleaned = screenings.selectExpr("* EXCEPT (film_name)", "explode(array(film_name)) AS film_name")
-    return cleaned.where("film_name IS NOT NULL")
+    rows = screenings.selectExpr("* EXCEPT (film_name)", "explode(array(film_name)) AS film_name")
+    return rows.where("film_name IS NOT NULL")
 
 
 def sales_totals() -> list[Column]:

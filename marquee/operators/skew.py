@@ -10,6 +10,27 @@ from marquee.functions.columns import ColumnOrName
 from marquee.workspace import checkpoint, local_frame
 
 SALTS = 8
+FEW_SALTS = 2
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within the session's limit for broadcasting."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimate <= settings.autoBroadcastJoinThreshold()
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join `rows` to a much smaller `lookup`: by broadcast if its size allows, or else salted."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how, SALTS)
 
 
 def salted_join(
@@ -18,13 +39,13 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    salts: int = SALTS,
+    salts: int = FEW_SALTS,
 ) -> DataFrame:
-    """Join `rows` to a `lookup` that has one row per key, sharing each key among several tasks.
+    """Join, sharing each key's `rows` among `salts` tasks by the columns `spread_by`.
 
-    Spark broadcasts the lookup if it measures it to be small. Otherwise the salt splits every
-    key, and lets adaptive execution split a hot one further, which it declines to do when a side
-    comes straight from an aggregation on the join key.
+    `lookup` is copied once per salt, so few salts suit one that is about as large as the rows. Any
+    salt also lets adaptive execution split a hot key as far as it needs to, which it declines to
+    do when a side comes straight from an aggregation on the join key.
     """
     salted = rows.selectExpr("*", f"int(pmod(xxhash64({', '.join(spread_by)}), {salts})) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")

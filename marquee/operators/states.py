@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from marquee.operators.keys import profile_keys
 from marquee.operators.screenings import is_latest, is_open
-from marquee.operators.skew import salted_join
+from marquee.operators.skew import lookup_join
+from marquee.workspace import written
 
 STATE_KEY = ["screening_id", "fetch_date"]
 STATE_VALUES = [
@@ -55,10 +56,11 @@ def screening_states(screenings: DataFrame) -> DataFrame:
 
 def contradictory_versions(screenings: DataFrame, profile: DataFrame) -> DataFrame:
     """The rows that `agreed_states` leaves out."""
-    conflicts = profile.where("conflicting").select(*STATE_KEY)
+    conflicts = written(profile.where("conflicting").select(*STATE_KEY))
     # The test on the id alone runs before parsing, and spares nearly every row from it.
-    suspects = screenings.join(conflicts.select("screening_id"), "screening_id", "left_semi")
-    rows = salted_join(current_versions(suspects), conflicts, STATE_KEY, STATE_VALUES, "left_semi")
+    ids = conflicts.select("screening_id")
+    suspects = lookup_join(screenings, ids, ids.columns, ["vista_cinema_name", "bo"], "left_semi")
+    rows = lookup_join(current_versions(suspects), conflicts, STATE_KEY, STATE_VALUES, "left_semi")
     return rows.withColumn("reason", F.lit("contradictory_versions"))
 
 

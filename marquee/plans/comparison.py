@@ -19,7 +19,7 @@ def own_daily_stats(
     run_date: date = campaign.RUN_DATE,
     film: str = campaign.FILM,
 ) -> DataFrame:
-    """Give the film's figures and the all-film screening count per ticketing name and report date."""
+    """Give the film's figures and the all-film screening count per cinema and report date."""
     data = Dataset(spark, data_dir)
     return daily_stats(data.calendar([run_date]).keep(counted(data.screenings([run_date]))), film)
 

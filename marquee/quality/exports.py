@@ -12,7 +12,7 @@ from marquee.functions.titles import clean_title, film_title
 from marquee.operators.calendar import SLOT, Calendar
 from marquee.operators.roster import CINEMA_KEY, accepted_rows
 from marquee.operators.screenings import CINEMA_DAY, counted, is_latest, is_open, screen_exports
-from marquee.operators.skew import salted_join
+from marquee.operators.skew import lookup_join
 from marquee.operators.spelling import nearest_names
 from marquee.workspace import checkpoint
 
@@ -75,7 +75,7 @@ def reconcile(exports: DataFrame, calendar: Calendar, cinemas: DataFrame, film:
         .otherwise("other_film")
     )
     return (
-        salted_join(groups, names, ["vista_cinema_name"], ["file_name", *SLOT], "left")
+        lookup_join(groups, names, ["vista_cinema_name"], ["file_name", *SLOT], "left")
         .groupBy("file_name", outcome.alias("outcome"))
         .agg(*sums("row_count", "bo", "people"))
     )
@@ -84,7 +84,7 @@ def reconcile(exports: DataFrame, calendar: Calendar, cinemas: DataFrame, film:
 def screening_reconciliation(
     spark: SparkSession, data_dir: str, *, film: str = campaign.FILM
 ) -> DataFrame:
-    """Account for every exported row and yuan: which reach the report, and where others drop out."""
+    """Account for every exported row and yuan: which are reported, and where others drop out."""
     data = Dataset(spark, data_dir)
     return reconcile(data.table("screening_exports"), data.calendar(), data.active_cinemas(), film)
 
@@ -104,7 +104,7 @@ def catalogue_titles(exports: DataFrame, feed: DataFrame) -> DataFrame:
         .withColumn("merged_as", F.coalesce(clean_title("raw_title"), F.lit("")))
     )
     spellings = titles.groupBy("merged_as").agg(F.count("*").alias("spellings"))
-    return salted_join(titles, spellings, ["merged_as"], spread_by=["raw_title"]).select(
+    return lookup_join(titles, spellings, ["merged_as"], spread_by=["raw_title"]).select(
         "raw_title",
         blank_to_null("merged_as").alias("film_name"),
         "export_rows",

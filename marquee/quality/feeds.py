@@ -42,7 +42,7 @@ def unstored_rows(feed: DataFrame, links: DataFrame, sheet: Sheet) -> DataFrame:
         .agg(F.min("row_id").alias("row_id"), F.count("*").alias("deliveries"))
         .where(F.col("deliveries") > 1)
     )
-    rejected = feeds.set_aside(converted, checkpoint(feeds.with_origin(repeated)), sheet)
+    rejected = feeds.set_aside(converted, feeds.with_origin(repeated), sheet)
     strangers = feeds.untracked(rows, links).withColumn("reason", F.lit("untracked"))
     return (
         rejected.unionByName(strangers, allowMissingColumns=True)
@@ -54,7 +54,7 @@ def unstored_rows(feed: DataFrame, links: DataFrame, sheet: Sheet) -> DataFrame:
 def feed_quarantine(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
-    """List every feed row that is not stored, with the reason, so that its sender can correct it."""
+    """List every feed row that is not stored, with the reason, for its sender to correct."""
     data = Dataset(spark, data_dir)
     links = data.table("competitor_links")
     films, totals = run_together(
@@ -110,7 +110,7 @@ def coverage(
 def competitor_feed_coverage(
     spark: SparkSession, data_dir: str, *, run_date: date = campaign.LAST_LOADED_DATE
 ) -> DataFrame:
-    """Show whose figures are missing up to `run_date`, since the report prints those as no sales."""
+    """Show whose figures are missing up to `run_date`, which the report prints as no sales."""
     data = Dataset(spark, data_dir)
     calendar = Calendar(data.table("date_rules").where(F.col("fetch_date") <= run_date))
     return coverage(data.active_links(), calendar, data.deliveries(FILMS), data.deliveries(TOTALS))
@@ -129,12 +129,12 @@ def implausible(films: DataFrame, totals: DataFrame) -> DataFrame:
         admissions_fell=people < F.col("earlier_people"),
     )
     rows = films.withColumn("earlier_people", earlier)
-    beside = salted_join(rows, total_figures(totals), COMPETITOR_DAY, ["film_name"], "left", 2)
+    beside = salted_join(rows, total_figures(totals), COMPETITOR_DAY, ["film_name"], "left")
     return beside.select(*FILMS.key, F.explode(problems).alias("problem"), "row_id")
 
 
 def feed_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag well-formed figures that contradict common sense, the totals or the previous snapshot."""
+    """Flag well-formed figures that contradict common sense, the totals or the last snapshot."""
     data = Dataset(spark, data_dir)
     return implausible(data.competitor_films(), data.competitor_totals())
 

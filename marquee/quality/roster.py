@@ -9,7 +9,7 @@ from marquee.dataset import Dataset
 from marquee.functions.columns import is_filled
 from marquee.operators.keys import profile_keys
 from marquee.operators.roster import CINEMA_KEY, OPERATING, TABLE_KEYS
-from marquee.operators.skew import salted_join
+from marquee.operators.skew import lookup_join
 
 
 def key_faults(tables: dict[str, DataFrame]) -> DataFrame:
@@ -29,13 +29,13 @@ def key_faults(tables: dict[str, DataFrame]) -> DataFrame:
     is_accepted = F.col("has_key") & ~F.col("conflicting")
     master = profiles["own_cinemas"].where(is_accepted)
     links = profiles["competitor_links"].where(is_accepted)
-    ownerless = salted_join(
+    ownerless = lookup_join(
         links, master.select(*CINEMA_KEY), CINEMA_KEY, ["compete_cinema_code"], "left_anti"
     )
 
     active = master.where(F.col("op_status") == OPERATING)
     shared = active.groupBy("vista_cinema_name").count().where(F.col("count") > 1)
-    namesakes = salted_join(active, shared, ["vista_cinema_name"], CINEMA_KEY, "left_semi")
+    namesakes = lookup_join(active, shared, ["vista_cinema_name"], CINEMA_KEY, "left_semi")
 
     faults = [
         *(_as_fault(profile, name, own_fault) for name, profile in profiles.items()),
@@ -46,7 +46,7 @@ def key_faults(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_reference_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the key faults in master, links and baselines that would drop or multiply report rows."""
+    """List the key faults in master, links and baselines that drop or multiply report rows."""
     data = Dataset(spark, data_dir)
     return key_faults({name: data.table(name) for name in TABLE_KEYS})
 

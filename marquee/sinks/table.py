@@ -14,7 +14,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.calendar import distinct_days
 from marquee.sinks.files import Folder
 from marquee.workspace import local_frame, new_scratch_path
 
@@ -60,7 +59,7 @@ class Table:
         return reader.parquet(*paths).select(*schema)
 
     def beside_stored(self, rows: DataFrame, days: Iterable[date]) -> DataFrame:
-        """`rows` and the stored rows of `days` together, to be merged and to `replace` those days."""
+        """`rows` and the stored rows of `days` together, ready to be merged for `replace`."""
         return self.read(days).unionByName(rows) if self.exists else rows
 
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:

@@ -1,7 +1,6 @@
 """Steps that convert or compute single values. Each shows its input beside its result."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee import campaign
 from marquee.dataset import Dataset
@@ -32,7 +31,10 @@ def business_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every screening its business day, and that day's start and exclusive end."""
     screenings = Dataset(spark, data_dir).screenings()
     return screenings.select(
-        *("fetch_date", "screening_id", "show_time", "film_date"),
+        "fetch_date",
+        "screening_id",
+        "show_time",
+        "film_date",
         at_hour("film_date", DAY_START_HOUR).alias("day_start"),
         at_hour("film_date", DAY_START_HOUR + 24).alias("day_end"),
     )
@@ -40,7 +42,8 @@ def business_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip tags and white space from every exported title."""
-    return _exports(spark, data_dir, "film_name").withColumn("clean_title", clean_title("film_name"))
+    rows = _exports(spark, data_dir, "film_name")
+    return rows.withColumn("clean_title", clean_title("film_name"))
 
 
 def normalize_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ from marquee.functions.dates import at_hour, sheet_date, wall_clock_seconds
 from marquee.functions.metrics import or_zero, report_percent, sums
 from marquee.operators import feeds
 from marquee.operators.feeds import COMPETITOR_DAY, FILMS, SHEETS, TOTALS
-from marquee.operators.skew import salted_join
+from marquee.operators.skew import FEW_SALTS, salted_join
 from marquee.plans.competitors import store_sheet
+from marquee.session import settings_of
 from marquee.sinks.table import Warehouse
 from marquee.streaming.inbox import REPLAY_BATCHES, replay, resumable
 from marquee.workspace import cached
@@ -28,6 +29,7 @@ PAIRING_SPAN = timedelta(hours=24)
 # A longer pause than this between a cinema's rows ends a delivery.
 DELIVERY_GAP = timedelta(minutes=30)
 
+_ROWS_PER_STATE_PARTITION = 1_000_000
 _SHARE_SCHEMA = (
     "film_row_id bigint, total_row_id bigint, compete_cinema_code string, film_name string,"
     " film_date date, fetch_date date, ready_at timestamp_ntz, session bigint,"
@@ -77,7 +79,7 @@ def share_writer(
     links: DataFrame,
     warehouse: Warehouse,
     disorder: str = "1 hour",
-    salts: int = 2,
+    salts: int = FEW_SALTS,
 ) -> DataStreamWriter:
     """Pairs film rows with totals rows as they arrive, and appends each pair once.
 
@@ -104,7 +106,9 @@ def share_writer(
         salted_join(films, totals, COMPETITOR_DAY, spread_by=["film_row_id"], salts=salts)
         .where(F.col("film_time").between(F.col("total_time") - span, F.col("total_time") + span))
         .select(
-            *("film_row_id", "total_row_id", *FILMS.key),
+            "film_row_id",
+            "total_row_id",
+            *FILMS.key,
             F.greatest("film_received_at", "total_received_at").alias("ready_at"),
             F.col("film_session").alias("session"),
             F.col("total_session").alias("cinema_session"),
@@ -130,14 +134,21 @@ def stream_competitor_share(
     data, store = Dataset(spark, data_dir), Warehouse(spark, warehouse)
     writer = partial(share_writer, links=data.table("competitor_links"), warehouse=store)
     tables = [sheet.feed_table for sheet in SHEETS]
-    replay(data, tables, "received_at", store, SHARES, writer, batches)
+    # Adaptive execution cannot resize state, and every state partition writes files in every batch.
+    needed = data.table(FILMS.feed_table).count() // _ROWS_PER_STATE_PARTITION
+    settings = {
+        "spark.sql.shuffle.partitions": str(max(needed, spark.sparkContext.defaultParallelism)),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    with settings_of(spark, settings):
+        replay(data, tables, "received_at", store, SHARES, writer, batches)
     return read_shares(store)
 
 
 def delivery_pieces(feed: DataFrame, report_hour: int) -> DataFrame:
     """A cinema's rows summed per stretch of the clock as long as the gap.
 
-    Rows of one stretch are certainly one delivery. Whatever a cinema sends, it has few pieces a day.
+    Rows of one stretch are certainly one delivery. Even the busiest cinema has few pieces a day.
     """
     stretch = F.floor(wall_clock_seconds("received_at") / int(DELIVERY_GAP.total_seconds()))
     return (

@@ -35,7 +35,7 @@ class Inbox:
             self._folder.publish(_delivery(number), rows.write.parquet)
 
     def deliver_in_turn(self, rows: DataFrame, number: Column, count: int) -> Iterator[int]:
-        """Sort `rows` into `count` deliveries by `number` in one pass, then hand in one per step."""
+        """Sort `rows` into `count` deliveries by `number` in one pass; hand in one per step."""
         numbered = rows.withColumn("number", number)
         waiting = self._folder.draft(numbered.write.partitionBy("number").parquet)
         for turn in range(count):
@@ -47,7 +47,8 @@ class Inbox:
             yield turn
 
     def stream(self) -> DataFrame:
-        return self._spark.readStream.schema(self._schema).parquet(f"{self._folder.path}/delivery-*")
+        deliveries = f"{self._folder.path}/delivery-*"
+        return self._spark.readStream.schema(self._schema).parquet(deliveries)
 
 
 def resumable(stream: DataFrame, warehouse: Warehouse, job: str) -> DataStreamWriter:
@@ -77,18 +78,20 @@ def replay(
     inputs = [data.table(name) for name in tables]
     inboxes = [Inbox(warehouse, job, name) for name in tables]
     number = _range_number(inputs[0], order, batches)
-    for _ in zip(*(box.deliver_in_turn(rows, number, batches) for box, rows in zip(inboxes, inputs))):
+    turns = [box.deliver_in_turn(rows, number, batches) for box, rows in zip(inboxes, inputs)]
+    for _ in zip(*turns):
         catch_up(writer(*(box.stream() for box in inboxes)))
 
 
 def _range_number(rows: DataFrame, order: str, count: int) -> Column:
     """Which of `count` ranges of equal width a row is in. The outer two are open-ended."""
+    parts = range(1, count)
     if order == "file_name":
         days = named_run_dates(rows)
-        cuts = [export_name(days[len(days) * part // count]) for part in range(1, count) if days]
+        cuts = [export_name(days[len(days) * part // count]) for part in parts if days]
     else:
         low, high = rows.agg(F.min(order), F.max(order)).first()
-        cuts = [str(low + (high - low) * part // count) for part in range(1, count) if low is not None]
+        cuts = [str(low + (high - low) * part // count) for part in parts if low is not None]
     kind = rows.schema[order].dataType
     return sum(((F.col(order) >= F.lit(cut).cast(kind)).cast("int") for cut in cuts), F.lit(0))
 

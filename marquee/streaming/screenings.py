@@ -60,7 +60,12 @@ def read_day_stats(warehouse: Warehouse) -> DataFrame:
         "fetch_date",
         "film_date",
         at_hour("film_date", DAY_START_HOUR).alias("day_start"),
-        *("vista_cinema_name", "film_name", "session", "bo", "people", "seats"),
+        "vista_cinema_name",
+        "film_name",
+        "session",
+        "bo",
+        "people",
+        "seats",
     )
 
 
@@ -135,14 +140,23 @@ def alert_writer(exports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     upcoming = F.col("screening_id").isNotNull() & (F.col("film_date") >= F.col("fetch_date"))
     candidates = counted(accepted_screenings(exports)).where(half_sold & upcoming)
     most_urgent = [
-        *("fetch_date", F.desc("people"), "seats", "show_time", "vista_cinema_name"),
+        "fetch_date",
+        F.desc("people"),
+        "seats",
+        "show_time",
+        "vista_cinema_name",
         F.asc_nulls_last("film_name"),
     ]
 
     def append(screenings: DataFrame, _batch_id: int) -> None:
         alerts = top_per_group(screenings, ["screening_id"], most_urgent, 1).select(
             "screening_id",
-            *("fetch_date", "vista_cinema_name", "film_name", "show_time", "people", "seats"),
+            "fetch_date",
+            "vista_cinema_name",
+            "film_name",
+            "show_time",
+            "people",
+            "seats",
         )
         warehouse.table(ALERTS).append_new(alerts, ["screening_id"])
 
@@ -163,5 +177,7 @@ def stream_high_demand_alerts(
     return store.table(ALERTS).read()
 
 
-def _replay_exports(data: Dataset, store: Warehouse, job: str, writer: partial, batches: int) -> None:
+def _replay_exports(
+    data: Dataset, store: Warehouse, job: str, writer: partial, batches: int
+) -> None:
     replay(data, ["screening_exports"], "file_name", store, job, writer, batches)

@@ -46,8 +46,8 @@ def total_row(row_id: int, **fields) -> dict:
 
 
 def film_row(row_id: int, **fields) -> dict:
-    figures = {"bo": "0.25", "session": "5", "people": "50", "avg_price": "49.9", "occupancy": "0.125"}
-    return total_row(row_id, film_name=FILM, **figures) | fields
+    row = total_row(row_id, film_name=FILM, bo="0.25", session="5", people="50")
+    return row | {"avg_price": "49.9", "occupancy": "0.125"} | fields
 
 
 def history_row(**fields) -> dict:

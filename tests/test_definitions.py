@@ -6,6 +6,7 @@ import pytest
 
 from marquee.definitions import definitions
 from marquee.jobs import all_jobs
+from marquee.schemas import SNAPSHOT_KEY
 from tests.support import assert_same_rows, by_definition, input_rows, write_inputs
 
 # The tables to roughen, with the columns that are never null in them.
@@ -16,7 +17,7 @@ ALWAYS_FILLED = {
     "own_cinemas": set(),
     "competitor_links": set(),
     "session_baselines": set(),
-    "report_history": {"fetch_date", "film_date", "film_name", "cinema_code", "compete_cinema_code"},
+    "report_history": set(SNAPSHOT_KEY),
     "date_rules": set(),
     "mail_recipients": set(),
 }
@@ -24,7 +25,7 @@ ALWAYS_FILLED = {
 
 @pytest.fixture(scope="module")
 def rough_dir(spark, sample_dir, tmp_path_factory) -> str:
-    """The sample tables plus made-up copies of rows: exact, with a null, or with another's value."""
+    """The sample tables plus made-up copies of rows: exact, with a null, or changed."""
     chance = random.Random(7)
     tables = {}
     for name, filled in ALWAYS_FILLED.items():

@@ -76,7 +76,8 @@ def test_the_audit_sample_is_uniform_and_repeatable(spark, sample_dir):
     drawn = {tuple(map(row.get, SAMPLE_COLUMNS)) for row in sample}
     assert len(drawn) == len(sample)
     assert drawn <= {tuple(map(row.get, SAMPLE_COLUMNS)) for row in population}
-    assert Counter((row["vista_cinema_name"], row["population"], row["weight"]) for row in sample) == {
+    strata = Counter((row["vista_cinema_name"], row["population"], row["weight"]) for row in sample)
+    assert strata == {
         (name, size, size / min(size, 20)): min(size, 20) for name, size in sizes.items()
     }
     for day in {row["film_date"] for row in population}:

@@ -1,5 +1,6 @@
 """Loading jobs: what they set aside, and that stops, reruns and batching change nothing."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from marquee.dataset import Dataset
 from marquee.jobs import all_jobs
 from marquee.operators.feeds import FILMS, SHEETS
-from marquee.plans.comparison import backfill_comparison
+from marquee.plans.comparison import backfill_comparison, presale_comparison
 from marquee.plans.competitors import ingest_competitor_feed, merge_corrections
 from marquee.plans.screenings import (
     current_screenings,
@@ -113,3 +114,16 @@ def test_a_rerun_stores_the_same(spark, tiny_dir, warehouse, name):
     job = all_jobs()[name]
     job(spark, tiny_dir, warehouse=warehouse.path)
     assert_same_rows(job(spark, tiny_dir, warehouse=warehouse.path), by_definition(name, tiny_dir))
+
+
+def test_jobs_read_loaded_tables_by_partition_instead_of_raw_rows(spark, tiny_dir, tmp_path):
+    folder = write_inputs(tmp_path / "data", like=tiny_dir)
+    load_screenings(spark, folder, warehouse=folder)
+    ingest_competitor_feed(spark, folder, warehouse=folder)
+
+    comparison = presale_comparison(spark, folder)
+    facts = [path for path in comparison.inputFiles() if "/load=" in path]
+    assert facts and all("/fetch_date=2025-07-22/" in path for path in facts)
+    assert not any(re.search("(exports|feed).parquet", path) for path in comparison.inputFiles())
+    for name in "presale_comparison", "presale_pickup", "feed_plausibility":
+        assert_same_rows(all_jobs()[name](spark, folder), by_definition(name, tiny_dir))

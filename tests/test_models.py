@@ -1,6 +1,7 @@
 """Models: accuracy on held-out days, no use of the future, and agreement with brute force."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from marquee.models.neighbours import nearest_profiles, similar_cinemas
 from marquee.models.planning import plan_screenings, recommend_screening_plan
 from marquee.models.screenings import forecast_final_admissions, predict_closed_screenings
 from marquee.models.segments import FEATURES, cinema_segments, with_segments
+from marquee.session import settings_of
 from marquee.workspace import local_frame
 from tests.builders import export_row, july
 from tests.support import (
@@ -21,7 +23,6 @@ from tests.support import (
     by_definition,
     input_rows,
     records,
-    settings_of,
     values,
     write_inputs,
 )
@@ -55,15 +56,18 @@ def by_case(rows, column: str) -> dict:
     return {(row["fetch_date"], row["screening_id"]): row[column] for row in records(rows)}
 
 
-def error(rows: list[dict], guess: str, truth: str) -> float:
-    return np.mean([abs(row[guess] - row[truth]) for row in rows if row[truth] is not None])
+def error_ratio(rows: list[dict], guess: str, naive_guess: str, truth: str) -> float:
+    """A guess's mean absolute error as a share of the naive one's."""
+    judged = [row for row in rows if row[truth] is not None]
+    errors = [sum(abs(row[name] - row[truth]) for row in judged) for name in (guess, naive_guess)]
+    return errors[0] / errors[1]
 
 
 def test_forecasts_beat_unchanged_admissions(spark, sample_dir, outcomes, tmp_path):
     rows = records(forecast_final_admissions(spark, sample_dir))
     assert by_case(rows, "final_people") == {k: s and s["people"] for k, s in outcomes.items()}
     assert all(0 <= row["predicted_people"] < np.inf for row in rows)
-    assert error(rows, "predicted_people", "final_people") < 0.5 * error(rows, "people", "final_people")
+    assert error_ratio(rows, "predicted_people", "people", "final_people") < 0.5
 
     early = forecast_final_admissions(spark, without_exports_after(july(21), sample_dir, tmp_path))
     assert by_case(early, "predicted_people").items() < by_case(rows, "predicted_people").items()
@@ -103,26 +107,24 @@ def test_two_examples_are_enough_to_predict_from(spark, tmp_path, second_status)
 def test_competitor_estimates_beat_the_last_figure_and_ignore_today(spark, sample_dir, tmp_path):
     estimates = estimate_competitor_presales(spark, sample_dir)
     rows = records(estimates)
-    assert error(rows, "estimated_people", "actual_people") < 0.5 * error(
-        rows, "last_people", "actual_people"
-    )
+    assert error_ratio(rows, "estimated_people", "last_people", "actual_people") < 0.5
 
     seen = defaultdict(dict)
     for row in by_definition("ingest_competitor_films", sample_dir):
         if row["film_name"] == FILM and row["people"] is not None and row["people"] >= 0:
             seen[row["compete_cinema_code"], row["film_date"]][row["fetch_date"]] = row["people"]
     assert values(estimates, *estimates.columns[:5]) == sorted(
-        (code, day, *max(item for item in figures.items() if item[0] < RUN_DATE), figures.get(RUN_DATE))
-        for (code, day), figures in seen.items()
-        if july(23) <= day <= july(27) and min(figures) < RUN_DATE
+        (code, day, *max(item for item in sold.items() if item[0] < RUN_DATE), sold.get(RUN_DATE))
+        for (code, day), sold in seen.items()
+        if july(23) <= day <= july(27) and min(sold) < RUN_DATE
     )
 
     dated = by_definition("parsed_film_feed", sample_dir)
     past = {row["row_id"] for row in dated if row["fetch_date"] and row["fetch_date"] < RUN_DATE}
     feed = [row for row in input_rows(sample_dir, "competitor_film_feed") if row["row_id"] in past]
     blind = write_inputs(tmp_path / "inputs", like=sample_dir, competitor_film_feed=feed[::-1])
-    columns = "compete_cinema_code", "film_date", "estimated_people"
-    assert values(estimate_competitor_presales(spark, blind), *columns) == values(estimates, *columns)
+    shown = "compete_cinema_code", "film_date", "estimated_people"
+    assert values(estimate_competitor_presales(spark, blind), *shown) == values(estimates, *shown)
 
 
 def test_effects_match_fitting_row_by_row(spark, sample_dir, played):
@@ -173,7 +175,8 @@ def test_neighbours_when_a_third_of_all_profiles_are_equal(spark, count):
     profiles = unit_length(np.random.default_rng(2).gamma(0.7, size=(count, 24)))
     profiles[::3] = profiles[1]
     names = [f"cinema {number}" for number in range(count)]
-    rows = local_frame(spark, list(zip(names, profiles.tolist())), "name string, profile array<double>")
+    schema = "name string, profile array<double>"
+    rows = local_frame(spark, list(zip(names, profiles.tolist())), schema)
     assert_good_neighbours(values(nearest_profiles(rows, 5), "*"), names, profiles)
 
 
@@ -233,10 +236,11 @@ def test_the_plan_expects_about_what_was_finally_sold(spark, sample_dir, tmp_pat
         if row["fetch_date"] > row["film_date"]
     }
     judged = [row | {"final": finals.get((row["cinema_code"], row["film_date"]))} for row in plan]
-    assert error(judged, "expected_people", "final") < 0.6 * error(judged, "people", "final")
+    assert error_ratio(judged, "expected_people", "people", "final") < 0.6
 
     own_rows = by_definition("campaign_benchmark", sample_dir)
-    assert Counter(row["cinema_code"] for row in plan) == Counter(r["cinema_code"] for r in own_rows)
+    key = itemgetter("cinema_code", "film_date")
+    assert sorted(map(key, plan)) == sorted(map(key, own_rows))
     assert all(0 <= row["recommended_session"] - row["session"] <= row["headroom"] for row in plan)
     blind = without_exports_after(RUN_DATE, sample_dir, tmp_path)
     assert_same_rows(recommend_screening_plan(spark, blind), plan)

@@ -6,7 +6,8 @@ import pytest
 
 from marquee.jobs import all_jobs
 from marquee.plans.comparison import presale_comparison
-from tests.support import final_plan, settings_of
+from marquee.session import settings_of
+from tests.support import final_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -17,7 +18,7 @@ def test_the_comparison_reads_one_export_once_and_stays_in_the_jvm(spark, tiny_d
     (scan,) = re.findall(r"FileScan.*screening_exports.*", plan)
     assert "EqualTo(file_name,SessionRevenue_20250722.csv)" in scan
     assert "screening_id" not in scan and "occupancy" not in scan
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition|BroadcastExchange", plan)
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition|Broadcast", plan)
 
 
 @pytest.mark.parametrize(

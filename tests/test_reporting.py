@@ -54,11 +54,8 @@ def report_lines(folder: Path) -> list[dict]:
 
 def test_the_first_snapshot_of_a_film_and_date_stands(spark, warehouse):
     history = History(warehouse)
-    offers = [("旧片", 1), ("旧片", 2), ("别片", 3)]
-    stored = [
-        history.store_once(snapshot(spark, history_row(film_name=film, people=people)), july(1), film)
-        for film, people in offers
-    ]
+    offers = [history_row(people=1), history_row(people=2), history_row(film_name="别片", people=3)]
+    stored = [history.store_once(snapshot(spark, row), july(1), row["film_name"]) for row in offers]
     assert stored == [True, False, True]
     assert values(History(warehouse).rows(), "people") == [(1,), (3,)]
 
@@ -108,7 +105,8 @@ def test_awkward_values_survive_the_database_and_titles_match_exactly(spark):
     history = DatabaseHistory(spark, Database.in_process(spark))
     history.start_from(snapshot(spark, *AWKWARD, history_row(film_name="旧片 ", fetch_date=july(2))))
     new = history_row(fetch_date=july(2))
-    assert [history.store_once(snapshot(spark, new), july(2), "旧片") for _ in range(2)] == [True, False]
+    assert history.store_once(snapshot(spark, new), july(2), "旧片")
+    assert not history.store_once(snapshot(spark, new), july(2), "旧片")
     assert_same_rows(history.film_rows("旧片"), [*AWKWARD, new])
 
 

@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 
 from marquee.operators.keys import profile_keys
 from marquee.operators.reporting import in_report_order, with_line_numbers
-from marquee.operators.skew import middle_values, salted_join, top_per_group, total_before
+from marquee.operators.skew import (
+    lookup_join,
+    middle_values,
+    salted_join,
+    top_per_group,
+    total_before,
+)
 from marquee.schemas import SNAPSHOT_SCHEMA
+from marquee.session import settings_of
 from marquee.workspace import checkpoint, local_frame
 from tests.builders import history_row
-from tests.support import final_plan, settings_of, values
+from tests.support import final_plan, values
 
 # Makes Spark treat small data as it would large: no broadcasts, and partitions split early.
 AS_IF_LARGE = {
@@ -45,11 +52,21 @@ def test_a_salted_join_shares_a_hot_key_among_tasks(spark):
     assert joined.count() == 90_000
 
 
+def test_a_lookup_is_broadcast_only_within_the_size_limit(spark):
+    def plan() -> str:
+        lookup = spark.range(99).toDF("key")
+        return final_plan(lookup_join(hot_rows(spark, 9), lookup, ["key"], ["id"]))
+
+    assert "BroadcastHashJoin" in plan() and "_salt" not in plan()
+    with settings_of(spark, AS_IF_LARGE):
+        assert "Broadcast" not in plan() and "_salt" in plan()
+
+
 def test_adaptive_execution_splits_what_the_salt_cannot(spark):
     rows = hot_rows(spark)
     joined = salted_join(rows, rows.groupBy("key").count(), ["key"], spread_by=["key"])
     with settings_of(spark, AS_IF_LARGE):
-        assert "skew=true" in final_plan(joined.groupBy("key").agg(F.sum(F.col("id") * F.col("count"))))
+        assert "skew=true" in final_plan(joined.groupBy("key").agg(F.expr("sum(id * count)")))
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark):

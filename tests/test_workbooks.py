@@ -63,7 +63,8 @@ def test_every_way_of_storing_a_cell(spark, tmp_path):
         '<row r="1"><c r="B1" t="s"><v>0</v></c></row>'
         '<row r="4"><c r="A4" t="s"><v>1</v></c><c r="B4"><v>3.0</v></c><c r="C4" s="1"/>'
         '<c r="AB4" t="str"><f>A1</f><v>a &amp; b</v></c></row>'
-        '<row><c><v>45843</v></c><c t="inlineStr"><is><r><t>x </t></r><r><t>y</t></r></is></c></row>'
+        "<row><c><v>45843</v></c>"
+        '<c t="inlineStr"><is><r><t>x </t></r><r><t>y</t></r></is></c></row>'
     )
     cells = read_workbook_cells(spark, landed(tmp_path, workbook({TOTALS.name: rows}, strings)))
     assert values(cells, "row_no", "column_no", "header", "cell_text") == [
@@ -76,15 +77,16 @@ def test_every_way_of_storing_a_cell(spark, tmp_path):
 
 def test_each_fault_gets_its_verdict(spark, tmp_path):
     sound = delivery(totals=[[901], [], [None, ""], [None, "x"]])
+    unreadable = "unreadable", None, None, None
     cases = [
         (sound, ("ok", 0, 2, None)),
         (sound, ("ok", 0, 2, 0)),
-        (sound[:-40], ("unreadable", None, None, None)),
+        (sound[:-40], unreadable),
         (sound[:-40], ("unreadable", None, None, 2)),
-        (None, ("unreadable", None, None, None)),
-        (b"", ("unreadable", None, None, None)),
-        (b"", ("unreadable", None, None, None)),
-        (workbook({FILMS.name: [["a"], [1]], TOTALS.name: "<row>"}), ("unreadable", None, None, None)),
+        (None, unreadable),
+        (b"", unreadable),
+        (b"", unreadable),
+        (workbook({FILMS.name: [["a"], [1]], TOTALS.name: "<row>"}), unreadable),
         (workbook({FILMS.name: [[], [1]]}), ("missing_sheet", 1, None, None)),
         (workbook({"其他": []}), ("missing_sheet", None, None, None)),
         (delivery(total_header=TOTAL_HEADER[1:]), ("bad_header", 0, 0, None)),
