@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Sequence
 from datetime import date
@@ -41,6 +42,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, data_dir, output = (options.pop(name) for name in ("job", "data_dir", "output"))
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("marquee").setLevel(logging.INFO)
     result = job(start_session(), data_dir, **options)
     if output:
         result.write.parquet(output)

@@ -12,6 +12,7 @@ from marquee.operators.comparison import Facts, compare_film
 from marquee.operators.roster import Roster, active_cinemas, links_of
 from marquee.operators.screenings import accepted_screenings, is_export_of, is_film, played
 from marquee.operators.states import screening_states
+from marquee.sinks.files import Folder
 from marquee.sinks.table import Table, Warehouse
 from marquee.sources.tables import read_table
 
@@ -32,6 +33,9 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def has(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).has(f"{name}.parquet")
+
     def screenings(self, run_dates: RunDates = None) -> DataFrame:
         if loaded := self._loaded("screenings"):
             return loaded.read(run_dates)

@@ -25,6 +25,8 @@ cloudpickle.register_pickle_by_value(distances)
 # Pivots are broadcast: 4 MB at this number.
 MAX_PIVOTS = 20_000
 CALIBRATION_QUERIES = 400
+# One task compares about this many queries with as many members, at most.
+TILE_ROWS = 20_000
 
 
 def hourly_profiles(screenings: DataFrame) -> DataFrame:
@@ -94,16 +96,36 @@ def _search(members: DataFrame, count: int, recall: float) -> DataFrame:
     )
     queries = visiting.where(is_query).select("shape", "vector", F.explode("cells").alias("cell"))
     filed = visiting.select("name", "vector", F.col("cells")[0].alias("cell"))
-    search_cell = distances.search_cell
-    found = (
-        queries.groupBy("cell")
-        .cogroup(filed.groupBy("cell"))
+    found = _search_cells(queries, filed, count)
+    return top_per_group(found, ["shape"], ["distance", "neighbour"], count)
+
+
+def _search_cells(queries: DataFrame, filed: DataFrame, count: int) -> DataFrame:
+    """Each query's nearest members in every cell it visits.
+
+    A crowded cell is cut into tiles, lanes of queries by blocks of members, with a task for each.
+    """
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(name))
+
+    # One row per pivot at most.
+    tiling = F.broadcast(parts(queries, "lanes").join(parts(filed, "blocks"), "cell"))
+    visitors = queries.join(tiling, "cell").selectExpr(
+        "*", "pmod(shape, lanes) AS lane", "explode(sequence(0, blocks - 1)) AS block"
+    )
+    residents = filed.join(tiling, "cell").selectExpr(
+        "*", "explode(sequence(0, lanes - 1)) AS lane", "pmod(xxhash64(name), blocks) AS block"
+    )
+    tile, search_cell = ["cell", "lane", "block"], distances.search_cell
+    return (
+        visitors.groupBy(*tile)
+        .cogroup(residents.groupBy(*tile))
         .applyInArrow(
-            lambda visitors, residents: search_cell(visitors, residents, count),
+            lambda left, right: search_cell(left, right, count),
             "shape bigint, neighbour string, distance double",
         )
     )
-    return top_per_group(found, ["shape"], ["distance", "neighbour"], count)
 
 
 def _probes_needed(

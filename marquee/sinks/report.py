@@ -1,5 +1,6 @@
 """The exported report: labelled CSV files that, read in name order, hold the rows in order."""
 
+import logging
 import re
 from datetime import date
 
@@ -10,6 +11,8 @@ from marquee.operators.reporting import in_report_order, with_labels
 from marquee.schemas import PRESALE_WORD, REPORT_LABELS, SNAPSHOT_TYPES
 from marquee.sinks.files import Folder
 
+log = logging.getLogger(__name__)
+
 _CSV_FORMAT = {
     "header": True,
     "escape": '"',
@@ -44,6 +47,7 @@ def export_report(history: DataFrame, edition: int, folder: str, run_date: date,
 
     if not reports.has(name):
         reports.publish(name, write)
+        log.info("exported %s/%s", reports.path, name)
     return f"{reports.path}/{name}"
 
 

@@ -7,6 +7,7 @@ DataFrame valid while the table it came from moves on.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from marquee.sinks.files import Folder
 from marquee.workspace import local_frame, new_scratch_path
 
+log = logging.getLogger(__name__)
+
 
 class Table:
     """A table as of when it was opened, plus this object's own writes.
@@ -117,6 +120,7 @@ class Table:
             manifest["version"] = version
             self._folder.write_text(f"_manifests/{version:010}.json", json.dumps(manifest))
             self._manifest = manifest
+            log.info("wrote version %d of %s", version, self._folder.path)
 
     def _write(self, rows: DataFrame, load: str, clustered: bool) -> list[str]:
         """Write one load, and name the folders that it filled."""

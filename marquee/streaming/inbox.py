@@ -36,14 +36,19 @@ class Inbox:
 
     def deliver_in_turn(self, rows: DataFrame, number: Column, count: int) -> Iterator[int]:
         """Sort `rows` into `count` deliveries by `number` in one pass; hand in one per step."""
-        numbered = rows.withColumn("number", number)
+        if not self._folder.has("_turns"):
+            self._folder.write_text("_turns", str(count))
+        if (begun_with := int(self._folder.read_text("_turns"))) != count:
+            raise ValueError(f"this replay began in {begun_with} batches and must end in as many")
+        made = [turn for turn in range(count) if self._folder.has(_delivery(turn))]
+        numbered = rows.withColumn("number", number).where(~F.col("number").isin(made))
         waiting = self._folder.draft(numbered.write.partitionBy("number").parquet)
         for turn in range(count):
             part = f"{waiting}/number={turn}"
-            if not self._folder.has(part):
-                self.deliver(turn, rows.where(F.lit(False)))
-            elif not self._folder.has(_delivery(turn)):
+            if self._folder.has(part):
                 self._folder.release(part, _delivery(turn))
+            else:
+                self.deliver(turn, rows.where(F.lit(False)))
             yield turn
 
     def stream(self) -> DataFrame:
@@ -73,7 +78,7 @@ def replay(
     """Feed whole input `tables` to a job in successive ranges of column `order`.
 
     `writer` is given one stream per table. It is stopped after each batch and resumed for the
-    next. A replay that was interrupted can be repeated: no delivery is made twice.
+    next. An interrupted replay of the same tables can be repeated: no delivery is made twice.
     """
     inputs = [data.table(name) for name in tables]
     inboxes = [Inbox(warehouse, job, name) for name in tables]

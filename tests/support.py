@@ -1,12 +1,12 @@
 """Building inputs, comparing results, and stopping jobs halfway."""
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -17,6 +17,8 @@ from marquee.definitions import definition
 from marquee.schemas import INPUT_SCHEMAS
 from marquee.sinks.files import Folder
 
+Rows = DataFrame | pa.Table | list[dict]
+
 
 def records(rows: DataFrame | list[dict]) -> list[dict]:
     return rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else rows
@@ -27,13 +29,24 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in rows.select(*columns).collect()), key=_nulls_last)
 
 
-def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Equal as multisets: floats nearly, everything else exactly."""
-    actual, expected = _in_order(records(actual)), _in_order(records(expected))
+    actual, expected = _as_table(actual), _as_table(expected)
     assert len(actual) == len(expected)
-    for found, wanted in zip(actual, expected):
-        assert found.keys() == wanted.keys()
-        assert all(_same(found[name], wanted[name]) for name in found), (found, wanted)
+    if len(actual) == 0:
+        return
+    assert sorted(actual.column_names) == sorted(expected.column_names)
+    floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    exact = [name for name in actual.column_names if name not in floats]
+    order = [(name, "ascending") for name in exact + floats]
+    actual = actual.sort_by(order)
+    alike = {field.name: expected[field.name].cast(field.type) for field in actual.schema}
+    expected = pa.table(alike).sort_by(order)
+    for name in exact:
+        assert actual[name].equals(expected[name]), name
+    for name in floats:
+        assert actual[name].is_null().equals(expected[name].is_null()), name
+        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-7, atol=1e-9, err_msg=name)
 
 
 def input_rows(folder: str, table: str) -> list[dict]:
@@ -52,14 +65,14 @@ def write_inputs(folder: Path, like: str | None = None, **tables: list) -> str:
 
 
 def by_definition(name: str, folder: str) -> list[dict]:
-    return run_sql(definition(name), folder)
+    return run_sql(definition(name), folder).to_pylist()
 
 
-def run_sql(statement: str, folder: str) -> list[dict]:
+def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in INPUT_SCHEMAS:
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        return connection.sql(statement).to_arrow_table().to_pylist()
+        return connection.sql(statement).to_arrow_table()
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -118,14 +131,7 @@ def _nulls_last(row) -> list:
     return [(value is None, value) for value in row]
 
 
-def _in_order(rows: list[dict]) -> list[dict]:
-    floats = {name for row in rows for name, value in row.items() if isinstance(value, float)}
-    names = sorted(rows[0], key=lambda name: (name in floats, name)) if rows else []
-    return sorted(rows, key=lambda row: _nulls_last(row[name] for name in names))
-
-
-def _same(found, wanted) -> bool:
-    if isinstance(found, float) and wanted is not None:
-        both_nan = math.isnan(found) and math.isnan(wanted)
-        return both_nan or math.isclose(found, wanted, rel_tol=1e-7, abs_tol=1e-9)
-    return found == wanted
+def _as_table(rows: Rows) -> pa.Table:
+    if isinstance(rows, DataFrame):
+        return rows.toArrow()
+    return pa.Table.from_pylist(rows) if isinstance(rows, list) else rows

@@ -4,10 +4,10 @@ import random
 
 import pytest
 
-from marquee.definitions import definitions
+from marquee.definitions import definition, definitions
 from marquee.jobs import all_jobs
 from marquee.schemas import SNAPSHOT_KEY
-from tests.support import assert_same_rows, by_definition, input_rows, write_inputs
+from tests.support import assert_same_rows, input_rows, run_sql, write_inputs
 
 # The tables to roughen, with the columns that are never null in them.
 ALWAYS_FILLED = {
@@ -40,6 +40,6 @@ def rough_dir(spark, sample_dir, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", [name for name in all_jobs() if name in definitions()])
 def test_job_matches_its_definition(spark, rough_dir, name):
-    expected = by_definition(name, rough_dir)
-    assert expected
+    expected = run_sql(definition(name), rough_dir)
+    assert len(expected) > 0
     assert_same_rows(all_jobs()[name](spark, rough_dir), expected)

@@ -180,6 +180,15 @@ def test_neighbours_when_a_third_of_all_profiles_are_equal(spark, count):
     assert_good_neighbours(values(nearest_profiles(rows, 5), "*"), names, profiles)
 
 
+def test_cutting_cells_into_tiles_changes_no_neighbour(spark, monkeypatch):
+    profiles = unit_length(np.random.default_rng(4).random((60, 24)))
+    named = [(str(number), profile) for number, profile in enumerate(profiles.tolist())]
+    rows = local_frame(spark, named, "name string, profile array<double>")
+    in_whole_cells = values(nearest_profiles(rows, 5), "*")
+    monkeypatch.setattr("marquee.models.neighbours.TILE_ROWS", 2)
+    assert values(nearest_profiles(rows, 5), "*") == in_whole_cells
+
+
 def test_segments_are_tight_and_repeatable(spark, sample_dir, played):
     found = cinema_segments(spark, sample_dir)
     table = found.toPandas().set_index("vista_cinema_name").sort_index()
