@@ -54,8 +54,8 @@ def search_cell(queries: pa.Table, members: pa.Table, count: int) -> pa.Table:
     """The `count` members of one cell that are nearest to each query visiting it."""
     found, distances = np.empty((0, 0), int), np.empty(0)
     if len(queries) and len(members):
-        points = as_matrix(members["vector"])
-        found, distances = nearest(as_matrix(queries["vector"]), points, count)
+        points = as_matrix(members["point"])
+        found, distances = nearest(as_matrix(queries["query"]), points, count)
     return pa.table(
         {
             "shape": queries["shape"].take(np.arange(len(found)).repeat(found.shape[1])),

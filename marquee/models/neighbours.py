@@ -112,10 +112,18 @@ def _search_cells(queries: DataFrame, filed: DataFrame, count: int) -> DataFrame
     # One row per pivot at most.
     tiling = F.broadcast(parts(queries, "lanes").join(parts(filed, "blocks"), "cell"))
     visitors = queries.join(tiling, "cell").selectExpr(
-        "*", "pmod(shape, lanes) AS lane", "explode(sequence(0, blocks - 1)) AS block"
+        "cell",
+        "pmod(shape, lanes) AS lane",
+        "explode(sequence(0, blocks - 1)) AS block",
+        "shape",
+        "vector AS query",
     )
     residents = filed.join(tiling, "cell").selectExpr(
-        "*", "explode(sequence(0, lanes - 1)) AS lane", "pmod(xxhash64(name), blocks) AS block"
+        "cell",
+        "explode(sequence(0, lanes - 1)) AS lane",
+        "pmod(xxhash64(name), blocks) AS block",
+        "name",
+        "vector AS point",
     )
     tile, search_cell = ["cell", "lane", "block"], distances.search_cell
     return (
