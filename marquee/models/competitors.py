@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from marquee import campaign
 from marquee.dataset import Dataset
-from marquee.models.regression import grown, linear_predictor
+from marquee.models.regression import growth_model
 from marquee.operators.calendar import Calendar
 from marquee.operators.feeds import COMPETITOR_DAY, FILMS
 from marquee.operators.screenings import is_film
 from marquee.workspace import checkpoint
 
-# Growth from a handful of tickets is mostly chance. Examples gain weight up to this many.
-_FULL_WEIGHT_AT = 50
-
 
 def estimate_presales(films: DataFrame, calendar: Calendar, run_date: date, film: str) -> DataFrame:
     """Carry each competitor's last known admissions forward along a booking curve.
@@ -35,12 +32,7 @@ def estimate_presales(films: DataFrame, calendar: Calendar, run_date: date, film
         .where(F.col("last").isNotNull())
         .select(*sold.columns, "last.*")
     )
-    fitted = linear_predictor(
-        steps,
-        _curve_features(film),
-        label=F.log1p("people") - F.log1p("last_people"),
-        weight=F.least("last_people", F.lit(_FULL_WEIGHT_AT)) + 1,
-    )
+    estimate = growth_model(steps, _curve_features(film), before="last_people", after="people")
 
     newest = (
         earlier.where(is_film(film))
@@ -58,7 +50,7 @@ def estimate_presales(films: DataFrame, calendar: Calendar, run_date: date, film
             "last_fetch_date",
             "last_people",
             "actual_people",
-            grown("last_people", fitted).alias("estimated_people"),
+            estimate.alias("estimated_people"),
         )
     )
 

@@ -70,7 +70,7 @@ def with_expected_people(groups: DataFrame, medians: DataFrame, growth: float) -
     people, session = F.col("people"), F.col("session")
     by_record = F.coalesce(F.col("past_median") * F.col("chain_pace"), people)
     blended = (people * session + by_record * RECORD_WEIGHT) / (session + RECORD_WEIGHT)
-    until_final = F.least(F.pow(growth, F.col("days_ahead") + 1), F.lit(MAX_GROWTH))
+    until_final = clamp(F.pow(growth, F.col("days_ahead") + 1), 1.0, MAX_GROWTH)
     return lookup_join(rows, chain, ["film_date"], spread_by=["cinema_code"]).withColumn(
         "expected_people", F.greatest(blended * until_final, F.lit(0.0))
     )

@@ -13,6 +13,8 @@ from marquee.workspace import cached
 # No model expects admissions to grow by more than this factor, whatever it was fitted to.
 MAX_GROWTH = 1000
 
+# Growth from a handful of tickets is mostly chance. Examples gain weight up to this many.
+_FULL_WEIGHT_AT = 50
 # Just enough of a ridge penalty to give constant or redundant features a unique fit.
 _RIDGE = 1e-4
 # Floating-point sums vary in their last bits with the order of rows; these digits do not.
@@ -48,11 +50,22 @@ def linear_predictor(
     return sum((slope * feature for slope, feature in zip(slopes, features)), F.lit(intercept))
 
 
-def grown(people: str, log_growth: Column | None) -> Column:
-    """Admissions after a fitted growth of log(1 + admissions); unchanged if none was fitted."""
-    if log_growth is None:
-        return F.col(people).cast("double")
-    return F.expm1(F.log1p(people) + clamp(log_growth, 0.0, math.log(MAX_GROWTH)))
+def growth_model(
+    examples: DataFrame, features: Sequence[Column], before: str, after: str
+) -> Column:
+    """An estimate of admissions `after` from those `before`; unchanged if nothing can be learned.
+
+    The growth of log(1 + admissions) is fitted, which aims at the median and so at absolute error.
+    """
+    growth = linear_predictor(
+        examples,
+        features,
+        label=F.log1p(after) - F.log1p(before),
+        weight=F.least(before, F.lit(_FULL_WEIGHT_AT)) + 1,
+    )
+    if growth is None:
+        return F.col(before).cast("double")
+    return F.expm1(F.log1p(before) + clamp(growth, 0.0, math.log(MAX_GROWTH)))
 
 
 def clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:

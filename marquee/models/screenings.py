@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marquee import campaign
 from marquee.dataset import Dataset
 from marquee.functions.dates import is_evening, is_weekend
-from marquee.models.regression import grown, linear_predictor
+from marquee.models.regression import growth_model, linear_predictor
 from marquee.operators.screenings import is_open
 from marquee.operators.states import STATE_KEY
 from marquee.schemas import STATUS_CLOSED
@@ -41,10 +41,10 @@ def cases_with_outcomes(states: DataFrame) -> DataFrame:
 
 
 def forecast_admissions(cases: DataFrame, predict_from: date) -> DataFrame:
-    """Regress the log growth of admissions, which aims at the median and so at absolute error."""
+    """Grow pre-sales as like screenings grew before, up to the hall's capacity."""
     past, upcoming = _split(cases, predict_from)
-    growth = F.log1p("final_people") - F.log1p("people")
-    fitted = linear_predictor(past.where(F.col("final_people") >= 0), _features(), growth)
+    known = past.where(F.col("final_people") >= 0)
+    estimate = growth_model(known, _features(), before="people", after="final_people")
     # A hall that has already sold more than its seats has a wrong capacity on record.
     capacity = F.when(F.col("people") <= F.col("seats"), F.col("seats"))
     return upcoming.select(
@@ -53,7 +53,7 @@ def forecast_admissions(cases: DataFrame, predict_from: date) -> DataFrame:
         "people",
         "seats",
         "final_people",
-        F.least(grown("people", fitted), capacity).alias("predicted_people"),
+        F.least(estimate, capacity).alias("predicted_people"),
     )
 
 

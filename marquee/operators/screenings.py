@@ -50,10 +50,11 @@ def screen_exports(exports: DataFrame) -> DataFrame:
     return exports.select("*", parsed).withColumn("reason", reason)
 
 
-def rejected_exports(exports: DataFrame) -> DataFrame:
-    """The unusable rows as they came, each with its `reason`."""
-    unusable = screen_exports(exports).where("reason IS NOT NULL")
-    return unusable.select(*exports.columns, "reason")
+def screenings_and_rejects(exports: DataFrame) -> DataFrame:
+    """Every raw row cleaned. An unusable one also has its cells and reason in `rejected`."""
+    as_it_came = F.when(F.col("reason").isNotNull(), F.struct(*exports.columns, "reason"))
+    screened = screen_exports(exports).withColumn("rejected", as_it_came)
+    return clean_screenings(screened.withColumn("show_time", F.col("start")), F.col("rejected"))
 
 
 def accepted_screenings(exports: DataFrame, *also: Column) -> DataFrame:

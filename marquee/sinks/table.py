@@ -20,6 +20,9 @@ from marquee.workspace import local_frame, new_scratch_path
 
 log = logging.getLogger(__name__)
 
+# What Spark calls the partition of rows whose partition column is null.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Table:
     """A table as of when it was opened, plus this object's own writes.
@@ -53,24 +56,28 @@ class Table:
         """All rows, or those of some partitions. Other partitions are not even listed."""
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self._folder.path}")
-        schema = self._manifest["schema"]
-        ddl = ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
-        paths = [f"{self._folder.path}/{folder}" for folder in self._folders_of(days)]
-        if not paths:
-            return local_frame(self.spark, [], ddl)
-        reader = self.spark.read.schema(ddl).option("basePath", self._folder.path)
-        return reader.parquet(*paths).select(*schema)
+        return self._scan(self._folders_of(days), self._manifest["schema"])
 
     def beside_stored(self, rows: DataFrame, days: Iterable[date]) -> DataFrame:
         """`rows` and the stored rows of `days` together, ready to be merged for `replace`."""
         return self.read(days).unionByName(rows) if self.exists else rows
 
-    def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Add rows, creating the table if it is absent.
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, creating the table if it is absent."""
+        self.replace(rows, days=[])
+
+    def append_screened(self, rows: DataFrame, quarantine: "Table", keys: Sequence[str]) -> None:
+        """Add good rows and set bad ones aside, reading `rows` once and shuffling nothing.
 
-        Rows are regrouped by day to avoid many small files, unless they come `clustered`.
+        Bad rows carry what there is to keep of them in a struct, `rejected`. They are written
+        along with the rest but under no day, and go on from there to `quarantine`, once per key.
         """
-        self._commit(rows, self._manifest["folders"], clustered=clustered)
+        schema = self._checked_schema(rows.drop("rejected"))
+        day = F.when(F.col("rejected").isNull(), F.col(self.partition))
+        load = self._write(rows.withColumn(self.partition, day))
+        undated = [self._undated(load)] if self._folder.has(self._undated(load)) else []
+        quarantine.append_new(self._scan(undated, dict(rows.dtypes)).select("rejected.*"), keys)
+        self._commit(schema, self._manifest["folders"], load)
 
     def append_new(
         self, rows: DataFrame, keys: Sequence[str], days: Iterable[date] | None = None
@@ -85,55 +92,69 @@ class Table:
         self, rows: DataFrame, days: Iterable[date] | None = None, batch_id: int | None = None
     ) -> None:
         """In one step, drop the partitions `days`, or all, and add `rows`."""
+        schema = self._checked_schema(rows)
         dropped = set(self._folders_of(days))
         kept = [folder for folder in self._manifest["folders"] if folder not in dropped]
-        self._commit(rows, kept, batch_id=batch_id)
+        # Regrouping by day avoids many small files. Unlike repartition, rebalance splits a big day.
+        arranged = rows.hint("rebalance", self.partition) if self.partition else rows
+        load = self._write(arranged)
+        if self._folder.has(self._undated(load)):
+            raise ValueError(f"every row of {self._folder.path} needs a {self.partition}")
+        self._commit(schema, kept, load, batch_id)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a write has recorded this micro-batch, which a stream replays after a stop."""
-        return batch_id <= self._manifest["last_batch"]
+        last_batch = self._manifest["last_batch"]
+        if batch_id < last_batch:
+            raise ValueError(f"{self._folder.path} is ahead of the stream, whose progress was lost")
+        return batch_id == last_batch
 
     def _folders_of(self, days: Iterable[date] | None) -> list[str]:
         if days is None:
             return self._manifest["folders"]
-        wanted = set(days)
-        return [folder for folder in self._manifest["folders"] if _day_of(folder) in wanted]
+        endings = tuple(f"/{self.partition}={day}" for day in days)
+        return [folder for folder in self._manifest["folders"] if folder.endswith(endings)]
 
-    def _commit(
-        self,
-        rows: DataFrame,
-        kept: list[str],
-        batch_id: int | None = None,
-        clustered: bool = False,
-    ) -> None:
+    def _scan(self, folders: list[str], schema: dict[str, str]) -> DataFrame:
+        ddl = ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
+        if not folders:
+            return local_frame(self.spark, [], ddl)
+        reader = self.spark.read.schema(ddl).option("basePath", self._folder.path)
+        return reader.parquet(*(f"{self._folder.path}/{name}" for name in folders)).select(*schema)
+
+    def _write(self, rows: DataFrame) -> str:
+        """Write a load that is not yet part of the table, and return its folder."""
+        load = f"load=v{self.version + 1}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._folder.path}/{load}", partitionBy=self.partition)
+        return load
+
+    def _undated(self, load: str) -> str:
+        return f"{load}/{self.partition}={_NO_DAY}"
+
+    def _checked_schema(self, rows: DataFrame) -> dict[str, str]:
         schema = self._manifest["schema"] or dict(rows.dtypes)
         if dict(rows.dtypes) != schema:
             raise ValueError(f"{self._folder.path} holds {schema}, not {dict(rows.dtypes)}")
-        version = self.version + 1
-        manifest = self._manifest | {
-            "schema": schema,
-            "folders": kept + self._write(rows, f"load=v{version}-{uuid.uuid4().hex}", clustered),
-        }
+        return schema
+
+    def _commit(
+        self, schema: dict[str, str], kept: list[str], load: str, batch_id: int | None = None
+    ) -> None:
+        """Make the table consist of the folders `kept` and those that `load` has filled."""
+        if self.partition:
+            names = self._folder.names_in(load)
+            added = [f"{load}/{name}" for name in names if "=" in name and _NO_DAY not in name]
+        else:
+            added = [] if self._scan([load], schema).isEmpty() else [load]
+        manifest = self._manifest | {"schema": schema, "folders": kept + added}
         if batch_id is not None:
             manifest["last_batch"] = batch_id
         if manifest != self._manifest:
-            manifest["version"] = version
+            manifest["version"] = version = self.version + 1
             self._folder.write_text(f"_manifests/{version:010}.json", json.dumps(manifest))
             self._manifest = manifest
             log.info("wrote version %d of %s", version, self._folder.path)
 
-    def _write(self, rows: DataFrame, load: str, clustered: bool) -> list[str]:
-        """Write one load, and name the folders that it filled."""
-        path = f"{self._folder.path}/{load}"
-        if not self.partition:
-            rows.write.parquet(path)
-            is_empty = self.spark.read.schema(rows.schema).parquet(path).isEmpty()
-            return [] if is_empty else [load]
-        # Unlike repartition, rebalance splits a day that is too large for one task.
-        arranged = rows if clustered else rows.hint("rebalance", self.partition)
-        arranged.write.partitionBy(self.partition).parquet(path)
-        return [f"{load}/{name}" for name in self._folder.names_in(load) if "=" in name]
-
 
 class Warehouse:
     """The folder in which jobs keep tables and reports. Without a path, a fresh scratch folder."""

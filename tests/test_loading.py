@@ -34,7 +34,7 @@ def test_every_exported_row_is_stored_or_set_aside_once(spark, tiny_dir, warehou
     def load():
         return load_screenings(spark, tiny_dir, warehouse=warehouse.path)
 
-    despite_stops(load, at="quarantine")
+    assert len(despite_stops(load)[1]) == 2
     assert_same_rows(load(), by_definition("load_screenings", tiny_dir))
     expected = Counter()
     for row in by_definition("screening_reconciliation", tiny_dir):

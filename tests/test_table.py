@@ -64,3 +64,11 @@ def test_the_slower_of_two_writers_fails(spark, warehouse):
     with pytest.raises(FileExistsError):
         slow.append(rows(spark, (1, "second")))
     assert stored(warehouse) == [(1, "first")]
+
+
+def test_only_the_last_micro_batch_may_come_again(spark, warehouse):
+    warehouse.table("t").replace(rows(spark), batch_id=4)
+    table = warehouse.table("t")
+    assert table.has_batch(4) and not table.has_batch(5)
+    with pytest.raises(ValueError, match="progress was lost"):
+        table.has_batch(0)
