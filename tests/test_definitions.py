@@ -7,6 +7,7 @@ import pytest
 from marquee.definitions import definition, definitions
 from marquee.jobs import all_jobs
 from marquee.schemas import SNAPSHOT_KEY
+from tests.odd_chain import odd_chain
 from tests.support import assert_same_rows, input_rows, run_sql, write_inputs
 
 # The tables to roughen, with the columns that are never null in them.
@@ -25,16 +26,16 @@ ALWAYS_FILLED = {
 
 @pytest.fixture(scope="module")
 def rough_dir(spark, sample_dir, tmp_path_factory) -> str:
-    """The sample tables plus made-up copies of rows: exact, with a null, or changed."""
+    """The sample, made-up copies of its rows (exact, with a null, or changed), and an odd chain."""
     chance = random.Random(7)
-    tables = {}
+    tables = odd_chain(seed=7)
     for name, filled in ALWAYS_FILLED.items():
         rows = input_rows(sample_dir, name)
         for number, row in enumerate(chance.sample(rows, len(rows) // 12 + 1)):
             column = chance.choice(sorted(row.keys() - filled))
             copy = row | {column: chance.choice([row[column], None, chance.choice(rows)[column]])}
             rows.append(copy | {"row_id": 2 * 10**10 + number} if "row_id" in row else copy)
-        tables[name] = rows
+        tables[name] += rows
     return write_inputs(tmp_path_factory.mktemp("rough"), like=sample_dir, **tables)
 
 
