@@ -20,6 +20,12 @@ def jdbc_url(url: str) -> Database:
     return Database(url, {key: value for key, value in found.items() if value is not None})
 
 
+_LOCATION_HELP = {
+    "warehouse": "folder for tables and reports (default: a fresh scratch folder)",
+    "landing_dir": "folder with the CSV exports (default: the table landing_files)",
+    "workbook_dir": "folder with the .xlsx files (default: the table competitor_workbooks)",
+    "database": "where to keep the history (default: a database inside this process)",
+}
 _OPTION_KINDS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[date]: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "nargs": "+"},
@@ -60,6 +66,11 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(
                 f"--{name.replace('_', '-')}",
                 default=parameter.default,
-                help=None if parameter.default is None else "default: %(default)s",
+                help=_option_help(name, parameter.default),
                 **_OPTION_KINDS.get(parameter.annotation, {}),
             )
+
+
+def _option_help(name: str, default: object) -> str:
+    shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
+    return _LOCATION_HELP.get(name, f"default: {shown}")

@@ -48,6 +48,8 @@ def export_report(history: DataFrame, edition: int, folder: str, run_date: date,
     if not reports.has(name):
         reports.publish(name, write)
         log.info("exported %s/%s", reports.path, name)
+    if name not in reports.names_in("."):
+        log.warning("the file system has garbled the name %s; start Spark in a UTF-8 locale", name)
     return f"{reports.path}/{name}"
 
 
