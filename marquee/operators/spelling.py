@@ -1,12 +1,16 @@
 """Finds, exactly, the known name within two edits of a misspelt one, without comparing all pairs.
 
 Both sides are given signatures that two names so near are certain to share. Only names with a
-common signature are compared.
+common signature are compared. Spark's estimates do not see that a name has many signatures, so the
+joins here are told whether they may broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.skew import fits_broadcast
+from marquee.workspace import written
+
 MAX_EDITS = 2
 
 # Deleting characters gives a number of signatures that grows with the square of the length, so
@@ -44,13 +48,15 @@ def _pairs_by_deletion(wanted: DataFrame, known: DataFrame) -> DataFrame:
     route, so the lowest code stands for them all. A rest thus has a bounded number of partners,
     however many names share it.
     """
+    rests = written(_deletions(wanted, "wanted").select("wanted", "rest"))
+    rests = rests.hint("broadcast" if fits_broadcast(rests) else "merge")
     standing = (
         _deletions(known, "known")
+        .join(rests, "rest", "left_semi")
         .groupBy("rest", "first", "second")
         .agg(F.min(F.struct("code", "known")).alias("lowest"))
     )
-    rests = _deletions(wanted, "wanted").select("wanted", "rest")
-    return rests.join(standing, "rest").select("wanted", "lowest.*")
+    return standing.join(rests, "rest").select("wanted", "lowest.*")
 
 
 def _deletions(names: DataFrame, column: str) -> DataFrame:
@@ -81,7 +87,7 @@ def _pairs_by_blocks(wanted: DataFrame, known: DataFrame) -> DataFrame:
     )
     return (
         _without_two_blocks(as_edited, "wanted")
-        .join(_without_two_blocks(as_known, "known"), "signature")
+        .join(_without_two_blocks(as_known, "known").hint("merge"), "signature")
         .select("wanted", "code", "known")
         .distinct()
     )

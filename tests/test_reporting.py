@@ -165,8 +165,8 @@ def test_the_daily_run_survives_a_stop_at_every_write(spark, sample_dir, unpacke
         for row in by_definition("exact_comparisons", unpacked_dir)
         if row["fetch_date"] == LANDING_DATE
     ]
-    # Four tables, six quarantines and the report.
-    assert len({path.split("/_manifests")[0] for path in stops}) == 11
+    # Five tables, six quarantines and the report.
+    assert len({path.split("/_manifests")[0] for path in stops}) == 12
     assert {row["compete_cinema_code"] == "" for row in expected if row["bo"]} == {True, False}
     assert_same_rows(rows, expected)
     whole_history = input_rows(sample_dir, "report_history") + expected

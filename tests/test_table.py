@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from marquee.workspace import local_frame
 from tests.builders import july
@@ -72,3 +73,17 @@ def test_only_the_last_micro_batch_may_come_again(spark, warehouse):
     assert table.has_batch(4) and not table.has_batch(5)
     with pytest.raises(ValueError, match="progress was lost"):
         table.has_batch(0)
+
+
+def test_tasks_lost_halfway_leave_no_doubles(spark, warehouse):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made up for the test")
+
+    pairs = [(1, "a"), (1, "b"), (2, "c")]
+    fragile = rows(spark, *pairs).mapInArrow(lost_on_first_attempt, "fetch_date date, name string")
+    screened = fragile.selectExpr("*", "if(name = 'b', struct(name), NULL) AS rejected")
+    warehouse.table("t").append_screened(screened, warehouse.quarantine("t"), ["name"])
+    assert stored(warehouse) == [(1, "a"), (2, "c")]
+    assert values(warehouse.quarantine("t").read(), "name") == [("b",)]

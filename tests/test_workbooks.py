@@ -107,7 +107,8 @@ def test_first_deliveries_stand_through_stops_at_every_write(spark, tmp_path, wa
     rows, stops = despite_stops(
         lambda: ingest_competitor_workbooks(spark, folder, warehouse=warehouse.path)
     )
-    assert len(stops) == 5
+    # Three tables and three quarantines.
+    assert len(stops) == 6
     assert values(rows, "sheet", "film_name", "film_date", "bo", "session", "avg_price") == [
         ("film", "片", july(30), 2500, 5, 0),
         ("total", "", july(30), None, 32, None),
@@ -124,6 +125,17 @@ def test_first_deliveries_stand_through_stops_at_every_write(spark, tmp_path, wa
     }
 
 
+def test_finished_workbooks_are_not_unpacked_again(spark, tmp_path, warehouse):
+    def load(*days: int):
+        books = [delivery(totals=[[901, "R", 32, f"2025-07-{day}", 45867]]) for day in days]
+        folder = landed(tmp_path, *books)
+        return ingest_competitor_workbooks(spark, folder, warehouse=warehouse.path)
+
+    load(29)
+    assert values(load(30, 31), "film_date") == [(july(29),), (july(31),)]
+    assert load(30, 31).count() == 2
+
+
 def test_files_on_disk_get_lasting_ids_in_order_of_arrival(spark, tmp_path):
     def land(name: str, second: int) -> list[tuple]:
         (tmp_path / f"{name}.xlsx").write_bytes(name.encode())
