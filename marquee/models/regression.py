@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.workspace import cached
+from marquee.workspace import checkpoint
 
 # No model expects admissions to grow by more than this factor, whatever it was fitted to.
 MAX_GROWTH = 1000
@@ -32,18 +32,16 @@ def linear_predictor(
     features = [feature.cast("double") for feature in features]
     names = [f"feature_{index}" for index in range(len(features))]
     # Equal examples are merged into one weighted row before the solver's repeated passes.
-    distinct = (
+    distinct = checkpoint(
         examples.groupBy(*features, label.cast("double"))
         .agg(F.sum(F.lit(1) if weight is None else weight).cast("double"))
         .toDF(*names, "label", "weight")
     )
-    with cached(distinct):
-        if not distinct.agg(F.min("label") < F.max("label")).first()[0]:
-            return None
-        regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE)
-        model = regression.fit(
-            VectorAssembler(inputCols=names, outputCol="features").transform(distinct)
-        )
+    if not distinct.agg(F.min("label") < F.max("label")).first()[0]:
+        return None
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(distinct)
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE)
+    model = regression.fit(vectors)
     intercept, *slopes = (
         round(float(value), _COEFFICIENT_DIGITS) for value in (model.intercept, *model.coefficients)
     )

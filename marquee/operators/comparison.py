@@ -13,7 +13,7 @@ from marquee.functions.metrics import report_percent, report_price
 from marquee.functions.titles import film_title
 from marquee.operators.calendar import SLOT, Calendar
 from marquee.operators.feeds import COMPETITOR_DAY
-from marquee.operators.roster import Roster, is_own, stack_peers
+from marquee.operators.roster import LINK_KEY, Roster, is_own, stack_peers
 from marquee.operators.screenings import CINEMA_DAY, counted, daily_stats, is_film, sales_totals
 from marquee.operators.skew import salted_join
 from marquee.schemas import MONEY_SUM, SNAPSHOT_TYPES
@@ -67,14 +67,16 @@ def compare_all_films(roster: Roster, calendar: Calendar, facts: Facts) -> DataF
     )
     cinemas, links = members.where(is_own()), members.where(~is_own())
 
-    showing = [*SLOT, "film_name", "cinema_code"]
-    by_owner = sales.dropna(subset="film_name").join(cinemas, "vista_cinema_name")
-    by_competitor = films.where(F.col("session") > 0).join(links, "compete_cinema_code")
-    groups = by_owner.select(*showing).union(by_competitor.select(*showing)).distinct()
+    film_day = [*SLOT, "film_name"]
+    own_shows = sales.dropna(subset="film_name").select(*film_day, "vista_cinema_name")
+    other_shows = films.where("session > 0").select(*film_day, "compete_cinema_code")
+    by_owner = _fan_out(own_shows, cinemas, "vista_cinema_name").select(*film_day, "cinema_code")
+    by_competitor = _fan_out(other_shows, links, "compete_cinema_code").select(by_owner.columns)
+    groups = by_owner.union(by_competitor).distinct()
 
-    own = groups.join(cinemas, "cinema_code").join(sales, [*CINEMA_DAY, "film_name"], "left")
+    own = _fan_out(groups, cinemas, "cinema_code").join(sales, own_shows.columns, "left")
+    others = _fan_out(groups, links, "cinema_code").join(films, other_shows.columns, "left")
     own_totals = sales.groupBy(*CINEMA_DAY).agg(F.sum("session").alias("cinema_session"))
-    others = groups.join(links, "cinema_code").join(films, [*COMPETITOR_DAY, "film_name"], "left")
     rows = stack_peers(
         with_occupancy(attach_own(own, own_totals)),
         attach_competitor(others, total_figures(calendar.keep(facts.totals))),
@@ -138,3 +140,8 @@ def _attach(rows: DataFrame, figures: DataFrame, keys: list[str]) -> DataFrame:
     """There are about as many figures as rows, so they are copied only twice."""
     spread_by = [name for name in ("cinema_code", "film_name") if name in rows.columns]
     return salted_join(rows, figures, keys, spread_by, how="left")
+
+
+def _fan_out(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Each row once per roster member with its `key`, of which one key may have very many."""
+    return salted_join(members, rows, [key], spread_by=LINK_KEY)

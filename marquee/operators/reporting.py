@@ -7,6 +7,7 @@ from marquee.functions.columns import comma_list, is_filled
 from marquee.functions.metrics import or_zero
 from marquee.operators.skew import lookup_join, salted_join, total_before
 from marquee.schemas import PRESALE_WORD, REPORT_LABELS, SNAPSHOT_KEY
+from marquee.workspace import checkpoint
 
 SNAPSHOT = ["fetch_date", "film_name"]
 ROW_KEY = ["film_date", "cinema_code", "compete_cinema_code"]
@@ -59,10 +60,6 @@ def address_list(recipients: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_sizes(history: DataFrame) -> DataFrame:
-    return history.groupBy(*SNAPSHOT).agg(F.count("*").alias("row_count"))
-
-
 def with_new_snapshots(history: DataFrame, offered: DataFrame) -> DataFrame:
     """What the history would hold after being `offered` snapshots: stored ones stand."""
     new = offered.join(history.select(*SNAPSHOT).distinct(), SNAPSHOT, "left_anti")
@@ -71,9 +68,10 @@ def with_new_snapshots(history: DataFrame, offered: DataFrame) -> DataFrame:
 
 def mail_envelopes(history: DataFrame, recipients: DataFrame) -> DataFrame:
     """Subject, size and recipients of the cumulative report that went with each snapshot."""
-    snapshots = snapshot_sizes(history)
+    snapshots = checkpoint(history.groupBy(*SNAPSHOT).agg(F.count("*").alias("row_count")))
     days = snapshots.groupBy("fetch_date").agg(F.sum("row_count").alias("day_rows"))
     sizes = total_before(days, ["fetch_date"], "day_rows")
+    subject = F.concat("film_name", F.lit(PRESALE_WORD), F.col("fetch_date").cast("string"))
     addressed = address_list(recipients).select(F.struct("*")).scalar()
     return (
         lookup_join(snapshots, sizes, ["fetch_date"], spread_by=["film_name"])
@@ -81,9 +79,7 @@ def mail_envelopes(history: DataFrame, recipients: DataFrame) -> DataFrame:
         .select(
             "fetch_date",
             "film_name",
-            F.concat("film_name", F.lit(PRESALE_WORD), F.col("fetch_date").cast("string")).alias(
-                "subject"
-            ),
+            subject.alias("subject"),
             (F.col("total_before") + F.col("day_rows")).alias("report_rows"),
             "addressed.*",
         )

@@ -16,7 +16,7 @@ from marquee.operators.calendar import SLOT, Calendar, run_sequence
 from marquee.operators.comparison import total_figures
 from marquee.operators.feeds import COMPETITOR_DAY, FILMS, SHEETS, TOTALS, Sheet
 from marquee.operators.roster import LINK_KEY
-from marquee.operators.skew import salted_join
+from marquee.operators.skew import lookup_join, salted_join
 from marquee.sinks.table import Warehouse
 from marquee.sources import workbooks
 from marquee.workspace import checkpoint, run_together
@@ -182,6 +182,5 @@ def late_feed_impact(
     missed = missed_figures(data.deliveries(FILMS, film=film), data.deliveries(TOTALS), report_hour)
     figures = [name for name in missed.columns if name not in COMPETITOR_DAY]
     reported = data.calendar(data.export_dates()).keep(missed)
-    return reported.join(data.active_links(), "compete_cinema_code").select(
-        *SLOT, *LINK_KEY, *figures
-    )
+    per_owner = lookup_join(data.active_links(), reported, ["compete_cinema_code"], LINK_KEY)
+    return per_owner.select(*SLOT, *LINK_KEY, *figures)

@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.workspace import is_local
+
 
 @dataclass(frozen=True)
 class Database:
@@ -21,6 +23,8 @@ class Database:
 
         It needs no server, but no other process can see it: on a cluster, give a real `url`.
         """
+        if not is_local(spark):
+            raise RuntimeError("executors cannot see an in-process database; give a JDBC URL")
         system = getattr(spark._jvm, "java.lang.System")
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(f"jdbc:derby:memory:history{uuid.uuid4().hex};create=true", connections=4)
