@@ -7,7 +7,7 @@ from marquee.dataset import Dataset
 from marquee.functions.columns import all_positive
 from marquee.functions.metrics import sums
 from marquee.operators.screenings import sales_totals, titled
-from marquee.operators.skew import SALTS, salted_join
+from marquee.operators.skew import loop_join
 from marquee.workspace import written
 
 CINEMA, FILM = "vista_cinema_name", "film_name"
@@ -39,7 +39,7 @@ def film_and_cinema_effects(spark: SparkSession, data_dir: str, *, sweeps: int =
 
 
 def _with_effect(cells: DataFrame, effects: DataFrame, side: str) -> DataFrame:
-    return salted_join(cells, effects.select(side, "effect"), [side], [CINEMA, FILM], salts=SALTS)
+    return loop_join(cells, effects.select(side, "effect"), [side], spread_by=[CINEMA, FILM])
 
 
 def _refit(cells: DataFrame, side: str) -> DataFrame:

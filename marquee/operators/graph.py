@@ -7,7 +7,7 @@ neighbours, so one node may touch a large part of all edges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.skew import salted_join
+from marquee.operators.skew import loop_join, salted_join
 from marquee.workspace import written
 
 _STEPS_PER_WRITE = 6
@@ -85,7 +85,7 @@ def _rank_step(routes: DataFrame, state: DataFrame, damping: float) -> DataFrame
         for name in ("degree", "score", "previous", "weight")
     )
     gathered = (
-        salted_join(routes, state, ["node"], spread_by=["target"])
+        loop_join(routes, state, ["node"], spread_by=["target"])
         .groupBy("target")
         .agg(F.expr("sum(score / degree) FILTER (WHERE node != target) AS received"), *own_state)
     )

@@ -1,10 +1,12 @@
 """Order, numbering and labels of the report, and the logs that go with it."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import comma_list, is_filled
-from marquee.functions.metrics import or_zero
+from marquee.functions.metrics import or_zero, sums
 from marquee.operators.skew import lookup_join, salted_join, total_before
 from marquee.schemas import PRESALE_WORD, REPORT_LABELS, SNAPSHOT_KEY
 from marquee.workspace import checkpoint
@@ -32,6 +34,20 @@ def with_line_numbers(history: DataFrame) -> DataFrame:
     return numbered.select((F.col("total_before") + 1).alias("line_no"), *history.columns)
 
 
+def attempt_figures(
+    offer: DataFrame, before: DataFrame, after: DataFrame, history: DataFrame
+) -> DataFrame:
+    """What came of an `offer`: the snapshot `before` and `after` it, and the `history` after."""
+    tallies = [
+        offer.selectExpr("1 AS offered_rows"),
+        before.selectExpr("1 AS found_rows", "-1 AS written_rows"),
+        after.selectExpr("1 AS written_rows"),
+        history.selectExpr("1 AS store_rows", "people AS store_people"),
+    ]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+    return together.agg(*sums(*together.columns))
+
+
 def change_log(old: DataFrame, new: DataFrame) -> DataFrame:
     """What restating a snapshot did to each of its keys."""
     before = old.groupBy(*ROW_KEY).agg(

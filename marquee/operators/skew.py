@@ -33,6 +33,18 @@ def lookup_join(
     return salted_join(rows, lookup, keys, spread_by, how, SALTS)
 
 
+def loop_join(
+    table: DataFrame, values: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Join a fixed `table` to `values` that change with every pass, and whose size is not known.
+
+    A small table is broadcast, once for all passes in a plan. A large one is salted.
+    """
+    if fits_broadcast(table):
+        return values.join(F.broadcast(table), list(keys))
+    return salted_join(table, values, keys, spread_by)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

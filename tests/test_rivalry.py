@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 from marquee.analytics.rivalry import competitor_influence, influence, markets
+from marquee.session import settings_of
 from marquee.workspace import local_frame
 from tests.support import assert_same_rows, by_definition, values
 
@@ -54,9 +55,10 @@ def test_markets_follow_chains_of_any_length(spark):
     )
 
 
-def test_influence_solves_its_equations(spark):
+def test_influence_solves_its_equations_without_any_broadcast(spark):
     own, links = odd_web()
-    assert_same_rows(influence(*as_frames(spark, own, links)), solved_scores(own, links))
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(influence(*as_frames(spark, own, links)), solved_scores(own, links))
 
 
 def test_influence_in_the_sample(spark, sample_dir):

@@ -1,10 +1,14 @@
 """Reading competitor workbooks. The damaged files here are made up for the tests."""
 
 import os
+import random
+
+import pyarrow as pa
 
 from marquee.operators.feeds import FILMS, SHEETS, TOTALS
 from marquee.plans.competitors import ingest_competitor_workbooks, read_workbook_cells
 from marquee.quality.feeds import check_workbooks
+from marquee.sources import xlsx
 from marquee.sources.workbooks import scan_workbook_files
 from marquee.steps.files import project_mapped, scan_workbook_sheet
 from tests.brute_force import sheet_records, sheets_of, verdict_on
@@ -96,6 +100,18 @@ def test_each_fault_gets_its_verdict(spark, tmp_path):
     assert [row[1:] for row in values(checked, "*")] == [outcome for _, outcome in cases]
 
 
+def test_no_damage_to_a_file_stops_the_unpacker():
+    sound, chance = delivery(totals=[[901, "R", 32]]), random.Random(1)
+    damaged = []
+    for _ in range(4000):
+        content = bytearray(sound)
+        content[chance.randrange(len(content))] = chance.choice([0, 1, 12, 14, 99, 255])
+        damaged.append(bytes(content))
+    batch = pa.record_batch({"workbook_id": range(len(damaged)), "content": damaged})
+    unpacked = pa.Table.from_batches(xlsx.unpack([batch], [TOTALS.name]))
+    assert unpacked["sheet_name"].null_count == len(damaged)
+
+
 def test_first_deliveries_stand_through_stops_at_every_write(spark, tmp_path, warehouse):
     film = [901, "R", "片(3D)", 0.25, "5.0", 50, "-", None, 45868, "2025/7/29"]
     first = delivery([film, [901, "R", "片", *film[3:]]], [[901, "R", 32, 45868, 45867]])
