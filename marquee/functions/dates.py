@@ -1,5 +1,7 @@
 """Dates and times. All are local wall-clock values; the session's time zone never matters."""
 
+import json
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -42,6 +44,12 @@ def business_day(show_time: ColumnOrName, start_hour: int = DAY_START_HOUR) -> C
     return (as_column(show_time) - F.lit(timedelta(hours=start_hour))).cast("date")
 
 
+def is_among(day: ColumnOrName, days: Iterable[date]) -> Column:
+    """Like `isin`, but the days go as one text: PySpark cannot pass a date before the year 1000."""
+    listed = F.from_json(F.lit(json.dumps([each.isoformat() for each in days])), "array<string>")
+    return F.array_contains(listed.cast("array<date>"), as_column(day))
+
+
 def is_weekend(day: ColumnOrName) -> Column:
     return F.weekday(day) >= 5
 

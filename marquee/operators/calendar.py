@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.dates import is_among
 from marquee.workspace import local_frame
 
 SLOT = ["fetch_date", "film_date"]
@@ -43,7 +44,7 @@ class Calendar:
         max_inline: int = MAX_INLINE_SLOTS,
     ):
         if run_dates is not None:
-            rules = rules.where(F.col("fetch_date").isin(list(run_dates)))
+            rules = rules.where(is_among("fetch_date", run_dates))
         self.slots = rules.select(*SLOT).dropna().distinct()
         head = self.slots.limit(max_inline + 1).collect()
         self._inline = sorted(head) if len(head) <= max_inline else None

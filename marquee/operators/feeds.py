@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions.columns import computed_once, is_filled
-from marquee.functions.dates import sheet_date
+from marquee.functions.dates import is_among, sheet_date
 from marquee.functions.numbers import sheet_count, sheet_percent, sheet_price, sheet_yuan
 from marquee.functions.titles import clean_title, film_title
 from marquee.operators.keys import first_per_key
@@ -81,7 +81,7 @@ def narrow(
     Only the snapshot of exactly that run date passes: an older one never fills in.
     """
     if run_dates is not None:
-        feed = feed.where(F.array_contains(_days(run_dates), sheet_date("fetch_date")))
+        feed = feed.where(is_among(sheet_date("fetch_date"), run_dates))
     if film is not None:
         feed = feed.where(clean_title("film_name") == film_title(film))
     return feed
@@ -160,7 +160,3 @@ def set_aside(converted: DataFrame, stored: DataFrame, sheet: Sheet) -> DataFram
 def _join_tracked_codes(feed: DataFrame, links: DataFrame, how: str) -> DataFrame:
     codes = links.select("compete_cinema_code").where(is_filled("compete_cinema_code"))
     return lookup_join(feed, codes, ["compete_cinema_code"], ["row_id"], how)
-
-
-def _days(days: Iterable[date]) -> Column:
-    return F.lit(list(days)).cast("array<date>")

@@ -62,6 +62,7 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
         multiLine=True,
         enforceSchema=False,
         mode="FAILFAST",
+        # By default the reader takes a quoted empty cell for null as well as a bare one.
         nullValue="\0",
         positiveInf="Infinity",
         negativeInf="-Infinity",

@@ -25,6 +25,7 @@ class Database:
         """
         if not is_local(spark):
             raise RuntimeError("executors cannot see an in-process database; give a JDBC URL")
+        # Otherwise Derby leaves a log file in the working directory.
         system = getattr(spark._jvm, "java.lang.System")
         system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(f"jdbc:derby:memory:history{uuid.uuid4().hex};create=true", connections=4)

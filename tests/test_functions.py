@@ -124,6 +124,13 @@ def test_the_business_day_turns_at_six(spark):
     assert_maps(spark, dates.business_day, cases, "timestamp_ntz")
 
 
+@pytest.mark.parametrize("wanted", [[], [date(25, 7, 1), date(1582, 10, 10)]])
+def test_days_of_any_century_can_be_picked(spark, wanted):
+    days = [date(25, 7, 1), date(1582, 10, 10), date(2025, 7, 1)]
+    picked = apply(spark, lambda name: dates.is_among(name, wanted), days, "date")
+    assert picked == [day in wanted for day in days]
+
+
 def test_the_wall_clock_ignores_daylight_saving(spark):
     times = [datetime(2025, 3, 9, 1), datetime(2025, 3, 9, 2, 30, 0, 1), datetime(2025, 3, 9, 4)]
     first, *later = apply(spark, dates.wall_clock_seconds, times, "timestamp_ntz")

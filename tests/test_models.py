@@ -253,3 +253,17 @@ def test_the_plan_expects_about_what_was_finally_sold(spark, sample_dir, tmp_pat
     assert all(0 <= row["recommended_session"] - row["session"] <= row["headroom"] for row in plan)
     blind = without_exports_after(RUN_DATE, sample_dir, tmp_path)
     assert_same_rows(recommend_screening_plan(spark, blind), plan)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        forecast_final_admissions,
+        predict_closed_screenings,
+        estimate_competitor_presales,
+        similar_cinemas,
+        cinema_segments,
+    ],
+)
+def test_without_data_a_model_gives_no_rows(spark, tmp_path, job):
+    assert job(spark, write_inputs(tmp_path / "inputs")).isEmpty()
