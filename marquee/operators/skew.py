@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import ColumnOrName
@@ -11,6 +11,8 @@ from marquee.workspace import checkpoint, local_frame
 
 SALTS = 8
 FEW_SALTS = 2
+# As many as a long has bits, so that one aggregate can tell which lanes of a key hold rows.
+LANES = 64
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -64,6 +66,52 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def spread_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join, sharing each key's `rows` among up to `LANES` tasks by the columns `spread_by`.
+
+    A row of `lookup` is copied only to the lanes where its key has rows, so a large lookup is not
+    multiplied for the sake of a few hot keys. In exchange, the keys of `rows` are read twice.
+    """
+    laned = _in_lanes(rows, spread_by)
+    wanted = laned.groupBy(*keys).agg(_used_lanes()).join(lookup, list(keys))
+    return laned.join(_copied_to_lanes(wanted), [*keys, "_lane"], how).drop("_lane")
+
+
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Sequence[Column],
+    spread_by: Sequence[str],
+    having: str = "true",
+) -> DataFrame:
+    """Add the aggregates `totals` of its group to each row, for the groups that satisfy `having`.
+
+    Unlike a window, this never brings a whole group into one task. Rows with a null key drop out.
+    """
+    laned = _in_lanes(rows, spread_by)
+    groups = laned.groupBy(*keys).agg(*totals, _used_lanes()).where(having)
+    return laned.join(_copied_to_lanes(groups), [*keys, "_lane"]).drop("_lane")
+
+
+def _in_lanes(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), F.lit(LANES)).cast("int"))
+
+
+def _used_lanes() -> Column:
+    return F.expr("bit_or(shiftleft(1L, _lane)) AS _lanes")
+
+
+def _copied_to_lanes(groups: DataFrame) -> DataFrame:
+    copies = groups.selectExpr("*", f"explode(sequence(0, {LANES - 1})) AS _lane")
+    return copies.where("getbit(_lanes, _lane) = 1").drop("_lanes")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
 ) -> DataFrame:
