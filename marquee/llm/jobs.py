@@ -1,13 +1,23 @@
 """The corpus operators applied to whole tables, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.chat import rotate_perspectives
+from marquee.llm.embeddings import near_duplicate_vectors
+from marquee.llm.licenses import find_licenses
+from marquee.llm.minhash import Likeness, near_duplicate_groups
 from marquee.llm.mixing import cycled_weights, mix_sources
 from marquee.llm.packing import pack_pieces
+from marquee.llm.secret_examples import example_findings
+from marquee.llm.secret_patterns import CERTAIN
+from marquee.llm.secret_scan import SecretModel, find_secrets, train_secret_model
 from marquee.llm.tables import read_corpus_table
 from marquee.llm.texts import word_count
 from marquee.llm.tokens import token_pieces, tokenizer_json
+from marquee.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity_model
 from marquee.workspace import written
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -16,6 +26,9 @@ MAX_EPOCHS = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_ID = 1
+TOXIC_FROM = 0.3
+# A quarter of the labels is never learnt from, so that the scores can be judged on it.
+HELD_OUT = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +40,43 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its certain secrets counted and digested, and the spans of all its secrets."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = docs.select("doc_id", find_secrets("text", starter_secret_model(spark)).alias("found"))
+    certain = F.filter("found", lambda span: span["kind"].isin(*CERTAIN))
+    return found.select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(found, s -> s.kind = '{k}'))) AS n_{k}") for k in CERTAIN),
+        F.sha2(_span_list(certain), 256).alias("base_sha256"),
+        _span_list(F.col("found")).alias("spans"),
+    )
+
+
+def text_near_duplicates(spark: SparkSession, data_dir: str, *, words: int = 4) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), Likeness(words))
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the licences that it declares, and every notice with its differences."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    declared = F.filter("notices", lambda notice: notice["verdict"] != "altered")["license"]
+    return docs.select("doc_id", find_licenses("text").alias("notices")).select(
+        "doc_id", F.array_sort(F.array_distinct(declared)).alias("licenses"), "notices"
+    )
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, once from the side of each of its participants."""
+    return rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def sequence_packing(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -34,10 +84,20 @@ def sequence_packing(
     return sequence_layout(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
-def training_mix(docs: DataFrame, **options) -> DataFrame:
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out."""
+    score = toxicity_score("text", corpus_toxicity_model(spark, data_dir))
+    return (
+        read_corpus_table(spark, data_dir, "documents")
+        .select("doc_id", F.expr(HELD_OUT).alias("held_out"), score.alias("score"))
+        .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+    )
+
+
+def training_mix(docs: DataFrame, size: Column | None = None) -> DataFrame:
     """`mix_sources` with the production weights and budget."""
     weights = cycled_weights(docs, SOURCE_WEIGHTS)
-    return mix_sources(docs, weights, budget_share=BUDGET_SHARE, max_epochs=MAX_EPOCHS, **options)
+    return mix_sources(docs, weights, budget_share=BUDGET_SHARE, max_epochs=MAX_EPOCHS, size=size)
 
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -45,3 +105,20 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     tokenizer = tokenizer_json(TOKENIZER_FILE, tokenizer_dir)
     pieces = token_pieces(docs, tokenizer, capacity=SEQUENCE_TOKENS, end_id=END_ID, by_word=True)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learnt from a corpus and those of its labels that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    return train_toxicity_model(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+@cache
+def starter_secret_model(spark: SparkSession) -> SecretModel:
+    """The model learnt from invented findings, which is the same for every corpus."""
+    return train_secret_model(example_findings(spark))
+
+
+def _span_list(spans: Column) -> Column:
+    listed = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(listed, ",")
