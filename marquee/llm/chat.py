@@ -36,7 +36,7 @@ def rotate_perspectives(
     So no task gathers a long conversation, and every participant gets all of its segments. If ties
     give a segment over twice as many rows, each of its turns is a segment, dealt out to `part`s.
 
-    Repeated rows count once, and ties go by speaker and text. A null turn number is -1, and a null
+    Repeated rows count once, and ties go by speaker and text. A null turn number is 0, and a null
     text is empty. A null speaker is a user without a name and has no perspective, so that a
     conversation without any participant gives no row. Rows without a `conv_id` are one conversation.
     Texts are never cut. Other columns are ignored, and no turns give no rows.
@@ -44,7 +44,7 @@ def rotate_perspectives(
     rows = turns.select(
         # A struct, since joins on it match null with null.
         F.struct("conv_id").alias("conversation"),
-        F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
+        F.zeroifnull(F.col("turn").cast("long")).alias("turn"),
         F.make_valid_utf8(speaker).alias("speaker"),
         whole_text("text").alias("text"),
     )

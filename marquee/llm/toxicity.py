@@ -64,7 +64,7 @@ def train_toxicity_model(
         (importance / importance.min())[classes],
         penalty,
     )
-    return ToxicityModel(characters, lexicon)
+    return ToxicityModel(characters, lexicon._replace(features=offered[lexicon.features]))
 
 
 def toxicity_score(text: ColumnOrName, model: ToxicityModel) -> Column:
