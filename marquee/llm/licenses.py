@@ -36,7 +36,7 @@ _QUALIFIERS = {"affero", "lesser", "library", "nc", "nd", "sa"}
 _QUALIFIERS |= {"noderivatives", "noncommercial", "sharealike"}
 _NEGATIONS = {"except", "never", "no", "non", "not", "without"}
 _REACH_CHARS = 400
-_LEAST_SAVING = 0.25
+_LEAST_SAVING = 0.2
 
 
 class _Notice(NamedTuple):
@@ -88,7 +88,8 @@ def _words(text: str) -> list[str]:
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     raw = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    settings = zstandard.ZstdCompressionParameters.from_level(5, source_size=1 << 12, min_match=4)
+    # Shorter matches come about by chance, and would drown the saving of a short template.
+    settings = zstandard.ZstdCompressionParameters.from_level(5, source_size=1 << 12, min_match=6)
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
 
 
