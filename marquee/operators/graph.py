@@ -7,7 +7,7 @@ neighbours, so one node may touch a large part of all edges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.skew import loop_join, salted_join
+from marquee.operators.skew import loop_join, spread_join, with_group_totals
 from marquee.workspace import written
 
 _STEPS_PER_WRITE = 6
@@ -32,14 +32,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
-    lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    return salted_join(edges, lowest, [end], spread_by=["high", "low"], how="left")
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours over to its lowest one."""
-    return _with_lowest_neighbour(edges, "low").select(
+    lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
+    return spread_join(edges, lowest, ["low"], spread_by=["high"], how="left").select(
         "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
     )
 
@@ -48,7 +44,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands its other lower neighbours over to its lowest one."""
     handed_over = F.col("low") != F.col("lowest")
     return (
-        _with_lowest_neighbour(edges, "high")
+        with_group_totals(edges, ["high"], [F.min("low").alias("lowest")], spread_by=["low"])
         .select(
             F.when(handed_over, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("lowest").alias("low"),
