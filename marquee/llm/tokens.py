@@ -1,11 +1,13 @@
 """Turns documents into pieces of token ids that fit a training sequence."""
 
 import os
+import struct
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -15,8 +17,9 @@ from marquee.llm.texts import split_words, text_slices, whole_text
 
 TOKEN_ID = np.dtype("<u4")
 _REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 256
-_SPACING_PROBE = " It's  2\tdays\nlate , no?\r\n"
+_LONG_WORD = 64
+_PLAIN_WORD = "^(?P<letters>[A-Za-z]+)(?P<signs>[!-@]*)$"
+_PROBE = " It's  2\tDays\nLATE , no?! Déjà vu42.\r\n"
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -40,13 +43,14 @@ def token_pieces(
 
     Only documents longer than `capacity` are cut, into full pieces and a rest. `ids` holds
     little-endian unsigned 32-bit numbers. `tokenizer` is the text of a `tokenizers` file. If it
-    drops white space, `by_word` gives the same ids several times faster.
+    ignores case, drops white space and splits signs from letters, `by_word` gives the same ids
+    several times faster.
 
     A null or empty text is one piece with `end_id` alone. Repeated rows and rows without an id give
     pieces like any other. Other columns are ignored, and no documents give no rows.
     """
-    if by_word and not _drops_white_space(load_tokenizer(tokenizer)):
-        raise ValueError("by_word needs a tokenizer that drops white space")
+    if by_word and not _works_by_word(load_tokenizer(tokenizer)):
+        raise ValueError("this tokenizer gives other ids word by word than for whole texts")
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,8 +66,8 @@ def token_pieces(
     return texts.mapInArrow(tokenize, StructType([texts.schema["doc_id"], *added]))
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    probe = pa.array([_SPACING_PROBE])
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    probe = pa.array([_PROBE])
     whole, _ = _TextEncoder(tokenizer).encode(probe)
     return np.array_equal(whole, _WordEncoder(tokenizer).encode(probe)[0])
 
@@ -111,20 +115,29 @@ class _WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, word_counts = split_words(texts)
+        coded = words.dictionary_encode()
+        letters, signs = pc.extract_regex(coded.dictionary, _PLAIN_WORD).flatten()
+        heads = self._ids_of(pc.coalesce(pc.ascii_lower(letters), coded.dictionary))
+        ids = pc.binary_join_element_wise(heads, self._ids_of(signs.fill_null("")), b"")
+        data, offsets = string_bytes(ids.cast(pa.large_binary()).take(coded.indices))
+        return data.view(TOKEN_ID), offsets[offsets_of(word_counts)] // TOKEN_ID.itemsize
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
         unknown = np.flatnonzero(np.equal(ids, None))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[start : start + _WORDS_PER_CALL]
-            ids[some] = self._encode_words(distinct[some].tolist())
+        ids[unknown] = np.fromiter(map(self._encode_word, distinct[unknown]), object, len(unknown))
         # Frequent words turn up early, so a full memory need not make room for later ones.
         if len(self._known) < _REMEMBERED_WORDS:
-            self._known.update(zip(distinct[unknown], ids[unknown]))
-        data, offsets = string_bytes(pa.array(ids, pa.large_binary()).take(coded.indices))
-        return data.view(TOKEN_ID), offsets[offsets_of(word_counts)] // TOKEN_ID.itemsize
-
-    def _encode_words(self, words: list[str]) -> np.ndarray:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        return _binaries(np.array(encoded.ids, TOKEN_ID), lengths).to_numpy(zero_copy_only=False)
+            short = unknown[pc.binary_length(coded.dictionary).to_numpy()[unknown] < _LONG_WORD]
+            self._known.update(zip(distinct[short], ids[short]))
+        return pa.array(ids, pa.binary()).take(coded.indices)
+
+    def _encode_word(self, word: str) -> bytes:
+        # Normalising and splitting cost three times as much as the model, and leave a to z alone.
+        if word.isascii() and word.isalpha():
+            ids = [token.id for token in self._tokenizer.model.tokenize(word)]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
