@@ -24,7 +24,7 @@ _LOCATION_HELP = {
     "warehouse": "folder for tables and reports (default: a fresh scratch folder)",
     "landing_dir": "folder with the CSV exports (default: the table landing_files)",
     "workbook_dir": "folder with the .xlsx files (default: the table competitor_workbooks)",
-    "database": "where to keep the history (default: a database inside this process)",
+    "database": "the database to use (for the history, by default one inside this process)",
 }
 _OPTION_KINDS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
@@ -35,18 +35,18 @@ _OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="marquee", description="Pre-sale reporting for cinemas.")
+def build_parser(jobs: dict[str, Job] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="marquee", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         _add_options(command, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, data_dir, output = (options.pop(name) for name in ("job", "data_dir", "output"))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("marquee").setLevel(logging.INFO)
