@@ -35,7 +35,7 @@ def windows(spans: Iterable[tuple[str, int, int]]) -> tuple[np.ndarray, np.ndarr
         for first in range(start, max(end, start + 1), _SPAN):
             part = text[max(min(first, end - _SPAN), start) : min(first + _SPAN, end)]
             shown = (before + part + text[end : end + CONTEXT]).ljust(_WINDOW, "\0")
-            codes = np.minimum(np.frombuffer(shown.encode("utf-32-le"), "<u4"), 127).astype(np.uint8)
+            codes = np.frombuffer(shown.encode("utf-32-le"), "<u4").clip(max=127).astype(np.uint8)
             codes[CONTEXT : CONTEXT + len(part)] += 128
             rows.append(codes)
             owners.append(owner)

@@ -38,8 +38,8 @@ def rotate_perspectives(
 
     Repeated rows count once, and ties go by speaker and text. A null turn number is 0, and a null
     text is empty. A null speaker is a user without a name and has no perspective, so that a
-    conversation without any participant gives no row. Rows without a `conv_id` are one conversation.
-    Texts are never cut. Other columns are ignored, and no turns give no rows.
+    conversation without any participant gives no row. Rows without a `conv_id` are one
+    conversation. Texts are never cut. Other columns are ignored, and no turns give no rows.
     """
     rows = turns.select(
         # A struct, since joins on it match null with null.

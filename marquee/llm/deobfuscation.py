@@ -72,7 +72,8 @@ def train_character_model(docs: DataFrame) -> Broadcast:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"gram": seen, "count": counts[seen]})
 
-    partial = docs.select(whole_text("text").alias("text")).mapInArrow(count, "gram long, count long")
+    texts = docs.select(whole_text("text").alias("text"))
+    partial = texts.mapInArrow(count, "gram long, count long")
     totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.bincount(totals["gram"].to_numpy(), totals["count"].to_numpy(), _GRAMS)
     return docs.sparkSession.sparkContext.broadcast(_smoothed_costs(counts))
@@ -96,7 +97,7 @@ class Restorer:
         marked = pc.replace_substring_regex(plain, _STRETCH, rf"{_MARK}\0{_MARK}")
         pieces = pc.split_pattern(marked, _MARK)
         is_stretch = pa.array(places_of(pc.list_value_length(pieces).to_numpy()) % 2 == 1)
-        decoded = [self._decode(stretch) for stretch in pieces.values.filter(is_stretch).to_pylist()]
+        decoded = list(map(self._decode, pieces.values.filter(is_stretch).to_pylist()))
         restored = pc.replace_with_mask(pieces.values, is_stretch, pa.array(decoded, pa.string()))
         joined = pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, restored), "")
         return pc.binary_slice(joined.view(pa.binary()), 1, -1).view(pa.string())

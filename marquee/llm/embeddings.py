@@ -56,7 +56,8 @@ def near_duplicate_vectors(
 
     crowded = written(_crowded_entries(nodes, tables, tile_size))
     anchors = written(_anchors(crowded, nodes, cosine))
-    tiles = _tiles(_entries(_with_clique(nodes, anchors), tables), _crowds(crowded, anchors, tile_size))
+    entries = _entries(_with_clique(nodes, anchors), tables)
+    tiles = _tiles(entries, _crowds(crowded, anchors, tile_size))
     found = written(_compare(tiles, tables, cosine).unionByName(_within_cliques(anchors)))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -93,7 +94,7 @@ def _cosine(one: str, other: str) -> Column:
     def cosine(ones: pa.Array, others: pa.Array) -> pa.Array:
         cosines = np.zeros(len(ones))
         for some in by_length(ones):
-            cosines[some] = np.vecdot(unit_vectors(ones.take(some)), unit_vectors(others.take(some)))
+            cosines[some] = np.vecdot(*(unit_vectors(side.take(some)) for side in (ones, others)))
         return pa.array(cosines)
 
     return cosine(one, other)
@@ -129,7 +130,7 @@ def _within_cliques(anchors: DataFrame) -> DataFrame:
 
 
 def _crowds(crowded: DataFrame, anchors: DataFrame, tile_size: int) -> DataFrame:
-    """Per crowded bucket: its largest clique, the `core`, and the blocks for it and for the rest."""
+    """Per crowded bucket: its largest clique, the `core`, and the blocks for it and the rest."""
     parts = _with_clique(crowded, anchors).groupBy("bucket", "size", "clique")
     parts = parts.agg(F.count("clique").alias("members"))
     return (
@@ -169,7 +170,7 @@ def _compare(tiles: DataFrame, tables: ProjectionTables, cosine: float) -> DataF
 
     def compare(tile: pa.Table) -> pa.Table:
         units, blocks = unit_vectors(tile["embedding"]), tile["block"].to_numpy()
-        left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left", "right"))
+        left, right = (np.flatnonzero(blocks == tile[end][0].as_py()) for end in ("left", "right"))
         near = units[left] @ units[right].T >= cosine
         ones, others = np.nonzero(np.triu(near, 1) if np.array_equal(left, right) else near)
         ones, others = _counted_here(tile, units, left[ones], right[others], tables)
@@ -184,7 +185,11 @@ def _compare(tiles: DataFrame, tables: ProjectionTables, cosine: float) -> DataF
 
 
 def _counted_here(
-    tile: pa.Table, units: np.ndarray, ones: np.ndarray, others: np.ndarray, tables: ProjectionTables
+    tile: pa.Table,
+    units: np.ndarray,
+    ones: np.ndarray,
+    others: np.ndarray,
+    tables: ProjectionTables,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The links that lie in no clique, and whose ends meet in no earlier table."""
     if not len(ones):

@@ -45,7 +45,7 @@ class Occurrences(NamedTuple):
     def counted(self) -> pa.Table:
         """One row per `text` and `feature`, with the `value` that the model sees."""
         table = pa.table({"text": self.texts, "feature": self.features.astype(np.int64)})
-        table = table.group_by(["text", "feature"], use_threads=False).aggregate([([], "count_all")])
+        table = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
         values = table["count_all"].to_numpy() * self.worth[table["text"].to_numpy()]
         return table.select(["text", "feature"]).append_column("value", pa.array(values))
 

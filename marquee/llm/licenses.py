@@ -142,7 +142,7 @@ class _Scanner:
     def __init__(self, templates: Sequence[Template], cues: str, min_similarity: float):
         self._templates = templates
         self._cues = re.compile(cues)
-        self._min_similarity = min_similarity
+        self._similarity = min_similarity
         self._longest = 2 * max(len(_words(template.wording)) for template in templates)
         # Compressors cannot be sent to a task, so each task makes its own when it first needs them.
         self._wordings: list[_Wording] = []
@@ -171,7 +171,7 @@ class _Scanner:
         while start < len(words):
             end = start + 3 * self._longest
             settled = len(words) if end >= len(words) else end - self._longest
-            found = [notice for notice in self._in_window(words, start, end) if notice.start < settled]
+            found = [own for own in self._in_window(words, start, end) if own.start < settled]
             yield from found
             start = max([settled, *(notice.end for notice in found)])
 
@@ -187,7 +187,7 @@ class _Scanner:
 
     def _best(self, words: list[str]) -> _Notice | None:
         winners = self._ranked(f" {' '.join(words)} ".encode() + bytes(range(1, 17)))
-        confirmed = (wording.confirm(words, saved, self._min_similarity) for saved, wording in winners)
+        confirmed = (winner.confirm(words, saved, self._similarity) for saved, winner in winners)
         return max(filter(None, confirmed), key=_Notice.agreement, default=None)
 
     def _ranked(self, block: bytes) -> list[tuple[int, _Wording]]:

@@ -54,15 +54,13 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     texts = docs.select(F.col("doc_id").alias("node"), "text")
     texts = written(texts.join(written(members.select("node").distinct()), "node").distinct())
 
-    roots = component_roots(_confirmed(undirected(members, "node", "pivot"), texts, likeness))
+    links = _confirmed(undirected(members, "node", "pivot"), texts, likeness)
+    roots = component_roots(links.union(written(undirected(copies, "doc_id", "first_copy"))))
     unsettled = _in_divided_buckets(members.where("node != pivot"), roots)
     roots = _settle(texts.join(unsettled, "node", "left_semi"), texts, roots, likeness)
-
-    roots = roots.withColumnRenamed("node", "first_copy")
     return (
-        spread_join(copies.drop("buckets"), roots, ["first_copy"], ["doc_id"], "left")
-        .select("doc_id", "n_shingles", F.coalesce("root", "first_copy").alias("component_id"))
-        .union(sketched.where(~linkable).select("doc_id", "n_shingles", "doc_id"))
+        sketched.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
@@ -73,8 +71,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     Of several rows with that id, the one with the least text stays. All columns are kept.
     """
     verdicts = near_duplicate_groups(docs, likeness).where("doc_id IS NOT NULL")
-    per_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
-    special = written(per_id.where("NOT kept OR n > 1"))
+    special = written(verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
     plain = docs.join(special, "doc_id", "left_anti")
     repeated = special.where("kept")
     if repeated.isEmpty():
@@ -163,24 +160,24 @@ def _prefix_entries(texts: DataFrame, likeness: Likeness) -> DataFrame:
         sets = shingle_sets(some, likeness.words)
         return long_lists(np.concatenate(sets), [len(members) for members in sets])
 
-    sets = texts.select(
-        "node", F.hash("text").alias("version"), map_texts(hashed, "array<long>", "text").alias("all")
-    )
-    shingles = sets.selectExpr("node", "version", "size(all) AS size", "all").select(
-        "node", "version", "size", F.explode_outer("all").alias("bucket")
+    members = map_texts(hashed, "array<long>", "text").alias("members")
+    # An inner explode would add a filter, for which Spark would hash every text a second time.
+    shingles = (
+        texts.select("node", F.hash("text").alias("version"), members)
+        .withColumn("size", F.size("members"))
+        .select("node", "version", "size", F.explode_outer("members").alias("bucket"))
     )
     holders = F.count("*").alias("holders")
     shared = with_group_totals(shingles, ["bucket"], [holders], ["node"], "holders > 1")
     commonest_first = F.sort_array(F.collect_list(F.struct("holders", "bucket")), asc=False)
     percent = likeness.percent
+    room = f"(commoner + 1L) * {100 + percent} div {percent} - size"
     return (
         shared.groupBy("node", "version", "size")
         .agg(commonest_first["bucket"].alias("buckets"))
         .select("node", "size", F.posexplode("buckets").alias("commoner", "bucket"))
         .where(f"100L * (commoner + 1) >= {percent}L * size")
-        .selectExpr(
-            "node", "size", "bucket", f"(commoner + 1L) * {100 + percent} div {percent} - size AS room"
-        )
+        .selectExpr("node", "size", "bucket", f"{room} AS room")
     )
 
 
@@ -204,7 +201,7 @@ def _pairs_with_roomiest(entries: DataFrame) -> DataFrame:
 def _pairs_across_groups(entries: DataFrame) -> DataFrame:
     """Each entry with those outside its bucket's largest group, whose own pairs never come up."""
     groups = entries.groupBy("bucket", "root").count()
-    largest = groups.groupBy("bucket").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
+    largest = groups.groupBy("bucket").agg(F.expr("max_by(root, (count, root)) AS main"))
     outsiders = spread_join(entries, largest, ["bucket"], ["node"]).where("root != main")
     return _fitting_pairs(entries, outsiders)
 

@@ -10,10 +10,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.llm.secret_patterns import POSSIBLE, find_spans
+from marquee.llm.secret_patterns import find_spans
 from marquee.workspace import local_frame
 
 _BASE62 = string.ascii_letters + string.digits
+_CONSONANTS = "bcdfghklmnprsttwz"
 # How well-known services begin their keys.
 _KEY_PREFIXES = ["AIza", "ghp_", "glpat-", "hf_", "npm_", "sk-", "sk_live_", "xoxb-"]
 # Words that names in code and configuration are made of.
@@ -43,7 +44,7 @@ class _Inventor(random.Random):
             rows += [
                 (text.rstrip(), *span, is_secret)
                 for span in find_spans(text)
-                if span.kind in POSSIBLE and span.start <= len(before) + len(value) // 2 < span.end
+                if span.start <= len(before) + len(value) // 2 < span.end
             ]
         return rows
 
@@ -55,7 +56,8 @@ class _Inventor(random.Random):
     def _harmless(self) -> tuple[str, str, str]:
         if self.random() < 0.75:
             return self._placed(self._lookalike(), self._bare)
-        return self._placed(self._placeholder(), self._named, self._named, self._login, self._header)
+        settings = self._named, self._named, self._login, self._header
+        return self._placed(self._placeholder(), *settings)
 
     def _placed(self, value: str, *settings) -> tuple[str, str, str]:
         before, after = self.choice(settings)().split("|")
@@ -83,6 +85,8 @@ class _Inventor(random.Random):
                 self._drawn(_BASE62, 20, 64),
                 self._drawn(string.ascii_lowercase + string.digits, 24, 48),
                 self.choice(_KEY_PREFIXES) + self._drawn(_BASE62, 20, 48),
+                "AKIA" + self._drawn(string.ascii_uppercase + string.digits, 16, 16),
+                raw[:32].hex(),
                 base64.b64encode(raw).decode(),
                 base64.urlsafe_b64encode(raw).decode().rstrip("="),
                 base64.b32encode(raw[:30]).decode(),
@@ -145,7 +149,7 @@ class _Inventor(random.Random):
         if self.random() < 0.3:
             return self.choice(_CODE_WORDS)
         syllables = range(self.randint(1, 4))
-        return "".join(self._drawn("bcdfghklmnprsttwz", 0, 2) + self.choice(vowels) for _ in syllables)
+        return "".join(self._drawn(_CONSONANTS, 0, 2) + self.choice(vowels) for _ in syllables)
 
     def _words(self, separator: str, least: int, most: int) -> str:
         return separator.join(self.sample(_CODE_WORDS, self.randint(least, most)))

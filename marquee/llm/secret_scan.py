@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType
 from marquee.functions.columns import ColumnOrName, as_column
 from marquee.llm.arrays import logistic
 from marquee.llm.character_network import CONTEXT, Weights, span_logits, train_network
-from marquee.llm.secret_patterns import CERTAIN, MAY_HOLD_SPANS, POSSIBLE, find_spans
+from marquee.llm.secret_patterns import MAY_HOLD_SPANS, POSSIBLE, find_spans
 from marquee.llm.texts import map_texts
 
 FINDINGS = "array<struct<kind: string, start: long, end: long, probability: double>>"
@@ -80,9 +80,9 @@ def train_secret_model(
 def find_secrets(text: ColumnOrName, model: SecretModel) -> Column:
     """The secrets in a whole text as `FINDINGS`, by start and kind, with spans in code points.
 
-    Spans of a certain kind always count, with probability 1. Every possible span counts if the
-    model lets it through. Spans of different kinds may overlap. Null and empty texts have none.
-    This is a column, so rows never affect each other.
+    The network gives every span its probability. One of a certain kind counts whatever that is, any
+    other from its kind's threshold on. Spans of different kinds may overlap. Null and empty texts
+    have none. This is a column, so rows never affect each other.
     """
     result_type = to_arrow_type(DataType.fromDDL(FINDINGS))
 
@@ -97,7 +97,8 @@ def redact_secrets(text: ColumnOrName, model: SecretModel) -> Column:
 
     def work(texts: pa.Array) -> pa.Array:
         scanned = _scanned(texts, model)
-        return pa.array([_redacted(own, found) if found else None for own, found in scanned], "utf8")
+        changed = [_redacted(own, found) if found else None for own, found in scanned]
+        return pa.array(changed, pa.string())
 
     return F.coalesce(map_texts(work, "string", text), as_column(text))
 
@@ -127,15 +128,10 @@ def _labels(rows: list) -> np.ndarray:
 def _scanned(texts: pa.Array, model: SecretModel) -> Iterator[tuple[str, list[tuple]]]:
     suspects = pc.if_else(pc.match_substring_regex(texts, MAY_HOLD_SPANS), texts, "").to_pylist()
     spans = [find_spans(text) if text else [] for text in suspects]
-    candidates = [
-        (text, span.start, span.end)
-        for text, own in zip(suspects, spans)
-        for span in own
-        if span.kind in POSSIBLE
-    ]
+    candidates = [(text, *span[1:]) for text, own in zip(suspects, spans) for span in own]
     chances = iter(model.probabilities(candidates))
     for text, own in zip(suspects, spans):
-        scored = [(*span, 1.0 if span.kind in CERTAIN else next(chances)) for span in own]
+        scored = [(*span, next(chances)) for span in own]
         yield text, [found for found in scored if found[-1] >= model.thresholds.get(found[0], 0)]
 
 

@@ -114,7 +114,7 @@ def _entries(examples: DataFrame, narrow: Callable[[Occurrences], Occurrences])
 def _typical_features(examples: DataFrame, clean: int, toxic: int, limit: int) -> np.ndarray:
     """The features that are in many toxic examples and in a far smaller share of the clean ones."""
     counts = _entries(examples, lambda found: found).groupBy("feature")
-    counts = counts.agg(F.count_if("toxic").alias("hits"), F.count_if(~F.col("toxic")).alias("others"))
+    counts = counts.agg(F.expr("count_if(toxic) AS hits"), F.expr("count_if(NOT toxic) AS others"))
     lift = F.col("hits") / (toxic + 1) / ((F.col("others") + 1) / (clean + 1))
     typical = counts.where((F.col("hits") > 1) & (lift >= _LEAST_LIFT))
     best = typical.orderBy((F.col("hits") * F.log(lift)).desc(), "feature").limit(limit)
