@@ -1,22 +1,24 @@
 """Finds, exactly, the known name within two edits of a misspelt one, without comparing all pairs.
 
-Both sides are given signatures that two names so near are certain to share. Only names with a
-common signature are compared. Spark's estimates do not see that a name has many signatures, so the
-joins here are told whether they may broadcast.
+Two edits touch at most two of twelve blocks, so two names so near agree outside some two blocks.
+What they agree in is their `signature`, and those blocks are the `part` that is still in question.
+Only names with a common signature are compared. Where many known names share one, their parts are
+cut into blocks in turn. A part that is too short for that gets its signatures by deletion.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.skew import fits_broadcast
+from marquee.operators.skew import lookup_join, spread_join, with_group_totals
 from marquee.workspace import written
 
 MAX_EDITS = 2
+SHORT_PART = 24
 
-# Deleting characters gives a number of signatures that grows with the square of the length, so
-# longer names are cut into a fixed number of blocks instead.
-LONG_NAME = 40
 _BLOCKS = 12
+_CROWD = 8
 
 
 def nearest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
@@ -24,16 +26,9 @@ def nearest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
 
     Ties go to the lowest code. Names with nothing within two edits give no row.
     """
-    wanted = wanted.select(F.col("name").alias("wanted"))
-    known = known.groupBy(F.col("name").alias("known")).agg(F.min("code").alias("code"))
-    is_long, known_length = F.length("wanted") > LONG_NAME, F.length("known")
-    pairs = _pairs_by_deletion(
-        wanted.where(~is_long), known.where(known_length <= LONG_NAME + MAX_EDITS)
-    ).unionByName(
-        _pairs_by_blocks(wanted.where(is_long), known.where(known_length > LONG_NAME - MAX_EDITS))
-    )
     return (
-        pairs.withColumn("distance", F.levenshtein("wanted", "known", MAX_EDITS))
+        candidate_pairs(wanted, known)
+        .withColumn("distance", F.levenshtein("wanted", "known", MAX_EDITS))
         .where(F.col("distance") >= 0)
         .groupBy(F.col("wanted").alias("name"))
         .agg(F.min(F.struct("distance", "code")).alias("best"))
@@ -41,78 +36,96 @@ def nearest_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def candidate_pairs(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows of `wanted`, `code` and `known` that include every answer, and few per wanted name."""
+    # A wanted part is taken to be longer than the known one by each possible `growth`.
+    wanted = wanted.selectExpr("name AS wanted", "name AS part")
+    wanted = wanted.withColumn("growth", _each(-MAX_EDITS, MAX_EDITS))
+    known = known.groupBy(F.col("name").alias("known")).agg(F.min("code").alias("code"))
+    known = known.selectExpr("*", "known AS part", "0 AS growth")
+    wanted, known = (side.selectExpr("*", "0L AS signature") for side in (wanted, known))
+    is_short, pairs = F.length("part") - F.col("growth") <= SHORT_PART, []
+    while True:
+        pairs.append(_pairs_by_deletion(wanted.where(is_short), known.where(is_short)))
+        if wanted.where(~is_short).isEmpty():
+            return reduce(DataFrame.unionByName, pairs).distinct()
+        few, wanted, known = _cut_into_blocks(wanted.where(~is_short), known.where(~is_short))
+        pairs.append(few)
+
+
+def _cut_into_blocks(wanted: DataFrame, known: DataFrame) -> tuple[DataFrame, ...]:
+    """The pairs of the signatures that few known names have, and both sides of the other ones."""
+    wanted = written(_without_two_blocks(wanted, _each(-1, 1)))
+    asked = written(wanted.select("signature").distinct())
+    known = lookup_join(_without_two_blocks(known, F.lit(0)), asked, ["signature"], ["known"])
+    crowded = (F.count("*") > _CROWD).alias("crowded")
+    known = written(with_group_totals(known, ["signature"], [crowded], ["known"]))
+    few = known.where("NOT crowded").select("signature", "code", "known")
+    many = known.where("crowded").drop("crowded")
+    pairs = spread_join(wanted, few, ["signature"], ["wanted"]).select("wanted", "code", "known")
+    going_on = spread_join(wanted, many.select("signature").distinct(), ["signature"], ["wanted"])
+    return pairs, written(going_on.distinct()), many
+
+
 def _pairs_by_deletion(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    """Names two edits apart are equal once each has lost at most two characters.
+    """Parts two edits apart are equal once each has lost at most two characters.
 
     Known names that leave the same rest after losing the same places are equally near by that
     route, so the lowest code stands for them all. A rest thus has a bounded number of partners,
     however many names share it.
     """
-    rests = written(_deletions(wanted, "wanted").select("wanted", "rest"))
-    rests = rests.hint("broadcast" if fits_broadcast(rests) else "merge")
+    key = ["signature", "rest"]
+    rests = written(_deletions(wanted.drop("growth").distinct()).select("wanted", *key).distinct())
     standing = (
-        _deletions(known, "known")
-        .join(rests, "rest", "left_semi")
-        .groupBy("rest", "first", "second")
+        lookup_join(_deletions(known), rests.select(*key).distinct(), key, ["known"])
+        .groupBy(*key, "first", "second")
         .agg(F.min(F.struct("code", "known")).alias("lowest"))
     )
-    return standing.join(rests, "rest").select("wanted", "lowest.*")
+    return spread_join(rests, standing, key, ["wanted"]).select("wanted", "lowest.*")
 
 
-def _deletions(names: DataFrame, column: str) -> DataFrame:
-    """The `rest` of each name without places `first` < `second`. Place 0 deletes nothing."""
-    name, first, second = F.col(column), F.col("first"), F.col("second")
+def _deletions(names: DataFrame) -> DataFrame:
+    """The `rest` of each part without places `first` < `second`. Place 0 deletes nothing."""
+    part, first, second = F.col("part"), F.col("first"), F.col("second")
     rest = F.concat(
-        _stretch(name, F.lit(0), first - 1),
-        _stretch(name, first, second - 1),
-        _stretch(name, second, F.length(name)),
+        _stretch(part, F.lit(0), first - 1),
+        _stretch(part, first, second - 1),
+        _stretch(part, second, F.length(part)),
     )
     return (
-        names.withColumn("second", _each(0, F.length(name)))
+        names.withColumn("second", _each(0, F.length(part)))
         .withColumn("first", _each(0, F.greatest(second - 1, F.lit(0))))
         .withColumn("rest", rest)
     )
 
 
-def _pairs_by_blocks(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    """Two edits touch at most two blocks of the known name, and leave all other text in place.
+def _without_two_blocks(names: DataFrame, shifts: Column) -> DataFrame:
+    """For any two blocks of the known part: those as the new `part`, the rest in the `signature`.
 
-    That text can only have moved: between the two blocks by `shift`, after them by `growth`.
+    The rest can only have moved: between the two blocks by `shift`, after them by `growth`.
     """
-    as_known = known.withColumns({"growth": F.lit(0), "shift": F.lit(0)})
-    as_edited = (
-        wanted.withColumn("growth", _each(-MAX_EDITS, MAX_EDITS))
-        .withColumn("shift", _each(-1, 1))
-        .where(F.abs(F.col("growth") - F.col("shift")) <= 1)
-    )
-    return (
-        _without_two_blocks(as_edited, "wanted")
-        .join(_without_two_blocks(as_known, "known").hint("merge"), "signature")
-        .select("wanted", "code", "known")
-        .distinct()
-    )
-
-
-def _without_two_blocks(names: DataFrame, column: str) -> DataFrame:
-    name, first, second = F.col(column), F.col("first"), F.col("second")
+    part, first, second = F.col("part"), F.col("first"), F.col("second")
     growth, shift = F.col("growth"), F.col("shift")
-    known_length = F.length(name) - growth
+    known_length = F.length(part) - growth
 
     def start(block: Column) -> Column:
         return (known_length * block / _BLOCKS).cast("int")
 
-    signature = F.xxhash64(
-        known_length,
-        first,
-        second,
-        _stretch(name, F.lit(0), start(first)),
-        _stretch(name, start(first + 1) + shift, start(second) + shift),
-        _stretch(name, start(second + 1) + growth, F.length(name)),
-    )
+    cuts = [start(first), start(first + 1) + shift]
+    cuts += [start(second) + shift, start(second + 1) + growth]
+    ends = [F.lit(0), *cuts, F.length(part)]
+    stretches = [_stretch(part, after, until) for after, until in zip(ends, ends[1:])]
+    narrowed = {
+        "signature": F.xxhash64("signature", known_length, first, second, *stretches[::2]),
+        "part": F.concat(*stretches[1::2]),
+    }
     return (
-        names.withColumn("second", _each(1, _BLOCKS - 1))
+        names.withColumn("shift", shifts)
+        .where(F.abs(growth - shift) <= 1)
+        .withColumn("second", _each(1, _BLOCKS - 1))
         .withColumn("first", _each(0, second - 1))
-        .withColumn("signature", signature)
+        .withColumns(narrowed)
+        .select(*names.columns)
     )
 
 
