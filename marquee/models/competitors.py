@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from marquee import campaign
 from marquee.dataset import Dataset
-from marquee.models.regression import growth_model
+from marquee.models.regression import MAX_GROWTH, growth_model
 from marquee.operators.calendar import Calendar
 from marquee.operators.feeds import COMPETITOR_DAY, FILMS
 from marquee.operators.screenings import is_film
 from marquee.workspace import checkpoint
 
 
-def estimate_presales(films: DataFrame, calendar: Calendar, run_date: date, film: str) -> DataFrame:
+def estimate_presales(
+    films: DataFrame, calendar: Calendar, run_date: date, film: str, max_growth: float = MAX_GROWTH
+) -> DataFrame:
     """Carry each competitor's last known admissions forward along a booking curve.
 
     The curve is fitted to successive snapshots of all films before the run date, with a correction
@@ -32,7 +34,7 @@ def estimate_presales(films: DataFrame, calendar: Calendar, run_date: date, film
         .where(F.col("last").isNotNull())
         .select(*sold.columns, "last.*")
     )
-    estimate = growth_model(steps, _curve_features(film), before="last_people", after="people")
+    estimate = growth_model(steps, _curve_features(film), "last_people", "people", max_growth)
 
     newest = (
         earlier.where(is_film(film))
@@ -61,10 +63,12 @@ def estimate_competitor_presales(
     *,
     run_date: date = campaign.RUN_DATE,
     film: str = campaign.FILM,
+    max_growth: float = MAX_GROWTH,
 ) -> DataFrame:
     """Estimate competitors' admissions on the run date from earlier snapshots alone."""
     data = Dataset(spark, data_dir)
-    return estimate_presales(data.competitor_films(), data.calendar([run_date]), run_date, film)
+    calendar = data.calendar([run_date])
+    return estimate_presales(data.competitor_films(), calendar, run_date, film, max_growth)
 
 
 def _curve_features(film: str) -> list[Column]:

@@ -42,8 +42,18 @@ def hourly_profiles(screenings: DataFrame) -> DataFrame:
     )
 
 
-def nearest_profiles(profiles: DataFrame, count: int, recall: float = 0.98) -> DataFrame:
-    """For each `name`, `count` others as `neighbour`, by `place` and true cosine `similarity`."""
+def nearest_profiles(
+    profiles: DataFrame,
+    count: int,
+    recall: float = 0.98,
+    max_pivots: int = MAX_PIVOTS,
+    calibration_queries: int = CALIBRATION_QUERIES,
+) -> DataFrame:
+    """For each `name`, `count` others as `neighbour`, by `place` and true cosine `similarity`.
+
+    Every profile is filed under one of at most `max_pivots` sampled ones. The search is made as
+    wide as it must be to reach `recall` on a sample of `calibration_queries`, solved exactly.
+    """
     # Profiles that agree to five decimals have one shape. A shape searches once and offers only as
     # many cinemas as an answer can need, so any number of equal profiles costs no more than a few.
     vector = F.transform("profile", lambda share: F.round(share, 5))
@@ -52,7 +62,7 @@ def nearest_profiles(profiles: DataFrame, count: int, recall: float = 0.98) -> D
 
     others = profiles.select(F.col("name").alias("neighbour"), F.col("profile").alias("other"))
     offers = (
-        _search(members, count + 1, recall)
+        _search(members, count + 1, recall, max_pivots, calibration_queries)
         .join(others, "neighbour")
         .groupBy("shape")
         .agg(F.collect_list(F.struct("neighbour", "other")).alias("offers"))
@@ -67,24 +77,35 @@ def nearest_profiles(profiles: DataFrame, count: int, recall: float = 0.98) -> D
     return ranked.select("name", "place", "neighbour", "similarity")
 
 
-def similar_cinemas(spark: SparkSession, data_dir: str, *, neighbours: int = 5) -> DataFrame:
+def similar_cinemas(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    neighbours: int = 5,
+    recall: float = 0.98,
+    max_pivots: int = MAX_PIVOTS,
+    calibration_queries: int = CALIBRATION_QUERIES,
+) -> DataFrame:
     """Find for each cinema others whose audiences come at similar hours, to serve as benchmarks."""
-    nearest = nearest_profiles(hourly_profiles(Dataset(spark, data_dir).played()), neighbours)
+    profiles = hourly_profiles(Dataset(spark, data_dir).played())
+    nearest = nearest_profiles(profiles, neighbours, recall, max_pivots, calibration_queries)
     return nearest.withColumnRenamed("name", "vista_cinema_name")
 
 
-def _search(members: DataFrame, count: int, recall: float) -> DataFrame:
+def _search(
+    members: DataFrame, count: int, recall: float, max_pivots: int, calibration_queries: int
+) -> DataFrame:
     """The `count` nearest members found for each shape."""
     is_query = F.col("place") == 1
     shapes = members.where(is_query)
-    pivot_count = min(math.ceil(4 * math.sqrt(shapes.count())), MAX_PIVOTS)
+    pivot_count = min(math.ceil(4 * math.sqrt(shapes.count())), max_pivots)
     if pivot_count == 0:
         return members.select("shape", F.col("name").alias("neighbour"))
     # A shape is a hash, so the two ends of its order are two repeatable random samples.
     pivots = members.sparkSession.sparkContext.broadcast(
         _vectors(shapes.orderBy("shape").limit(pivot_count))
     )
-    sample = _vectors(shapes.orderBy(F.desc("shape")).limit(CALIBRATION_QUERIES))
+    sample = _vectors(shapes.orderBy(F.desc("shape")).limit(calibration_queries))
     # Every cell holds its own pivot, so `count` probes always find `count` members.
     probes = max(count, _probes_needed(members, sample, pivots, count, recall))
 

@@ -5,6 +5,8 @@ goes halfway to meet them. It never withdraws a screening that is on sale, and a
 the cinema's baseline leaves room for.
 """
 
+import math
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,9 +17,10 @@ from marquee.analytics.peers import PEER_GROUP, headroom, past_campaigns, past_m
 from marquee.dataset import Dataset
 from marquee.functions.metrics import or_zero, ratio, total
 from marquee.models.regression import MAX_GROWTH, clamp
+from marquee.operators.calendar import distinct_days
 from marquee.operators.screenings import counted, film_sales, is_film
 from marquee.operators.skew import lookup_join, salted_join
-from marquee.workspace import checkpoint, run_together
+from marquee.workspace import checkpoint, local_frame, run_together
 
 # A cinema's record with earlier films weighs as much as this many screenings on sale.
 RECORD_WEIGHT = 1
@@ -25,11 +28,15 @@ RECORD_WEIGHT = 1
 USUAL_SEATS = 130
 
 
-def daily_growth(sales: DataFrame, film: str) -> float:
-    """The factor by which admissions per screening grow from one morning to the next.
+def growth_until_final(
+    sales: DataFrame, film: str, leads: Sequence[int], max_growth: float = MAX_GROWTH
+) -> DataFrame:
+    """For each of the `leads` as `days_ahead`: the `growth` of admissions still to come.
 
-    It is measured in `film_sales`, on the film itself once that has been on sale for two days. An
-    awaited release sells earlier and more slowly, so other films' pace would overstate it.
+    Each morning's step is measured in `film_sales`, on the film itself at that lead time. Where the
+    film has not been that near yet, its pace so far stands in: an awaited release sells earlier and
+    more slowly, so other films are only the last resort. No growth is below 1 or above
+    `max_growth`.
     """
     series = Window.partitionBy("vista_cinema_name", "film_name", "film_date")
     per_screening = ratio("people", "session").cast("decimal(28,4)")
@@ -39,11 +46,20 @@ def daily_growth(sales: DataFrame, film: str) -> float:
         "after IS NOT NULL AND film_date >= fetch_date"
     )
 
-    def growth(among: Column) -> Column:
+    def pace(among: Column) -> Column:
         return ratio(*(F.sum(F.when(among, F.col(name))) for name in ("after", "before")))
 
-    measured = F.coalesce(growth(is_film(film)), growth(F.lit(True)))
-    return steps.agg(F.greatest(measured, F.lit(1.0))).first()[0]
+    farthest = max(leads, default=0)
+    by_lead = steps.rollup(F.least(F.datediff("film_date", "fetch_date"), F.lit(farthest + 1)))
+    paces = by_lead.agg(pace(is_film(film)), pace(F.lit(True))).collect()
+    own, others = ({row[0]: row[place] for row in paces} for place in (1, 2))
+    daily = [
+        max(own.get(lead) or own.get(None) or others.get(lead) or others.get(None) or 1.0, 1.0)
+        for lead in range(farthest + 1)
+    ]
+    products = (math.prod(daily[: max(lead + 1, 0)]) for lead in leads)
+    growths = [(lead, float(min(product, max_growth))) for lead, product in zip(leads, products)]
+    return local_frame(sales.sparkSession, growths, "days_ahead int, growth double")
 
 
 def hall_sizes(sales: DataFrame, cinemas: DataFrame) -> DataFrame:
@@ -54,7 +70,7 @@ def hall_sizes(sales: DataFrame, cinemas: DataFrame) -> DataFrame:
     return known.where(F.col("hall_size") > 1).select("cinema_code", "hall_size")
 
 
-def with_expected_people(groups: DataFrame, medians: DataFrame, growth: float) -> DataFrame:
+def with_expected_people(groups: DataFrame, medians: DataFrame, growths: DataFrame) -> DataFrame:
     """Add the final admissions expected of each of one run date's `pooled_peers`.
 
     Pre-sales of few screenings say little, so they are blended with the cinema's past median,
@@ -63,16 +79,16 @@ def with_expected_people(groups: DataFrame, medians: DataFrame, growth: float) -
     dated = groups.withColumn("people", F.greatest("people", F.lit(0)))
     rows = checkpoint(dated.join(medians, ["cinema_code", "days_ahead"], "left"))
     with_record = F.when(F.col("past_median").isNotNull(), F.col("people"))
-    chain = rows.groupBy("film_date").agg(
+    chain = rows.groupBy("days_ahead").agg(
         ratio(total(with_record), F.sum("past_median")).alias("chain_pace")
     )
 
     people, session = F.col("people"), F.col("session")
     by_record = F.coalesce(F.col("past_median") * F.col("chain_pace"), people)
     blended = (people * session + by_record * RECORD_WEIGHT) / (session + RECORD_WEIGHT)
-    until_final = clamp(F.pow(growth, F.col("days_ahead") + 1), 1.0, MAX_GROWTH)
-    return lookup_join(rows, chain, ["film_date"], spread_by=["cinema_code"]).withColumn(
-        "expected_people", F.greatest(blended * until_final, F.lit(0.0))
+    per_lead = chain.join(growths, "days_ahead")
+    return lookup_join(rows, per_lead, ["days_ahead"], spread_by=["cinema_code"]).withColumn(
+        "expected_people", F.greatest(blended * F.col("growth"), F.lit(0.0))
     )
 
 
@@ -109,6 +125,7 @@ def recommend_screening_plan(
     run_date: date = campaign.RUN_DATE,
     film: str = campaign.FILM,
     target_fill: float = 0.4,
+    max_growth: float = MAX_GROWTH,
 ) -> DataFrame:
     """Recommend each own cinema's screenings of the film per day, from what the run date knows."""
     data = Dataset(spark, data_dir)
@@ -118,9 +135,10 @@ def recommend_screening_plan(
         lambda: checkpoint(film_sales(known).drop("bo")),
         lambda: checkpoint(pooled_peers(data.comparison(film, [run_date]))),
     )
+    leads = [(day - run_date).days for day in distinct_days(groups, "film_date")]
     expected = with_expected_people(
         groups.withColumn("days_ahead", F.datediff("film_date", F.lit(run_date))),
         past_medians(past_campaigns(data.table("report_history"), run_date, film)),
-        daily_growth(sales, film),
+        growth_until_final(sales, film, leads, max_growth),
     )
     return plan_screenings(expected, hall_sizes(sales, data.active_cinemas()), target_fill)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.workspace import checkpoint
 
-# No model expects admissions to grow by more than this factor, whatever it was fitted to.
+# By default no model expects admissions to grow by more than this factor, whatever its fit.
 MAX_GROWTH = 1000
 
 # Growth from a handful of tickets is mostly chance. Examples gain weight up to this many.
@@ -49,11 +49,16 @@ def linear_predictor(
 
 
 def growth_model(
-    examples: DataFrame, features: Sequence[Column], before: str, after: str
+    examples: DataFrame,
+    features: Sequence[Column],
+    before: str,
+    after: str,
+    max_growth: float = MAX_GROWTH,
 ) -> Column:
     """An estimate of admissions `after` from those `before`; unchanged if nothing can be learned.
 
     The growth of log(1 + admissions) is fitted, which aims at the median and so at absolute error.
+    The estimate stays between no growth and a factor of `max_growth`.
     """
     growth = linear_predictor(
         examples,
@@ -63,7 +68,7 @@ def growth_model(
     )
     if growth is None:
         return F.col(before).cast("double")
-    return F.expm1(F.log1p(before) + clamp(growth, 0.0, math.log(MAX_GROWTH)))
+    return F.expm1(F.log1p(before) + clamp(growth, 0.0, math.log(max_growth)))
 
 
 def clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:

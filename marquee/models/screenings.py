@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marquee import campaign
 from marquee.dataset import Dataset
 from marquee.functions.dates import is_evening, is_weekend
-from marquee.models.regression import growth_model, linear_predictor
+from marquee.models.regression import MAX_GROWTH, growth_model, linear_predictor
 from marquee.operators.screenings import is_open
 from marquee.operators.states import STATE_KEY
 from marquee.schemas import STATUS_CLOSED
@@ -40,11 +40,13 @@ def cases_with_outcomes(states: DataFrame) -> DataFrame:
     )
 
 
-def forecast_admissions(cases: DataFrame, predict_from: date) -> DataFrame:
+def forecast_admissions(
+    cases: DataFrame, predict_from: date, max_growth: float = MAX_GROWTH
+) -> DataFrame:
     """Grow pre-sales as like screenings grew before, up to the hall's capacity."""
     past, upcoming = _split(cases, predict_from)
     known = past.where(F.col("final_people") >= 0)
-    estimate = growth_model(known, _features(), before="people", after="final_people")
+    estimate = growth_model(known, _features(), "people", "final_people", max_growth)
     # A hall that has already sold more than its seats has a wrong capacity on record.
     capacity = F.when(F.col("people") <= F.col("seats"), F.col("seats"))
     return upcoming.select(
@@ -58,10 +60,15 @@ def forecast_admissions(cases: DataFrame, predict_from: date) -> DataFrame:
 
 
 def forecast_final_admissions(
-    spark: SparkSession, data_dir: str, *, predict_from: date = campaign.FIRST_FORECAST_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    predict_from: date = campaign.FIRST_FORECAST_DATE,
+    max_growth: float = MAX_GROWTH,
 ) -> DataFrame:
     """Predict each screening's final admissions from its pre-sales the day before."""
-    return forecast_admissions(cases_with_outcomes(Dataset(spark, data_dir).states()), predict_from)
+    cases = cases_with_outcomes(Dataset(spark, data_dir).states())
+    return forecast_admissions(cases, predict_from, max_growth)
 
 
 def closure_risk(cases: DataFrame, predict_from: date) -> DataFrame:

@@ -237,15 +237,31 @@ def test_the_plan_weighs_demand_competitors_and_room(spark):
     )
 
 
-def test_the_plan_expects_about_what_was_finally_sold(spark, sample_dir, tmp_path):
-    plan = records(recommend_screening_plan(spark, sample_dir))
+def plan_error(plan: list[dict], folder: str) -> float:
     finals = {
         (row["cinema_code"], row["film_date"]): row["people"]
-        for row in by_definition("stream_presale_board", sample_dir)
+        for row in by_definition("stream_presale_board", folder)
         if row["fetch_date"] > row["film_date"]
     }
     judged = [row | {"final": finals.get((row["cinema_code"], row["film_date"]))} for row in plan]
-    assert error_ratio(judged, "expected_people", "people", "final") < 0.6
+    return error_ratio(judged, "expected_people", "people", "final")
+
+
+def test_the_plan_beats_unchanged_sales_when_the_film_sells_at_two_paces(
+    spark, sample_dir, tmp_path
+):
+    # A third of the screenings of ordinary films, which sell late and fast, are made the film's.
+    exports = [
+        row | {"film_name": FILM} if (row["screening_id"] or 1) % 3 == 0 else row
+        for row in input_rows(sample_dir, "screening_exports")
+    ]
+    folder = write_inputs(tmp_path / "skewed", like=sample_dir, screening_exports=exports)
+    assert plan_error(records(recommend_screening_plan(spark, folder)), folder) < 0.9
+
+
+def test_the_plan_expects_about_what_was_finally_sold(spark, sample_dir, tmp_path):
+    plan = records(recommend_screening_plan(spark, sample_dir))
+    assert plan_error(plan, sample_dir) < 0.6
 
     own_rows = by_definition("campaign_benchmark", sample_dir)
     key = itemgetter("cinema_code", "film_date")
