@@ -194,11 +194,12 @@ def campaign_benchmark(
     *,
     run_date: date = campaign.RUN_DATE,
     film: str = campaign.FILM,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Compare each own cinema's pre-sales with what earlier films had sold equally far ahead."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, warehouse)
     own = own_side(data.roster(), data.calendar([run_date]), data.screenings([run_date]), film)
-    past = past_campaigns(data.table("report_history"), run_date, film)
+    past = past_campaigns(data.history(), run_date, film)
     return against_past(fill_missing(own), past)
 
 

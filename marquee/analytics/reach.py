@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.dataset import Dataset
-from marquee.operators.screenings import accepted_screenings, counted, is_export_of, titled
+from marquee.operators.screenings import accepted_screenings, counted, titled
 from marquee.sinks.table import Warehouse
 
 # A sketch has 2**14 registers: 8 KiB at most, and a standard error below 1%.
@@ -39,8 +39,9 @@ def reach_by_period(summaries: DataFrame) -> DataFrame:
 def approx_film_reach(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
-    """Summarise new exports, and estimate each film's reach per week and overall."""
+    """Summarise new and changed exports, and estimate each film's reach per week and overall."""
     table = Warehouse(spark, warehouse).table("film_reach_summaries")
-    exports = Dataset(spark, data_dir).table("screening_exports")
-    table.append(daily_summaries(accepted_screenings(exports.where(~is_export_of(table.days())))))
+    changed = Dataset(spark, data_dir).export_changes(table)
+    summaries = daily_summaries(accepted_screenings(changed.rows))
+    table.replace(summaries, changed.days, notes=changed.notes)
     return reach_by_period(table.read())

@@ -3,58 +3,115 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import feeds
-from marquee.operators.calendar import Calendar, distinct_days
+from marquee.operators.calendar import Calendar
 from marquee.operators.comparison import Facts, compare_film
+from marquee.operators.keys import filled_in
 from marquee.operators.roster import Roster, active_cinemas, links_of
-from marquee.operators.screenings import accepted_screenings, is_export_of, is_film, played
+from marquee.operators.screenings import (
+    accepted_screenings,
+    export_checksums,
+    is_export_of,
+    is_film,
+    landed_screenings,
+    played,
+    usable_run_dates,
+)
 from marquee.operators.states import screening_states
 from marquee.sinks.files import Folder
 from marquee.sinks.table import Table, Warehouse
-from marquee.sources.tables import read_table
+from marquee.sources.database import Database
+from marquee.sources.tables import file_stamp, read_table
 
 RunDates = Sequence[date] | None
 
+MASTER_TABLES = ("own_cinemas", "competitor_links", "session_baselines", "date_rules")
+
+
+class ExportChanges(NamedTuple):
+    """Raw `rows` that a table must take in instead of its `days`, and the `notes` to record."""
+
+    rows: DataFrame
+    days: list[date]
+    notes: dict
+
 
 @dataclass(frozen=True)
 class Dataset:
     """Lazy views of the tables in `folder`. Where `run_dates` is None, all dates are taken.
 
-    If the loading jobs have used the same folder as their warehouse, the views read what those
-    stored, by partition, instead of cleaning the raw rows again.
+    If the loading jobs have used that folder as their warehouse, the views read what those stored,
+    by partition, but only while the raw tables' files are still the ones that were loaded.
+
+    With a `warehouse`, the views also hold what the morning runs stored there from landed files.
+    With a `database`, the `MASTER_TABLES` come from that.
     """
 
     spark: SparkSession
     folder: str
+    warehouse: str | None = None
+    database: Database | None = None
 
     def table(self, name: str) -> DataFrame:
+        if self.database and name in MASTER_TABLES:
+            return self.database.read_input(self.spark, name)
         return read_table(self.spark, self.folder, name)
 
     def has(self, name: str) -> bool:
         return Folder(self.spark, self.folder).has(f"{name}.parquet")
 
+    def stamp(self, *names: str) -> str:
+        """Changes whenever a file of these tables is added, removed or rewritten."""
+        return file_stamp(self.spark, self.folder, *names)
+
+    def history(self) -> DataFrame:
+        """The warehouse's snapshots, which include the input's, or else the input's alone."""
+        stored = self._stored("report_history")
+        return stored.read() if stored else self.table("report_history")
+
     def screenings(self, run_dates: RunDates = None) -> DataFrame:
-        if loaded := self._loaded("screenings"):
-            return loaded.read(run_dates)
-        exports = self.table("screening_exports")
-        if run_dates is not None:
-            exports = exports.where(is_export_of(run_dates))
-        return accepted_screenings(exports)
+        """Where an export is both a landed file and raw rows, each cinema's file counts."""
+        landed = self._stored("landed_exports")
+        if not landed:
+            return self._input_screenings(run_dates)
+        rows = landed_screenings(landed.read(run_dates))
+        if not self.has("screening_exports"):
+            return rows
+        raw = self._input_screenings(run_dates)
+        return filled_in(rows, raw, ["fetch_date", "vista_cinema_name"])
 
     def played(self) -> DataFrame:
         return played(self.screenings())
 
     def states(self) -> DataFrame:
-        return screening_states(self.screenings())
+        """The states of the input's exports."""
+        loaded = self._up_to_date("screening_states", "screening_exports")
+        return loaded.read() if loaded else screening_states(self._input_screenings(None))
 
     def export_dates(self) -> list[date]:
-        """The run dates whose export has a usable row."""
-        if loaded := self._loaded("screenings"):
-            return loaded.days()
-        return distinct_days(self.screenings())
+        """The run dates whose export in the input has a usable row."""
+        loaded = self._up_to_date("screenings", "screening_exports")
+        return loaded.days() if loaded else usable_run_dates(self.table("screening_exports"))
+
+    def export_changes(self, table: Table) -> ExportChanges:
+        """The exports that are new to `table` or differ from what it took in, and stray files.
+
+        Days that have left the raw table are no change, so old exports may be archived.
+        """
+        stamp, raw = self.stamp("screening_exports"), self.table("screening_exports")
+        if table.notes.get("input") == stamp:
+            return ExportChanges(raw.where("false"), [], table.notes)
+        known, present = table.notes.get("checksums", {}), export_checksums(raw)
+        is_known = {date.fromisoformat(day): known.get(day) == own for day, own in present.items()}
+        return ExportChanges(
+            raw.where(~is_export_of(filter(is_known.get, is_known))),
+            [day for day in is_known if not is_known[day]],
+            {"input": stamp, "checksums": known | present},
+        )
 
     def deliveries(
         self, sheet: feeds.Sheet, run_dates: RunDates = None, film: str | None = None
@@ -64,10 +121,10 @@ class Dataset:
         return feeds.valid_deliveries(feed, self.table("competitor_links"), sheet)
 
     def competitor_films(self, run_dates: RunDates = None, film: str | None = None) -> DataFrame:
-        return self._first_deliveries(feeds.FILMS, run_dates, film)
+        return self._competitors(feeds.FILMS, run_dates, film)
 
     def competitor_totals(self, run_dates: RunDates = None) -> DataFrame:
-        return self._first_deliveries(feeds.TOTALS, run_dates, None)
+        return self._competitors(feeds.TOTALS, run_dates, None)
 
     def active_cinemas(self) -> DataFrame:
         return active_cinemas(self.table("own_cinemas"))
@@ -97,14 +154,33 @@ class Dataset:
         facts = self.facts(run_dates, film)
         return compare_film(self.roster(), self.calendar(run_dates), facts, film)
 
-    def _first_deliveries(
-        self, sheet: feeds.Sheet, run_dates: RunDates, film: str | None
-    ) -> DataFrame:
-        if loaded := self._loaded(sheet.stored_table):
-            rows = loaded.read(run_dates).drop("workbook_id")
+    def _input_screenings(self, run_dates: RunDates) -> DataFrame:
+        if loaded := self._up_to_date("screenings", "screening_exports"):
+            return loaded.read(run_dates)
+        exports = self.table("screening_exports")
+        if run_dates is not None:
+            exports = exports.where(is_export_of(run_dates))
+        return accepted_screenings(exports)
+
+    def _competitors(self, sheet: feeds.Sheet, run_dates: RunDates, film: str | None) -> DataFrame:
+        def wanted(table: Table) -> DataFrame:
+            rows = table.read(run_dates).drop("workbook_id")
             return rows if film is None else rows.where(is_film(film))
-        return feeds.first_deliveries(self.deliveries(sheet, run_dates, film), sheet)
 
-    def _loaded(self, name: str) -> Table | None:
+        stored = self._stored(sheet.stored_table)
+        if stored and not self.has(sheet.feed_table):
+            return wanted(stored)
+        if loaded := self._up_to_date(sheet.stored_table, sheet.feed_table, "competitor_links"):
+            rows = feeds.tracked(wanted(loaded), self.table("competitor_links"))
+        else:
+            rows = feeds.first_deliveries(self.deliveries(sheet, run_dates, film), sheet)
+        return filled_in(wanted(stored), rows, sheet.key) if stored else rows
+
+    def _stored(self, name: str) -> Table | None:
+        table = self.warehouse and Warehouse(self.spark, self.warehouse).table(name)
+        return table if table and table.exists else None
+
+    def _up_to_date(self, name: str, *inputs: str) -> Table | None:
         table = Warehouse(self.spark, self.folder).table(name)
-        return table if table.exists else None
+        loaded_from = table.notes.get("input")
+        return table if loaded_from and loaded_from == self.stamp(*inputs) else None

@@ -33,6 +33,11 @@ def comma_list(text: ColumnOrName) -> Column:
     return F.array_join(F.sort_array(F.collect_list(text)), ",")
 
 
+def row_digest(*names: str) -> Column:
+    """A hash of these columns and of which are null, in a type that sums without overflow."""
+    return F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(19,0)")
+
+
 def computed_once(**columns: Column) -> Column:
     """Named columns for a `select`, each evaluated once per row.
 

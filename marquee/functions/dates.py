@@ -3,6 +3,8 @@
 import json
 from collections.abc import Iterable
 from datetime import date, timedelta
+from itertools import product
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,12 +80,27 @@ def sheet_date(cell: str) -> Column:
         END""")
 
 
+def may_spell(cell: str, days: Iterable[date]) -> Column:
+    """True if `sheet_date` can be among `days`. Unlike that, this test reaches a Parquet scan."""
+    starts = {commonprefix(alike) for alike in zip(*map(_spellings, days))}
+    tests = [f"startswith({cell}, '{start}')" for start in sorted(starts)]
+    return F.expr(" OR ".join(tests) or "false")
+
+
 def wall_clock_seconds(time: ColumnOrName) -> Column:
     """Exact seconds since 1970 on a clock that has no daylight saving."""
     elapsed = as_column(time) - F.lit("1970-01-01").cast("timestamp_ntz")
     return elapsed.cast("decimal(18,6)")
 
 
+def _spellings(day: date) -> list[str]:
+    marked = [
+        f"{day.year:04}{mark}{day.month:0{month_digits}}{mark}{day.day:0{day_digits}}"
+        for mark, month_digits, day_digits in product("-/", (1, 2), (1, 2))
+    ]
+    return [*marked, day.isoformat().replace("-", ""), f"{(day - SPREADSHEET_EPOCH).days:05}"]
+
+
 def _eight_digit_date(text: str, start: int) -> str:
     fields = ((start, 4), (start + 4, 2), (start + 6, 2))
     parts = ", ".join(f"substr({text}, {place}, {width})" for place, width in fields)

@@ -1,6 +1,5 @@
 """The reporting calendar: which business days are reported on which run date."""
 
-import json
 from collections.abc import Iterable
 from datetime import date
 
@@ -8,15 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import is_among
+from marquee.operators.skew import LANES, salted_join
 from marquee.workspace import local_frame
 
 SLOT = ["fetch_date", "film_date"]
 SLOT_SCHEMA = "fetch_date date, film_date date"
 
-# Up to this many slots, some ten years of daily runs, travel inside the query plan.
-MAX_INLINE_SLOTS = 20_000
-_LANES = 256
-
 
 def distinct_days(rows: DataFrame, column: str = "fetch_date") -> list[date]:
     """The days that occur in a date column, in order: one value per day, however many rows."""
@@ -34,30 +30,25 @@ def run_sequence(spark: SparkSession, run_dates: Iterable[date]) -> DataFrame:
     return F.broadcast(local_frame(spark, rows, schema))
 
 
+def on_every_slot(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """The product of `rows` and a few `slots`: rows are dealt to lanes that each get all slots."""
+    product = salted_join(rows, slots, [], spread_by=rows.columns, salts=LANES)
+    return product.select(*slots.columns, *rows.columns)
+
+
 class Calendar:
     """The distinct slots, pairs of run date and business day, that some date rules ask for."""
 
-    def __init__(
-        self,
-        rules: DataFrame,
-        run_dates: Iterable[date] | None = None,
-        max_inline: int = MAX_INLINE_SLOTS,
-    ):
+    def __init__(self, rules: DataFrame, run_dates: Iterable[date] | None = None):
         if run_dates is not None:
             rules = rules.where(is_among("fetch_date", run_dates))
         self.slots = rules.select(*SLOT).dropna().distinct()
-        head = self.slots.limit(max_inline + 1).collect()
-        self._inline = sorted(head) if len(head) <= max_inline else None
-        if self._inline is not None:
-            self.slots = local_frame(rules.sparkSession, self._inline, SLOT_SCHEMA)
 
     def size(self) -> int:
-        return self.slots.count() if self._inline is None else len(self._inline)
+        return self.slots.count()
 
     def run_dates(self) -> list[date]:
-        if self._inline is None:
-            return distinct_days(self.slots)
-        return sorted({slot.fetch_date for slot in self._inline})
+        return distinct_days(self.slots)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that fall on a slot."""
@@ -70,14 +61,4 @@ class Calendar:
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Every row once per slot. No slots means no rows."""
-        if self._inline is None:
-            return self._repeat_in_lanes(rows)
-        slots = json.dumps([slot.asDict() for slot in self._inline], default=date.isoformat)
-        constant = F.from_json(F.lit(slots), f"array<struct<{SLOT_SCHEMA}>>")
-        return rows.select(F.inline(constant), "*")
-
-    def _repeat_in_lanes(self, rows: DataFrame) -> DataFrame:
-        """For a calendar too long for the plan: rows are dealt into lanes that each get a copy."""
-        dealt = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(_LANES)))
-        copies = self.slots.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
-        return dealt.join(copies, "_lane").select(*SLOT, *rows.columns)
+        return on_every_slot(rows, self.slots)

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.metrics import report_percent, report_price
-from marquee.functions.titles import film_title
-from marquee.operators.calendar import SLOT, Calendar
+from marquee.functions.titles import clean_title, film_title
+from marquee.operators.calendar import SLOT, Calendar, on_every_slot
 from marquee.operators.feeds import COMPETITOR_DAY
 from marquee.operators.roster import LINK_KEY, Roster, is_own, stack_peers
 from marquee.operators.screenings import CINEMA_DAY, counted, daily_stats, is_film, sales_totals
-from marquee.operators.skew import salted_join
+from marquee.operators.skew import salted_join, spread_join
 from marquee.schemas import MONEY_SUM, SNAPSHOT_TYPES
 from marquee.workspace import checkpoint, run_together
 
@@ -34,24 +34,46 @@ class Facts:
 def compare_film(roster: Roster, calendar: Calendar, facts: Facts, film: str) -> DataFrame:
     """One row per roster row and slot. Idle cinemas and silent competitors show zeros."""
     own = own_side(roster, calendar, facts.screenings, film)
-    competitors = competitor_side(roster, calendar, facts, film)
+    return both_sides(own, competitor_side(roster, calendar, facts.films, facts.totals, film), film)
+
+
+def both_sides(own: DataFrame, competitors: DataFrame, film: str) -> DataFrame:
     return with_metrics(fill_missing(stamp_film(stack_peers(own, competitors), film)))
 
 
 def own_side(roster: Roster, calendar: Calendar, screenings: DataFrame, film: str) -> DataFrame:
     """Own cinemas on every slot, with null for the figures they lack."""
-    stats = daily_stats(calendar.keep(counted(screenings)), film).drop("film_name")
-    return with_occupancy(attach_own(calendar.repeat(roster.cinemas), stats))
+    return own_side_of(roster, calendar, daily_stats(calendar.keep(counted(screenings)), film))
+
+
+def own_side_of(roster: Roster, calendar: Calendar, stats: DataFrame) -> DataFrame:
+    """`own_side` from `daily_stats` that are already there."""
+    return with_occupancy(attach_own(calendar.repeat(roster.cinemas), stats.drop("film_name")))
 
 
-def competitor_side(roster: Roster, calendar: Calendar, facts: Facts, film: str) -> DataFrame:
+def competitor_side(
+    roster: Roster, calendar: Calendar, films: DataFrame, totals: DataFrame, film: str
+) -> DataFrame:
     """Links on every slot, with null for the figures that the competitor did not deliver."""
-    films = film_figures(calendar.keep(facts.films.where(is_film(film)))).drop("film_name")
-    totals = total_figures(calendar.keep(facts.totals))
-    figures = films.join(totals, COMPETITOR_DAY, "full")
+    films = film_figures(calendar.keep(films.where(is_film(film)))).drop("film_name")
+    figures = films.join(total_figures(calendar.keep(totals)), COMPETITOR_DAY, "full")
     return attach_competitor(calendar.repeat(roster.competitors), figures)
 
 
+def compare_snapshots(
+    roster: Roster, calendar: Calendar, facts: Facts, snapshots: DataFrame
+) -> DataFrame:
+    """`compare_film` for each of the `snapshots` (fetch_date, film_name), under that name."""
+    titled = snapshots.withColumn("title", clean_title("film_name"))
+    slots = titled.join(calendar.slots, "fetch_date")
+    screenings = calendar.keep(counted(facts.screenings)).withColumnRenamed("film_name", "title")
+    sales = checkpoint(screenings.groupBy(*CINEMA_DAY, "title").agg(*sales_totals()))
+    films = film_figures(calendar.keep(facts.films)).withColumnRenamed("film_name", "title")
+    own = _attach(on_every_slot(roster.cinemas, slots), sales, [*CINEMA_DAY, "title"])
+    others = _attach(on_every_slot(roster.competitors, slots), films, [*COMPETITOR_DAY, "title"])
+    return _with_totals(own, others, sales, calendar.keep(facts.totals))
+
+
 def compare_all_films(roster: Roster, calendar: Calendar, facts: Facts) -> DataFrame:
     """`compare_film` for every film, in the peer groups where someone shows it on that day.
 
@@ -76,12 +98,7 @@ def compare_all_films(roster: Roster, calendar: Calendar, facts: Facts) -> DataF
 
     own = _fan_out(groups, cinemas, "cinema_code").join(sales, own_shows.columns, "left")
     others = _fan_out(groups, links, "cinema_code").join(films, other_shows.columns, "left")
-    own_totals = sales.groupBy(*CINEMA_DAY).agg(F.sum("session").alias("cinema_session"))
-    rows = stack_peers(
-        with_occupancy(attach_own(own, own_totals)),
-        attach_competitor(others, total_figures(calendar.keep(facts.totals))),
-    )
-    return with_metrics(fill_missing(rows))
+    return _with_totals(own, others, sales, calendar.keep(facts.totals))
 
 
 def film_figures(films: DataFrame) -> DataFrame:
@@ -136,6 +153,16 @@ def as_snapshot(rows: DataFrame) -> DataFrame:
     )
 
 
+def _with_totals(
+    own: DataFrame, others: DataFrame, sales: DataFrame, totals: DataFrame
+) -> DataFrame:
+    """Finish rows that have their film's figures, from all films' `sales` and from `totals`."""
+    own_totals = sales.groupBy(*CINEMA_DAY).agg(F.sum("session").alias("cinema_session"))
+    own = with_occupancy(attach_own(own, own_totals))
+    rows = stack_peers(own, attach_competitor(others, total_figures(totals)))
+    return with_metrics(fill_missing(rows))
+
+
 def _attach(rows: DataFrame, figures: DataFrame, keys: list[str]) -> DataFrame:
     """There are about as many figures as rows, so they are copied only twice."""
     spread_by = [name for name in ("cinema_code", "film_name") if name in rows.columns]
@@ -144,4 +171,4 @@ def _attach(rows: DataFrame, figures: DataFrame, keys: list[str]) -> DataFrame:
 
 def _fan_out(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """Each row once per roster member with its `key`, of which one key may have very many."""
-    return salted_join(members, rows, [key], spread_by=LINK_KEY)
+    return spread_join(members, rows, [key], spread_by=LINK_KEY)

@@ -1,6 +1,6 @@
 """Competitor figures: from the text cells of the two sheets to one typed row per key."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 from marquee.functions.columns import computed_once, is_filled
-from marquee.functions.dates import is_among, sheet_date
+from marquee.functions.dates import is_among, may_spell, sheet_date
 from marquee.functions.numbers import sheet_count, sheet_percent, sheet_price, sheet_yuan
 from marquee.functions.titles import clean_title, film_title
 from marquee.operators.keys import first_per_key
-from marquee.operators.skew import lookup_join, salted_join
+from marquee.operators.skew import lookup_join
+from marquee.workspace import written
 
 COMPETITOR_DAY = ["compete_cinema_code", "film_date", "fetch_date"]
 
@@ -74,14 +75,15 @@ def untracked(feed: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def narrow(
-    feed: DataFrame, run_dates: Iterable[date] | None = None, film: str | None = None
+    feed: DataFrame, run_dates: Sequence[date] | None = None, film: str | None = None
 ) -> DataFrame:
     """Raw rows of some run dates and one film, picked before the other cells are converted.
 
     Only the snapshot of exactly that run date passes: an older one never fills in.
     """
     if run_dates is not None:
-        feed = feed.where(is_among(sheet_date("fetch_date"), run_dates))
+        exactly = is_among(sheet_date("fetch_date"), run_dates)
+        feed = feed.where(may_spell("fetch_date", run_dates) & exactly)
     if film is not None:
         feed = feed.where(clean_title("film_name") == film_title(film))
     return feed
@@ -140,21 +142,37 @@ def with_origin(feed: DataFrame) -> DataFrame:
     return feed.drop("received_at").withColumn("workbook_id", F.lit(None).cast("bigint"))
 
 
-def set_aside(converted: DataFrame, stored: DataFrame, sheet: Sheet) -> DataFrame:
-    """Rows that are invalid or repeat a `stored` key: their cells, `reason`, and the row `kept`."""
-    kept = stored.select(*sheet.key, F.struct(*ORIGIN).alias("kept"))
-    invalid = F.col("reason").isNotNull()
-    repeated = F.col("kept").isNotNull() & ~F.col("kept").eqNullSafe(F.struct(*ORIGIN))
-    return (
-        salted_join(converted, kept, sheet.key, ORIGIN, "left")
-        .where(invalid | repeated)
-        .select(
-            *ORIGIN,
-            "cells.*",
-            F.coalesce("reason", F.lit("repeated_key")).alias("reason"),
-            F.when(~invalid, F.col("kept")).alias("kept"),
-        )
+def claims(deliveries: DataFrame, stored: DataFrame | None, sheet: Sheet) -> DataFrame:
+    """Per key, the row that stands: the `stored` one, or else its first delivery, which `is_new`.
+
+    A key is `contested` if some other row claims it too.
+    """
+    rows = deliveries.select(*sheet.headers, *ORIGIN, F.lit(True).alias("is_new"))
+    if stored is not None:
+        rows = rows.unionByName(stored.withColumn("is_new", F.lit(False)))
+    several = (f"min(ifnull({name}, -1)) < max(ifnull({name}, -1))" for name in ORIGIN)
+    contested = F.expr(" OR ".join(several))
+    return first_per_key(rows, sheet.key, ["is_new", *ORIGIN], contested=contested)
+
+
+def set_aside(
+    feed: DataFrame, converted: DataFrame, standing: DataFrame, sheet: Sheet
+) -> DataFrame:
+    """Rows that are invalid or lost to other `standing` claims: cells, `reason` and the row `kept`.
+
+    Only contested keys are joined, and only the rows set aside get their text cells from `feed`.
+    """
+    origin = F.struct(*ORIGIN)
+    contested = written(standing.where("contested").select(*sheet.key, origin.alias("kept")))
+    repeated = (
+        lookup_join(valid(converted), contested, sheet.key, ORIGIN)
+        .where(origin != F.col("kept"))
+        .select(origin.alias("origin"), F.lit("repeated_key").alias("reason"), "kept")
     )
+    invalid = converted.dropna(subset="reason").select(origin.alias("origin"), "reason")
+    verdicts = written(repeated.unionByName(invalid, allowMissingColumns=True))
+    cells = feed.select(*ORIGIN, *sheet.headers, origin.alias("origin"))
+    return cells.join(verdicts, "origin").drop("origin")
 
 
 def _join_tracked_codes(feed: DataFrame, links: DataFrame, how: str) -> DataFrame:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.skew import lookup_join
+from marquee.workspace import written
+
 
 def profile_keys(rows: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
     """Per key: its values, whether its rows are `conflicting`, its `copies`, and any aggregates.
@@ -26,9 +29,21 @@ def profile_keys(rows: DataFrame, keys: Sequence[str], *also: Column) -> DataFra
     return bounds.selectExpr("* EXCEPT (_least)", "_least.*")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row that is first by the columns `order`. Rows that tie on them must be equal."""
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **also: Column
+) -> DataFrame:
+    """Each key's row that is first by the columns `order`, and any named aggregates of its rows.
+
+    Rows that tie on `order` must be equal.
+    """
     rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
     values = [name for name in rows.columns if name not in keys]
-    firsts = (F.expr(f"min_by({name}, {rank}) AS {name}") for name in values)
-    return rows.groupBy(*keys).agg(*firsts).selectExpr(*rows.columns)
+    firsts = [F.expr(f"min_by({name}, {rank}) AS {name}") for name in values]
+    totals = [total.alias(name) for name, total in also.items()]
+    return rows.groupBy(*keys).agg(*firsts, *totals).selectExpr(*rows.columns, *also)
+
+
+def filled_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `rows`, and those `others` whose key none of them has."""
+    known = written(rows.select(*keys).distinct())
+    return rows.unionByName(lookup_join(others, known, keys, others.columns, "left_anti"))

@@ -1,13 +1,17 @@
 """Order, numbering and labels of the report, and the logs that go with it."""
 
+from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import comma_list, is_filled
-from marquee.functions.metrics import or_zero, sums
-from marquee.operators.skew import lookup_join, salted_join, total_before
+from marquee.functions.metrics import or_zero, sums, total
+from marquee.functions.titles import film_title
+from marquee.operators.roster import is_own
+from marquee.operators.screenings import is_film
+from marquee.operators.skew import lookup_join, ranked, total_before
 from marquee.schemas import PRESALE_WORD, REPORT_LABELS, SNAPSHOT_KEY
 from marquee.workspace import checkpoint
 
@@ -27,11 +31,8 @@ def with_labels(history: DataFrame) -> DataFrame:
 
 
 def with_line_numbers(history: DataFrame) -> DataFrame:
-    """Put `line_no` in front: 1 plus the rows that sort strictly earlier, so ties share one."""
-    keys = history.groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias("copies"))
-    lines = total_before(keys, SNAPSHOT_KEY, "copies")
-    numbered = salted_join(history, lines, SNAPSHOT_KEY, spread_by=history.columns)
-    return numbered.select((F.col("total_before") + 1).alias("line_no"), *history.columns)
+    """The rows `in_report_order`, with `line_no` in front. Rows of one key share a number."""
+    return ranked(history, SNAPSHOT_KEY).select(F.col("rank").alias("line_no"), *history.columns)
 
 
 def attempt_figures(
@@ -87,16 +88,43 @@ def mail_envelopes(history: DataFrame, recipients: DataFrame) -> DataFrame:
     snapshots = checkpoint(history.groupBy(*SNAPSHOT).agg(F.count("*").alias("row_count")))
     days = snapshots.groupBy("fetch_date").agg(F.sum("row_count").alias("day_rows"))
     sizes = total_before(days, ["fetch_date"], "day_rows")
-    subject = F.concat("film_name", F.lit(PRESALE_WORD), F.col("fetch_date").cast("string"))
-    addressed = address_list(recipients).select(F.struct("*")).scalar()
     return (
         lookup_join(snapshots, sizes, ["fetch_date"], spread_by=["film_name"])
-        .withColumn("addressed", addressed)
+        .withColumn("addressed", _addressed(recipients))
         .select(
             "fetch_date",
             "film_name",
-            subject.alias("subject"),
+            _subject().alias("subject"),
             (F.col("total_before") + F.col("day_rows")).alias("report_rows"),
             "addressed.*",
         )
     )
+
+
+def report_message(
+    report: DataFrame, recipients: DataFrame, run_date: date, film: str, attachment: str
+) -> DataFrame:
+    """One row: the message that goes with a `report`, and the figures that it really holds."""
+    in_snapshot = (F.col("fetch_date") == run_date) & is_film(film)
+    figures = report.agg(
+        F.count("*").alias("report_rows"),
+        F.count_if(in_snapshot).alias("snapshot_rows"),
+        total(F.when(in_snapshot & is_own(), F.col("people"))).alias("own_people"),
+    )
+    about = {"fetch_date": F.lit(run_date), "film_name": F.lit(film_title(film))}
+    return figures.withColumns(about | {"addressed": _addressed(recipients)}).select(
+        *about,
+        _subject().alias("subject"),
+        _subject().alias("body"),
+        F.lit(attachment).alias("attachment"),
+        "addressed.*",
+        *figures.columns,
+    )
+
+
+def _subject() -> Column:
+    return F.concat("film_name", F.lit(PRESALE_WORD), F.col("fetch_date").cast("string"))
+
+
+def _addressed(recipients: DataFrame) -> Column:
+    return address_list(recipients).select(F.struct("*")).scalar()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import is_filled, is_finite
 from marquee.operators.keys import profile_keys
-from marquee.operators.skew import lookup_join
+from marquee.operators.skew import BY_POSITION, lookup_join
 
 # The op_status of a cinema that is operating.
 OPERATING = 1
@@ -41,7 +41,7 @@ def rejected_rows(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows behind no accepted one, with the `reason` 'missing_key' or 'conflict'."""
     keyed = table.where(is_filled(*keys))
     conflicts = profile_keys(keyed, keys).where("conflicting").select(*keys)
-    contradicted = lookup_join(keyed, conflicts, keys, spread_by=table.columns, how="left_semi")
+    contradicted = lookup_join(keyed, conflicts, keys, spread_by=BY_POSITION, how="left_semi")
     keyless = table.where(~is_filled(*keys)).withColumn("reason", F.lit("missing_key"))
     return keyless.unionByName(contradicted.withColumn("reason", F.lit("conflict")))
 

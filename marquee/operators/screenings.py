@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import blank_to_null, computed_once
+from marquee.functions.columns import blank_to_null, computed_once, is_filled, row_digest
 from marquee.functions.dates import business_day, export_date, export_name, show_timestamp
 from marquee.functions.metrics import sums
 from marquee.functions.titles import clean_title, film_title
@@ -41,13 +41,12 @@ def named_run_dates(exports: DataFrame) -> list[date]:
 
 def screen_exports(exports: DataFrame) -> DataFrame:
     """Every raw row with its `fetch_date`, its parsed `start`, and a `reason` if it is unusable."""
-    parsed = computed_once(fetch_date=export_date("file_name"), start=show_timestamp("show_time"))
     reason = F.expr("""
         CASE WHEN fetch_date IS NULL THEN 'stray_file'
              WHEN start IS NULL THEN 'bad_time'
              WHEN coalesce(vista_cinema_name, '') = '' THEN 'no_cinema'
         END""")
-    return exports.select("*", parsed).withColumn("reason", reason)
+    return exports.select("*", _parsed_times()).withColumn("reason", reason)
 
 
 def screenings_and_rejects(exports: DataFrame) -> DataFrame:
@@ -63,6 +62,26 @@ def accepted_screenings(exports: DataFrame, *also: Column) -> DataFrame:
     return clean_screenings(usable.withColumn("show_time", F.col("start")), *also)
 
 
+def usable_run_dates(exports: DataFrame) -> list[date]:
+    """The run dates that have a usable raw row, each distinct start time parsed only once."""
+    times = exports.where(is_filled("vista_cinema_name")).select("file_name", "show_time")
+    return distinct_days(times.distinct().select(_parsed_times()).dropna())
+
+
+def export_checksums(exports: DataFrame) -> dict[str, str]:
+    """Per run date, in ISO form, the number of its raw rows and a checksum of them."""
+    files = exports.groupBy("file_name").agg(
+        F.concat_ws(":", F.count("*"), F.sum(row_digest(*exports.columns))).alias("checksum")
+    )
+    dated = files.select(computed_once(day=export_date("file_name").cast("string")), "checksum")
+    return dict(dated.dropna().collect())
+
+
+def landed_screenings(landed: DataFrame) -> DataFrame:
+    """The records of landed files that name a cinema, as clean screenings."""
+    return clean_screenings(landed.dropna(subset="vista_cinema_name"))
+
+
 def clean_screenings(typed: DataFrame, *also: Column) -> DataFrame:
     """Give typed rows their business day and clean title, and say whether they are `counted`.
 
@@ -141,3 +160,7 @@ def daily_stats(screenings: DataFrame, film: str) -> DataFrame:
             F.expr("count_if(counted) AS cinema_session"),
         )
     )
+
+
+def _parsed_times() -> Column:
+    return computed_once(fetch_date=export_date("file_name"), start=show_timestamp("show_time"))

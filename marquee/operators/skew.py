@@ -13,6 +13,9 @@ SALTS = 8
 FEW_SALTS = 2
 # As many as a long has bits, so that one aggregate can tell which lanes of a key hold rows.
 LANES = 64
+# Spreads rows that may be equal in every column. They must come from a scan, which a repeated task
+# reads in the same order.
+BY_POSITION = ("monotonically_increasing_id()",)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -159,3 +162,31 @@ def total_before(rows: DataFrame, order: Sequence[str], weight: str) -> DataFram
         .withColumn("total_before", F.col("_offset") + so_far - F.col(weight))
         .drop("_part", "_offset")
     )
+
+
+def ranked(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Scanned `rows` in `order` with their `rank`: 1 plus the rows that sort strictly earlier.
+
+    Equal rows may lie in several ranges, so that even a third of all rows is shared among tasks.
+    Each range ranks its own. Only its size and its two ends are collected.
+    """
+    spark = rows.sparkSession
+    count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = checkpoint(
+        rows.withColumn("_copy", F.monotonically_increasing_id())
+        .repartitionByRange(count, *order, "_copy")
+        .withColumn("_part", F.spark_partition_id())
+        .repartitionById(count, "_part")
+        .withColumn("_rank", F.rank().over(Window.partitionBy("_part").orderBy(*order)))
+    )
+    ends = F.min(F.struct(*order)), F.max(F.struct(*order))
+    summaries = ranges.groupBy("_part").agg(F.count("*"), F.max("_rank"), *ends)
+    starts, before, last_key, last_rank = [], 0, None, 0
+    for part, size, top_rank, lowest, highest in sorted(summaries.collect()):
+        first_rank = last_rank if lowest == last_key else before + 1
+        starts.append((part, first_rank, before))
+        last_key, last_rank = highest, first_rank if top_rank == 1 else before + top_rank
+        before += size
+    offsets = local_frame(spark, starts, "_part int, _first_rank bigint, _before bigint")
+    rank = F.expr("if(_rank = 1, _first_rank, _before + _rank) AS rank")
+    return ranges.join(F.broadcast(offsets), "_part").select(*rows.columns, rank)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.keys import profile_keys
 from marquee.operators.screenings import is_latest, is_open
-from marquee.operators.skew import lookup_join
+from marquee.operators.skew import BY_POSITION, lookup_join
 from marquee.workspace import written
 
 STATE_KEY = ["screening_id", "fetch_date"]
@@ -59,8 +59,9 @@ def contradictory_versions(screenings: DataFrame, profile: DataFrame) -> DataFra
     conflicts = written(profile.where("conflicting").select(*STATE_KEY))
     # The test on the id alone runs before parsing, and spares nearly every row from it.
     ids = conflicts.select("screening_id")
-    suspects = lookup_join(screenings, ids, ids.columns, ["vista_cinema_name", "bo"], "left_semi")
-    rows = lookup_join(current_versions(suspects), conflicts, STATE_KEY, STATE_VALUES, "left_semi")
+    suspects = lookup_join(screenings, ids, ids.columns, BY_POSITION, "left_semi")
+    claims = written(current_versions(suspects))
+    rows = lookup_join(claims, conflicts, STATE_KEY, BY_POSITION, "left_semi")
     return rows.withColumn("reason", F.lit("contradictory_versions"))
 
 

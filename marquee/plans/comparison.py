@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee import campaign
 from marquee.dataset import Dataset
 from marquee.operators.calendar import distinct_days
-from marquee.operators.comparison import as_snapshot, compare_all_films
+from marquee.operators.comparison import (
+    as_snapshot,
+    both_sides,
+    compare_all_films,
+    competitor_side,
+    own_side_of,
+)
 from marquee.operators.screenings import counted, daily_stats, is_film
 from marquee.sinks.table import Warehouse
+from marquee.workspace import run_together
 
 
 def own_daily_stats(
@@ -55,13 +62,27 @@ def backfill_comparison(
 ) -> DataFrame:
     """Rebuild and store the film's comparison for every run date that has an export.
 
-    Run dates are built and stored `dates_per_write` at a time, and a restart skips those that are
-    stored. Several films can share the table.
+    Each raw table is read once, into figures by run date. From those the run dates are built and
+    stored `dates_per_write` at a time, and a restart skips the stored ones. Several films can share
+    the table.
     """
     data = Dataset(spark, data_dir)
     table = Warehouse(spark, warehouse).table("backfilled_comparisons")
     finished = distinct_days(table.read().where(is_film(film))) if table.exists else []
-    pending = sorted(set(data.export_dates()) - set(finished))
+    unfinished = sorted(set(data.calendar().run_dates()) - set(finished))
+    stats, films, totals = map(Warehouse(spark).table, ("stats", "films", "totals"))
+    roster, *_ = run_together(
+        spark,
+        data.roster,
+        lambda: stats.append(daily_stats(data.screenings(unfinished), film)),
+        lambda: films.append(data.competitor_films(unfinished, film)),
+        lambda: totals.append(data.competitor_totals(unfinished)),
+    )
+    pending = stats.days()
     for start in range(0, max(len(pending), 1), dates_per_write):
-        table.append(as_snapshot(data.comparison(film, pending[start : start + dates_per_write])))
+        days = pending[start : start + dates_per_write]
+        calendar = data.calendar(days)
+        own = own_side_of(roster, calendar, stats.read(days))
+        competitors = competitor_side(roster, calendar, films.read(days), totals.read(days), film)
+        table.append(as_snapshot(both_sides(own, competitors, film)))
     return table.read().where(is_film(film))

@@ -44,12 +44,12 @@ def export_readiness(screenings: DataFrame, rules: DataFrame, history: DataFrame
     return together.fillna(0).withColumn("state", state)
 
 
-def check_export_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_export_calendar(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """Show for each run date whether its export and rules are there, and what is stored for it."""
-    data = Dataset(spark, data_dir)
-    return export_readiness(
-        data.screenings(), data.table("date_rules"), data.table("report_history")
-    )
+    data = Dataset(spark, data_dir, warehouse)
+    return export_readiness(data.screenings(), data.table("date_rules"), data.history())
 
 
 def reconcile(exports: DataFrame, calendar: Calendar, cinemas: DataFrame, film: str) -> DataFrame:

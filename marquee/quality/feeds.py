@@ -35,14 +35,9 @@ def check_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def unstored_rows(feed: DataFrame, links: DataFrame, sheet: Sheet) -> DataFrame:
     """Every row that loading `feed` leaves out, with its raw cells and the reason."""
     rows = feeds.with_origin(feed)
-    converted = checkpoint(feeds.convert(feeds.tracked(rows, links), sheet))
-    repeated = (
-        feeds.valid(converted)
-        .groupBy(*sheet.key)
-        .agg(F.min("row_id").alias("row_id"), F.count("*").alias("deliveries"))
-        .where(F.col("deliveries") > 1)
-    )
-    rejected = feeds.set_aside(converted, feeds.with_origin(repeated), sheet)
+    converted = checkpoint(feeds.convert(feeds.tracked(rows, links), sheet).drop("cells"))
+    standing = feeds.claims(feeds.valid(converted), None, sheet)
+    rejected = feeds.set_aside(rows, converted, standing, sheet)
     strangers = feeds.untracked(rows, links).withColumn("reason", F.lit("untracked"))
     return (
         rejected.unionByName(strangers, allowMissingColumns=True)

@@ -38,9 +38,9 @@ def audit_snapshots(history: DataFrame) -> DataFrame:
     )
 
 
-def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_audit(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Check each snapshot for repeated keys, ownerless competitors and ratios that do not fit."""
-    return audit_snapshots(Dataset(spark, data_dir).table("report_history"))
+    return audit_snapshots(Dataset(spark, data_dir, warehouse).history())
 
 
 def _misfit(stored: str, part: str, whole: str, scale: int) -> Column:

@@ -54,6 +54,12 @@ INPUT_SCHEMAS = {
     "report_history": SNAPSHOT_SCHEMA,
     "date_rules": "fetch_date date, film_date date",
     "mail_recipients": "mail_addr string",
+    "campaign_finals": (
+        "statement_id bigint, film_name string, film_date date, cinema_code string,"
+        " bo decimal(18,2), people bigint, session bigint"
+    ),
+    "cinema_halls": "hall_id bigint, cinema_code string, seats bigint",
+    "opening_hours": "cinema_code string, weekday int, opens string, closes string",
 }
 
 # Flag values of the ticketing system.

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions.titles import film_title
-from marquee.operators.reporting import in_report_order, with_labels
+from marquee.operators.reporting import with_labels
 from marquee.schemas import PRESALE_WORD, REPORT_LABELS, SNAPSHOT_TYPES
 from marquee.sinks.files import Folder
 
@@ -28,13 +28,13 @@ def report_name(title: str, run_date: date) -> str:
     return f"{safe}{PRESALE_WORD}{run_date.isoformat()}"
 
 
-def export_report(history: DataFrame, edition: int, folder: str, run_date: date, film: str) -> str:
-    """Write the report below `folder`, named by film and run date, and return its path.
+def export_report(lines: DataFrame, edition: int, folder: str, run_date: date, film: str) -> str:
+    """Write the ordered `lines` below `folder`, named by film and run date, and return the path.
 
     `edition` identifies the state of the history. An edition is exported once. A report may have
     been sent out already, so a later edition is put beside it under a numbered name.
     """
-    spark = history.sparkSession
+    spark = lines.sparkSession
     reports = Folder(spark, folder)
     name = report_name(film_title(film), run_date)
     marker = f"_EDITION_{edition}"
@@ -42,7 +42,7 @@ def export_report(history: DataFrame, edition: int, folder: str, run_date: date,
         name = f"{name}-{edition}"
 
     def write(path: str) -> None:
-        with_labels(in_report_order(history)).write.csv(path, **_CSV_FORMAT)
+        with_labels(lines).write.csv(path, **_CSV_FORMAT)
         Folder(spark, path).write_text(marker, "")
 
     if not reports.has(name):

@@ -9,6 +9,7 @@ DataFrame valid while the table it came from moves on.
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -34,10 +35,9 @@ class Table:
         self.spark = spark
         self.partition = partition
         self._folder = Folder(spark, path)
-        manifests = self._folder.names_in("_manifests")
-        self._manifest = {"version": 0, "schema": None, "folders": [], "last_batch": -1}
-        if manifests:
-            self._manifest = json.loads(self._folder.read_text(f"_manifests/{manifests[-1]}"))
+        self._manifest = dict(version=0, schema=None, folders=[], last_batch=-1, notes={})
+        if version := _newest_version(self._folder):
+            self._manifest |= json.loads(self._folder.read_text(_manifest_name(version)))
 
     @property
     def version(self) -> int:
@@ -48,6 +48,11 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
+    @property
+    def notes(self) -> dict:
+        """What the last writer recorded about the rows. Any other change of them clears it."""
+        return self._manifest["notes"]
+
     def days(self) -> list[date]:
         """The partitions that hold rows."""
         return sorted({_day_of(folder) for folder in self._manifest["folders"]})
@@ -66,18 +71,28 @@ class Table:
         """Add rows, creating the table if it is absent."""
         self.replace(rows, days=[])
 
-    def append_screened(self, rows: DataFrame, quarantine: "Table", keys: Sequence[str]) -> None:
-        """Add good rows and set bad ones aside, reading `rows` once and shuffling nothing.
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add rows as often as the table lacks them, so that offering them again adds nothing."""
+        self.append(rows.exceptAll(self.read().select(rows.columns)) if self.exists else rows)
+
+    def append_screened(
+        self,
+        rows: DataFrame,
+        quarantine: "Table",
+        instead_of: Iterable[date] = (),
+        notes: dict | None = None,
+    ) -> None:
+        """Add good rows `instead_of` some days and set bad ones aside, in one pass over `rows`.
 
         Bad rows carry what there is to keep of them in a struct, `rejected`. They are written
-        along with the rest but under no day, and go on from there to `quarantine`, once per key.
+        along with the rest but under no day, and go on from there to `quarantine` if it lacks them.
         """
         schema = self._checked_schema(rows.drop("rejected"))
         day = F.when(F.col("rejected").isNull(), F.col(self.partition))
         load = self._write(rows.withColumn(self.partition, day))
         undated = [self._undated(load)] if self._folder.has(self._undated(load)) else []
-        quarantine.append_new(self._scan(undated, dict(rows.dtypes)).select("rejected.*"), keys)
-        self._commit(schema, self._manifest["folders"], load)
+        quarantine.append_missing(self._scan(undated, dict(rows.dtypes)).select("rejected.*"))
+        self._commit(schema, instead_of, load, notes=notes)
 
     def append_new(
         self, rows: DataFrame, keys: Sequence[str], days: Iterable[date] | None = None
@@ -89,18 +104,23 @@ class Table:
         self.append(_absent_from(self.read(days), rows, keys) if self.exists else rows)
 
     def replace(
-        self, rows: DataFrame, days: Iterable[date] | None = None, batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        days: Iterable[date] | None = None,
+        batch_id: int | None = None,
+        notes: dict | None = None,
     ) -> None:
         """In one step, drop the partitions `days`, or all, and add `rows`."""
         schema = self._checked_schema(rows)
-        dropped = set(self._folders_of(days))
-        kept = [folder for folder in self._manifest["folders"] if folder not in dropped]
         # Regrouping by day avoids many small files. Unlike repartition, rebalance splits a big day.
         arranged = rows.hint("rebalance", self.partition) if self.partition else rows
         load = self._write(arranged)
         if self._folder.has(self._undated(load)):
             raise ValueError(f"every row of {self._folder.path} needs a {self.partition}")
-        self._commit(schema, kept, load, batch_id)
+        self._commit(schema, days, load, batch_id, notes)
+
+    def annotate(self, notes: dict) -> None:
+        self._publish(self._manifest | {"notes": notes})
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a write has recorded this micro-batch, which a stream replays after a stop."""
@@ -138,9 +158,16 @@ class Table:
         return schema
 
     def _commit(
-        self, schema: dict[str, str], kept: list[str], load: str, batch_id: int | None = None
+        self,
+        schema: dict[str, str],
+        days: Iterable[date] | None,
+        load: str,
+        batch_id: int | None = None,
+        notes: dict | None = None,
     ) -> None:
-        """Make the table consist of the folders `kept` and those that `load` has filled."""
+        """Swap the folders of `days`, or all, for those that `load` has filled."""
+        dropped = set(self._folders_of(days))
+        kept = [folder for folder in self._manifest["folders"] if folder not in dropped]
         if self.partition:
             names = self._folder.names_in(load)
             added = [f"{load}/{name}" for name in names if "=" in name and _NO_DAY not in name]
@@ -149,9 +176,14 @@ class Table:
         manifest = self._manifest | {"schema": schema, "folders": kept + added}
         if batch_id is not None:
             manifest["last_batch"] = batch_id
+        if notes or added or dropped:
+            manifest["notes"] = notes or {}
+        self._publish(manifest)
+
+    def _publish(self, manifest: dict) -> None:
         if manifest != self._manifest:
             manifest["version"] = version = self.version + 1
-            self._folder.write_text(f"_manifests/{version:010}.json", json.dumps(manifest))
+            self._folder.write_text(_manifest_name(version), json.dumps(manifest))
             self._manifest = manifest
             log.info("wrote version %d of %s", version, self._folder.path)
 
@@ -171,6 +203,22 @@ class Warehouse:
         return self.table(f"quarantine/{name}", partition=None)
 
 
+def _manifest_name(version: int) -> str:
+    return f"_manifests/{version:010}.json"
+
+
+def _newest_version(folder: Folder) -> int:
+    """Versions have no gaps, so a few probes find the last one however old the table is."""
+
+    def is_unused(version: int) -> bool:
+        return not folder.has(_manifest_name(version))
+
+    beyond = 1
+    while not is_unused(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1
+
+
 def _day_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 

@@ -5,7 +5,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from marquee.schemas import INPUT_SCHEMAS
 from marquee.workspace import is_local
 
 
@@ -44,6 +46,12 @@ class Database:
             reader = reader.options(partitionColumn=split_on, lowerBound=lower, upperBound=upper)
         return reader.load()
 
+    def read_input(self, spark: SparkSession, name: str) -> DataFrame:
+        """An input table under its declared schema. Spark filters it, to compare text exactly."""
+        rows = spark.read.load(format="jdbc", pushDownPredicate=False, **self._options(name))
+        fields = StructType.fromDDL(INPUT_SCHEMAS[name])
+        return rows.select([rows[own.name].cast(own.dataType).alias(own.name) for own in fields])
+
     def append(self, rows: DataFrame, table: str, column_types: str | None = None) -> None:
         """Add rows, creating the table if it is absent. Each task commits on its own."""
         writer = rows.write.format("jdbc").options(**self._options(table), batchsize=10_000)

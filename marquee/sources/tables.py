@@ -1,7 +1,9 @@
 """Input tables, kept as `NAME.parquet` in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marquee.functions.columns import row_digest
 from marquee.schemas import INPUT_SCHEMAS
 
 
@@ -10,6 +12,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def file_stamp(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A checksum of the names, sizes and times of some tables' files. No file is opened."""
+    paths = [f"{data_dir}/{name}.parquet" for name in names]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return str(files.agg(F.sum(row_digest("path", "length", "modificationTime"))).first()[0])
+
+
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Deal rows out by `key` if their scan has fewer tasks than the cluster has cores.
 

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from marquee import campaign
 from marquee.dataset import Dataset
 from marquee.operators.feeds import FILMS, ORIGIN, TOTALS
+from marquee.operators.skew import lookup_join
 from marquee.plans.reporting import open_history, publish_report
+from marquee.sinks.history import History
 from marquee.sinks.report import read_report
 from marquee.sinks.table import Warehouse
 from marquee.sources.exports import dated_files, select_mapped
-from marquee.sources.workbooks import sheet_table, unpack_workbooks
+from marquee.sources.workbooks import sheet_table, unpack_workbooks, with_bad_header
+from marquee.workspace import written
 
 
 def scan_dated_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,16 +31,23 @@ def scan_workbook_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet_table(unpack_workbooks(files, [TOTALS]), TOTALS)
 
 
-def project_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the film sheet of all workbooks as text, its headers mapped to column names."""
+def project_mapped(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
+    """Read all film sheets as text under our column names; set aside those that lack a header."""
     files = Dataset(spark, data_dir).table("competitor_workbooks")
-    sheet = sheet_table(unpack_workbooks(files, [FILMS]), FILMS)
-    return select_mapped(sheet, FILMS.headers, *ORIGIN)
+    unpacked = written(unpack_workbooks(files, [FILMS]))
+    faulty = written(with_bad_header(unpacked, FILMS).withColumn("reason", F.lit("bad_header")))
+    Warehouse(spark, warehouse).quarantine("film_sheets").append_missing(faulty)
+    sound = lookup_join(unpacked, faulty, ["workbook_id"], ["row_no"], "left_anti")
+    return select_mapped(sheet_table(sound, FILMS), FILMS.headers, *ORIGIN)
 
 
 def sink_append(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
-    """Append the earlier history to a new partitioned table, and read that back."""
-    return open_history(Dataset(spark, data_dir), Warehouse(spark, warehouse)).rows()
+    """Append the input's history to the stored one, creating that if absent, and read it back."""
+    history = History(Warehouse(spark, warehouse))
+    history.table.append(Dataset(spark, data_dir).table("report_history"))
+    return history.rows()
 
 
 def sink_snapshot_once(

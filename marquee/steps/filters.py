@@ -39,11 +39,14 @@ def filter_active_cinemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).active_cinemas()
 
 
-def report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the business days to report on each run date, with the screenings on sale for them."""
+def report_dates(
+    spark: SparkSession, data_dir: str, *, run_date: date = campaign.RUN_DATE
+) -> DataFrame:
+    """List the business days to report on a run date, with the screenings on sale for them."""
     data = Dataset(spark, data_dir)
-    on_sale = counted(data.screenings()).groupBy(*SLOT).agg(F.count("*").alias("screenings"))
-    return data.calendar().slots.join(on_sale, SLOT, "left").fillna(0)
+    on_sale = counted(data.screenings([run_date])).groupBy(*SLOT)
+    on_sale = on_sale.agg(F.count("*").alias("screenings"))
+    return data.calendar([run_date]).slots.join(on_sale, SLOT, "left").fillna(0)
 
 
 def filter_snapshot(

@@ -78,5 +78,5 @@ def union_own_competitor(
     roster, calendar, facts = data.roster(), data.calendar(), data.facts(film=film)
     return stack_peers(
         comparison.own_side(roster, calendar, facts.screenings, film),
-        comparison.competitor_side(roster, calendar, facts, film),
+        comparison.competitor_side(roster, calendar, facts.films, facts.totals, film),
     )

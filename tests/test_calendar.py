@@ -1,5 +1,3 @@
-import pytest
-
 from marquee.operators.calendar import SLOT_SCHEMA, Calendar
 from marquee.workspace import local_frame
 from tests.builders import july
@@ -8,10 +6,9 @@ from tests.support import values
 SLOTS = [(july(1), july(2)), (july(1), july(3)), (july(2), july(3))]
 
 
-@pytest.mark.parametrize("max_inline", [100, 2], ids=["inside the plan", "too long for the plan"])
-def test_short_and_long_calendars_behave_alike(spark, max_inline):
+def test_repeated_and_incomplete_rules_make_no_slots(spark):
     rules = local_frame(spark, [*SLOTS, *SLOTS, (july(9), None), (None, july(9))], SLOT_SCHEMA)
-    calendar = Calendar(rules, max_inline=max_inline)
+    calendar = Calendar(rules)
     assert (calendar.size(), calendar.run_dates()) == (3, [july(1), july(2)])
 
     names = ["a", "a", None]
@@ -21,3 +18,9 @@ def test_short_and_long_calendars_behave_alike(spark, max_inline):
     rows = local_frame(spark, [SLOTS[0], (july(2), july(2)), (None, None)], SLOT_SCHEMA)
     assert values(calendar.keep(rows), "*") == SLOTS[:1]
     assert [row[2] for row in values(calendar.mark(rows), "*")] == [True, False, False]
+
+
+def test_a_century_of_slots_works_like_a_few(spark):
+    day = "date_add(DATE '2000-01-01', int(id))"
+    rules = spark.range(36_500).selectExpr(f"{day} AS fetch_date", f"{day} AS film_date")
+    assert Calendar(rules).repeat(spark.range(3)).distinct().count() == 3 * 36_500

@@ -48,7 +48,8 @@ def test_every_tracked_feed_row_is_stored_or_set_aside_once(spark, tiny_dir, war
     rows, stops = despite_stops(
         lambda: ingest_competitor_feed(spark, tiny_dir, warehouse=warehouse.path), published=True
     )
-    assert len(stops) == 4
+    # Per sheet: its rows, its quarantine, and the note of the input that both now reflect.
+    assert len(stops) == 6
     assert_same_rows(rows, by_definition("ingest_competitor_feed", tiny_dir))
     unstored = by_definition("feed_quarantine", tiny_dir)
     for sheet in SHEETS:

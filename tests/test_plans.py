@@ -1,12 +1,15 @@
 """The physical plans keep the properties that matter on a large cluster."""
 
 import re
+from collections import Counter
+from unittest import mock
 
 import pytest
 
 from marquee.jobs import all_jobs
-from marquee.plans.comparison import presale_comparison
+from marquee.plans.comparison import backfill_comparison, presale_comparison
 from marquee.session import settings_of
+from marquee.sinks.table import Table
 from tests.support import final_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -18,6 +21,7 @@ def test_the_comparison_reads_one_export_once_and_stays_in_the_jvm(spark, tiny_d
     (scan,) = re.findall(r"FileScan.*screening_exports.*", plan)
     assert "EqualTo(file_name,SessionRevenue_20250722.csv)" in scan
     assert "screening_id" not in scan and "occupancy" not in scan
+    assert len(re.findall(r"feed\.parquet.*StringStartsWith\(fetch_date,2025-07-22\)", plan)) == 2
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition|Broadcast", plan)
 
 
@@ -38,3 +42,13 @@ def test_one_pass_over_the_exports_and_no_step_in_a_single_task(spark, tiny_dir,
         plan = final_plan(all_jobs()[name](spark, tiny_dir))
     assert len(re.findall(r"FileScan parquet \[.*?file_name", plan)) == 1
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def test_a_backfill_in_several_writes_reads_each_raw_fact_table_once(spark, tiny_dir):
+    with mock.patch.object(Table, "_write", autospec=True, side_effect=Table._write) as write:
+        backfill_comparison(spark, tiny_dir, dates_per_write=10)
+    paths = " ".join(path for call in write.call_args_list for path in call.args[1].inputFiles())
+    reads = Counter(re.findall(r"(\w+)\.parquet", paths))
+    assert reads["own_cinemas"] == 3
+    for name in "screening_exports", "competitor_film_feed", "competitor_total_feed":
+        assert reads[name] == 1

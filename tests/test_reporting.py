@@ -7,14 +7,28 @@ from unittest import mock
 import pytest
 
 from marquee.campaign import FILM, LANDING_DATE, RUN_DATE
+from marquee.dataset import MASTER_TABLES, Dataset
 from marquee.functions.dates import export_name
 from marquee.operators.feeds import SHEETS
+from marquee.plans.comparison import presale_comparison
 from marquee.plans.competitors import ingest_competitor_workbooks
-from marquee.plans.reporting import cumulative_report, daily_run_from_files
+from marquee.plans.reporting import (
+    compare_from_database,
+    cumulative_report,
+    daily_run_from_files,
+    queue_daily_report,
+    report_mail_envelopes,
+    restate_snapshot,
+)
+from marquee.quality.drift import snapshot_drift
+from marquee.quality.exports import check_export_calendar
+from marquee.quality.history import history_audit
 from marquee.schemas import REPORT_LABELS, SNAPSHOT_KEY, SNAPSHOT_SCHEMA
+from marquee.sinks.database import DatabaseTable
 from marquee.sinks.history import DatabaseHistory, History
 from marquee.sinks.report import export_report, read_report
 from marquee.sources.database import Database
+from marquee.steps.files import sink_append
 from marquee.workspace import local_frame
 from tests.brute_force import landed_records, sheet_records
 from tests.builders import history_row, july
@@ -156,15 +170,20 @@ def test_workbooks_load_like_the_rows_they_hold(spark, sample_dir, unpacked_dir)
     assert_same_rows(ingest_competitor_workbooks(spark, sample_dir), expected)
 
 
-def test_the_daily_run_survives_a_stop_at_every_write(spark, sample_dir, unpacked_dir, warehouse):
-    rows, stops = despite_stops(
-        lambda: daily_run_from_files(spark, sample_dir, warehouse=warehouse.path)
-    )
-    expected = [
+@pytest.fixture(scope="module")
+def expected(unpacked_dir) -> list[dict]:
+    """The snapshot that the sample's landed files should give."""
+    return [
         row | {"bo": float(row["bo"])}
         for row in by_definition("exact_comparisons", unpacked_dir)
         if row["fetch_date"] == LANDING_DATE
     ]
+
+
+def test_the_daily_run_survives_a_stop_at_every_write(spark, sample_dir, expected, warehouse):
+    rows, stops = despite_stops(
+        lambda: daily_run_from_files(spark, sample_dir, warehouse=warehouse.path)
+    )
     # Five tables, six quarantines and the report.
     assert len({path.split("/_manifests")[0] for path in stops}) == 12
     assert {row["compete_cinema_code"] == "" for row in expected if row["bo"]} == {True, False}
@@ -173,3 +192,83 @@ def test_the_daily_run_survives_a_stop_at_every_write(spark, sample_dir, unpacke
     assert_same_rows(History(warehouse).rows(), whole_history)
     report = read_report(spark, f"{warehouse.path}/reports/{FILM}预售{LANDING_DATE}")
     assert_same_rows(report.toDF(*REPORT_LABELS), whole_history)
+
+
+def test_other_jobs_see_what_a_morning_run_stored(spark, sample_dir, expected, tmp_path):
+    folder = write_inputs(tmp_path / "data", like=sample_dir)
+    daily_run_from_files(spark, folder, warehouse=folder)
+
+    def that_morning(job, *columns: str) -> list[tuple]:
+        rows = job(spark, folder, warehouse=folder)
+        return values(rows.where(rows.fetch_date == LANDING_DATE), *columns)
+
+    assert that_morning(report_mail_envelopes, "subject") == [(f"{FILM}预售{LANDING_DATE}",)]
+    assert that_morning(history_audit, "row_count") == [(len(expected),)]
+    assert that_morning(check_export_calendar, "stored_rows", "state") == [(len(expected), "ready")]
+    assert that_morning(snapshot_drift, "drift_kind") == []
+    restate_snapshot(spark, folder, run_date=LANDING_DATE, warehouse=folder)
+    history = Dataset(spark, folder, folder).history()
+    assert_same_rows(history.where(history.fetch_date == LANDING_DATE), expected)
+    # What was stored beside the raw tables hides none of their rows.
+    earlier = by_definition("presale_comparison", sample_dir)
+    assert_same_rows(presale_comparison(spark, folder), earlier)
+
+
+def test_a_snapshot_without_an_export_is_not_restated(spark, tmp_path, warehouse):
+    folder = write_inputs(tmp_path / "inputs", report_history=[history_row()])
+    with pytest.raises(ValueError, match="no export of 2025-07-01"):
+        restate_snapshot(spark, folder, run_date=july(1), film="旧片", warehouse=warehouse.path)
+    assert_same_rows(History(warehouse).rows(), [history_row()])
+
+
+def test_appending_adds_to_an_existing_history(spark, tmp_path, warehouse):
+    batches = [history_row()] * 10, [history_row(people=7)] * 20
+    for batch in batches:
+        folder = write_inputs(tmp_path / "inputs", report_history=batch)
+        stored = sink_append(spark, folder, warehouse=warehouse.path)
+    assert_same_rows(stored, batches[0] + batches[1])
+
+
+def test_each_morning_queues_one_message_despite_stops(spark, sample_dir, expected, warehouse):
+    def queue():
+        return queue_daily_report(spark, sample_dir, warehouse=warehouse.path)
+
+    assert len(despite_stops(queue, at="/outbox/")[1]) == 2
+    first, second = sorted(queue().collect())
+    recipients = input_rows(sample_dir, "mail_recipients")
+    addresses = sorted(row["mail_addr"] for row in recipients if row["mail_addr"])
+    assert first == (
+        LANDING_DATE,
+        FILM,
+        *[f"{FILM}预售{LANDING_DATE}"] * 3,
+        ",".join(addresses),
+        len(addresses),
+        len(input_rows(sample_dir, "report_history")) + len(expected),
+        len(expected),
+        sum(row["people"] for row in expected if row["compete_cinema_code"] == ""),
+    )
+    assert second.report_rows == first.report_rows + second.snapshot_rows
+    reports = {folder.name for folder in Path(warehouse.path, "reports").iterdir()}
+    assert reports == {first.attachment, second.attachment}
+
+
+def test_a_morning_against_a_database_survives_a_stop_between_its_appends(
+    spark, sample_dir, expected, warehouse
+):
+    database, append = Database.in_process(spark), Database.append
+    for name in MASTER_TABLES:
+        database.append(Dataset(spark, sample_dir).table(name), name)
+
+    def stop_at_totals(database, rows, table, **options):
+        append(database, rows, table, **options)
+        if table == "competitor_totals":
+            raise Stopped
+
+    def morning():
+        return compare_from_database(spark, sample_dir, database=database, warehouse=warehouse.path)
+
+    with mock.patch.object(Database, "append", stop_at_totals), pytest.raises(Stopped):
+        morning()
+    assert_same_rows(morning(), expected)
+    for name in (sheet.stored_table for sheet in SHEETS):
+        assert_same_rows(DatabaseTable(spark, database, name).read(), warehouse.table(name).read())

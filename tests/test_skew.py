@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from marquee.operators.keys import profile_keys
 from marquee.operators.reporting import in_report_order, with_line_numbers
+from marquee.operators.roster import rejected_rows
 from marquee.operators.skew import (
     lookup_join,
     middle_values,
+    ranked,
     salted_join,
+    spread_join,
     top_per_group,
     total_before,
+    with_group_totals,
 )
 from marquee.schemas import SNAPSHOT_SCHEMA
 from marquee.session import settings_of
@@ -31,6 +35,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
+NOT_ADAPTIVE = {"spark.sql.adaptive.enabled": "false"}
 
 
 def hot_rows(spark, count=90_000):
@@ -45,7 +50,7 @@ def fullest_task(rows) -> int:
 def test_a_salted_join_shares_a_hot_key_among_tasks(spark):
     rows = hot_rows(spark)
     sizes = rows.where("key < 500").groupBy("key").count()
-    with settings_of(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+    with settings_of(spark, AS_IF_LARGE | NOT_ADAPTIVE):
         joined = salted_join(rows, sizes, ["key"], ["id"], "left")
         assert fullest_task(checkpoint(joined)) < 30_000
     assert joined.exceptAll(rows.join(sizes, "key", "left")).isEmpty()
@@ -102,6 +107,8 @@ def test_copies_of_one_report_row_share_a_number_but_not_a_task(spark):
     with settings_of(spark, AS_IF_LARGE):
         numbered = values(with_line_numbers(history), "line_no", "cinema_code")
         assert fullest_task(checkpoint(in_report_order(history))) < 300
+    with settings_of(spark, AS_IF_LARGE | NOT_ADAPTIVE):
+        assert fullest_task(checkpoint(with_line_numbers(history))) < 300
     assert numbered == [(codes.index(code) + 1, code) for code in codes]
 
 
@@ -110,3 +117,29 @@ def test_nulls_and_nans_equal_themselves_in_a_key_profile(spark):
     pairs = [("a", None), ("a", None), ("b", nan), ("b", nan), ("c", None), ("c", 1.0)]
     profile = profile_keys(local_frame(spark, pairs, "key string, n double"), ["key"])
     assert values(profile, "key", "conflicting") == [("a", False), ("b", False), ("c", True)]
+
+
+def test_lanes_share_a_hot_key_evenly_without_adaptive_execution(spark):
+    rows = hot_rows(spark)
+    sizes = rows.groupBy("key").count()
+    with settings_of(spark, AS_IF_LARGE | NOT_ADAPTIVE):
+        joined = checkpoint(spread_join(rows, sizes, ["key"], ["id"]))
+        totalled = checkpoint(with_group_totals(rows, ["key"], [F.count("*")], ["id"]))
+    for found in joined, totalled:
+        assert fullest_task(found) < 18_000 and found.count() == 90_000
+        assert found.exceptAll(rows.join(sizes, "key")).isEmpty()
+
+
+def test_exact_repeats_of_a_rejected_row_are_shared_among_tasks(spark):
+    master = hot_rows(spark).selectExpr("string(key) AS cinema_code", "id = 0 AS op_status")
+    with settings_of(spark, AS_IF_LARGE | NOT_ADAPTIVE):
+        rejected = checkpoint(rejected_rows(master, ["cinema_code"]))
+    assert rejected.count() == 45_000 and fullest_task(rejected) < 18_000
+
+
+@given(st.lists(st.sampled_from([0, 1, 2, 2, 2, 2, 3, 4, 4]), min_size=40))
+@example([])
+def test_ranks_carry_ties_across_ranges(spark, keys):
+    with settings_of(spark, AS_IF_LARGE):
+        found = ranked(local_frame(spark, [(key,) for key in keys], "key int"), ["key"]).collect()
+    assert found == [(key, sorted(keys).index(key) + 1) for key in sorted(keys)]

@@ -84,6 +84,17 @@ def test_tasks_lost_halfway_leave_no_doubles(spark, warehouse):
     pairs = [(1, "a"), (1, "b"), (2, "c")]
     fragile = rows(spark, *pairs).mapInArrow(lost_on_first_attempt, "fetch_date date, name string")
     screened = fragile.selectExpr("*", "if(name = 'b', struct(name), NULL) AS rejected")
-    warehouse.table("t").append_screened(screened, warehouse.quarantine("t"), ["name"])
+    warehouse.table("t").append_screened(screened, warehouse.quarantine("t"))
     assert stored(warehouse) == [(1, "a"), (2, "c")]
     assert values(warehouse.quarantine("t").read(), "name") == [("b",)]
+
+
+def test_notes_last_until_the_rows_change_and_the_newest_version_is_found(spark, warehouse):
+    warehouse.table("t").append(rows(spark, (1, "a")))
+    for version in range(2, 20):
+        warehouse.table("t").annotate({"at": version})
+        assert warehouse.table("t").version == warehouse.table("t").notes["at"] == version
+    warehouse.table("t").append_missing(rows(spark, (1, "a")))
+    assert warehouse.table("t").notes == {"at": 19}
+    warehouse.table("t").append_missing(rows(spark, (1, "a"), (1, "a")))
+    assert (warehouse.table("t").notes, stored(warehouse)) == ({}, [(1, "a"), (1, "a")])

@@ -43,12 +43,26 @@ def test_cells_match_a_plain_reading(spark, sample_dir):
 
 
 def test_sheets_match_a_plain_reading(spark, sample_dir):
-    assert_same_rows(project_mapped(spark, sample_dir), sheet_records(sample_dir, FILMS, False))
+    complete = set()
+    for file in input_rows(sample_dir, "competitor_workbooks"):
+        header = [*(sheets_of(file["content"]) or {}).get(FILMS.name, {}).get(1, {}).values()]
+        if all(header.count(text) == 1 for text in FILMS.headers.values()):
+            complete.add(file["workbook_id"])
+    films = [r for r in sheet_records(sample_dir, FILMS, False) if r["workbook_id"] in complete]
+    assert_same_rows(project_mapped(spark, sample_dir), films)
     names = {header: name for name, header in TOTALS.headers.items()}
     totals = scan_workbook_sheet(spark, sample_dir).withColumnsRenamed(names)
     assert_same_rows(totals, sheet_records(sample_dir, TOTALS, False))
 
 
+def test_a_sheet_without_one_of_its_headers_is_rejected(spark, tmp_path, warehouse):
+    whole = list(FILMS.headers.values())
+    lacking = [text for text in whole if text != "票房(万)"]
+    folder = landed(tmp_path, *(workbook({FILMS.name: [own, ["901"]]}) for own in (whole, lacking)))
+    assert values(project_mapped(spark, folder, warehouse=warehouse.path), "workbook_id") == [(0,)]
+    assert values(warehouse.quarantine("film_sheets").read(), "*") == [(1, "bad_header")]
+
+
 def test_verdicts_match_a_plain_reading(spark, sample_dir):
     files = input_rows(sample_dir, "competitor_workbooks")
     expected, first_with = [], {}
