@@ -1,5 +1,6 @@
 """Streams of competitor feed rows."""
 
+import math
 from datetime import timedelta
 from functools import partial
 
@@ -14,11 +15,11 @@ from marquee.functions.dates import at_hour, sheet_date, wall_clock_seconds
 from marquee.functions.metrics import or_zero, report_percent, sums
 from marquee.operators import feeds
 from marquee.operators.feeds import COMPETITOR_DAY, FILMS, SHEETS, TOTALS
-from marquee.operators.skew import FEW_SALTS, salted_join
+from marquee.operators.skew import salted_join
 from marquee.plans.competitors import store_sheet
 from marquee.session import settings_of
 from marquee.sinks.table import Warehouse
-from marquee.streaming.inbox import REPLAY_BATCHES, replay, resumable
+from marquee.streaming.inbox import REPLAY_BATCHES, fixed_setting, replay, resumable
 from marquee.workspace import cached
 
 SHARES = "competitor_shares"
@@ -26,6 +27,8 @@ DELIVERIES = "feed_deliveries"
 
 # A film row and a totals row belong together if they arrive at most this far apart.
 PAIRING_SPAN = timedelta(hours=24)
+# How far rows may be out of order in a stream that pairs them.
+DISORDER = timedelta(hours=1)
 # A longer pause than this between a cinema's rows ends a delivery.
 DELIVERY_GAP = timedelta(minutes=30)
 
@@ -78,14 +81,18 @@ def share_writer(
     total_feed: DataFrame,
     links: DataFrame,
     warehouse: Warehouse,
-    disorder: str = "1 hour",
-    salts: int = FEW_SALTS,
+    disorder: timedelta = DISORDER,
+    salts: int | None = None,
 ) -> DataStreamWriter:
     """Pairs film rows with totals rows as they arrive, and appends each pair once.
 
     Rows must come in `received_at` order, give or take `disorder`. Each waits in the state store
     only as long as a partner can still come. Film rows of a key are shared among `salts` tasks.
+    Each salt copies the totals, so the default is the root of the cluster's cores. The state
+    depends on that number, and so the one of the first start stays.
     """
+    salts = salts or math.isqrt(warehouse.spark.sparkContext.defaultParallelism) + 1
+    salts = fixed_setting(warehouse, SHARES, "salts", salts)
 
     def arrivals(feed: DataFrame, sheet: feeds.Sheet) -> DataFrame:
         # Watermarks need an instant, and a cast would bend it where the session's clocks change.
@@ -96,7 +103,7 @@ def share_writer(
         return (
             rows.select(*sheet.key, *own_names, f"{sheet.kind}_time")
             .withColumnsRenamed(own_names)
-            .withWatermark(f"{sheet.kind}_time", disorder)
+            .withWatermark(f"{sheet.kind}_time", f"{disorder.total_seconds()} seconds")
         )
 
     films, totals = arrivals(film_feed, FILMS), arrivals(total_feed, TOTALS)
@@ -141,7 +148,7 @@ def stream_competitor_share(
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
     with settings_of(spark, settings):
-        replay(data, tables, "received_at", store, SHARES, writer, batches)
+        replay(data, tables, "received_at", store, SHARES, writer, batches, DISORDER)
     return read_shares(store)
 
 

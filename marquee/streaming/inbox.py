@@ -1,22 +1,28 @@
 """Inboxes that streams read from, and the replay of stored tables through them.
 
 The streaming jobs take any streaming DataFrame with the input table's schema and return an
-unstarted writer, so a deployment picks its own source and trigger. Replay is how a new result
-table is filled with what came before.
+unstarted writer, so a deployment picks its own source and trigger. Replay is how a result table is
+filled with what came before, and with what the stored tables have gained since.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import json
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marquee.dataset import Dataset
+from marquee.functions.columns import row_digest
 from marquee.functions.dates import export_name
 from marquee.operators.screenings import named_run_dates
+from marquee.operators.skew import BY_POSITION, lookup_join
 from marquee.schemas import INPUT_SCHEMAS
 from marquee.sinks.files import Folder
 from marquee.sinks.table import Warehouse
+from marquee.workspace import written
 
 REPLAY_BATCHES = 3
 
@@ -28,37 +34,57 @@ class Inbox:
         self._spark = warehouse.spark
         self._schema = INPUT_SCHEMAS[table]
         self._folder = Folder(warehouse.spark, f"{warehouse.path}/inboxes/{job}/{table}")
+        self._deliveries = f"{self._folder.path}/delivery-*"
+
+    def has(self, number: int) -> bool:
+        return self._folder.has(_delivery(number))
 
     def deliver(self, number: int, rows: DataFrame) -> None:
         """Put `rows` in as the delivery with this number, unless that has come already."""
-        if not self._folder.has(_delivery(number)):
+        if not self.has(number):
             self._folder.publish(_delivery(number), rows.write.parquet)
 
-    def deliver_in_turn(self, rows: DataFrame, number: Column, count: int) -> Iterator[int]:
-        """Sort `rows` into `count` deliveries by `number` in one pass; hand in one per step."""
-        if not self._folder.has("_turns"):
-            self._folder.write_text("_turns", str(count))
-        if (begun_with := int(self._folder.read_text("_turns"))) != count:
-            raise ValueError(f"this replay began in {begun_with} batches and must end in as many")
-        made = [turn for turn in range(count) if self._folder.has(_delivery(turn))]
-        numbered = rows.withColumn("number", number).where(~F.col("number").isin(made))
-        waiting = self._folder.draft(numbered.write.partitionBy("number").parquet)
-        for turn in range(count):
-            part = f"{waiting}/number={turn}"
-            if self._folder.has(part):
-                self._folder.release(part, _delivery(turn))
-            else:
-                self.deliver(turn, rows.where(F.lit(False)))
-            yield turn
-
     def stream(self) -> DataFrame:
-        deliveries = f"{self._folder.path}/delivery-*"
-        return self._spark.readStream.schema(self._schema).parquet(deliveries)
+        return self._spark.readStream.schema(self._schema).parquet(self._deliveries)
+
+    def delivered(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._deliveries)
+
+    def undelivered(self, rows: DataFrame) -> DataFrame:
+        """What `rows` hold beyond the deliveries, repeats counted. They must hold all of those.
+
+        Rows are only compared within the files or days of arrival whose checksums differ.
+        """
+        lot = F.xxhash64("file_name" if "file_name" in rows.columns else F.to_date("received_at"))
+        signed = rows.withColumn("sign", F.lit(1)).union(self.delivered().select("*", F.lit(-1)))
+        signed = signed.withColumn("lot", lot)
+        balance = F.sum(F.col("sign") * row_digest(*rows.columns)).alias("balance")
+        changed = written(signed.groupBy("lot").agg(balance).where("balance != 0"))
+        differing = written(
+            lookup_join(signed, changed, ["lot"], BY_POSITION, "left_semi")
+            .groupBy(*rows.columns)
+            .agg(F.sum("sign").alias("surplus"))
+            .where("surplus != 0")
+        )
+        if not differing.where("surplus < 0").isEmpty():
+            raise ValueError(
+                f"rows delivered to {self._folder.path} have since changed or gone;"
+                " replay into a new warehouse"
+            )
+        return differing.selectExpr("*", "explode(sequence(1, surplus))").select(rows.columns)
 
 
 def resumable(stream: DataFrame, warehouse: Warehouse, job: str) -> DataStreamWriter:
     """A writer that keeps its progress beside the job's tables, and resumes from there."""
-    return stream.writeStream.option("checkpointLocation", f"{warehouse.path}/progress/{job}")
+    return stream.writeStream.option("checkpointLocation", _progress(warehouse, job))
+
+
+def fixed_setting(warehouse: Warehouse, job: str, name: str, value: int) -> int:
+    """A number that a job's state depends on: the `value` given at first, from then on."""
+    progress = Folder(warehouse.spark, _progress(warehouse, job))
+    if not progress.has(name):
+        progress.write_text(name, str(value))
+    return int(progress.read_text(name))
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -74,18 +100,67 @@ def replay(
     job: str,
     writer: Callable[..., DataStreamWriter],
     batches: int = REPLAY_BATCHES,
+    disorder: timedelta | None = None,
 ) -> None:
-    """Feed whole input `tables` to a job in successive ranges of column `order`.
+    """Feed a job the rows of input `tables` that it has not had, in ranges of column `order`.
 
     `writer` is given one stream per table. It is stopped after each batch and resumed for the
-    next. An interrupted replay of the same tables can be repeated: no delivery is made twice.
+    next. All batches of a replay are laid out in one step before the first is handed in, so one
+    that is interrupted ends as it began, whatever has happened to the tables since.
+
+    It is an error if rows have changed or gone since they were delivered. For a job whose watermark
+    allows only some `disorder`, so is a new row that it would drop as too late.
     """
-    inputs = [data.table(name) for name in tables]
-    inboxes = [Inbox(warehouse, job, name) for name in tables]
-    number = _range_number(inputs[0], order, batches)
-    turns = [box.deliver_in_turn(rows, number, batches) for box, rows in zip(inboxes, inputs)]
-    for _ in zip(*turns):
-        catch_up(writer(*(box.stream() for box in inboxes)))
+    inboxes = {name: Inbox(warehouse, job, name) for name in tables}
+    folder = Folder(data.spark, f"{warehouse.path}/inboxes/{job}")
+    stamp = data.stamp(*tables)
+
+    def hand_in(numbers: range) -> None:
+        waiting = [n for n in numbers if not all(box.has(n) for box in inboxes.values())]
+        for number in waiting or numbers[-1:]:
+            for name, box in inboxes.items():
+                if folder.has(laid_out := f"{_layout(numbers)}/{name}/number={number}"):
+                    folder.release(laid_out, f"{name}/{_delivery(number)}")
+                box.deliver(number, data.table(name).where("false"))
+            catch_up(writer(*(box.stream() for box in inboxes.values())))
+
+    pending, numbers = {name: data.table(name) for name in tables}, range(batches)
+    if earlier := folder.names_in("_layouts"):
+        last = json.loads(folder.read_text(f"_layouts/{earlier[-1]}/_summary"))
+        hand_in(range(last["start"], last["stop"]))
+        if last["input"] == stamp:
+            return
+        pending = {name: inboxes[name].undelivered(rows) for name, rows in pending.items()}
+        numbers = range(last["stop"], last["stop"] + batches)
+        if disorder is not None:
+            _refuse_late(pending, inboxes, order, disorder)
+    elif any(box.has(0) for box in inboxes.values()):
+        raise ValueError(f"{folder.path} holds deliveries that no replay has laid out")
+
+    def lay_out(path: str) -> None:
+        number = numbers.start + _range_number(pending[tables[0]], order, batches)
+        for name, rows in pending.items():
+            rows.withColumn("number", number).write.parquet(f"{path}/{name}", partitionBy="number")
+        summary = {"start": numbers.start, "stop": numbers.stop, "input": stamp}
+        Folder(data.spark, path).write_text("_summary", json.dumps(summary))
+
+    folder.publish(_layout(numbers), lay_out)
+    hand_in(numbers)
+
+
+def _refuse_late(
+    pending: dict[str, DataFrame], inboxes: dict[str, Inbox], order: str, disorder: timedelta
+) -> None:
+    """A watermark follows the input that lags most, and drops what is not after it."""
+    newest = [box.delivered().agg(F.max(order)).first()[0] for box in inboxes.values()]
+    reached = min(filter(None, newest), default=None)
+    times = reduce(DataFrame.union, (rows.select(order) for rows in pending.values()))
+    (earliest,) = times.agg(F.min(order)).first()
+    if reached and earliest and earliest <= reached - disorder:
+        raise ValueError(
+            f"a new row of {earliest} is too late for a stream that has reached {reached};"
+            " replay into a new warehouse"
+        )
 
 
 def _range_number(rows: DataFrame, order: str, count: int) -> Column:
@@ -101,5 +176,13 @@ def _range_number(rows: DataFrame, order: str, count: int) -> Column:
     return sum(((F.col(order) >= F.lit(cut).cast(kind)).cast("int") for cut in cuts), F.lit(0))
 
 
+def _progress(warehouse: Warehouse, job: str) -> str:
+    return f"{warehouse.path}/progress/{job}"
+
+
+def _layout(numbers: range) -> str:
+    return f"_layouts/{numbers.start:06}"
+
+
 def _delivery(number: int) -> str:
     return f"delivery-{number:06}"

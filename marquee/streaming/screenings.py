@@ -5,6 +5,7 @@ state instead: each micro-batch is aggregated and merged into the partitions it
 records the batch's id, so a batch that Spark replays after a stop is not added again.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,6 +37,15 @@ ALERTS = "high_demand_alerts"
 
 _BOARD_KEY = ["cinema_code", "film_date"]
 _BOARD_FIGURES = ["bo", "people", "session", "cinema_session"]
+_ALERT_COLUMNS = [
+    "screening_id",
+    "fetch_date",
+    "vista_cinema_name",
+    "film_name",
+    "show_time",
+    "people",
+    "seats",
+]
 
 
 def day_stats_writer(exports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -132,11 +142,12 @@ def stream_presale_board(
 
 
 def alert_writer(exports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Alerts once per screening that is half sold before it plays. Needs whole files, in order.
+    """Alerts once per screening that is half sold before it plays. Rows may come in any order.
 
-    The alert table is also the memory of earlier alerts, so nothing repeats or withdraws one.
+    The alert table is also the memory of earlier alerts, so nothing repeats or withdraws one. Late
+    rows of the same or an earlier export only correct its figures.
     """
-    half_sold = (F.col("seats") > 0) & (2 * F.col("people") >= F.col("seats"))
+    half_sold = F.expr("seats > 0 AND 2 * cast(people AS decimal(19, 0)) >= seats")
     upcoming = F.col("screening_id").isNotNull() & (F.col("film_date") >= F.col("fetch_date"))
     candidates = counted(accepted_screenings(exports)).where(half_sold & upcoming)
     most_urgent = [
@@ -148,19 +159,21 @@ def alert_writer(exports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         F.asc_nulls_last("film_name"),
     ]
 
-    def append(screenings: DataFrame, _batch_id: int) -> None:
-        alerts = top_per_group(screenings, ["screening_id"], most_urgent, 1).select(
-            "screening_id",
-            "fetch_date",
-            "vista_cinema_name",
-            "film_name",
-            "show_time",
-            "people",
-            "seats",
-        )
-        warehouse.table(ALERTS).append_new(alerts, ["screening_id"])
-
-    return resumable(candidates, warehouse, ALERTS).foreachBatch(append)
+    def merge(screenings: DataFrame, batch_id: int) -> None:
+        table = warehouse.table(ALERTS)
+        if table.has_batch(batch_id):
+            return
+        rows = screenings.select(*_ALERT_COLUMNS)
+        with cached(top_per_group(rows, ["screening_id"], most_urgent, 1).drop("place")) as new:
+            first_day = min(distinct_days(new), default=date.max)
+            days = [day for day in table.days() if day >= first_day]
+            if table.exists:
+                settled = table.read(set(table.days()) - set(days))
+                new = table.beside_stored(new.join(settled, "screening_id", "left_anti"), days)
+            alerts = top_per_group(new, ["screening_id"], most_urgent, 1).drop("place")
+            table.replace(alerts, days, batch_id)
+
+    return resumable(candidates, warehouse, ALERTS).foreachBatch(merge)
 
 
 def stream_high_demand_alerts(
