@@ -24,7 +24,7 @@ from marquee.functions.metrics import (
 from marquee.operators.comparison import fill_missing, own_side
 from marquee.operators.roster import LINK_KEY, is_own
 from marquee.operators.screenings import is_film
-from marquee.operators.skew import middle_values, salted_join
+from marquee.operators.skew import middle_values, spread_join
 from marquee.workspace import checkpoint
 
 PEER_GROUP = ["film_date", "cinema_code"]
@@ -37,7 +37,7 @@ def standings(comparison: DataFrame) -> DataFrame:
     own = rows.where(is_own()).select(*PEER_GROUP, F.col("bo").alias("own_bo"))
     best_first = F.struct(-F.col("bo"), "compete_cinema_code")
     groups = (
-        salted_join(rows, own, PEER_GROUP, spread_by=["compete_cinema_code"])
+        spread_join(rows, own, PEER_GROUP, spread_by=["compete_cinema_code"])
         .groupBy(*PEER_GROUP, "own_bo")
         .agg(
             F.count_if(~is_own()).alias("competitors"),
@@ -171,7 +171,7 @@ def against_past(own: DataFrame, past: DataFrame) -> DataFrame:
     lead = ["cinema_code", "days_ahead"]
     now = checkpoint(own.select(*PEER_GROUP, _days_ahead(), "people"))
     beaten = (
-        salted_join(past, now, lead, spread_by=["past_people"])
+        spread_join(past, now, lead, spread_by=["past_people"])
         .groupBy(*lead)
         .agg(F.count_if(F.col("past_people") < F.col("people")).alias("beaten"))
     )

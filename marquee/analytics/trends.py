@@ -14,7 +14,7 @@ from marquee.operators.calendar import SLOT, Calendar, distinct_days, run_sequen
 from marquee.operators.comparison import compare_film
 from marquee.operators.feeds import COMPETITOR_DAY
 from marquee.operators.roster import LINK_KEY, Roster, is_own
-from marquee.operators.skew import salted_join
+from marquee.operators.skew import spread_join
 from marquee.schemas import MONEY_SUM
 from marquee.workspace import checkpoint
 
@@ -78,7 +78,7 @@ def streaks(comparisons: DataFrame, min_runs: int) -> DataFrame:
     run = ["cinema_code", "fetch_date"]
     own = sold.where(is_own()).select(*run, F.col("people").alias("own_people"))
     trailing = (
-        salted_join(sold.where(~is_own()), own, run, spread_by=["compete_cinema_code"])
+        spread_join(sold.where(~is_own()), own, run, spread_by=["compete_cinema_code"])
         .withColumn("deficit", F.col("people") - F.col("own_people"))
         .where(F.col("deficit") > 0)
         .join(run_sequence(comparisons.sparkSession, run_dates), "fetch_date")

@@ -33,9 +33,14 @@ def comma_list(text: ColumnOrName) -> Column:
     return F.array_join(F.sort_array(F.collect_list(text)), ",")
 
 
+def row_hash(*names: str) -> Column:
+    """A hash of these columns that, unlike Spark's own, also tells which of them are null."""
+    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in names)})")
+
+
 def row_digest(*names: str) -> Column:
-    """A hash of these columns and of which are null, in a type that sums without overflow."""
-    return F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(19,0)")
+    """The `row_hash` in a type that sums without overflow."""
+    return row_hash(*names).cast("decimal(19,0)")
 
 
 def computed_once(**columns: Column) -> Column:

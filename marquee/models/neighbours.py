@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marquee.dataset import Dataset
 from marquee.functions.metrics import total
 from marquee.models import distances
-from marquee.operators.skew import salted_join, top_per_group
+from marquee.operators.skew import spread_join, top_per_group
 from marquee.workspace import checkpoint
 
 # The arithmetic travels with its tasks, so executors need not have this package installed.
@@ -68,7 +68,7 @@ def nearest_profiles(
         .agg(F.collect_list(F.struct("neighbour", "other")).alias("offers"))
     )
     scored = (
-        salted_join(profiles, offers, ["shape"], spread_by=["name"])
+        spread_join(profiles, offers, ["shape"], spread_by=["name"])
         .select("name", "profile", F.inline("offers"))
         .where(F.col("name") != F.col("neighbour"))
         .select("name", "neighbour", _dot("profile", "other").alias("similarity"))

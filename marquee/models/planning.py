@@ -19,7 +19,7 @@ from marquee.functions.metrics import or_zero, ratio, total
 from marquee.models.regression import MAX_GROWTH, clamp
 from marquee.operators.calendar import distinct_days
 from marquee.operators.screenings import counted, film_sales, is_film
-from marquee.operators.skew import lookup_join, salted_join
+from marquee.operators.skew import lookup_join, spread_join
 from marquee.workspace import checkpoint, local_frame, run_together
 
 # A cinema's record with earlier films weighs as much as this many screenings on sale.
@@ -66,7 +66,7 @@ def hall_sizes(sales: DataFrame, cinemas: DataFrame) -> DataFrame:
     sizes = sales.groupBy("vista_cinema_name").agg(
         ratio(F.sum("seats"), F.sum("session")).alias("hall_size")
     )
-    known = salted_join(cinemas, sizes, ["vista_cinema_name"], spread_by=["cinema_code"])
+    known = spread_join(cinemas, sizes, ["vista_cinema_name"], spread_by=["cinema_code"])
     return known.where(F.col("hall_size") > 1).select("cinema_code", "hall_size")
 
 

@@ -164,9 +164,9 @@ def _with_totals(
 
 
 def _attach(rows: DataFrame, figures: DataFrame, keys: list[str]) -> DataFrame:
-    """There are about as many figures as rows, so they are copied only twice."""
+    """Two salts suffice: every slot has its own key, which at worst holds a part of the roster."""
     spread_by = [name for name in ("cinema_code", "film_name") if name in rows.columns]
-    return salted_join(rows, figures, keys, spread_by, how="left")
+    return salted_join(rows, figures, keys, spread_by, how="left", salts=2)
 
 
 def _fan_out(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:

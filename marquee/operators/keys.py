@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.columns import row_hash
 from marquee.operators.skew import lookup_join
 from marquee.workspace import written
 
@@ -12,16 +13,16 @@ from marquee.workspace import written
 def profile_keys(rows: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
     """Per key: its values, whether its rows are `conflicting`, its `copies`, and any aggregates.
 
-    A key's rows are all equal exactly when its least and greatest row are, null equal to null.
-    The values of a conflicting key are those of its least row.
+    A key's rows conflict if their 64-bit hashes differ, null equal to null, so the values travel
+    only once. Those of a conflicting key are the ones of its least row.
     """
-    values = ", ".join(name for name in rows.columns if name not in keys)
+    values = [name for name in rows.columns if name not in keys]
     bounds = (
-        rows.selectExpr("*", f"struct({values}) AS _values")
+        rows.withColumns({"_values": F.struct(*values), "_hash": row_hash(*values)})
         .groupBy(*keys)
         .agg(
             F.expr("min(_values) AS _least"),
-            F.expr("min(_values) IS DISTINCT FROM max(_values) AS conflicting"),
+            F.expr("min(_hash) < max(_hash) AS conflicting"),
             F.expr("count(*) AS copies"),
             *also,
         )

@@ -10,7 +10,6 @@ from marquee.functions.columns import ColumnOrName
 from marquee.workspace import checkpoint, local_frame
 
 SALTS = 8
-FEW_SALTS = 2
 # As many as a long has bits, so that one aggregate can tell which lanes of a key hold rows.
 LANES = 64
 # Spreads rows that may be equal in every column. They must come from a scan, which a repeated task
@@ -35,7 +34,7 @@ def lookup_join(
     """Join `rows` to a much smaller `lookup`: by broadcast if its size allows, or else salted."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, spread_by, how, SALTS)
+    return salted_join(rows, lookup, keys, spread_by, how)
 
 
 def loop_join(
@@ -56,7 +55,7 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    salts: int = FEW_SALTS,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Join, sharing each key's `rows` among `salts` tasks by the columns `spread_by`.
 

@@ -16,7 +16,7 @@ from marquee.operators.calendar import SLOT, Calendar, run_sequence
 from marquee.operators.comparison import total_figures
 from marquee.operators.feeds import COMPETITOR_DAY, FILMS, SHEETS, TOTALS, Sheet
 from marquee.operators.roster import LINK_KEY
-from marquee.operators.skew import lookup_join, salted_join
+from marquee.operators.skew import lookup_join, spread_join
 from marquee.sinks.table import Warehouse
 from marquee.sources import workbooks
 from marquee.workspace import checkpoint, run_together
@@ -123,8 +123,8 @@ def implausible(films: DataFrame, totals: DataFrame) -> DataFrame:
         above_total=session > F.col("cinema_session"),
         admissions_fell=people < F.col("earlier_people"),
     )
-    rows = films.withColumn("earlier_people", earlier)
-    beside = salted_join(rows, total_figures(totals), COMPETITOR_DAY, ["film_name"], "left")
+    rows = checkpoint(films.withColumn("earlier_people", earlier))
+    beside = spread_join(rows, total_figures(totals), COMPETITOR_DAY, ["film_name"], "left")
     return beside.select(*FILMS.key, F.explode(problems).alias("problem"), "row_id")
 
 
