@@ -7,7 +7,6 @@ other text has a lattice of one path, and passes as it is.
 
 import re
 import string
-from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import ColumnOrName
 from marquee.llm.arrays import places_of, string_bytes
-from marquee.llm.texts import map_texts, text_slices, whole_text
+from marquee.llm.texts import Batches, map_slices, map_texts, whole_text
 
 # The letters that a digit or sign can stand for, and the signs that can be strewn into a word.
 LEET = {
@@ -64,16 +63,15 @@ def train_character_model(docs: DataFrame) -> Broadcast:
     The model has the same 4 MB for any corpus. Without any text, all symbols cost the same.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(slices: Batches) -> Batches:
         counts = np.zeros(_GRAMS, np.int64)
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                counts += np.bincount(_grams(batch["text"][rows]), minlength=_GRAMS)
+        for some in slices:
+            counts += np.bincount(_grams(some["text"]), minlength=_GRAMS)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"gram": seen, "count": counts[seen]})
 
     texts = docs.select(whole_text("text").alias("text"))
-    partial = texts.mapInArrow(count, "gram long, count long")
+    partial = map_slices(texts, count, "gram long, count long")
     totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.bincount(totals["gram"].to_numpy(), totals["count"].to_numpy(), _GRAMS)
     return docs.sparkSession.sparkContext.broadcast(_smoothed_costs(counts))

@@ -161,11 +161,10 @@ def _prefix_entries(texts: DataFrame, likeness: Likeness) -> DataFrame:
         return long_lists(np.concatenate(sets), [len(members) for members in sets])
 
     members = map_texts(hashed, "array<long>", "text").alias("members")
-    # An inner explode would add a filter, for which Spark would hash every text a second time.
-    shingles = (
-        texts.select("node", F.hash("text").alias("version"), members)
-        .withColumn("size", F.size("members"))
-        .select("node", "version", "size", F.explode_outer("members").alias("bucket"))
+    # Written, or Spark would hash each text three times, and start a second worker per task for it.
+    sets = written(texts.select("node", F.hash("text").alias("version"), members))
+    shingles = sets.withColumn("size", F.size("members")).select(
+        "node", "version", "size", F.explode("members").alias("bucket")
     )
     holders = F.count("*").alias("holders")
     shared = with_group_totals(shingles, ["bucket"], [holders], ["node"], "holders > 1")

@@ -1,12 +1,13 @@
 """Columns of text, and how tasks work through them in bounded memory."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.functions.columns import ColumnOrName
 from marquee.llm.arrays import bounded_runs, mix, places_of, running_sums, string_bytes
@@ -15,6 +16,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 20
 # What a row costs besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def whole_text(text: ColumnOrName) -> Column:
@@ -38,11 +42,31 @@ def map_texts(work: Callable[..., pa.Array], result_type: str, *texts: ColumnOrN
 
     def by_slice(*columns: pa.Array) -> pa.Array:
         parts = [work(*(column[rows] for column in columns)) for rows in text_slices(*columns)]
+        _release_memory()
         return pa.concat_arrays(parts)
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(by_slice, result_type)(*map(whole_text, texts))
 
 
+def map_slices(
+    rows: DataFrame,
+    work: Callable[[Batches], Batches],
+    schema: StructType | str,
+    text: str = "text",
+    limit: int = SLICE_BYTES,
+) -> DataFrame:
+    """`mapInArrow` over slices with about `limit` bytes of column `text`, which is never null."""
+
+    def by_slice(batches: Batches) -> Batches:
+        slices = (batch[run] for batch in batches for run in text_slices(batch[text], limit=limit))
+        yield from work(slices)
+        _release_memory()
+
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(by_slice, schema)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All runs between ASCII white space, and how many of them each text has."""
     pieces = pc.ascii_split_whitespace(texts)
@@ -68,3 +92,15 @@ class WordHashes:
         """Hashes of the first `size` bytes, for the words that have as many."""
         starts = self._starts[self.sizes >= size]
         return self._sums[starts + size] - self._sums[starts]
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Spark's default holds 64 MB several times over per task. A session's own choice stands."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 8 * SLICE_BYTES)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would sit on their peak memory while the JVM needs it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

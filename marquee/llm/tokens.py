@@ -2,7 +2,6 @@
 
 import os
 import struct
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from marquee.llm.arrays import offsets_of, owners_of, places_of, string_bytes
-from marquee.llm.texts import split_words, text_slices, whole_text
+from marquee.llm.texts import SLICE_BYTES, Batches, map_slices, split_words, whole_text
 
 TOKEN_ID = np.dtype("<u4")
 _REMEMBERED_WORDS = 400_000
@@ -53,17 +52,17 @@ def token_pieces(
         raise ValueError("this tokenizer gives other ids word by word than for whole texts")
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(slices: Batches) -> Batches:
         encoder = (_WordEncoder if by_word else _TextEncoder)(load_tokenizer(definition.value))
-        for batch in batches:
-            for rows in text_slices(batch["text"], limit=1 << 21):
-                ids, offsets = encoder.encode(batch["text"][rows])
-                ended = np.insert(ids, offsets[1:], end_id)
-                yield _cut(batch["doc_id"][rows], ended, np.diff(offsets) + 1, capacity)
+        for some in slices:
+            ids, offsets = encoder.encode(some["text"])
+            ended = np.insert(ids, offsets[1:], end_id)
+            yield _cut(some["doc_id"], ended, np.diff(offsets) + 1, capacity)
 
     texts = docs.select("doc_id", whole_text("text").alias("text"))
     added = StructType.fromDDL("piece int, start long, length long, ids binary")
-    return texts.mapInArrow(tokenize, StructType([texts.schema["doc_id"], *added]))
+    schema = StructType([texts.schema["doc_id"], *added])
+    return map_slices(texts, tokenize, schema, limit=2 * SLICE_BYTES)
 
 
 def _works_by_word(tokenizer: Tokenizer) -> bool:

@@ -1,6 +1,6 @@
 """Scores texts for toxicity after undoing their disguises."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +13,7 @@ from marquee.functions.columns import ColumnOrName
 from marquee.llm.deobfuscation import Restorer, train_character_model
 from marquee.llm.lexicon import Lexicon, Occurrences, fit_lexicon
 from marquee.llm.shingles import shingle_sets
-from marquee.llm.texts import map_texts, text_slices
+from marquee.llm.texts import Batches, map_slices, map_texts
 from marquee.operators.skew import top_per_group
 from marquee.workspace import written
 
@@ -99,16 +99,16 @@ def _examples(docs: DataFrame, marks: DataFrame, characters: Broadcast, limit: i
 def _entries(examples: DataFrame, narrow: Callable[[Occurrences], Occurrences]) -> DataFrame:
     """The `value` of each `feature` that an example has and `narrow` lets through."""
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                found = narrow(Occurrences.of(batch["text"][rows])).counted()
-                for name in ("doc_id", "toxic"):
-                    found = found.append_column(name, batch[name][rows].take(found["text"]))
-                yield from found.drop_columns("text").to_batches()
+    def work(slices: Batches) -> Batches:
+        for some in slices:
+            found = narrow(Occurrences.of(some["text"])).counted()
+            for name in ("doc_id", "toxic"):
+                found = found.append_column(name, some[name].take(found["text"]))
+            yield from found.drop_columns("text").to_batches()
 
     id_type = examples.schema["doc_id"].dataType.simpleString()
-    return examples.mapInArrow(work, f"feature long, value double, doc_id {id_type}, toxic boolean")
+    schema = f"feature long, value double, doc_id {id_type}, toxic boolean"
+    return map_slices(examples, work, schema)
 
 
 def _typical_features(examples: DataFrame, clean: int, toxic: int, limit: int) -> np.ndarray:

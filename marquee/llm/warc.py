@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marquee.llm.texts import SLICE_BYTES, text_slices
+from marquee.llm.texts import SLICE_BYTES, Batches, map_slices
 from marquee.llm.warc_format import EMPTY_FRAME, archive_start, read_records, record_bytes
 from marquee.operators.skew import with_group_totals
 from marquee.sinks.files import Folder
@@ -49,7 +49,7 @@ def read_warc(spark: SparkSession, folder: str, *, stream: bool = False) -> Data
     )
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Batches) -> Batches:
         for batch in batches:
             for row, path in enumerate(batch["path"].to_pylist()):
                 with _opened(path) if stream else io.BytesIO(batch["content"][row].as_py()) as file:
@@ -83,13 +83,13 @@ def write_warc(
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch[rows] for batch in batches for rows in text_slices(batch["payload"]))
+    def encode(slices: Batches) -> Batches:
         records = (_page_record(page, date) for some in slices for page in some.to_pylist())
         for archive in _archives(records, archive_bytes, level):
             yield pa.record_batch({"content": pa.array([archive], pa.binary())})
 
-    archives = _with_revisits(pages, min_revisit_bytes).mapInArrow(encode, "content binary")
+    judged = _with_revisits(pages, min_revisit_bytes)
+    archives = map_slices(judged, encode, "content binary", text="payload")
     # The text writer copies a string's bytes as they are. It insists on ending the line, so it is
     # given an empty skippable frame to end it with.
     writer = archives.select(F.col("content").cast("string")).write
