@@ -10,6 +10,7 @@ never pairs. A link counts in the first table where its ends meet. Large groups
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.arrays import long_lists
-from marquee.llm.projections import ProjectionTables, by_length, lowest_reachable, unit_vectors
+from marquee.llm.projections import ProjectionTables, by_length, unit_vectors
+from marquee.llm.tiles import TILE, compare_tiles
 from marquee.operators.graph import component_roots, undirected
 from marquee.operators.skew import lookup_join, spread_join, with_group_totals
 from marquee.workspace import written
@@ -50,7 +52,9 @@ def near_duplicate_vectors(
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     vectors = rows.where(_LINKABLE).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
     totals = F.min("vec_id").alias("node"), F.count("*").alias("weight")
-    copies = written(with_group_totals(vectors, ["embedding"], totals, ["vec_id"]))
+    digest = {f"digest_{half}": F.xxhash64(F.lit(half), "embedding") for half in (0, 1)}
+    copies = with_group_totals(vectors.withColumns(digest), list(digest), totals, ["vec_id"])
+    copies = written(copies.drop(*digest))
     nodes = copies.where("vec_id = node").select("node", "weight", "embedding")
     tables = ProjectionTables.sized_for(nodes.count(), cosine, miss_chance, bucket_size, seed)
 
@@ -167,42 +171,6 @@ def _tiles(entries: DataFrame, crowds: DataFrame) -> DataFrame:
 
 def _compare(tiles: DataFrame, tables: ProjectionTables, cosine: float) -> DataFrame:
     """Per tile and linked `node`: its `links` that count there, and the `root` that they reach."""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        units, blocks = unit_vectors(tile["embedding"]), tile["block"].to_numpy()
-        left, right = (np.flatnonzero(blocks == tile[end][0].as_py()) for end in ("left", "right"))
-        near = units[left] @ units[right].T >= cosine
-        ones, others = np.nonzero(np.triu(near, 1) if np.array_equal(left, right) else near)
-        ones, others = _counted_here(tile, units, left[ones], right[others], tables)
-        ends, far_ends = np.concatenate([ones, others]), np.concatenate([others, ones])
-        links = np.bincount(ends, tile["weight"].to_numpy()[far_ends], len(tile)).astype(np.int64)
-        ids, roots = tile["node"].to_numpy(), lowest_reachable(len(tile), ones, others)
-        linked = np.flatnonzero(links)
-        return pa.table({"node": ids[linked], "links": links[linked], "root": ids[roots[linked]]})
-
-    by_tile = tiles.groupBy("bucket", "left", "right")
-    return by_tile.applyInArrow(compare, "node long, links long, root long")
-
-
-def _counted_here(
-    tile: pa.Table,
-    units: np.ndarray,
-    ones: np.ndarray,
-    others: np.ndarray,
-    tables: ProjectionTables,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The links that lie in no clique, and whose ends meet in no earlier table."""
-    if not len(ones):
-        return ones, others
-    cliques = tile["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
-    new = (cliques[ones] < 0) | (cliques[ones] != cliques[others])
-    ones, others = ones[new], others[new]
-    involved = np.union1d(np.flatnonzero(np.bincount(ones)), np.flatnonzero(np.bincount(others)))
-    keys = np.zeros((tables.count, len(tile)), np.int64)
-    keys[:, involved] = tables.buckets(units[involved]).T
-    for table in keys:
-        if not len(ones) or table[ones[0]] == tile["bucket"][0].as_py():
-            break
-        new = table[ones] != table[others]
-        ones, others = ones[new], others[new]
-    return ones, others
+    compare = partial(compare_tiles, tables=tables, cosine=cosine)
+    in_order = tiles.repartition(*TILE).sortWithinPartitions(*TILE)
+    return in_order.mapInArrow(compare, "node long, links long, root long")

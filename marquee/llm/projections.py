@@ -71,15 +71,3 @@ def by_length(vectors: pa.Array) -> Iterator[np.ndarray]:
     """The row numbers of the vectors of each length."""
     lengths = pc.list_value_length(vectors).to_numpy()
     return (np.flatnonzero(lengths == length) for length in np.unique(lengths))
-
-
-def lowest_reachable(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each of `count` nodes, the lowest that the edges (`ones`, `others`) lead to."""
-    roots = np.arange(count)
-    while len(ones):
-        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-        apart = roots[ones] != roots[others]
-        ones, others = roots[ones[apart]], roots[others[apart]]
-    return roots
