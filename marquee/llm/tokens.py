@@ -15,8 +15,7 @@ from marquee.llm.arrays import offsets_of, owners_of, places_of, string_bytes
 from marquee.llm.texts import SLICE_BYTES, Batches, map_slices, split_words, whole_text
 
 TOKEN_ID = np.dtype("<u4")
-_REMEMBERED_WORDS = 400_000
-_LONG_WORD = 64
+_REMEMBERED_BYTES = 1 << 22
 _PLAIN_WORD = "^(?P<letters>[A-Za-z]+)(?P<signs>[!-@]*)$"
 _PROBE = " It's  2\tDays\nLATE , no?! Déjà vu42.\r\n"
 
@@ -110,28 +109,29 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, word_counts = split_words(texts)
         coded = words.dictionary_encode()
         letters, signs = pc.extract_regex(coded.dictionary, _PLAIN_WORD).flatten()
-        heads = self._ids_of(pc.coalesce(pc.ascii_lower(letters), coded.dictionary))
-        ids = pc.binary_join_element_wise(heads, self._ids_of(signs.fill_null("")), b"")
+        heads = pc.coalesce(pc.ascii_lower(letters), coded.dictionary)
+        parts = self._ids_of(pa.concat_arrays([heads, signs.fill_null("")]))
+        ids = pc.binary_join_element_wise(parts[: len(heads)], parts[len(heads) :], b"")
         data, offsets = string_bytes(ids.cast(pa.large_binary()).take(coded.indices))
         return data.view(TOKEN_ID), offsets[offsets_of(word_counts)] // TOKEN_ID.itemsize
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        unknown = np.flatnonzero(np.equal(ids, None))
-        ids[unknown] = np.fromiter(map(self._encode_word, distinct[unknown]), object, len(unknown))
+        places = pc.index_in(words, self._words)
+        unknown = words.filter(places.is_null()).cast(pa.string()).dictionary_encode()
+        new_words = unknown.dictionary
+        new_ids = pa.array(map(self._encode_word, new_words.to_numpy(False)), pa.binary())
+        ids = self._ids.take(places)
         # Frequent words turn up early, so a full memory need not make room for later ones.
-        if len(self._known) < _REMEMBERED_WORDS:
-            short = unknown[pc.binary_length(coded.dictionary).to_numpy()[unknown] < _LONG_WORD]
-            self._known.update(zip(distinct[short], ids[short]))
-        return pa.array(ids, pa.binary()).take(coded.indices)
+        if self._words.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return pc.replace_with_mask(ids, places.is_null(), new_ids.take(unknown.indices))
 
     def _encode_word(self, word: str) -> bytes:
         # Normalising and splitting cost three times as much as the model, and leave a to z alone.
