@@ -15,9 +15,9 @@ from marquee.operators.calendar import SLOT, Calendar, on_every_slot
 from marquee.operators.feeds import COMPETITOR_DAY
 from marquee.operators.roster import LINK_KEY, Roster, is_own, stack_peers
 from marquee.operators.screenings import CINEMA_DAY, counted, daily_stats, is_film, sales_totals
-from marquee.operators.skew import salted_join, spread_join
+from marquee.operators.skew import loop_join, salted_join
 from marquee.schemas import MONEY_SUM, SNAPSHOT_TYPES
-from marquee.workspace import checkpoint, run_together
+from marquee.workspace import checkpoint, run_together, written
 
 MEASURES = ["bo", "people", "session", "occupancy", "cinema_session"]
 
@@ -83,7 +83,7 @@ def compare_all_films(roster: Roster, calendar: Calendar, facts: Facts) -> DataF
     screenings = calendar.keep(counted(facts.screenings))
     members, sales, films = run_together(
         screenings.sparkSession,
-        lambda: checkpoint(roster.rows()),
+        lambda: written(roster.rows()),
         lambda: checkpoint(screenings.groupBy(*CINEMA_DAY, "film_name").agg(*sales_totals())),
         lambda: checkpoint(film_figures(calendar.keep(facts.films))),
     )
@@ -171,4 +171,4 @@ def _attach(rows: DataFrame, figures: DataFrame, keys: list[str]) -> DataFrame:
 
 def _fan_out(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """Each row once per roster member with its `key`, of which one key may have very many."""
-    return spread_join(members, rows, [key], spread_by=LINK_KEY)
+    return loop_join(members, rows, [key], spread_by=LINK_KEY)

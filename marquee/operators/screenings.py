@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import blank_to_null, computed_once, is_filled, row_digest
+from marquee.functions.columns import blank_to_null, computed_once, is_filled, row_hash
 from marquee.functions.dates import business_day, export_date, export_name, show_timestamp
 from marquee.functions.metrics import sums
 from marquee.functions.titles import clean_title, film_title
@@ -70,9 +70,10 @@ def usable_run_dates(exports: DataFrame) -> list[date]:
 
 def export_checksums(exports: DataFrame) -> dict[str, str]:
     """Per run date, in ISO form, the number of its raw rows and a checksum of them."""
-    files = exports.groupBy("file_name").agg(
-        F.concat_ws(":", F.count("*"), F.sum(row_digest(*exports.columns))).alias("checksum")
-    )
+    # The sum of half of each hash tells the repeats that cancel in the xor.
+    checksum = F.expr("concat_ws(':', count(*), sum(hash >> 32), bit_xor(hash)) AS checksum")
+    hashed = exports.withColumn("hash", row_hash(*exports.columns))
+    files = hashed.groupBy("file_name").agg(checksum)
     dated = files.select(computed_once(day=export_date("file_name").cast("string")), "checksum")
     return dict(dated.dropna().collect())
 

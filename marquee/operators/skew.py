@@ -40,13 +40,13 @@ def lookup_join(
 def loop_join(
     table: DataFrame, values: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
-    """Join a fixed `table` to `values` that change with every pass, and whose size is not known.
+    """Join a fixed `table` to `values` whose size is not known, as when they change in a loop.
 
-    A small table is broadcast, once for all passes in a plan. A large one is salted.
+    A small table is broadcast, once for all passes in a plan. A large one is spread.
     """
     if fits_broadcast(table):
         return values.join(F.broadcast(table), list(keys))
-    return salted_join(table, values, keys, spread_by)
+    return spread_join(table, values, keys, spread_by)
 
 
 def salted_join(

@@ -12,6 +12,7 @@ from marquee.operators.comparison import (
     both_sides,
     compare_all_films,
     competitor_side,
+    film_figures,
     own_side_of,
 )
 from marquee.operators.screenings import counted, daily_stats, is_film
@@ -69,14 +70,14 @@ def backfill_comparison(
     data = Dataset(spark, data_dir)
     table = Warehouse(spark, warehouse).table("backfilled_comparisons")
     finished = distinct_days(table.read().where(is_film(film))) if table.exists else []
-    unfinished = sorted(set(data.calendar().run_dates()) - set(finished))
+    unfinished = sorted(set(data.calendar().run_dates()) - set(finished)) if finished else None
     stats, films, totals = map(Warehouse(spark).table, ("stats", "films", "totals"))
     roster, *_ = run_together(
         spark,
         data.roster,
         lambda: stats.append(daily_stats(data.screenings(unfinished), film)),
-        lambda: films.append(data.competitor_films(unfinished, film)),
-        lambda: totals.append(data.competitor_totals(unfinished)),
+        lambda: films.append(film_figures(data.competitor_films(unfinished, film))),
+        lambda: totals.append(data.competitor_totals(unfinished).drop("compete_cinema_name")),
     )
     pending = stats.days()
     for start in range(0, max(len(pending), 1), dates_per_write):
