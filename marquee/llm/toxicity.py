@@ -17,8 +17,6 @@ from marquee.llm.texts import Batches, map_slices, map_texts
 from marquee.operators.skew import top_per_group
 from marquee.workspace import written
 
-# Near copies teach nothing new, and make every rare word of theirs look telling.
-_COPIES_KEPT = 2
 # How much commoner among toxic texts a feature must be to be offered to the model.
 _LEAST_LIFT = 3
 
@@ -47,7 +45,7 @@ def train_toxicity_model(
     characters = train_character_model(docs)
     marks = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     marks = marks.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
-    examples = written(_examples(docs, marks, characters, sample_per_class))
+    examples = _examples(docs, marks, characters, sample_per_class)
     known = examples.select("doc_id", "toxic").toArrow().sort_by("doc_id")
     classes = known["toxic"].to_numpy().astype(np.int64)
     clean, toxic = np.bincount(classes, minlength=2).tolist()
@@ -78,7 +76,10 @@ def toxicity_score(text: ColumnOrName, model: ToxicityModel) -> Column:
 
 
 def _examples(docs: DataFrame, marks: DataFrame, characters: Broadcast, limit: int) -> DataFrame:
-    """Restored texts of a sample of each class, with few members of any family of near copies."""
+    """Restored texts of a sample of each class, with at most two of any family of near copies.
+
+    More would teach nothing new, and make every rare word of theirs look telling.
+    """
     restorer = Restorer(characters)
 
     def work(texts: pa.Array) -> pa.Array:
@@ -92,8 +93,10 @@ def _examples(docs: DataFrame, marks: DataFrame, characters: Broadcast, limit: i
     sample = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     example = map_texts(work, "text string, family long", "text").alias("example")
     examples = sample.select("doc_id", "toxic", example).select("doc_id", "toxic", "example.*")
-    examples = top_per_group(examples, ["doc_id"], ["text"], 1)
-    return top_per_group(examples, ["family", "toxic"], drawn, _COPIES_KEPT)
+    examples = written(top_per_group(examples, ["doc_id"], ["text"], 1))
+    ends = examples.groupBy("family", "toxic").agg(F.expr("array(min(doc_id), max(doc_id)) AS ids"))
+    chosen = written(ends.select(F.explode("ids").alias("doc_id")))
+    return examples.join(F.broadcast(chosen), "doc_id", "left_semi")
 
 
 def _entries(examples: DataFrame, narrow: Callable[[Occurrences], Occurrences]) -> DataFrame:
