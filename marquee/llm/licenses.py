@@ -37,6 +37,9 @@ _QUALIFIERS |= {"noderivatives", "noncommercial", "sharealike"}
 _NEGATIONS = {"except", "never", "no", "non", "not", "without"}
 _REACH_CHARS = 400
 _LEAST_SAVING = 0.2
+_REMEMBERED_BLOCKS = 5000
+# Zstandard looks for no match in the last bytes of a dictionary or a block.
+_PADDING = bytes(range(1, 17))
 
 
 class _Notice(NamedTuple):
@@ -101,9 +104,8 @@ class _Wording:
         self.words = _words(template.wording)
         self._name = set(_words(template.name)) - _OPTIONAL
         own = f" {' '.join(self.words)} ".encode()
-        # Padded, since Zstandard looks for no match in the last bytes of a dictionary or a block.
-        self.compress = _compressor(own + bytes(16)).compress
-        probe = own + bytes(range(1, 17))
+        self.compress = _compressor(own + bytes(len(_PADDING))).compress
+        probe = own + _PADDING
         self.full_saving = max(len(_compressor(b"").compress(probe)) - len(self.compress(probe)), 1)
 
     def confirm(self, words: list[str], saved: int, min_similarity: float) -> _Notice | None:
@@ -146,6 +148,7 @@ class _Scanner:
         self._longest = 2 * max(len(_words(template.wording)) for template in templates)
         # Compressors cannot be sent to a task, so each task makes its own when it first needs them.
         self._wordings: list[_Wording] = []
+        self._recent: dict[str, _Notice | None] = {}
 
     def notices(self, text: str) -> Iterator[_Notice]:
         for start, end in self._blocks(text):
@@ -186,9 +189,14 @@ class _Scanner:
         return sorted(notices, key=lambda notice: notice.start)
 
     def _best(self, words: list[str]) -> _Notice | None:
-        winners = self._ranked(f" {' '.join(words)} ".encode() + bytes(range(1, 17)))
-        confirmed = (winner.confirm(words, saved, self._similarity) for saved, winner in winners)
-        return max(filter(None, confirmed), key=_Notice.agreement, default=None)
+        block = f" {' '.join(words)} "
+        if block not in self._recent:
+            if len(self._recent) >= _REMEMBERED_BLOCKS:
+                self._recent.clear()
+            winners = self._ranked(block.encode() + _PADDING)
+            confirmed = (own.confirm(words, saved, self._similarity) for saved, own in winners)
+            self._recent[block] = max(filter(None, confirmed), key=_Notice.agreement, default=None)
+        return self._recent[block]
 
     def _ranked(self, block: bytes) -> list[tuple[int, _Wording]]:
         """The templates that save a good part of what they could, the best saver first."""
