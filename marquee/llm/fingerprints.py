@@ -4,12 +4,13 @@ A fingerprint is an invertible Bloom lookup table of paragraph digests (Goodrich
 2011). Subtracting two cancels all shared paragraphs, however many, and peeling lists the others
 (Eppstein et al., "What's the Difference?", 2011).
 
-A paragraph is a line that is not blank, without the white space around it. Their order plays no
-part, and one that is repeated counts each time. A null text is an empty one. Two texts without
-paragraphs are alike. All functions are columns, so rows never affect each other.
+The order of the `paragraphs` plays no part, and one that is repeated counts each time. A null text
+is an empty one. Two texts without paragraphs are alike. Fingerprints and comparisons are columns,
+so rows never affect each other.
 """
 
 import base64
+import re
 from collections import Counter
 from typing import NamedTuple
 
@@ -28,6 +29,7 @@ WIDTH = 8
 # A cell is four 32-bit sums: of ones, of the digests' two halves, and of their checksums.
 _FIELDS = 4
 _CHANGES = "likeness double, removed array<bigint>, added array<bigint>"
+_PARAGRAPH = re.compile(r"\S(?:.{255,}?(?:[.!?](?=\s)|[。！？])|.*)")
 
 
 class _Digests(NamedTuple):
@@ -43,9 +45,18 @@ class _Digests(NamedTuple):
         return _Digests(np.searchsorted(chosen, tables), values, signs)
 
 
+def paragraphs(text: str) -> list[str]:
+    """The lines that are not blank, without the white space around them.
+
+    After 256 code points the end of a sentence ends a paragraph too. Otherwise any edit of a text
+    that has lost its line breaks would leave nothing shared.
+    """
+    return [found.rstrip() for found in _PARAGRAPH.findall(text)]
+
+
 def paragraph_digests(text: str) -> dict[int, str]:
     """A text's paragraphs by their digests, to look up those that a comparison lists."""
-    times = Counter(filter(None, map(str.strip, text.split("\n"))))
+    times = Counter(paragraphs(text))
     return {
         int.from_bytes(xxhash.xxh3_64_digest(paragraph.encode(), repeat), signed=True): paragraph
         for paragraph, count in times.items()
@@ -89,8 +100,8 @@ def compare_versions(old: ColumnOrName, new: ColumnOrName, width: int = WIDTH) -
     def work(olds: pa.Array, news: pa.Array) -> pa.Array:
         count, before, after = len(olds), _digests_of(olds), _digests_of(news)
         found, widths = _reconcile(before, after, count, width)
-        paragraphs = np.bincount(np.concatenate([before.tables, after.tables]), minlength=count)
-        fields = _changes(found, paragraphs) | {
+        totals = np.bincount(np.concatenate([before.tables, after.tables]), minlength=count)
+        fields = _changes(found, totals) | {
             "old_fingerprint": _encoded(_sketch(before, count, width)),
             "new_fingerprint": _encoded(_sketch(after, count, width)),
             "width": pa.array(widths),
@@ -165,14 +176,14 @@ def _joined(parts: list[_Digests]) -> _Digests:
     return _Digests(*map(np.concatenate, zip(*parts)))
 
 
-def _changes(found: _Digests, paragraphs: np.ndarray) -> dict[str, pa.Array]:
-    """`paragraphs` counts those of both versions, so the shared ones twice."""
+def _changes(found: _Digests, totals: np.ndarray) -> dict[str, pa.Array]:
+    """`totals` counts the paragraphs of both versions, so the shared ones twice."""
     order = np.lexsort((found.values.view(np.int64), found.tables))
     tables, values, signs = (field[order] for field in found)
-    differing = np.bincount(tables, minlength=len(paragraphs))
-    changes = {"likeness": pa.array(1 - 2 * differing / np.maximum(paragraphs + differing, 1))}
+    differing = np.bincount(tables, minlength=len(totals))
+    changes = {"likeness": pa.array(1 - 2 * differing / np.maximum(totals + differing, 1))}
     for name, side in (("removed", signs > 0), ("added", signs < 0)):
-        sizes = np.bincount(tables[side], minlength=len(paragraphs))
+        sizes = np.bincount(tables[side], minlength=len(totals))
         changes[name] = long_lists(values[side], sizes)
     return changes
 

@@ -2,6 +2,8 @@ import random
 from collections import Counter
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marquee.llm.fingerprints import (
@@ -10,9 +12,10 @@ from marquee.llm.fingerprints import (
     compare_versions,
     fingerprint,
     paragraph_digests,
+    paragraphs,
 )
 from marquee.workspace import local_frame
-from tests.llm.corpus import column_over, with_clutter
+from tests.llm.corpus import column_over, prose, with_clutter
 
 
 def numbered(numbers) -> str:
@@ -43,6 +46,23 @@ def test_the_width_follows_the_difference_and_not_the_length(spark):
     assert near.old_fingerprint == far.old_fingerprint
 
 
+@pytest.mark.parametrize("sentence_end", [". ", "。"])
+def test_an_edit_in_a_text_without_line_breaks_changes_only_its_surroundings(spark, sentence_end):
+    chance = random.Random(2)
+    sentences = [" ".join(prose(chance, chance.randint(3, 25))) for _ in range(1000)]
+    old = sentence_end.join(sentences)
+    new = sentence_end.join([*sentences[:100], "an inserted sentence", *sentences[100:]])
+    (found,) = compared(spark, [(old, new)])
+    assert 0.9 < found.likeness < 1
+    assert any("an inserted sentence" in paragraph_digests(new)[own] for own in found.added)
+
+
+@given(st.lists(st.sampled_from(["a" * 200, "é", ".", "。", " ", "\t", "\r", "\n"]), min_size=50))
+def test_paragraphs_hold_all_of_a_text_but_white_space(pieces):
+    text = "".join(pieces)
+    assert "".join("".join(paragraphs(text)).split()) == "".join(text.split())
+
+
 def test_null_blank_and_repeated_texts(spark):
     pairs = [(None, ""), (" \n\t\n", None), (None, "a"), ("a\r\n\r\nb ", "b\na")]
     pairs += [("a\na", "a")] * 2
