@@ -2,7 +2,8 @@
 
 A source gives whole epochs of all its documents, and then a subset that fills the rest of its
 target. The subset is found on the source's histogram of exact lengths, which has fewer than
-sqrt(2 * tokens) + 1 rows, so no task sees all documents of a source.
+sqrt(2 * tokens) + 1 rows, so no task sees all documents of a source. Each length then gets a cut
+in its documents' seeded draws, which the texts are held against where they lie.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,12 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.texts import word_count
-from marquee.operators.skew import total_before
+from marquee.operators.skew import fits_broadcast, total_before
 from marquee.workspace import written
 
 ADDED_COLUMNS = ["size", "source_size", "target", "copies"]
 # Documents of one source and length are ranked in 2 ** _LANE_BITS ranges of their seeded draw.
 _LANE_BITS = 10
+_LENGTH = ["origin", "size"]
+_LANE = [*_LENGTH, "lane"]
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -54,29 +57,17 @@ def mix_sources(
     """
     size = word_count("text") if size is None else size
     kept = [docs[f"`{name.replace('`', '``')}`"] for name in docs.drop(*ADDED_COLUMNS).columns]
-    draw = F.xxhash64(F.lit(seed), "doc_id")
     rows = docs.select(
         F.struct(*kept).alias("row"),
         _origin(),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-        draw.alias("draw"),
-        F.shiftright(draw, 64 - _LANE_BITS).alias("lane"),
-    )
-    cell = ["origin", "size", "lane"]
-    cells = written(rows.groupBy(*cell).agg(F.count("*").alias("in_lane")))
-    targets = _source_targets(cells, weights, budget_share, max_epochs)
-    quotas = _length_quotas(cells, targets, reserve, seed)
-
-    through_lane = F.sum("in_lane").over(Window.partitionBy("origin", "size").orderBy("lane"))
-    lanes = cells.join(quotas, ["origin", "size"]).withColumn(
-        "wanted", F.col("extra") - through_lane + F.col("in_lane")
-    )
-    chosen = F.row_number().over(Window.partitionBy(*cell).orderBy("draw")) <= F.col("wanted")
-    return (
-        rows.join(lanes, cell)
-        .withColumn("copies", F.col("epochs") + chosen.cast("int"))
-        .select("row.*", *ADDED_COLUMNS)
+        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
     )
+    draws = written(rows.drop("row"))
+    histogram = draws.groupBy(*_LENGTH).agg(F.count("*").alias("documents"))
+    targets = _source_targets(histogram, weights, budget_share, max_epochs)
+    quotas = _length_quotas(histogram, targets, reserve, seed)
+    return _with_copies(rows, draws, quotas).select("row.*", *ADDED_COLUMNS)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -100,10 +91,10 @@ def _origin() -> Column:
 
 
 def _source_targets(
-    cells: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int
+    histogram: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int
 ) -> DataFrame:
     """Raise the tokens per unit of weight until the sources below their cap use up the budget."""
-    sizes = cells.groupBy("origin").agg(F.expr("sum(size * in_lane) AS source_size"))
+    sizes = histogram.groupBy("origin").agg(F.expr("sum(size * documents) AS source_size"))
     weighed = weights.groupBy(_origin()).agg(F.max("weight").cast("double").alias("weight"))
     sources = written(sizes.join(weighed, "origin", "left"))
     weight, cap = F.greatest("weight", F.lit(0.0)), max_epochs * F.col("source_size")
@@ -123,7 +114,7 @@ def _source_targets(
         level = raised
 
 
-def _length_quotas(cells: DataFrame, targets: DataFrame, reserve: int, seed: int) -> DataFrame:
+def _length_quotas(histogram: DataFrame, targets: DataFrame, reserve: int, seed: int) -> DataFrame:
     """Per source and length: the whole `epochs`, and how many documents get an `extra` copy."""
 
     def fit_source(lengths: pd.DataFrame) -> pd.DataFrame:
@@ -135,11 +126,47 @@ def _length_quotas(cells: DataFrame, targets: DataFrame, reserve: int, seed: int
         extra = fit_budget(lengths["size"].to_numpy(), counts, rest, reserve, random)
         return lengths.assign(epochs=epochs, extra=extra)
 
-    histogram = cells.groupBy("origin", "size").agg(F.sum("in_lane").alias("documents"))
     schema = "origin string, size long, source_size long, target double, epochs int, extra long"
     return histogram.join(targets, "origin").groupBy("origin").applyInPandas(fit_source, schema)
 
 
+def _with_copies(rows: DataFrame, draws: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Give each length's `extra` copies to the `rows` with its lowest `draws`."""
+    lane = F.shiftright("draw", 64 - _LANE_BITS)
+    lanes = draws.withColumn("lane", lane).groupBy(*_LANE).count()
+    last_lanes = _where_used_up(lanes.join(quotas, _LENGTH), "lane").drop("count")
+    per_draw = draws.groupBy(*_LENGTH, "draw").count().withColumn("lane", lane)
+    in_last_lane = per_draw.join(last_lanes, _LANE).drop("lane")
+    cuts = written(_where_used_up(in_last_lane, "draw").withColumnRenamed("draw", "cut"))
+    if fits_broadcast(cuts):
+        judged = rows.join(F.broadcast(cuts), _LENGTH)
+    else:
+        judged = rows.withColumn("lane", lane).join(lanes.select(_LANE).join(cuts, _LENGTH), _LANE)
+
+    divided = F.expr("0 < extra AND extra < count")
+    tied = divided & (F.col("draw") == F.col("cut"))
+    copies = F.expr("epochs + int(draw < cut OR draw = cut AND extra > 0)")
+    settled = judged.where(~tied).withColumn("copies", copies).select("row", *ADDED_COLUMNS)
+    if cuts.where(divided).isEmpty():
+        return settled
+    # Rows that share an id share a draw. Where a cut runs through them, they draw again by place.
+    by_place = F.xxhash64(F.monotonically_increasing_id())
+    again = written(judged.where(tied).select("row", *_LENGTH, by_place.alias("draw")))
+    left = cuts.where(divided).select(quotas.columns)
+    return settled.union(_with_copies(again, again.drop("row"), left))
+
+
+def _where_used_up(counts: DataFrame, step: str) -> DataFrame:
+    """Per length, the first `step` by which the `count`s reach `extra`, and the rest of that."""
+    before = F.sum("count").over(Window.partitionBy(*_LENGTH).orderBy(step)) - F.col("count")
+    return (
+        counts.withColumn("before", before)
+        .where("greatest(extra, 1) - before BETWEEN 1 AND count")
+        .withColumn("extra", F.col("extra") - F.col("before"))
+        .drop("before")
+    )
+
+
 def _even_share(
     sizes: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator
 ) -> np.ndarray:

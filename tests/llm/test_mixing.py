@@ -13,7 +13,7 @@ from marquee.llm.mixing import cycled_weights, fit_budget, mix_sources, repeat_c
 from marquee.session import settings_of
 from marquee.workspace import checkpoint, local_frame
 from tests.llm.corpus import AS_IF_LARGE, with_clutter, words_of
-from tests.support import input_rows, records, values
+from tests.support import final_plan, input_rows, records, values
 
 DOCS = "doc_id long, text string, source string"
 
@@ -91,6 +91,21 @@ def test_a_hot_length_is_shared_among_tasks_and_drawn_by_the_seed_alone(spark):
     assert values(first, "doc_id", "copies") != values(mixed(rows, 1), "doc_id", "copies")
 
 
+def test_texts_are_not_shuffled_while_the_cuts_fit_a_broadcast(spark):
+    docs = local_frame(spark, [(n, "w " * (n % 7), "a") for n in range(700)], DOCS)
+    mixed = mix_sources(docs, weighted(spark, a=1), budget_share=0.5)
+    assert "Shuffle" not in final_plan(mixed)
+    assert sum(size * copies for size, copies in values(mixed, "size", "copies")) == 1050
+
+
+def test_a_cut_through_rows_of_one_id_is_exact_and_shared_among_tasks(spark):
+    docs = local_frame(spark, [(None, "w", "a")] * 3000, DOCS)
+    with settings_of(spark, AS_IF_LARGE):
+        mixed = checkpoint(mix_sources(docs, weighted(spark, a=1), budget_share=1.4))
+    assert values(mixed.groupBy("copies").count(), "*") == [(1, 1800), (2, 1200)]
+    assert max(n for _, n in mixed.groupBy(F.spark_partition_id()).count().collect()) < 1300
+
+
 def test_every_source_of_the_sample_comes_as_near_as_its_documents_allow(spark, sample_dir):
     docs = input_rows(sample_dir, "documents")
     sizes = {doc["doc_id"]: len(words_of(doc["text"])) for doc in docs}
