@@ -2,10 +2,12 @@
 
 A block of text around a legal cue word is compressed once plainly, and once with each template as
 a raw Zstandard dictionary. A template that the block contains saves about as many bytes as it saves
-on itself. The best savers are then aligned with the block, which gives the exact differences.
+on itself. The templates are then aligned with the block, best saver first, which gives the exact
+differences. A short one can save nothing by chance, so only a lack of its words rules one out.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import Match, SequenceMatcher
 from typing import NamedTuple
@@ -36,7 +38,6 @@ _QUALIFIERS = {"affero", "lesser", "library", "nc", "nd", "sa"}
 _QUALIFIERS |= {"noderivatives", "noncommercial", "sharealike"}
 _NEGATIONS = {"except", "never", "no", "non", "not", "without"}
 _REACH_CHARS = 400
-_LEAST_SAVING = 0.2
 _REMEMBERED_BLOCKS = 5000
 # Zstandard looks for no match in the last bytes of a dictionary or a block.
 _PADDING = bytes(range(1, 17))
@@ -103,14 +104,19 @@ class _Wording:
         self._license = template.license
         self.words = _words(template.wording)
         self._name = set(_words(template.name)) - _OPTIONAL
+        self._needed = self._name.intersection(self.words)
+        self._counts = Counter(self.words)
         own = f" {' '.join(self.words)} ".encode()
         self.compress = _compressor(own + bytes(len(_PADDING))).compress
-        probe = own + _PADDING
-        self.full_saving = max(len(_compressor(b"").compress(probe)) - len(self.compress(probe)), 1)
+
+    def can_match(self, present: Counter[str], min_similarity: float) -> bool:
+        """Whether the words `present` would make a notice if they stood in the best order."""
+        if not present.keys() >= self._needed:
+            return False
+        shared = (self._counts & present).total()
+        return shared > 0 and 2 * shared / (len(self.words) + shared) >= min_similarity
 
     def confirm(self, words: list[str], saved: int, min_similarity: float) -> _Notice | None:
-        if not self._name.intersection(self.words) <= set(words):
-            return None
         runs = self._alignment(words)
         if not runs:
             return None
@@ -193,15 +199,15 @@ class _Scanner:
         if block not in self._recent:
             if len(self._recent) >= _REMEMBERED_BLOCKS:
                 self._recent.clear()
-            winners = self._ranked(block.encode() + _PADDING)
-            confirmed = (own.confirm(words, saved, self._similarity) for saved, own in winners)
+            ranked = self._ranked(block.encode() + _PADDING, Counter(words))
+            confirmed = (own.confirm(words, saved, self._similarity) for saved, own in ranked)
             self._recent[block] = max(filter(None, confirmed), key=_Notice.agreement, default=None)
         return self._recent[block]
 
-    def _ranked(self, block: bytes) -> list[tuple[int, _Wording]]:
-        """The templates that save a good part of what they could, the best saver first."""
+    def _ranked(self, block: bytes, present: Counter[str]) -> list[tuple[int, _Wording]]:
+        """All templates that the block has the words for, the best saver first."""
         self._wordings = self._wordings or [_Wording(template) for template in self._templates]
+        possible = [own for own in self._wordings if own.can_match(present, self._similarity)]
         plain = len(_compressor(b"").compress(block))
-        savings = ((plain - len(wording.compress(block)), wording) for wording in self._wordings)
-        winners = [pair for pair in savings if pair[0] >= _LEAST_SAVING * pair[1].full_saving]
-        return sorted(winners, key=lambda pair: -pair[0])
+        savings = ((plain - len(wording.compress(block)), wording) for wording in possible)
+        return sorted(savings, key=lambda pair: -pair[0])

@@ -55,6 +55,11 @@ def sample_dir() -> str:
     return _samples("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _samples("sf0.1")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -24,6 +24,13 @@ def test_every_template_beats_its_relatives_alone_and_inside_prose(spark):
     assert scanned(spark, texts, "license", "verdict") == expected * 2
 
 
+def test_a_short_notice_is_found_however_little_it_saves(spark, large_dir):
+    docs = spark.read.parquet(f"{large_dir}/documents.parquet")
+    unlucky = docs.where("doc_id IN (3249, 3994, 5284, 7140)").collect()
+    texts = [f"{doc.text}\nReleased under the MIT License." for doc in unlucky]
+    assert scanned(spark, texts, "license", "verdict") == [[("MIT", "exact")]] * 4
+
+
 def test_differences_are_told_word_by_word(spark):
     comment = textwrap.indent(textwrap.fill(MIT.upper(), 50), " * ")
     texts = [comment, MIT.replace("any person", "anyone"), MIT.replace("and/or", "but not")]
