@@ -39,6 +39,7 @@ _QUALIFIERS |= {"noderivatives", "noncommercial", "sharealike"}
 _NEGATIONS = {"except", "never", "no", "non", "not", "without"}
 _REACH_CHARS = 400
 _REMEMBERED_BLOCKS = 5000
+_LEAST_WINDOW_BYTES = 1 << 12
 # Zstandard looks for no match in the last bytes of a dictionary or a block.
 _PADDING = bytes(range(1, 17))
 
@@ -90,13 +91,26 @@ def _words(text: str) -> list[str]:
     return [word.lower().replace("licenc", "licens") for word in _WORD.findall(text)]
 
 
-def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+def _compressor(dictionary: bytes, window: int) -> zstandard.ZstdCompressor:
     raw = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     # Shorter matches come about by chance, and would drown the saving of a short template.
-    settings = zstandard.ZstdCompressionParameters.from_level(5, source_size=1 << 12, min_match=6)
+    settings = zstandard.ZstdCompressionParameters.from_level(5, source_size=window, min_match=6)
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
 
 
+class _Dictionary:
+    """Compresses with a window of any size. Only the smallest compressor is kept for reuse."""
+
+    def __init__(self, content: bytes):
+        self._content = content
+        self._usual = _compressor(content, _LEAST_WINDOW_BYTES)
+
+    def compress(self, block: bytes, window: int) -> bytes:
+        if window <= _LEAST_WINDOW_BYTES:
+            return self._usual.compress(block)
+        return _compressor(self._content, window).compress(block)
+
+
 class _Wording:
     """A template as a dictionary to compress with, and as words to align."""
 
@@ -107,7 +121,8 @@ class _Wording:
         self._needed = self._name.intersection(self.words)
         self._counts = Counter(self.words)
         own = f" {' '.join(self.words)} ".encode()
-        self.compress = _compressor(own + bytes(len(_PADDING))).compress
+        self.compress = _Dictionary(own + bytes(len(_PADDING))).compress
+        self.dictionary_bytes = len(own) + len(_PADDING)
 
     def can_match(self, present: Counter[str], min_similarity: float) -> bool:
         """Whether the words `present` would make a notice if they stood in the best order."""
@@ -208,6 +223,8 @@ class _Scanner:
         """All templates that the block has the words for, the best saver first."""
         self._wordings = self._wordings or [_Wording(template) for template in self._templates]
         possible = [own for own in self._wordings if own.can_match(present, self._similarity)]
-        plain = len(_compressor(b"").compress(block))
-        savings = ((plain - len(wording.compress(block)), wording) for wording in possible)
+        # The end of the block must still see the start of every dictionary.
+        window = len(block) + max((own.dictionary_bytes for own in possible), default=0)
+        plain = len(_Dictionary(b"").compress(block, window))
+        savings = ((plain - len(wording.compress(block, window)), wording) for wording in possible)
         return sorted(savings, key=lambda pair: -pair[0])

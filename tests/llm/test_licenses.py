@@ -31,6 +31,19 @@ def test_a_short_notice_is_found_however_little_it_saves(spark, large_dir):
     assert scanned(spark, texts, "license", "verdict") == [[("MIT", "exact")]] * 4
 
 
+def test_a_notice_saves_bytes_however_far_into_a_block_it_stands(spark):
+    chance = random.Random(2)
+
+    def cued_filler() -> str:
+        return f"copyright {''.join(chr(chance.randint(0x4E00, 0x9FA5)) for _ in range(600))} "
+
+    notice = "under the Apache License, Version 2.0"
+    texts = ["".join(cued_filler() for _ in range(cues)) + notice for cues in (1, 3, 10, 40)]
+    found = scanned(spark, texts, "license", "verdict", "saved_bytes")
+    assert [[own[:2] for own in notices] for notices in found] == [[("Apache-2.0", "exact")]] * 4
+    assert min(notices[0][2] for notices in found) > len(notice) / 2
+
+
 def test_differences_are_told_word_by_word(spark):
     comment = textwrap.indent(textwrap.fill(MIT.upper(), 50), " * ")
     texts = [comment, MIT.replace("any person", "anyone"), MIT.replace("and/or", "but not")]
