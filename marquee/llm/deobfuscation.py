@@ -31,6 +31,8 @@ FILLERS = " .,-_*~/"
 _LEET_COST = 2.0
 _REPETITION_COST = 1.5
 _SPACING_COST = 3.0
+# Without another sign of disguise, a doubled letter is most often just how the word is spelt.
+_DOUBLING_COST = 6.0
 
 # The model predicts a symbol from the three before it in its word. Symbol 0 is the end of a word,
 # 1 any digit, 2 to 27 are a to z, and the last four are shared by all other letters.
@@ -52,7 +54,8 @@ _DISGUISE = "|".join(
     [f"[a-z]{_FILLER}*{_SIGN}", f"{_SIGN}{_FILLER}*[a-z]", f"[a-z]{_FILLER}+[a-z]"]
     + [letter * 3 for letter in string.ascii_lowercase]
 )
-_STRETCH = rf"\s{_SINGLE}(?: +{_SINGLE}){{2,}}[.,!?]*\s|\S*(?:{_DISGUISE})\S*"
+_DOUBLED = "|".join(letter * 2 for letter in string.ascii_lowercase)
+_STRETCH = rf"\s{_SINGLE}(?: +{_SINGLE}){{2,}}[.,!?]*\s|\S*(?:{_DISGUISE}|{_DOUBLED})\S*"
 _MARK = "\0"
 _REMEMBERED_CHARS = 2_000_000
 
@@ -95,8 +98,9 @@ class Restorer:
         marked = pc.replace_substring_regex(plain, _STRETCH, rf"{_MARK}\0{_MARK}")
         pieces = pc.split_pattern(marked, _MARK)
         is_stretch = pa.array(places_of(pc.list_value_length(pieces).to_numpy()) % 2 == 1)
-        decoded = list(map(self._decode, pieces.values.filter(is_stretch).to_pylist()))
-        restored = pc.replace_with_mask(pieces.values, is_stretch, pa.array(decoded, pa.string()))
+        stretches = pieces.values.filter(is_stretch).dictionary_encode()
+        decoded = pa.array(map(self._decode, stretches.dictionary.to_pylist()), pa.string())
+        restored = pc.replace_with_mask(pieces.values, is_stretch, decoded.take(stretches.indices))
         joined = pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, restored), "")
         return pc.binary_slice(joined.view(pa.binary()), 1, -1).view(pa.string())
 
@@ -114,13 +118,16 @@ def lattice(stretch: str) -> list[dict[str, float]]:
     """For each step through a lower-case stretch, its readings and their channel costs."""
     runs = [(char, len(list(same))) for char, same in groupby(stretch)]
     gaps = sum(char in FILLERS for char, _ in runs[1:-1])
+    looks_plain = not re.search(_DISGUISE, stretch)
     steps = []
     for place, (char, times) in enumerate(runs):
         readings = {char * times: 0.0}
         cost = _LEET_COST if char in LEET else 0.0
+        spelt_double = looks_plain and times == 2 and char.isalpha()
+        repetition = _DOUBLING_COST if spelt_double else _REPETITION_COST
         for letter in char if char.isalpha() else LEET.get(char, ""):
             for meant in (1, 2)[:times]:
-                readings.setdefault(letter * meant, cost + _REPETITION_COST * (meant < times))
+                readings.setdefault(letter * meant, cost + repetition * (meant < times))
         if char in FILLERS and 0 < place < len(runs) - 1:
             readings[""] = _SPACING_COST / gaps
         steps.append(readings)

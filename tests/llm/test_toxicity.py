@@ -47,6 +47,19 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert column_over(spark, list(restored), column) == list(restored.values())
 
 
+def test_doubled_letters_are_undone_unless_they_belong_to_the_word(spark, model):
+    texts = ["stuupid iddiot mmoronn fool worthless", "stupid idiot moron fool worthless"]
+    assert column_over(spark, texts, restore_text("text", model.characters)) == [texts[1]] * 2
+    disguised, plain = column_over(spark, texts, toxicity_score("text", model))
+    assert disguised == plain
+
+
+def test_a_plain_word_keeps_its_doubled_letter_beside_a_commoner_one_without(spark):
+    corpus = documents(spark, ["to loser " * 200 + "too looser " * 10])
+    column = restore_text("text", deobfuscation.train_character_model(corpus))
+    assert column_over(spark, ["too looser losser"], column) == ["too looser loser"]
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     costs, chance = model.characters.value, random.Random(2)
 
