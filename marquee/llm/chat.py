@@ -5,7 +5,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.texts import whole_text
@@ -35,6 +35,8 @@ def rotate_perspectives(
     A segment has the turn numbers from `first_turn`, a multiple of `segment_turns`, up to the next.
     So no task gathers a long conversation, and every participant gets all of its segments. If ties
     give a segment over twice as many rows, each of its turns is a segment, dealt out to `part`s.
+    A later segment opens with all system messages so far and the last message spoken before it.
+    Those have no loss spans there, so that every message is trained on once.
 
     Repeated rows count once, and ties go by speaker and text. A null turn number is 0, and a null
     text is empty. A null speaker is a user without a name and has no perspective, so that a
@@ -56,13 +58,17 @@ def rotate_perspectives(
 
     said = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text")))
     messages = F.transform("said", lambda turn: _message(turn, F.col("perspective"), narrators))
+    gathered = rows.groupBy(*segment).agg(said.alias("said")).join(views, segment)
+    opened = F.sort_array(F.array_union("opening", "said"))
+    carried = F.size(F.filter("said", lambda turn: turn.turn < F.col("first_turn")))
     return (
-        rows.groupBy(*segment)
-        .agg(said.alias("said"))
-        .join(views, segment)
-        .select("conversation.conv_id", *segment[1:], "perspective", messages.alias("messages"))
+        lookup_join(gathered, _openings(rows, narrators), segment[:2], ["part"], "left")
+        .withColumn("said", F.coalesce(opened, "said"))
+        .withColumns({"messages": messages, "carried": carried})
+        .select("conversation.conv_id", *segment[1:], "perspective", "messages", "carried")
         .withColumn("text", F.array_join(F.transform("messages", _rendered), ""))
-        .withColumn("loss_spans", _loss_spans(F.col("messages")))
+        .withColumn("loss_spans", _loss_spans(F.col("messages"), F.col("carried")))
+        .drop("carried")
     )
 
 
@@ -93,7 +99,8 @@ def with_token_masks(rendered: DataFrame, tokenizer: str) -> DataFrame:
 def _in_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
     rows = rows.withColumn("first_turn", F.expr(f"turn - pmod(turn, {segment_turns})"))
     keys = ["conversation", "first_turn"]
-    crowded = written(rows.groupBy(*keys).count().where(F.col("count") > 2 * segment_turns))
+    distinct = rows.select(*keys, "turn", "speaker", F.unhex(F.sha2("text", 256))).distinct()
+    crowded = written(distinct.groupBy(*keys).count().where(F.col("count") > 2 * segment_turns))
     part = F.pmod(F.xxhash64("speaker", "text"), F.ceil(F.col("count") / segment_turns))
     first_turn = F.when(F.col("count").isNull(), F.col("first_turn")).otherwise(F.col("turn"))
     return lookup_join(rows, crowded, keys, ["turn", "text"], "left").withColumns(
@@ -101,6 +108,31 @@ def _in_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
     )
 
 
+def _openings(rows: DataFrame, narrators: Sequence[str]) -> DataFrame:
+    """Per `first_turn` of a conversation in several segments, the `opening` that it takes over."""
+    segments = rows.select("conversation", "first_turn", "part").distinct()
+    divided = written(segments.groupBy("conversation").count().where("count > 1").drop("count"))
+    turn = F.struct("turn", "speaker", "text")
+    is_narrator = F.col("speaker").isNotNull() & F.col("speaker").isin(*narrators)
+    ends = (
+        lookup_join(rows, divided, ["conversation"], ["turn", "text"])
+        .groupBy("conversation", "first_turn")
+        .agg(
+            F.collect_set(F.when(is_narrator, turn)).alias("narrated"),
+            F.max(F.when(~is_narrator, turn)).alias("last_spoken"),
+        )
+    )
+    so_far = Window.partitionBy("conversation").orderBy("first_turn")
+    history = ends.select(
+        "conversation",
+        "first_turn",
+        F.flatten(F.collect_list("narrated").over(so_far)).alias("narrated"),
+        F.max("last_spoken").over(so_far.rowsBetween(Window.unboundedPreceding, -1)).alias("cue"),
+    )
+    opening = F.expr("filter(array_append(narrated, cue), said -> said.turn <= first_turn)")
+    return written(history.select("conversation", "first_turn", opening.alias("opening")))
+
+
 def _message(turn: Column, perspective: Column, narrators: Sequence[str]) -> Column:
     role = F.when(turn.speaker == perspective, "assistant")
     role = role.when(turn.speaker.isin(*narrators), "system").otherwise("user")
@@ -128,7 +160,9 @@ def _rendered(message: Column) -> Column:
     return F.concat(_header(message), message["content"], F.lit(f"{TURN_END}\n"))
 
 
-def _loss_spans(messages: Column) -> Column:
+def _loss_spans(messages: Column, carried: Column) -> Column:
+    """The spans of the assistant's messages, except among the first `carried`."""
+
     def after(state: Column, message: Column) -> Column:
         start = state["length"] + F.length(_header(message))
         end = start + F.length(message["content"]) + len(TURN_END)
@@ -137,5 +171,7 @@ def _loss_spans(messages: Column) -> Column:
         return F.struct((end + 1).alias("length"), spans.alias("spans"))
 
     state_type = "struct<length: long, spans: array<struct<start: long, end: long>>>"
-    nothing_yet = F.struct(F.lit(0), F.array()).cast(state_type)
-    return F.aggregate(messages, nothing_yet, after, lambda state: state["spans"])
+    opening = F.array_join(F.transform(F.slice(messages, 1, carried), _rendered), "")
+    nothing_yet = F.struct(F.length(opening), F.array()).cast(state_type)
+    own = F.slice(messages, carried + 1, F.size(messages))
+    return F.aggregate(own, nothing_yet, after, lambda state: state["spans"])

@@ -59,6 +59,28 @@ def test_endless_and_tied_conversations_come_in_bounded_segments(spark):
     assert max(len(row.messages) for row in rows) <= 20
 
 
+def test_a_row_repeated_very_often_does_not_divide_its_dialogue(spark):
+    assert rotated(spark, MEETING + MEETING[:1] * 1100) == rotated(spark, MEETING)
+
+
+def test_later_segments_open_with_the_system_messages_and_the_last_words(spark):
+    speakers = ["system", "a", "b", "a", "b", "system", "a", "system", "b", "a"]
+    turns = [(None, turn, who, str(turn)) for turn, who in enumerate(speakers)]
+    rows = rotated(spark, turns, segment_turns=4)
+    contents = ["".join(message.content for message in row.messages) for row in rows]
+    assert contents == ["0123", "034567", "056789"] * 2
+    assert ["".join(trained_on(row)) for row in rows] == ["13", "6", "9", "2", "4", "8"]
+
+
+def test_every_part_of_a_tied_turn_has_its_system_message_and_prompt(spark):
+    turns = [(1, 0, "system", "Be brief"), (1, 1, None, "Pick a number")]
+    turns += [(1, 2, "a", str(number)) for number in range(30)]
+    parts = [row for row in rotated(spark, turns, segment_turns=4) if row.first_turn == 2]
+    openings = {tuple(message.content for message in row.messages[:2]) for row in parts}
+    assert len(parts) > 1 and openings == {("Be brief", "Pick a number")}
+    assert sorted(int(text) for row in parts for text in trained_on(row)) == list(range(30))
+
+
 def test_token_masks_cover_exactly_the_assistants_words(spark):
     definition = tokenizer_json("byte_bpe_50k.json")
     tokenizer = load_tokenizer(definition)
