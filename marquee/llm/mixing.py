@@ -6,6 +6,7 @@ sqrt(2 * tokens) + 1 rows, so no task sees all documents of a source.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -44,8 +45,9 @@ def mix_sources(
     The sources share `budget_share` times the size of the corpus by `weights` (source, weight).
     A target stops at `max_epochs` times its source, and the others share the excess by weight.
     `size` counts a document's tokens, by default its words. All but the last `reserve` tokens of a
-    part epoch are drawn evenly from all lengths; a bounded knapsack fits those to the token, or as
-    near as the lengths left allow. `seed` and `doc_id` decide among documents of one length.
+    part epoch are drawn evenly from all lengths; a bounded knapsack fits those to the token. If it
+    cannot, the reserve grows until no subset of the source would come nearer. `seed` and `doc_id`
+    decide among documents of one length.
 
     A null source is a source of its own, and one without a positive weight gets nothing. Null and
     empty texts have size 0 and take part in whole epochs only. No text is cut. Repeated rows and
@@ -88,10 +90,25 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
 def fit_budget(
     sizes: np.ndarray, counts: np.ndarray, budget: int, reserve: int, random: np.random.Generator
 ) -> np.ndarray:
-    """How many of the `counts` documents of each size to take, so that they add up to `budget`."""
+    """How many of the `counts` documents of each size to take, to come nearest to `budget`."""
     counts = np.where(sizes > 0, counts, 0)
+
+    def filled(bulk: np.ndarray) -> np.ndarray:
+        rest = max(budget - int(bulk @ sizes), 0)
+        return bulk + _nearest_subset(sizes, counts - bulk, rest, random)
+
     bulk = _even_share(sizes, counts, max(budget - reserve, 0), random)
-    return bulk + _nearest_subset(sizes, counts - bulk, budget - int(bulk @ sizes), random)
+    taken = first = filled(bulk)
+    unit = max(int(np.gcd.reduce(sizes[counts > 0])), 1)
+    least_miss = min(budget % unit, -budget % unit)
+    # Documents can be swapped towards a best fit without the sum straying from it by more than the
+    # longest, and without any sum occurring twice. That bounds how many must be given back.
+    settled = np.maximum(first - 2 * sizes.max(initial=0) // unit, 0)
+    while abs(taken @ sizes - budget) > least_miss and np.any(bulk > settled):
+        reserve = max(4 * reserve, 1)
+        bulk = _even_share(sizes, counts, max(budget - reserve, 0), random).clip(settled, first)
+        taken = filled(bulk)
+    return taken
 
 
 def _origin() -> Column:
@@ -159,25 +176,42 @@ def _nearest_subset(
 ) -> np.ndarray:
     """Bounded knapsack over a bit set of the sums reached, up to twice the budget."""
     span = 2 * budget + 1
-    reached, in_span = 1, (1 << span) - 1
-    # The bundle that first reached each sum. The sum without it was reached by earlier bundles.
-    last_bundle = np.zeros((span, 2), np.int64)
+    reached, tried, steps = 1, [], []
     for length, documents in _bundles(sizes, counts, span, random):
-        fresh = (reached << documents * int(sizes[length])) & in_span & ~reached
-        if fresh:
-            last_bundle[_set_bits(fresh)] = length, documents
-            reached |= fresh
+        tried.append((length, documents))
+        steps.append(documents * int(sizes[length]))
+        reached = _sums(reached, steps[-1:], span)
         if reached >> budget & 1:
             break
-    sums = _set_bits(reached)
-    left, taken = sums[np.argmin(np.abs(sums - budget))], np.zeros_like(counts)
-    while left:
-        length, documents = last_bundle[left]
+    nearest = (reached & (2 << budget) - 1).bit_length() - 1
+    if above := reached >> budget:
+        excess = (above & -above).bit_length() - 1
+        nearest = budget + excess if excess < budget - nearest else nearest
+    taken = np.zeros_like(counts)
+    for length, documents in compress(tried, _steps_to(nearest, 1, steps)):
         taken[length] += documents
-        left -= documents * sizes[length]
     return taken
 
 
+def _sums(reached: int, steps: list[int], span: int) -> int:
+    """The bit set of all sums below `span` of one that is `reached` and any of the `steps`."""
+    in_span = (1 << span) - 1
+    for step in steps:
+        reached = (reached | reached << step) & in_span
+    return reached
+
+
+def _steps_to(total: int, reached: int, steps: list[int]) -> list[bool]:
+    """Which `steps` lead from a `reached` sum to `total`. Halving them saves a table of sums."""
+    if reached >> total & 1:
+        return [False] * len(steps)
+    if len(steps) == 1:
+        return [True]
+    early, late = steps[: len(steps) // 2], steps[len(steps) // 2 :]
+    used = _steps_to(total, _sums(reached, early, total + 1), late)
+    return _steps_to(total - sum(compress(late, used)), reached, early) + used
+
+
 def _bundles(
     sizes: np.ndarray, counts: np.ndarray, span: int, random: np.random.Generator
 ) -> Iterator[tuple[int, int]]:
@@ -187,8 +221,3 @@ def _bundles(
         while left > 0:
             yield length, min(bundle, left)
             left, bundle = left - bundle, 2 * bundle
-
-
-def _set_bits(bits: int) -> np.ndarray:
-    packed = np.frombuffer(bits.to_bytes(bits.bit_length() // 8 + 1, "little"), np.uint8)
-    return np.flatnonzero(np.unpackbits(packed, bitorder="little"))

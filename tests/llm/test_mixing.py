@@ -33,6 +33,31 @@ def test_the_knapsack_comes_as_near_as_any_subset(histogram, data):
     assert np.all((0 <= taken) & (taken <= counts))
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_a_long_document_drawn_early_is_given_back_for_an_exact_fit(seed):
+    sizes, counts = np.array([50_000, 60_000]), np.array([2, 1])
+    taken = fit_budget(sizes, counts, 100_000, 1 << 15, np.random.default_rng(seed))
+    assert taken.tolist() == [2, 0]
+
+
+@settings(max_examples=300)
+@given(st.dictionaries(st.integers(0, 25), st.integers(1, 150), min_size=1, max_size=3), st.data())
+def test_a_small_reserve_comes_as_near_as_any_subset(histogram, data):
+    sizes, counts = np.array(list(histogram.items())).T
+    budget, reserve = (data.draw(st.integers(0, most)) for most in (int(sizes @ counts), 9))
+    taken, sums = fit_budget(sizes, counts, budget, reserve, np.random.default_rng(0)), {0}
+    for size, count in histogram.items():
+        sums = {total + size * documents for total in sums for documents in range(count + 1)}
+    assert abs(taken @ sizes - budget) == min(abs(total - budget) for total in sums)
+    assert np.all((0 <= taken) & (taken <= counts))
+
+
+def test_a_huge_budget_without_an_exact_fit_needs_no_huge_knapsack():
+    sizes, counts = np.array([1, 1000]), np.array([1, 10**10])
+    taken = fit_budget(sizes, counts, 10**12 + 400, 1 << 15, np.random.default_rng(0))
+    assert taken @ sizes == 10**12 + 1
+
+
 def test_a_huge_budget_is_met_exactly_without_favouring_a_length():
     sizes = np.arange(1, 5001)
     counts = 10**10 // sizes**2
