@@ -1,4 +1,4 @@
-"""From raw documents to the layout of training sequences, in five stages.
+"""From raw documents to token ids packed into training sequences, in five stages.
 
 Each stage takes all that the one before it kept. All but the last return the five columns of
 `documents`, and drop any others. Null and empty texts, rows without an id and empty tables pass
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marquee.llm import jobs
 from marquee.llm.minhash import drop_near_duplicates
 from marquee.llm.mixing import repeat_copies
+from marquee.llm.packing import pack_pieces
 from marquee.llm.secret_scan import redact_secrets
 from marquee.llm.tables import COLUMNS, read_corpus_table
 from marquee.llm.toxicity import toxicity_score
@@ -47,8 +48,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a training sequence."""
-    return jobs.sequence_layout(docs)
+    """Place every piece of every row, with its token `ids`, in a training sequence."""
+    return pack_pieces(jobs.training_pieces(docs), jobs.SEQUENCE_TOKENS)
 
 
 STAGES = [

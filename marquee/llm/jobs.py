@@ -80,8 +80,9 @@ def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_packing(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return sequence_layout(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Where each piece of each document lies in the training sequences, and its ids' checksum."""
+    pieces = training_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,11 +101,10 @@ def training_mix(docs: DataFrame, size: Column | None = None) -> DataFrame:
     return mix_sources(docs, weights, budget_share=BUDGET_SHARE, max_epochs=MAX_EPOCHS, size=size)
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids, which then need not be shuffled."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """`token_pieces` with the production tokenizer and sequence length."""
     tokenizer = tokenizer_json(TOKENIZER_FILE, tokenizer_dir)
-    pieces = token_pieces(docs, tokenizer, capacity=SEQUENCE_TOKENS, end_id=END_ID, by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return token_pieces(docs, tokenizer, capacity=SEQUENCE_TOKENS, end_id=END_ID, by_word=True)
 
 
 def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

@@ -3,9 +3,14 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 import corpus_pipeline
+from marquee.llm import jobs
+from marquee.llm.packing import packed_sequences
+from marquee.llm.tokens import TOKEN_ID, load_tokenizer, tokenizer_json
 from marquee.workspace import local_frame, written
-from tests.llm.corpus import prose, with_clutter, words_of
+from tests.llm.corpus import documents, prose, with_clutter, words_of
 from tests.support import input_rows, records
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -37,6 +42,21 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir):
     assert Counter(row["doc_id"] for row in outputs[4] if row["piece"] == 0) == mixed
 
 
+def test_the_last_stage_gives_sequences_that_hold_every_token(spark, sample_dir):
+    texts = [" ".join(prose(random.Random(words), words)) for words in (0, 5, 300, 6000)]
+    placed = written(corpus_pipeline.pack_sequences(spark, documents(spark, texts), sample_dir))
+    sequences = {
+        row["sequence_id"]: np.frombuffer(row["ids"], TOKEN_ID).tolist()
+        for row in records(packed_sequences(placed))
+    }
+    found = [[] for _ in texts]
+    for piece in placed.orderBy("piece").collect():
+        found[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length]
+    tokenizer = load_tokenizer(tokenizer_json(jobs.TOKENIZER_FILE))
+    encoded = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert found == [[*own.ids, jobs.END_ID] for own in encoded]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     for name, schema in (("documents", DOCS), ("labels", "doc_id long, toxic int")):
         local_frame(spark, [], schema).write.parquet(f"{tmp_path}/{name}.parquet")
