@@ -12,7 +12,7 @@ from marquee.llm.minhash import Likeness, near_duplicate_groups
 from marquee.llm.mixing import cycled_weights, mix_sources
 from marquee.llm.packing import pack_pieces
 from marquee.llm.secret_examples import example_findings
-from marquee.llm.secret_patterns import CERTAIN
+from marquee.llm.secret_patterns import CERTAIN, KINDS
 from marquee.llm.secret_scan import SecretModel, find_secrets, train_secret_model
 from marquee.llm.tables import read_corpus_table
 from marquee.llm.texts import word_count
@@ -120,5 +120,11 @@ def starter_secret_model(spark: SparkSession) -> SecretModel:
 
 
 def _span_list(spans: Column) -> Column:
-    listed = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-    return F.array_join(listed, ",")
+    """`kind:start:end` by start and kind. An assignment is listed whole, with its name."""
+
+    def entry(span: Column) -> Column:
+        kind, start = span["kind"], span["whole_start"]
+        label = F.concat_ws(":", kind, start, span["end"]).alias("label")
+        return F.struct(start, F.array_position(F.lit(list(KINDS)), kind), label)
+
+    return F.array_join(F.sort_array(F.transform(spans, entry))["label"], ",")

@@ -57,6 +57,12 @@ def find_spans(text: str) -> list[Span]:
     return sorted(certain + possible, key=_place)
 
 
+def assignment_starts(text: str) -> dict[Span, int]:
+    """For each assigned value, where its whole assignment starts: at the name."""
+    matches = re.finditer(CERTAIN["assign"][0], text, re.ASCII)
+    return {Span("assign", *found.span(1)): found.start() for found in matches}
+
+
 def _matches(text: str, patterns: dict[str, tuple[str, int]]) -> list[Span]:
     return [
         Span(kind, *found.span(1))

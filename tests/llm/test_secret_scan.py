@@ -21,6 +21,7 @@ from marquee.llm.secret_scan import (
     redact_secrets,
     train_secret_model,
 )
+from marquee.workspace import local_frame
 from tests.llm.corpus import column_over
 from tests.support import input_rows
 
@@ -32,12 +33,12 @@ def model(spark):
     return starter_secret_model(spark)
 
 
-def plain_spans(text: str) -> list[tuple]:
+def plain_spans(text: str, whole: bool = False) -> list[tuple]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
     rules += [("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *found.span(group))
+        (kind, *found.span(0 if whole else group))
         for kind, pattern, group, least in rules
         for found in re.finditer(pattern, text)
         if len(found[group]) >= least
@@ -123,8 +124,19 @@ def test_training_needs_both_labels(spark):
 def test_the_report_on_the_sample(spark, sample_dir):
     expected = {}
     for doc in input_rows(sample_dir, "documents"):
-        spans = plain_spans(doc["text"])
+        spans = plain_spans(doc["text"], whole=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in CERTAIN)
         expected[doc["doc_id"]] = (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
     assert {row[0]: row[1:] for row in secret_report(spark, sample_dir).collect()} == expected
+
+
+def test_the_report_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    text = f"🎬 Token = '{ACCESS_KEY}' secret=short {'0f' * 12}pi_key:madeup1 apikey:madeup2"
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = local_frame(spark, [(1, text, None, None, None)], schema)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = secret_report(spark, str(tmp_path)).collect()
+    listed = "assign:2:31,access:11:31,hex:46:70,assign:85:99"
+    assert row[1:5] == (2, 1, 1, hashlib.sha256(listed.encode()).hexdigest())
+    assert set(listed.split(",")) <= set(row.spans.split(","))
