@@ -9,6 +9,7 @@ import json
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from marquee.sinks.table import Warehouse
 from marquee.workspace import written
 
 REPLAY_BATCHES = 3
+# Small files let all cores share a batch, however few tasks wrote it.
+ROWS_PER_FILE = 250_000
 
 
 class Inbox:
@@ -139,8 +142,10 @@ def replay(
 
     def lay_out(path: str) -> None:
         number = numbers.start + _range_number(pending[tables[0]], order, batches)
-        for name, rows in pending.items():
-            rows.withColumn("number", number).write.parquet(f"{path}/{name}", partitionBy="number")
+        # One write per batch: a partitioned write would sort all that each task scans.
+        for (name, rows), own in product(pending.items(), numbers):
+            files = rows.where(number == own).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+            files.parquet(f"{path}/{name}/number={own}")
         summary = {"start": numbers.start, "stop": numbers.stop, "input": stamp}
         Folder(data.spark, path).write_text("_summary", json.dumps(summary))
 
