@@ -15,6 +15,11 @@ LANES = 64
 # Spreads rows that may be equal in every column. They must come from a scan, which a repeated task
 # reads in the same order.
 BY_POSITION = ("monotonically_increasing_id()",)
+# Bytes of Parquet that a task should sort, and may at most. As rows they take 30 times as much.
+TASK_FILE_BYTES = 4 << 20
+MAX_TASK_FILE_BYTES = 24 << 20
+# By default Spark writes a shuffle of up to so many partitions without holding rows in memory.
+_STREAMED_PARTITIONS = 200
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -24,6 +29,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= settings.autoBroadcastJoinThreshold()
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` are read from. Other sources count as nothing."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(own.stats().sizeInBytes() for own in sources if own.nodeName() == "LogicalRelation")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -16,6 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.skew import MAX_TASK_FILE_BYTES, SALTS, scanned_bytes
 from marquee.sinks.files import Folder
 from marquee.workspace import local_frame, new_scratch_path
 
@@ -89,7 +90,12 @@ class Table:
         """
         schema = self._checked_schema(rows.drop("rejected"))
         day = F.when(F.col("rejected").isNull(), F.col(self.partition))
-        load = self._write(rows.withColumn(self.partition, day))
+        # Writing sorts a task's rows by day, so they are first regrouped into tasks of even size.
+        # Rebalancing cannot split what one task sends to one day, unless that comes in lanes.
+        lanes = min(scanned_bytes(rows) // MAX_TASK_FILE_BYTES + 1, SALTS)
+        lane = F.pmod(F.xxhash64(*schema), F.lit(lanes))
+        dated = rows.withColumns({self.partition: day, "_lane": lane})
+        load = self._write(dated.hint("rebalance", self.partition, "_lane").drop("_lane"))
         undated = [self._undated(load)] if self._folder.has(self._undated(load)) else []
         quarantine.append_missing(self._scan(undated, dict(rows.dtypes)).select("rejected.*"))
         self._commit(schema, instead_of, load, notes=notes)
