@@ -4,9 +4,10 @@ from unittest import mock
 
 from pyspark.sql import DataFrameWriter
 
+from marquee.dataset import Dataset
 from marquee.jobs import all_jobs
 from tests.builders import export_row, july
-from tests.support import final_plan, write_inputs
+from tests.support import final_plan, values, write_inputs
 
 
 def steady_programme(tmp_path) -> str:
@@ -20,7 +21,25 @@ def watching_writes():
     return mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=parquet)
 
 
+def test_states_are_sorted_after_the_shuffle_by_tasks_that_grow_in_number(spark, tmp_path):
+    data = Dataset(spark, steady_programme(tmp_path))
+    assert "Sort" not in final_plan(data.states()).rpartition("Exchange")[2]
+    with mock.patch("marquee.operators.skew.TASK_FILE_BYTES", 200):
+        states = data.states()
+    assert states.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert values(states, "copies") == [(1,)] * 60
+
+
 def test_screenings_are_regrouped_before_the_write_sorts_them(spark, tmp_path):
     with watching_writes() as write:
         assert all_jobs()["load_screenings"](spark, steady_programme(tmp_path)).count() == 60
     assert "REBALANCE_PARTITIONS_BY_COL" in final_plan(write.call_args_list[0].args[0]._df)
+
+
+def test_a_merge_stores_no_more_than_one_row_per_screening_at_a_time(spark, tmp_path):
+    folder = steady_programme(tmp_path)
+    with watching_writes() as write, mock.patch.object(type(spark.range(0)), "checkpoint") as kept:
+        merged = all_jobs()["merge_current_screenings"](spark, folder)
+    assert values(merged, "first_seen", "last_seen", "people") == [(july(20), july(22), 22)] * 20
+    assert not kept.called
+    assert max(call.args[0]._df.count() for call in write.call_args_list) == 20
