@@ -43,3 +43,10 @@ def test_a_merge_stores_no_more_than_one_row_per_screening_at_a_time(spark, tmp_
     assert values(merged, "first_seen", "last_seen", "people") == [(july(20), july(22), 22)] * 20
     assert not kept.called
     assert max(call.args[0]._df.count() for call in write.call_args_list) == 20
+
+
+def test_loading_states_keeps_them_compressed_between_its_passes(spark, tmp_path):
+    with watching_writes() as write:
+        assert all_jobs()["load_screening_states"](spark, steady_programme(tmp_path)).count() == 60
+    sources = write.call_args.args[0]._df.inputFiles()
+    assert sources and all(path.endswith(".zstd.parquet") for path in sources)
