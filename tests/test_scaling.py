@@ -50,3 +50,10 @@ def test_loading_states_keeps_them_compressed_between_its_passes(spark, tmp_path
         assert all_jobs()["load_screening_states"](spark, steady_programme(tmp_path)).count() == 60
     sources = write.call_args.args[0]._df.inputFiles()
     assert sources and all(path.endswith(".zstd.parquet") for path in sources)
+
+
+def test_versions_need_one_shuffle_besides_that_of_their_table(spark, tmp_path):
+    with watching_writes() as write:
+        versions = all_jobs()["screening_version_history"](spark, steady_programme(tmp_path))
+    assert values(versions, "exports") == [(3,)] * 20
+    assert final_plan(write.call_args.args[0]._df).count("Exchange") == 2
