@@ -73,22 +73,27 @@ def changes_between_exports(states: DataFrame) -> DataFrame:
     A cinema that is missing from one of the two exports is left out, rather than reported as
     having dropped or added its whole programme.
     """
-    values = ["vista_cinema_name", "film_name", "show_time", "people", is_open().alias("is_open")]
-    states = checkpoint(states.select(*STATE_KEY, "film_date", F.struct(*values).alias("state")))
+    states = written(_with_unchanged_neighbours(states), compression="zstd")
     exports = run_sequence(states.sparkSession, distinct_days(states))
-    carried = states.join(exports, "fetch_date").withColumn("fetch_date", F.col("next_fetch_date"))
+    steps = exports.selectExpr("fetch_date AS earlier", "next_fetch_date AS later")
+    state = F.struct("vista_cinema_name", "film_name", "show_time", "people", "is_open")
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        upcoming = rows.where(F.col("film_date") >= F.col("fetch_date"))
-        return upcoming.select(*STATE_KEY, "state.vista_cinema_name", F.col("state").alias(name))
+    def side(name: str, own_export: str, unchanged: str) -> DataFrame:
+        upcoming = states.join(steps, F.expr(f"fetch_date = {own_export} AND film_date >= later"))
+        return upcoming.withColumn("fetch_date", F.col("later")).select(
+            *STATE_KEY, "vista_cinema_name", state.alias(name), F.expr(unchanged).alias("unchanged")
+        )
 
     cinema = ["fetch_date", "vista_cinema_name"]
-    sides = side(carried, "old"), side(states, "new")
-    listed = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy(*cinema)
-    in_both = (F.count("old") > 0) & (F.count("new") > 0)
-    absent = written(listed.agg(in_both.alias("in_both")).where("NOT in_both"))
+    sides = (
+        side("old", "earlier", "same_next <=> later"),
+        side("new", "later", "same_before <=> earlier"),
+    )
+    absent = written(_listed_on_one_side(*sides))
+    # Most screenings stay as they are, and need not meet their other side to tell.
     old, new = (
-        lookup_join(rows, absent, cinema, ["screening_id"], "left_anti").drop("vista_cinema_name")
+        lookup_join(rows.where("NOT unchanged"), absent, cinema, ["screening_id"], "left_anti")
+        .drop("vista_cinema_name", "unchanged")
         for rows in sides
     )
     change_kind = (
@@ -117,3 +122,35 @@ def changes_between_exports(states: DataFrame) -> DataFrame:
 def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List screenings added, removed, closed, moved or given to another film between exports."""
     return changes_between_exports(Dataset(spark, data_dir).states())
+
+
+def _with_unchanged_neighbours(states: DataFrame) -> DataFrame:
+    """Add the run dates of a screening's previous and next state, where only sales differ."""
+    life = Window.partitionBy("screening_id").orderBy("fetch_date")
+    listing = ["vista_cinema_name", "film_name", "film_date", "show_time", "is_open"]
+    listed = F.struct(*listing)
+    neighbours = (
+        F.when(other(listed).over(life) == listed, other("fetch_date").over(life)).alias(name)
+        for name, other in (("same_before", F.lag), ("same_next", F.lead))
+    )
+    return states.withColumn("is_open", is_open()).select(
+        *STATE_KEY, *listing, "people", *neighbours
+    )
+
+
+def _listed_on_one_side(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The run dates and cinemas that only one of the two sides has.
+
+    Every task meets nearly all of them, so it gathers a cinema's dates as bits, 64 to a row.
+    """
+    day, bit = "unix_date(fetch_date)", "shiftleft(1L, pmod(unix_date(fetch_date), 64))"
+    stretch = "vista_cinema_name", f"date_sub(fetch_date, pmod({day}, 64)) AS first_day"
+    return (
+        old.selectExpr(*stretch, f"{bit} AS old_days", "0L AS new_days")
+        .union(new.selectExpr(*stretch, "0L", bit))
+        .groupBy("vista_cinema_name", "first_day")
+        .agg(F.expr("bit_or(old_days) ^ bit_or(new_days) AS days"))
+        .selectExpr("*", "explode(sequence(0, 63)) AS place")
+        .where("getbit(days, place) = 1")
+        .selectExpr("date_add(first_day, place) AS fetch_date", "vista_cinema_name")
+    )

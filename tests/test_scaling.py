@@ -57,3 +57,11 @@ def test_versions_need_one_shuffle_besides_that_of_their_table(spark, tmp_path):
         versions = all_jobs()["screening_version_history"](spark, steady_programme(tmp_path))
     assert values(versions, "exports") == [(3,)] * 20
     assert final_plan(write.call_args.args[0]._df).count("Exchange") == 2
+
+
+def test_unchanged_screenings_are_not_shuffled_to_meet_their_next_state(spark, tmp_path):
+    frame, folder = type(spark.range(0)), steady_programme(tmp_path)
+    with mock.patch.object(frame, "join", autospec=True, side_effect=frame.join) as join:
+        assert all_jobs()["schedule_changes"](spark, folder).isEmpty()
+    old, new, _, how = join.call_args.args
+    assert how == "full" and old.isEmpty() and new.isEmpty()
