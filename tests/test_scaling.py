@@ -1,5 +1,6 @@
 """Jobs over all exports move each row seldom, and no task sorts all that it scans."""
 
+import re
 from unittest import mock
 
 from pyspark.sql import DataFrameWriter
@@ -65,3 +66,8 @@ def test_unchanged_screenings_are_not_shuffled_to_meet_their_next_state(spark, t
         assert all_jobs()["schedule_changes"](spark, folder).isEmpty()
     old, new, _, how = join.call_args.args
     assert how == "full" and old.isEmpty() and new.isEmpty()
+
+
+def test_the_pace_curve_shuffles_screenings_once(spark, tiny_dir):
+    plan = final_plan(all_jobs()["presale_pace_curve"](spark, tiny_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\(screening_id", plan)) == 1
