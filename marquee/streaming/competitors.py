@@ -20,9 +20,10 @@ from marquee.plans.competitors import store_sheet
 from marquee.session import settings_of
 from marquee.sinks.table import Warehouse
 from marquee.streaming.inbox import REPLAY_BATCHES, fixed_setting, replay, resumable
-from marquee.workspace import cached
+from marquee.workspace import cached, written
 
 SHARES = "competitor_shares"
+WAITING = "competitor_share_halves"
 DELIVERIES = "feed_deliveries"
 
 # A film row and a totals row belong together if they arrive at most this far apart.
@@ -32,12 +33,8 @@ DISORDER = timedelta(hours=1)
 # A longer pause than this between a cinema's rows ends a delivery.
 DELIVERY_GAP = timedelta(minutes=30)
 
-_ROWS_PER_STATE_PARTITION = 1_000_000
-_SHARE_SCHEMA = (
-    "film_row_id bigint, total_row_id bigint, compete_cinema_code string, film_name string,"
-    " film_date date, fetch_date date, ready_at timestamp_ntz, session bigint,"
-    " cinema_session bigint, session_percent double"
-)
+_ROWS_PER_PARTITION = 1_000_000
+_HALF = ["row_id", "received_at", "session"]
 
 
 def ingest_writer(feed: DataFrame, links: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -86,32 +83,48 @@ def share_writer(
 ) -> DataStreamWriter:
     """Pairs film rows with totals rows as they arrive, and appends each pair once.
 
-    Rows must come in `received_at` order, give or take `disorder`. Each waits in the state store
-    only as long as a partner can still come. Film rows of a key are shared among `salts` tasks.
-    Each salt copies the totals, so the default is the root of the cluster's cores. The state
-    depends on that number, and so the one of the first start stays.
+    Rows must come in `received_at` order, give or take `disorder`. Each micro-batch is joined with
+    itself and with a table of the earlier rows for which a partner can still come. A state store
+    would hold the whole batch in memory. Film rows of a key are shared among `salts` tasks. Each
+    salt copies the totals, so the default is the root of the cluster's cores at the first start.
     """
     salts = salts or math.isqrt(warehouse.spark.sparkContext.defaultParallelism) + 1
     salts = fixed_setting(warehouse, SHARES, "salts", salts)
 
     def arrivals(feed: DataFrame, sheet: feeds.Sheet) -> DataFrame:
-        # Watermarks need an instant, and a cast would bend it where the session's clocks change.
-        instant = F.timestamp_seconds(wall_clock_seconds("received_at"))
-        timed = feed.withColumn(f"{sheet.kind}_time", instant)
-        rows = feeds.valid_deliveries(timed, links, sheet).withColumn("session", or_zero("session"))
-        own_names = {name: f"{sheet.kind}_{name}" for name in ("row_id", "received_at", "session")}
-        return (
-            rows.select(*sheet.key, *own_names, f"{sheet.kind}_time")
-            .withColumnsRenamed(own_names)
-            .withWatermark(f"{sheet.kind}_time", f"{disorder.total_seconds()} seconds")
-        )
+        rows = feeds.valid_deliveries(feed, links, sheet).withColumn("session", or_zero("session"))
+        return rows.select(F.lit(sheet.kind).alias("kind"), *sheet.key, *_HALF)
+
+    def pair(arrived: DataFrame, batch_id: int) -> None:
+        shares, waiting = (warehouse.table(name, partition=None) for name in (SHARES, WAITING))
+        if waiting.has_batch(batch_id):
+            return
+        halves = written(arrived).withColumn("is_new", F.lit(True))
+        if waiting.exists:
+            halves = halves.unionByName(waiting.read().withColumn("is_new", F.lit(False)))
+        # Pairs go first, so that a batch replayed after a stop finds the same rows waiting.
+        if not shares.has_batch(batch_id):
+            shares.replace(_new_pairs(halves, salts), [], batch_id)
+        waiting.replace(_still_waiting(halves.drop("is_new"), disorder), batch_id=batch_id)
 
     films, totals = arrivals(film_feed, FILMS), arrivals(total_feed, TOTALS)
-    # In seconds, because Spark would add a whole day by the session's calendar.
-    span = F.make_interval(secs=F.lit(int(PAIRING_SPAN.total_seconds())))
-    pairs = (
+    both = films.unionByName(totals, allowMissingColumns=True)
+    return resumable(both, warehouse, SHARES).foreachBatch(pair)
+
+
+def _new_pairs(halves: DataFrame, salts: int) -> DataFrame:
+    """The pairs among film and totals rows of which at least one `is_new`."""
+
+    def side(sheet: feeds.Sheet) -> DataFrame:
+        own = (F.col(name).alias(f"{sheet.kind}_{name}") for name in (*_HALF, "is_new"))
+        return halves.where(F.col("kind") == sheet.kind).select(*sheet.key, *own)
+
+    # Spark would broadcast the totals by the size of their files, which leaves out the copies.
+    films, totals = side(FILMS), side(TOTALS).hint("merge")
+    apart = F.abs(wall_clock_seconds("film_received_at") - wall_clock_seconds("total_received_at"))
+    return (
         salted_join(films, totals, COMPETITOR_DAY, spread_by=["film_row_id"], salts=salts)
-        .where(F.col("film_time").between(F.col("total_time") - span, F.col("total_time") + span))
+        .where(F.expr("film_is_new OR total_is_new") & (apart <= int(PAIRING_SPAN.total_seconds())))
         .select(
             "film_row_id",
             "total_row_id",
@@ -122,12 +135,19 @@ def share_writer(
             report_percent("film_session", "total_session").alias("session_percent"),
         )
     )
-    writer = resumable(pairs, warehouse, SHARES).format("parquet")
-    return writer.option("path", f"{warehouse.path}/{SHARES}")
+
+
+def _still_waiting(halves: DataFrame, disorder: timedelta) -> DataFrame:
+    """The rows for which a partner can still come, going by the feed that lags most."""
+    time = wall_clock_seconds("received_at")
+    newest = halves.agg(*(F.max(F.when(F.col("kind") == own.kind, time)) for own in SHEETS)).first()
+    if any(reached is None for reached in newest):
+        return halves
+    return halves.where(time >= min(newest) - math.ceil((disorder + PAIRING_SPAN).total_seconds()))
 
 
 def read_shares(warehouse: Warehouse) -> DataFrame:
-    return warehouse.spark.read.schema(_SHARE_SCHEMA).parquet(f"{warehouse.path}/{SHARES}")
+    return warehouse.table(SHARES, partition=None).read()
 
 
 def stream_competitor_share(
@@ -141,13 +161,10 @@ def stream_competitor_share(
     data, store = Dataset(spark, data_dir), Warehouse(spark, warehouse)
     writer = partial(share_writer, links=data.table("competitor_links"), warehouse=store)
     tables = [sheet.feed_table for sheet in SHEETS]
-    # Adaptive execution cannot resize state, and every state partition writes files in every batch.
-    needed = data.table(FILMS.feed_table).count() // _ROWS_PER_STATE_PARTITION
-    settings = {
-        "spark.sql.shuffle.partitions": str(max(needed, spark.sparkContext.defaultParallelism)),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    with settings_of(spark, settings):
+    # The joins of a batch get more tasks as the feed grows, so that each sorts as much as before.
+    needed = data.table(FILMS.feed_table).count() // _ROWS_PER_PARTITION
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    with settings_of(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         replay(data, tables, "received_at", store, SHARES, writer, batches, DISORDER)
     return read_shares(store)
 
