@@ -2,6 +2,7 @@
 
 The pieces are dealt out to leaves of a bounded size, and each leaf packs its own. Nearly full bins
 are final. The others go up a tree, in which every node packs the bins of its children as items.
+Only sizes go through the tree. The pieces themselves move once, to be joined to their places.
 """
 
 from bisect import bisect_left, insort
@@ -44,9 +45,11 @@ def pack_pieces(
             F.struct("*").alias("row"),
             F.monotonically_increasing_id().alias("item"),
             F.greatest(F.col("length").cast("long"), F.lit(0)).alias("size"),
-        )
+        ),
+        compression="zstd",
     )
-    count, longest = items.agg(F.count("*"), F.max("size")).first()
+    sizes = items.drop("row")
+    count, longest = sizes.agg(F.count("*"), F.max("size")).first()
     if count and longest > capacity:
         raise ValueError(f"a piece of {longest} tokens does not fit sequences of {capacity}")
 
@@ -54,7 +57,7 @@ def pack_pieces(
         return _pack_nodes(level, capacity, nearly_full * capacity, leaf_items)
 
     nodes = max(-(-count // leaf_items), 1)
-    levels = [pack_level(items.withColumn("node", F.pmod(F.xxhash64("item"), F.lit(nodes))))]
+    levels = [pack_level(sizes.withColumn("node", F.pmod(F.xxhash64("item"), F.lit(nodes))))]
     while nodes > 1:
         nodes = -(-nodes // fan_in)
         as_items = "bin AS item", "fill AS size", f"node div {fan_in} AS node"
@@ -62,7 +65,9 @@ def pack_pieces(
     placed = levels.pop()
     while levels:
         placed = _moved(levels.pop(), placed)
-    return placed.select("row.*", F.col("bin").alias("sequence_id"), "offset")
+    places = placed.select("item", F.col("bin").alias("sequence_id"), "offset")
+    # An outer join never broadcasts the pieces, which are far larger than their files.
+    return items.join(places, "item", "left").select("row.*", "sequence_id", "offset")
 
 
 def packed_sequences(placed: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 import zlib
 from collections import defaultdict
 from itertools import accumulate
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from marquee.llm.jobs import TOKENIZER_FILE, sequence_packing
 from marquee.llm.packing import best_fit, pack_pieces, packed_sequences
 from marquee.llm.tokens import TOKEN_ID, load_tokenizer, token_pieces, tokenizer_json
-from marquee.workspace import local_frame
+from marquee.workspace import local_frame, written
 from tests.llm.corpus import documents, with_clutter, with_ids
 from tests.support import input_rows, records, values
 
@@ -109,3 +110,11 @@ def test_the_sample_needs_at_most_one_sequence_more_than_its_tokens(spark, tiny_
     assert values(placed, "doc_id", "piece", "start", "length", "ids_crc32") == sorted(expected)
     fills = sequence_fills(records(placed), 4096)
     assert len(fills) <= -(-sum(fills) // 4096) + 1
+
+
+def test_token_ids_are_stored_once_however_deep_the_tree(spark):
+    pieces = spark.range(40).selectExpr("id % 7 AS length", "binary(string(id)) AS ids")
+    with mock.patch("marquee.llm.packing.written", side_effect=written) as write:
+        placed = pack_pieces(pieces, 10, leaf_items=16)
+    assert sum("ids:" in call.args[0].schema.simpleString() for call in write.call_args_list) == 1
+    assert values(placed, "ids", "length") == values(pieces, "ids", "length")
