@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marquee.llm.arrays import long_lists
 from marquee.llm.shingles import band_keys, shared_count, shingle_sets, similarity_sketches
 from marquee.llm.texts import map_texts
-from marquee.operators.graph import component_roots, undirected
+from marquee.operators.graph import component_roots, merged_roots, undirected
 from marquee.operators.skew import spread_join, with_group_totals
 from marquee.workspace import written
 
@@ -145,7 +145,7 @@ def _settle(
             break
         links = _confirmed(candidates(entries), texts, likeness)
         if not links.isEmpty():
-            roots = component_roots(links.union(roots))
+            roots = merged_roots(roots, links)
     return roots
 
 

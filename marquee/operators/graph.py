@@ -7,7 +7,7 @@ neighbours, so one node may touch a large part of all edges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.skew import loop_join, spread_join, with_group_totals
+from marquee.operators.skew import lookup_join, loop_join, spread_join, with_group_totals
 from marquee.workspace import written
 
 _STEPS_PER_WRITE = 6
@@ -32,6 +32,19 @@ def component_roots(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def merged_roots(roots: DataFrame, edges: DataFrame) -> DataFrame:
+    """The `component_roots` of a graph that had these `roots` and has gained `edges`.
+
+    Only the components that the edges tie together go through the passes, each as a single node.
+    """
+    for end, other in (("high", "low"), ("low", "high")):
+        rooted = spread_join(edges, roots.withColumnRenamed("node", end), [end], [other], "left")
+        edges = written(rooted.select(F.coalesce("root", end).alias(end), other))
+    merges = component_roots(undirected(edges, "high", "low"))
+    moved = lookup_join(roots, merges.toDF("root", "lowest"), ["root"], ["node"], "left")
+    return written(moved.select("node", F.coalesce("lowest", "root").alias("root")).union(merges))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours over to its lowest one."""
     lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))

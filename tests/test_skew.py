@@ -57,6 +57,26 @@ def test_a_salted_join_shares_a_hot_key_among_tasks(spark):
     assert joined.count() == 90_000
 
 
+def generated_rows(rows) -> int:
+    """How many rows the generators in the plan of `rows` make, before any filter."""
+
+    def below(node) -> int:
+        children = node.children()
+        own = node.longMetric("numOutputRows").value() if node.nodeName() == "Generate" else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def test_totals_are_copied_only_for_the_lanes_that_hold_rows(spark):
+    rows = spark.range(500).withColumn("key", F.col("id"))
+    with settings_of(spark, AS_IF_LARGE | NOT_ADAPTIVE):
+        sized = with_group_totals(rows, ["key"], [F.count("*").alias("size")], ["id"])
+        assert generated_rows(sized) == 500
+        assert values(sized, "id", "size") == [(number, 1) for number in range(500)]
+
+
 def test_a_lookup_is_broadcast_only_within_the_size_limit(spark):
     def plan() -> str:
         lookup = spark.range(99).toDF("key")
