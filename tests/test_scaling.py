@@ -3,6 +3,7 @@
 import re
 from unittest import mock
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrameWriter
 
 from marquee.dataset import Dataset
@@ -60,6 +61,14 @@ def test_versions_need_one_shuffle_besides_that_of_their_table(spark, tmp_path):
     assert final_plan(write.call_args.args[0]._df).count("Exchange") == 2
 
 
+def test_versions_are_stored_in_key_order_however_many_tasks_made_them(spark, tmp_path):
+    folder, store = steady_programme(tmp_path), tmp_path / "warehouse"
+    with mock.patch("marquee.operators.skew.TASK_FILE_BYTES", 200):
+        all_jobs()["screening_version_history"](spark, folder, warehouse=str(store))
+    (file,) = store.rglob("*.parquet")
+    assert pq.ParquetFile(file).read()["screening_id"].to_pylist() == list(range(20))
+
+
 def test_unchanged_screenings_are_not_shuffled_to_meet_their_next_state(spark, tmp_path):
     frame, folder = type(spark.range(0)), steady_programme(tmp_path)
     with mock.patch.object(frame, "join", autospec=True, side_effect=frame.join) as join:
