@@ -87,10 +87,11 @@ class Dataset:
     def played(self) -> DataFrame:
         return played(self.screenings())
 
-    def states(self) -> DataFrame:
-        """The states of the input's exports."""
-        loaded = self._up_to_date("screening_states", "screening_exports")
-        return loaded.read() if loaded else screening_states(self._input_screenings(None))
+    def states(self, without: Sequence[str] = ()) -> DataFrame:
+        """The states of the input's exports, `without` the columns that a job has no use for."""
+        if loaded := self._up_to_date("screening_states", "screening_exports"):
+            return loaded.read().drop(*without)
+        return screening_states(self._input_screenings(None), without)
 
     def export_dates(self) -> list[date]:
         """The run dates whose export in the input has a usable row."""

@@ -6,7 +6,7 @@ predicts from some date on learns only from cases at least two days older.
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import campaign
@@ -20,17 +20,18 @@ from marquee.workspace import checkpoint
 
 OUTCOME_AFTER_DAYS = 2
 
+_NOT_IN_CASES = ["vista_cinema_name", "film_name", "bo"]
+
 
 def cases_with_outcomes(states: DataFrame) -> DataFrame:
     """Cases with their `final_people` and whether they ended up `closed`; null if not known."""
-    later = (
-        Window.partitionBy("screening_id")
-        .orderBy(F.unix_date("fetch_date"))
-        .rangeBetween(OUTCOME_AFTER_DAYS, OUTCOME_AFTER_DAYS)
-    )
+    # States come sorted by date. A range over the date itself, which only SQL has, needs no sort.
+    later = f"""
+        PARTITION BY screening_id ORDER BY fetch_date
+        RANGE BETWEEN {OUTCOME_AFTER_DAYS} FOLLOWING AND {OUTCOME_AFTER_DAYS} FOLLOWING"""
     outcomes = {
-        "final_people": F.max("people").over(later),
-        "closed": F.max(F.col("status").eqNullSafe(STATUS_CLOSED)).over(later),
+        "final_people": F.expr(f"max(people) OVER ({later})"),
+        "closed": F.expr(f"max(status <=> '{STATUS_CLOSED}') OVER ({later})"),
     }
     on_sale = is_open() & (F.col("people") >= 0) & (F.col("seats") > 0)
     return (
@@ -87,7 +88,8 @@ def predict_closed_screenings(
     spark: SparkSession, data_dir: str, *, predict_from: date = campaign.FIRST_FORECAST_DATE
 ) -> DataFrame:
     """Estimate the chance that a screening on sale for tomorrow ends up closed."""
-    return closure_risk(cases_with_outcomes(Dataset(spark, data_dir).states()), predict_from)
+    cases = cases_with_outcomes(Dataset(spark, data_dir).states(without=_NOT_IN_CASES))
+    return closure_risk(cases, predict_from)
 
 
 def _split(cases: DataFrame, predict_from: date) -> tuple[DataFrame, DataFrame]:

@@ -37,14 +37,17 @@ def scanned_bytes(rows: DataFrame) -> int:
 
 
 def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """`rows` partitioned by `keys`, into more partitions than the session's if their files need it.
+    """`rows` partitioned by `keys`, into as many partitions as the size of their files needs.
 
     For keys with few rows each. Aggregating those before a shuffle saves next to nothing, and makes
     each task sort all that it scans.
     """
     size = scanned_bytes(rows)
     count = max(min(size // TASK_FILE_BYTES, _STREAMED_PARTITIONS), size // MAX_TASK_FILE_BYTES)
-    if count <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Unless it is given a count, adaptive execution merges partitions down to one per core.
+    if count <= min(partitions, spark.sparkContext.defaultParallelism):
         return rows.repartition(*keys)
     return rows.repartition(count, *keys)
 
