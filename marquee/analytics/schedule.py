@@ -64,7 +64,8 @@ def pace_curve(states: DataFrame) -> DataFrame:
 
 def presale_pace_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per film what share of final admissions is already sold so many days ahead."""
-    return pace_curve(Dataset(spark, data_dir).states())
+    unused = ["vista_cinema_name", "show_time", "bo", "seats"]
+    return pace_curve(Dataset(spark, data_dir).states(without=unused))
 
 
 def changes_between_exports(states: DataFrame) -> DataFrame:

@@ -46,3 +46,14 @@ def test_the_tasks_that_states_need_are_not_merged_in_a_session_of_many_partitio
     size = (tmp_path / "inputs" / "screening_exports.parquet").stat().st_size
     with settings_of(spark, {"spark.sql.shuffle.partitions": "200"}), task_file_bytes(size // many):
         assert data.states().rdd.getNumPartitions() >= many
+
+
+def test_the_pace_curve_sorts_only_its_columns_but_sees_contradictions_in_all(spark, tmp_path):
+    rivals = [{}, {"bo": None}, {"seats": 9}, {"vista_cinema_name": "V-B"}]
+    rivals += [{"show_time": "2025-07-25 13:00:00"}, {"people": 3}]
+    rows = [export_row(july(d), screening_id=n) for d in (24, 26) for n in range(len(rivals))]
+    rows += [export_row(july(24), screening_id=n, **own) for n, own in enumerate(rivals)]
+    folder = write_inputs(tmp_path / "inputs", screening_exports=rows)
+    curve = all_jobs()["presale_pace_curve"](spark, folder)
+    assert values(curve, "days_ahead", "screenings", "sold") == [(1, 1, 2)]
+    assert "vista_cinema_name" not in final_plan(curve).rpartition("Exchange")[0]
