@@ -39,6 +39,13 @@ def named_run_dates(exports: DataFrame) -> list[date]:
     return distinct_days(names.select(computed_once(fetch_date=export_date("file_name"))))
 
 
+def rows_per_run_date(exports: DataFrame) -> dict[date, int]:
+    """How many raw rows each of the `named_run_dates` has."""
+    files = exports.groupBy("file_name").count()
+    dated = files.select(computed_once(fetch_date=export_date("file_name")), "count")
+    return dict(dated.dropna().collect())
+
+
 def screen_exports(exports: DataFrame) -> DataFrame:
     """Every raw row with its `fetch_date`, its parsed `start`, and a `reason` if it is unusable."""
     reason = F.expr("""

@@ -18,6 +18,8 @@ BY_POSITION = ("monotonically_increasing_id()",)
 # Bytes of Parquet that a task should sort, and may at most. As rows they take 30 times as much.
 TASK_FILE_BYTES = 4 << 20
 MAX_TASK_FILE_BYTES = 24 << 20
+# Roughly what one row takes as Parquet.
+_ROW_FILE_BYTES = 10
 # By default Spark writes a shuffle of up to so many partitions without holding rows in memory.
 _STREAMED_PARTITIONS = 200
 
@@ -36,13 +38,14 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(own.stats().sizeInBytes() for own in sources if own.nodeName() == "LogicalRelation")
 
 
-def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+def dealt_by(rows: DataFrame, *keys: str, unscanned_rows: int = 0) -> DataFrame:
     """`rows` partitioned by `keys`, into as many partitions as the size of their files needs.
 
     For keys with few rows each. Aggregating those before a shuffle saves next to nothing, and makes
-    each task sort all that it scans.
+    each task sort all that it scans. A checkpoint or a stream's batch has no files to go by, so the
+    number of such `unscanned_rows` must be given.
     """
-    size = scanned_bytes(rows)
+    size = scanned_bytes(rows) + unscanned_rows * _ROW_FILE_BYTES
     count = max(min(size // TASK_FILE_BYTES, _STREAMED_PARTITIONS), size // MAX_TASK_FILE_BYTES)
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

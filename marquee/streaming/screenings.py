@@ -22,11 +22,11 @@ from marquee.operators.screenings import (
     accepted_screenings,
     counted,
     daily_stats,
-    named_run_dates,
+    rows_per_run_date,
     summed_totals,
     titled,
 )
-from marquee.operators.skew import top_per_group
+from marquee.operators.skew import dealt_by, top_per_group
 from marquee.sinks.table import Warehouse
 from marquee.streaming.inbox import REPLAY_BATCHES, replay, resumable
 from marquee.workspace import cached
@@ -55,12 +55,13 @@ def day_stats_writer(exports: DataFrame, warehouse: Warehouse) -> DataStreamWrit
         table = warehouse.table(DAY_STATS)
         if table.has_batch(batch_id):
             return
-        key, days = [*CINEMA_DAY, "film_name"], named_run_dates(rows)
+        sizes = rows_per_run_date(rows)
+        key, days = [*CINEMA_DAY, "film_name"], list(sizes)
         sales = titled(counted(accepted_screenings(rows))).select(
             *key, F.lit(1).alias("session"), "bo", "people", "seats"
         )
-        merged = table.beside_stored(sales, days).groupBy(*key).agg(*summed_totals())
-        table.replace(merged, days, batch_id)
+        dealt = dealt_by(table.beside_stored(sales, days), *key, unscanned_rows=sum(sizes.values()))
+        table.replace(dealt.groupBy(*key).agg(*summed_totals()), days, batch_id)
 
     return resumable(exports, warehouse, DAY_STATS).foreachBatch(merge)
 

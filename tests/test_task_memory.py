@@ -57,3 +57,12 @@ def test_the_pace_curve_sorts_only_its_columns_but_sees_contradictions_in_all(sp
     curve = all_jobs()["presale_pace_curve"](spark, folder)
     assert values(curve, "days_ahead", "screenings", "sold") == [(1, 1, 2)]
     assert "vista_cinema_name" not in final_plan(curve).rpartition("Exchange")[0]
+
+
+def test_day_stats_are_summed_by_tasks_that_grow_in_number_with_the_batch(spark, tmp_path, many):
+    rows = [export_row(screening_id=n) for n in range(many)] + [export_row(file_name="stray.csv")]
+    folder = write_inputs(tmp_path / "inputs", screening_exports=rows)
+    with task_file_bytes(10), watching_writes() as write:
+        stats = all_jobs()["stream_business_day_stats"](spark, folder, batches=1)
+    assert values(stats, "session", "people") == [(many, 2 * many)]
+    assert most_tasks(write, ["fetch_date", "film_date", "vista_cinema_name", "film_name"]) == many
