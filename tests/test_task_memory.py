@@ -59,6 +59,21 @@ def test_the_pace_curve_sorts_only_its_columns_but_sees_contradictions_in_all(sp
     assert "vista_cinema_name" not in final_plan(curve).rpartition("Exchange")[0]
 
 
+def test_cases_meet_their_outcomes_in_one_sort_without_names_or_titles(spark, tmp_path):
+    days = {1: (24, 25, 26, 27), 2: (24, 25, 27), 3: (24, 26)}
+    rows = [export_row(july(d), screening_id=n, people=d) for n in days for d in days[n]]
+    rows.append(export_row(july(26), screening_id=3, people=26, film_name="other"))
+    frame, folder = type(spark.range(0)), write_inputs(tmp_path / "inputs", screening_exports=rows)
+    with mock.patch.object(
+        frame, "checkpoint", autospec=True, side_effect=frame.checkpoint
+    ) as kept:
+        forecast = all_jobs()["forecast_final_admissions"](spark, folder)
+    assert values(forecast, "screening_id", "final_people") == [(1, 26), (2, None), (3, None)]
+    after_shuffle = final_plan(kept.call_args_list[0].args[0]).rpartition("Exchange")[0]
+    assert after_shuffle.count("Sort [") == 1
+    assert "vista_cinema_name" not in after_shuffle and "film_name" not in after_shuffle
+
+
 def test_day_stats_are_summed_by_tasks_that_grow_in_number_with_the_batch(spark, tmp_path, many):
     rows = [export_row(screening_id=n) for n in range(many)] + [export_row(file_name="stray.csv")]
     folder = write_inputs(tmp_path / "inputs", screening_exports=rows)
