@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from marquee.dataset import Dataset
 from marquee.functions.metrics import ratio
-from marquee.operators.skew import top_per_group
+from marquee.operators.skew import lookup_join, top_per_group
 from marquee.operators.states import STATE_KEY, played_states
-from marquee.workspace import checkpoint
+from marquee.workspace import checkpoint, written
 
 SAMPLE_COLUMNS = [
     "fetch_date",
@@ -19,21 +19,28 @@ SAMPLE_COLUMNS = [
     "people",
 ]
 
+# Below these lie the lowest half, eighth, thirty-second and so on of all 64-bit hashes.
+_CUTS = [2**bits - 2**63 for bits in range(63, 43, -2)]
+
 
 def sample_per_cinema(states: DataFrame, size: int, seed: int) -> DataFrame:
     """`size` played states per cinema, or all it has, each with the `weight` it stands for.
 
     The states with the lowest hash of their key are drawn. That is uniform, and the same in any
-    row order and after any retry.
+    row order and after any retry. Only a cinema's states below its lowest cut that leaves `size`
+    of them are sorted, since no other can be drawn. Without such a cut, all are.
     """
     population = checkpoint(played_states(states).select(*SAMPLE_COLUMNS))
-    lottery = [F.xxhash64(F.lit(seed), *STATE_KEY), *STATE_KEY]
-    drawn = top_per_group(population, ["vista_cinema_name"], lottery, size)
-    sizes = population.groupBy("vista_cinema_name").agg(F.count("*").alias("population"))
-    weight = ratio("population", F.least("population", F.lit(size)))
-    return drawn.join(sizes, "vista_cinema_name").select(
-        *SAMPLE_COLUMNS, "population", weight.alias("weight")
+    cinema, lot = ["vista_cinema_name"], F.xxhash64(F.lit(seed), *STATE_KEY)
+    lowest_cut = F.least(*(F.when(F.count_if(lot < cut) >= size, cut) for cut in _CUTS))
+    sizes = written(
+        population.groupBy(*cinema).agg(F.count("*").alias("population"), lowest_cut.alias("cut"))
     )
+    may_win = F.col("cut").isNull() | (lot < F.col("cut"))
+    contenders = lookup_join(population, sizes, cinema, STATE_KEY).where(may_win)
+    drawn = top_per_group(contenders, cinema, [lot, *STATE_KEY], size)
+    weight = ratio("population", F.least("population", F.lit(size)))
+    return drawn.select(*SAMPLE_COLUMNS, "population", weight.alias("weight"))
 
 
 def screening_audit_sample(

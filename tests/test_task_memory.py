@@ -74,6 +74,22 @@ def test_cases_meet_their_outcomes_in_one_sort_without_names_or_titles(spark, tm
     assert "vista_cinema_name" not in after_shuffle and "film_name" not in after_shuffle
 
 
+def test_the_audit_sorts_few_of_a_large_cinemas_states_and_draws_the_same(spark, tmp_path):
+    cinemas = ["large"] * 1000 + ["just enough"] * 20 + ["few more"] * 25 + ["small"] * 3
+    rows = [
+        export_row(july(26), screening_id=n, vista_cinema_name=name)
+        for n, name in enumerate(cinemas)
+    ]
+    folder = write_inputs(tmp_path / "inputs", screening_exports=rows)
+    with mock.patch("marquee.quality.sampling.top_per_group", wraps=top_per_group) as draw:
+        sample = all_jobs()["screening_audit_sample"](spark, folder)
+    lottery = [F.xxhash64(F.lit(0), *STATE_KEY), *STATE_KEY]
+    from_all = top_per_group(Dataset(spark, folder).states(), ["vista_cinema_name"], lottery, 20)
+    assert_same_rows(sample.select(STATE_KEY), from_all.select(STATE_KEY))
+    assert set(values(sample, "population", "weight")) == {(1000, 50), (20, 1), (25, 1.25), (3, 1)}
+    assert draw.call_args.args[0].count() < len(rows) / 4
+
+
 def test_day_stats_are_summed_by_tasks_that_grow_in_number_with_the_batch(spark, tmp_path, many):
     rows = [export_row(screening_id=n) for n in range(many)] + [export_row(file_name="stray.csv")]
     folder = write_inputs(tmp_path / "inputs", screening_exports=rows)
