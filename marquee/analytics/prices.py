@@ -25,7 +25,7 @@ def price_outliers(states: DataFrame, factor: int) -> DataFrame:
     shown = ["fetch_date", "screening_id", "vista_cinema_name", "film_name", "show_time", "people"]
     sold = played_states(states).where(all_positive("bo", "people"))
     priced = checkpoint(sold.select(*shown, price_fen))
-    medians = written(middle_values(priced, ["vista_cinema_name"], "price_fen"))
+    medians = written(middle_values(priced, ["vista_cinema_name"], "price_fen", priced.count()))
     price, median = F.col("price_fen"), F.col("lower_median")
     return (
         lookup_join(priced, medians, ["vista_cinema_name"], spread_by=["screening_id"])

@@ -157,12 +157,16 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def middle_values(
+    rows: DataFrame, keys: Sequence[str], value: str, unscanned_rows: int = 0
+) -> DataFrame:
     """The exact `lower_median` and `upper_median` of a whole number, and `value_count`, per group.
 
-    Only a histogram is sorted. It grows with the range of the values, not with the rows.
+    Only a histogram is sorted. It grows with the range of the values, not with the rows. The
+    groups are shared among tasks as in `dealt_by`.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("times"))
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("times"))
+    histogram = dealt_by(counts, *keys, unscanned_rows=unscanned_rows)
     ascending = Window.partitionBy(*keys).orderBy(value)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = histogram.withColumns(

@@ -90,6 +90,15 @@ def test_the_audit_sorts_few_of_a_large_cinemas_states_and_draws_the_same(spark,
     assert draw.call_args.args[0].count() < len(rows) / 4
 
 
+def test_price_histograms_are_sorted_by_tasks_that_grow_in_number(spark, tmp_path, many):
+    rows = [export_row(july(26), screening_id=n, bo=100 if n else 900) for n in range(many)]
+    folder = write_inputs(tmp_path / "inputs", screening_exports=rows)
+    with task_file_bytes(10), watching_writes() as write:
+        outliers = all_jobs()["ticket_price_outliers"](spark, folder)
+    assert values(outliers, "screening_id", "price_fen", "median_fen") == [(0, 45_000, 5_000)]
+    assert most_tasks(write, ["vista_cinema_name"]) == many
+
+
 def test_day_stats_are_summed_by_tasks_that_grow_in_number_with_the_batch(spark, tmp_path, many):
     rows = [export_row(screening_id=n) for n in range(many)] + [export_row(file_name="stray.csv")]
     folder = write_inputs(tmp_path / "inputs", screening_exports=rows)
