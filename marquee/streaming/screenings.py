@@ -160,19 +160,22 @@ def alert_writer(exports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         F.asc_nulls_last("film_name"),
     ]
 
+    def one_per_screening(rows: DataFrame, batch_rows: int) -> DataFrame:
+        dealt = dealt_by(rows, "screening_id", unscanned_rows=batch_rows)
+        return top_per_group(dealt, ["screening_id"], most_urgent, 1).drop("place")
+
     def merge(screenings: DataFrame, batch_id: int) -> None:
         table = warehouse.table(ALERTS)
         if table.has_batch(batch_id):
             return
-        rows = screenings.select(*_ALERT_COLUMNS)
-        with cached(top_per_group(rows, ["screening_id"], most_urgent, 1).drop("place")) as new:
-            first_day = min(distinct_days(new), default=date.max)
-            days = [day for day in table.days() if day >= first_day]
+        with cached(screenings.select(*_ALERT_COLUMNS)) as rows:
+            first_day, count = rows.agg(F.min("fetch_date"), F.count("*")).first()
+            days = [day for day in table.days() if day >= (first_day or date.max)]
+            new = one_per_screening(rows, count)
             if table.exists:
                 settled = table.read(set(table.days()) - set(days))
                 new = table.beside_stored(new.join(settled, "screening_id", "left_anti"), days)
-            alerts = top_per_group(new, ["screening_id"], most_urgent, 1).drop("place")
-            table.replace(alerts, days, batch_id)
+            table.replace(one_per_screening(new, count), days, batch_id)
 
     return resumable(candidates, warehouse, ALERTS).foreachBatch(merge)
 

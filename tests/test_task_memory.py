@@ -106,3 +106,14 @@ def test_day_stats_are_summed_by_tasks_that_grow_in_number_with_the_batch(spark,
         stats = all_jobs()["stream_business_day_stats"](spark, folder, batches=1)
     assert values(stats, "session", "people") == [(many, 2 * many)]
     assert most_tasks(write, ["fetch_date", "film_date", "vista_cinema_name", "film_name"]) == many
+
+
+def test_alerts_are_picked_by_tasks_that_grow_in_number_with_the_batch(spark, tmp_path, many):
+    rows = [
+        export_row(july(d), screening_id=n, people=40 + d) for d in (21, 22) for n in range(many)
+    ]
+    folder = write_inputs(tmp_path / "inputs", screening_exports=rows)
+    with task_file_bytes(10), watching_writes() as write:
+        alerts = all_jobs()["stream_high_demand_alerts"](spark, folder, batches=2)
+    assert values(alerts, "screening_id", "people") == [(n, 61) for n in range(many)]
+    assert most_tasks(write, ["screening_id"]) >= many
